@@ -1,0 +1,62 @@
+"""Small-file operations on whichever file system Spark is configured to reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The files below one root folder. Paths are relative to that root."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        path = self._new_path(root)
+        self._hadoop = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.root: str = self._hadoop.makeQualified(path).toString().rstrip("/")
+
+    def url(self, path: str) -> str:
+        """The full address of a path, as Spark's readers and writers take it."""
+        return f"{self.root}/{path}"
+
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
+    def children(self, folder: str = "") -> list[str]:
+        """The sorted names in a folder; none if the folder does not exist."""
+        if not self.exists(folder):
+            return []
+        entries = self._hadoop.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def last_match(self, pattern: str) -> str | None:
+        """The last name that matches a glob, without bringing a long listing into Python."""
+        entries = self._hadoop.globStatus(self._path(pattern))
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
+    def read_text(self, path: str) -> str:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Write a new file. Fails if the path is taken."""
+        stream = self._hadoop.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move(self, path: str, new_path: str) -> None:
+        """Rename a file, so that it appears complete or not at all. Fails if the path is taken."""
+        if self.exists(new_path):
+            raise FileExistsError(self.url(new_path))
+        destination = self._path(new_path)
+        self._hadoop.mkdirs(destination.getParent())
+        if not self._hadoop.rename(self._path(path), destination):
+            raise OSError(f"could not create {self.url(new_path)}")
+
+    def _path(self, path: str):
+        return self._new_path(self.url(path))
