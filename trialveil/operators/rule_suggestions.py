@@ -14,9 +14,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import DateType, NumericType, StringType, StructField
 
-from trialveil.functions.convert import CALENDAR_TYPES
 from trialveil.functions.masks import DEFAULT_MASKS, SEX_LABELS, Masks
 from trialveil.functions.text import is_filled, named
 from trialveil.operators.frames import one_row_each, per_table
@@ -42,20 +41,17 @@ NAME_ENDINGS = (2, 3, 4)
 
 
 def column_contents(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The commonest ``kind`` of value in each column that has values."""
+    """The commonest ``kind`` of value in each column; null if it has only nulls and empty text."""
     cells = {
-        name: rows.select(
-            one_row_each({"column_name": F.lit(f.name), "kind": _kind(f)} for f in rows.schema)
-        )
-        for name, rows in tables.items()
+        name: rows.select(one_row_each(map(_cell, rows.schema))) for name, rows in tables.items()
     }
+    kind = F.col("kind")
     return (
-        per_table(spark, cells, "column_name string, kind string")
-        .dropna(subset="kind")
-        .groupBy(*COLUMN_KEY, "kind")
+        per_table(spark, cells, "column_name string, text string, kind string")
+        .groupBy(*COLUMN_KEY, F.coalesce(kind, _kind_of_text(F.col("text"))).alias("kind"))
         .count()
         .groupBy(COLUMN_KEY)
-        .agg(F.max_by("kind", F.struct("count", "kind")).alias("kind"))
+        .agg(F.max_by(kind, F.when(kind.isNotNull(), F.struct("count", kind))).alias("kind"))
     )
 
 
@@ -104,22 +100,34 @@ def suggest_masks(
     )
 
 
-def _kind(field: StructField) -> Column:
+def _cell(field: StructField) -> dict[str, Column]:
+    """A column's value as ``text`` that is still to be classified, or else as its ``kind``."""
     value = named(field.name)
+    text = kind = F.lit(None).cast("string")
     if isinstance(field.dataType, StringType):
-        kind = F.when(~is_filled(value), None).when(value.isin(list(SEX_LABELS)), "sex codes")
-        for name, pattern in TEXT_KINDS.items():
-            kind = kind.when(value.rlike(pattern), name)
-        return kind.otherwise("labels")
-    if isinstance(field.dataType, NumericType):
-        size = F.abs(value.cast("double"))
-        return (
-            F.when(size < 10, "small numbers")
-            .when(size < 100, "medium numbers")
-            .when(size.isNotNull(), "large numbers")
-        )
-    kind = "dates" if isinstance(field.dataType, CALENDAR_TYPES) else field.dataType.typeName()
-    return F.when(value.isNotNull(), kind)
+        text = value
+    elif isinstance(field.dataType, NumericType):
+        kind = _kind_of_number(F.abs(value.cast("double")))
+    elif isinstance(field.dataType, DateType):
+        kind = F.when(value.isNotNull(), "dates")
+    else:
+        kind = F.when(value.isNotNull(), f"{field.dataType.typeName()} values")
+    return {"column_name": F.lit(field.name), "text": text, "kind": kind}
+
+
+def _kind_of_number(size: Column) -> Column:
+    return (
+        F.when(size < 10, "small numbers")
+        .when(size < 100, "medium numbers")
+        .when(size >= 100, "large numbers")
+    )
+
+
+def _kind_of_text(text: Column) -> Column:
+    kind = F.when(~is_filled(text), None).when(text.isin(list(SEX_LABELS)), "sex codes")
+    for name, pattern in TEXT_KINDS.items():
+        kind = kind.when(text.rlike(pattern), name)
+    return kind.otherwise("labels")
 
 
 def _labelled(columns: DataFrame, rules: DataFrame, masks: Masks) -> DataFrame:

@@ -79,8 +79,9 @@ def catalog_schema(catalog_columns: DataFrame, tables: Sequence[str]) -> StructT
             F.collect_list(place).alias("places"),
         )
     )
-    if not columns:
-        raise ConfigurationError(f"the catalog lists no columns for {', '.join(tables)}")
+    unlisted = set(tables).difference(table for column in columns for table, *_ in column.places)
+    if unlisted:
+        raise ConfigurationError(f"the catalog lists no columns for {', '.join(sorted(unlisted))}")
 
     layouts = defaultdict(list)
     for column in columns:

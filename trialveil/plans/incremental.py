@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialveil.errors import ConfigurationError
@@ -14,20 +14,46 @@ from trialveil.operators.merge import replace_source, upsert
 from trialveil.operators.rules import TableRules
 from trialveil.operators.schemas import catalog_schema
 from trialveil.operators.unify import SOURCE_TABLE, Sources, unify
+from trialveil.plans.inputs import rules_for
 from trialveil.session import collect_metadata
-from trialveil.sources import FolderStore
+from trialveil.sources import FolderStore, Location, open_folder, open_source
+from trialveil.sources.tables import CATALOG_COLUMNS, LAB_RESULTS
 
 EVENTS_BY_SOURCE = "adverse_events_by_source"
 LATEST_LAB_RESULTS = "latest_lab_results"
 
 
-def store_event_sources(store: FolderStore, sources: Sources, catalog_columns: DataFrame) -> DataFrame:
+def add_event_source(
+    spark: SparkSession, source: Location, target: Location, table: str
+) -> DataFrame:
+    """Add a delivered event table to ``adverse_events_by_source``; a redelivery doubles nothing."""
+    inputs = open_source(spark, source).read_all([table, CATALOG_COLUMNS])
+    store = open_folder(spark, target)
+    return merge_event_source(store, table, inputs[table], inputs[CATALOG_COLUMNS])
+
+
+def upsert_masked_labs(
+    spark: SparkSession,
+    source: Location,
+    target: Location,
+    table: str = LAB_RESULTS,
+    masks: Masks = DEFAULT_MASKS,
+) -> DataFrame:
+    """Mask the lab messages in ``table`` and merge them into ``latest_lab_results``."""
+    raw = open_source(spark, source)
+    store = open_folder(spark, target, apart_from=[raw])
+    return merge_lab_batch(store, raw.read(table), rules_for(raw, LAB_RESULTS), masks)
+
+
+def store_event_sources(
+    store: FolderStore, sources: Sources, catalog_columns: DataFrame
+) -> DataFrame:
     """Start ``adverse_events_by_source`` anew: the unified sources, each row with its source."""
     schema = catalog_schema(catalog_columns, sorted(sources))
     return store.write(EVENTS_BY_SOURCE, unify(sources, schema))
 
 
-def add_event_source(
+def merge_event_source(
     store: FolderStore, source: str, delivery: DataFrame, catalog_columns: DataFrame
 ) -> DataFrame:
     """Add a source to ``adverse_events_by_source``, in place of any earlier delivery of it.
@@ -35,8 +61,6 @@ def add_event_source(
     The schema is resolved anew from the catalog entries of all sources in the table. New columns
     are null in older rows, and stored values are converted if their type changes.
     """
-    if catalog_columns.where(F.col("table_name") == source).isEmpty():
-        raise ConfigurationError(f"the catalog lists no columns for {source}")
     sources, columns = {source}, []
     if store.exists(EVENTS_BY_SOURCE):
         stored = store.read(EVENTS_BY_SOURCE)

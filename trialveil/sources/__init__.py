@@ -3,7 +3,7 @@
 from trialveil.sources.csv import CsvStore
 from trialveil.sources.folder import FolderStore
 from trialveil.sources.jdbc import JdbcStore, Slicing
-from trialveil.sources.locations import Location, open_source, open_target
+from trialveil.sources.locations import Location, open_folder, open_source, open_target
 from trialveil.sources.store import Overlay, TableStore
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "Overlay",
     "Slicing",
     "TableStore",
+    "open_folder",
     "open_source",
     "open_target",
 ]

@@ -7,7 +7,7 @@ from os import PathLike
 
 from pyspark.sql import SparkSession
 
-from trialveil.errors import TargetIsSourceError
+from trialveil.errors import ConfigurationError, TargetIsSourceError
 from trialveil.session import new_run_folder
 from trialveil.sources.folder import FolderStore
 from trialveil.sources.store import TableStore
@@ -32,3 +32,13 @@ def open_target(
     if any(store.location == other.location for other in apart_from):
         raise TargetIsSourceError(f"{store.location} cannot hold both raw and masked tables")
     return store
+
+
+def open_folder(
+    spark: SparkSession, target: Location | None, apart_from: Iterable[TableStore] = ()
+) -> FolderStore:
+    """Like :func:`open_target`, for jobs that merge, stream or export and so need files."""
+    store = open_target(spark, target, apart_from)
+    if not isinstance(store, FolderStore):
+        raise ConfigurationError(f"this job needs a folder as its target, not {store.location}")
+    return store

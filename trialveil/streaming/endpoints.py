@@ -8,11 +8,13 @@ on where it stopped and every input row takes effect exactly once. With an ``int
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trialveil.operators.merge import upsert
+from trialveil.session import settings
 from trialveil.sources import FolderStore
 from trialveil.streaming.schemas import STREAM_SCHEMAS
 
@@ -30,8 +32,8 @@ def append_to_table(
     stream: DataFrame, store: FolderStore, name: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the stream's rows to a table. Readers see only files of completed batches."""
-    writer = _writer(stream, store, name, interval)
-    return writer.format("parquet").start(store.plain_path(name))
+    writer = stream.writeStream.format("parquet").option("path", store.plain_path(name))
+    return _start(writer, store, name, interval)
 
 
 def merge_into_table(
@@ -47,7 +49,8 @@ def merge_into_table(
     def merge(batch: DataFrame, _batch_id: int) -> None:
         upsert(store, name, batch, keys, order)
 
-    return _writer(stream, store, name, interval).outputMode("update").foreachBatch(merge).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(merge)
+    return _start(writer, store, name, interval)
 
 
 def mirror_in_table(
@@ -58,12 +61,22 @@ def mirror_in_table(
     def replace(figures: DataFrame, _batch_id: int) -> None:
         store.write(name, figures)
 
-    writer = _writer(aggregate, store, name, interval)
-    return writer.outputMode("complete").foreachBatch(replace).start()
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(replace)
+    return _start(writer, store, name, interval)
 
 
-def _writer(
-    stream: DataFrame, store: FolderStore, name: str, interval: str | None
-) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", f"{store.location}/_progress/{name}")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+def state_partitions(spark: SparkSession, count: int) -> AbstractContextManager:
+    """Give an aggregation that starts in this block ``count`` state stores, for good.
+
+    Rows are aggregated where they are read, so the state is as small as the result. The session's
+    own setting suits shuffles of whole tables, and would commit thousands of empty stores a batch.
+    """
+    return settings(spark, {"spark.sql.shuffle.partitions": str(count)})
+
+
+def _start(
+    writer: DataStreamWriter, store: FolderStore, name: str, interval: str | None
+) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    progress = f"{store.location}/_progress/{name}"
+    return writer.trigger(**trigger).option("checkpointLocation", progress).start()

@@ -17,13 +17,14 @@ from trialveil.operators.subjects import identified
 from trialveil.operators.unify import unify
 from trialveil.plans.inputs import rules_for
 from trialveil.plans.unification import event_schema
-from trialveil.sources import FolderStore, Location, open_source
+from trialveil.sources import Location, open_folder, open_source
 from trialveil.sources.tables import DEMOGRAPHICS, EVENT_SOURCES, LAB_RESULTS, MAIN_EVENTS
 from trialveil.streaming.endpoints import (
     append_to_table,
     merge_into_table,
     mirror_in_table,
     read_arrivals,
+    state_partitions,
 )
 
 MASKED_LABS = "masked_lab_results"
@@ -32,6 +33,8 @@ LATEST_EVENTS = "latest_adverse_events"
 DAILY_QUALITY = "daily_lab_quality"
 RACE_FIGURES = "figures_by_race"
 
+STATE_PARTITIONS = 2
+
 EVENT_RULES = {"usubjid": ["encrypt"], "aestdtc": ["skew"], "aeendtc": ["skew"]}
 
 
@@ -39,7 +42,7 @@ def stream_deidentify_labs(
     spark: SparkSession,
     source: Location,
     landing: str,
-    target: str,
+    target: Location,
     interval: str | None = None,
     masks: Masks = DEFAULT_MASKS,
 ) -> StreamingQuery:
@@ -49,11 +52,15 @@ def stream_deidentify_labs(
     """
     rules = rules_for(open_source(spark, source), LAB_RESULTS)
     masked = apply_masks(read_arrivals(spark, landing, LAB_RESULTS), rules, masks)
-    return append_to_table(masked, FolderStore(spark, target), MASKED_LABS, interval)
+    return append_to_table(masked, open_folder(spark, target), MASKED_LABS, interval)
 
 
 def stream_unify_adverse_events(
-    spark: SparkSession, source: Location, landing: str, target: str, interval: str | None = None
+    spark: SparkSession,
+    source: Location,
+    landing: str,
+    target: Location,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append three event streams to ``arrived_adverse_events``, each row with its source.
 
@@ -61,13 +68,13 @@ def stream_unify_adverse_events(
     """
     streams = {name: read_arrivals(spark, landing, name) for name in EVENT_SOURCES}
     unified = unify(streams, event_schema(open_source(spark, source)))
-    return append_to_table(unified, FolderStore(spark, target), ARRIVED_EVENTS, interval)
+    return append_to_table(unified, open_folder(spark, target), ARRIVED_EVENTS, interval)
 
 
 def stream_upsert_events(
     spark: SparkSession,
     landing: str,
-    target: str,
+    target: Location,
     interval: str | None = None,
     masks: Masks = DEFAULT_MASKS,
 ) -> StreamingQuery:
@@ -81,7 +88,7 @@ def stream_upsert_events(
     masked = apply_masks(reports.select("usubjid", "aeseq", *details), EVENT_RULES, masks)
     return merge_into_table(
         masked.withColumnRenamed("usubjid", "pseudonym"),
-        FolderStore(spark, target),
+        open_folder(spark, target),
         LATEST_EVENTS,
         keys=["pseudonym", "aeseq"],
         order=["updated_at", "ae_id"],
@@ -90,30 +97,37 @@ def stream_upsert_events(
 
 
 def stream_quality_daily(
-    spark: SparkSession, landing: str, target: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    target: Location,
+    interval: str | None = None,
+    partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep in ``daily_lab_quality`` how many arriving lab values strict masking would refuse.
 
     The state is one row per day and laboratory, and each batch stores only the rows it changed.
     Counts only grow, so the row with the greater count is the newer one.
     """
-    return merge_into_table(
-        daily_quality(read_arrivals(spark, landing, LAB_RESULTS)),
-        FolderStore(spark, target),
-        DAILY_QUALITY,
-        keys=["received_day", "lbnam"],
-        order=["n_rows"],
-        interval=interval,
-    )
+    with state_partitions(spark, partitions):
+        return merge_into_table(
+            daily_quality(read_arrivals(spark, landing, LAB_RESULTS)),
+            open_folder(spark, target),
+            DAILY_QUALITY,
+            keys=["received_day", "lbnam"],
+            order=["n_rows"],
+            interval=interval,
+        )
 
 
 def stream_cohort_summary(
     spark: SparkSession,
     landing: str,
-    target: str,
+    target: Location,
     interval: str | None = None,
     cohort: Cohort = Cohort(),
+    partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep mean age by race and the cohort's size and total age current in ``figures_by_race``."""
     figures = race_figures(read_arrivals(spark, landing, DEMOGRAPHICS), cohort)
-    return mirror_in_table(figures, FolderStore(spark, target), RACE_FIGURES, interval)
+    with state_partitions(spark, partitions):
+        return mirror_in_table(figures, open_folder(spark, target), RACE_FIGURES, interval)
