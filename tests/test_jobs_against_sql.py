@@ -37,6 +37,7 @@ SQL_OF_JOB = {
     columns.mask_redact: columns_sql.BLANKED_REPORTS,
     unification.unify_demographics: unification_sql.UNIFIED_DEMOGRAPHICS,
     unification.unify_demographics_validated: unification_sql.DEMOGRAPHICS_VERDICTS,
+    unification.standardize_demographics: unification_sql.STANDARD_DEMOGRAPHICS,
     unification.resolve_column_types: unification_sql.RESOLVED_TYPES,
     unification.unify_adverse_events: unification_sql.UNIFIED_EVENTS,
     unification.unify_adverse_events_widened: unification_sql.WIDENED_EVENTS,
@@ -58,8 +59,11 @@ SQL_OF_JOB = {
     audits.rule_coverage_gaps: audits_sql.COVERAGE_GAPS,
     audits.audit_mask_values: audits_sql.BAD_VALUE_COUNTS,
     audits.audit_masked_release: audits_sql.MASKING_EFFECTS,
+    audits.audit_masked_links: audits_sql.LINK_CHANGES,
+    audits.audit_masked_intervals: audits_sql.INTERVAL_CHANGES,
     audits.free_text_id_leaks: audits_sql.ID_MENTIONS,
     audits.reidentification_risk: audits_sql.RISK_BY_STUDY,
+    audits.attribute_disclosure_risk: audits_sql.ARM_DIVERSITY_BY_STUDY,
     subjects.subject_master: subjects_sql.MASTER_RECORDS,
     subjects.source_conflicts: subjects_sql.SOURCE_CONFLICTS,
     subjects.orphan_subjects: subjects_sql.ORPHANS,

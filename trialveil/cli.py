@@ -12,6 +12,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,6 +52,10 @@ JOB_MODULES = [
 
 STORE_PARAMETERS = {"source", "target", "quarantine", "vault", "database"}
 
+# Used unless the cluster sets its own. Spark's web page would show a salt as part of the plans.
+# Above this method size the JVM stops compiling, which masks on a wide table can reach.
+DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def find_jobs() -> dict[str, Callable]:
     """The jobs by name: the public functions of the job modules that take a session first."""
@@ -70,7 +75,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("trialveil").setLevel(options.log_level)
-    spark = SparkSession.builder.appName(f"trialveil {options.job.__name__}").getOrCreate()
+    spark = _session(f"trialveil {options.job.__name__}")
     try:
         result = options.job(spark, **_arguments(spark, options))
     except TrialveilError as error:
@@ -85,12 +90,21 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _session(name: str) -> SparkSession:
+    # Until the JVM is there, SparkConf cannot see what spark-submit was given.
+    SparkContext._ensure_initialized()
+    given = SparkConf()
+    defaults = {key: value for key, value in DEFAULT_SETTINGS.items() if not given.contains(key)}
+    return SparkSession.builder.appName(name).config(map=defaults).getOrCreate()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trialveil", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             _add_options(command, parameter)
@@ -118,7 +132,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--older-than", type=int, default=default.older_than)
     elif name in STORE_PARAMETERS:
         about = "a folder, or a .json file that describes a store"
-        command.add_argument(flag, required=default is parameter.empty, metavar="STORE", help=about)
+        command.add_argument(flag, required=name != "database", metavar="STORE", help=about)
     elif default is parameter.empty:
         command.add_argument(flag, required=True)
     elif isinstance(default, tuple):

@@ -7,6 +7,8 @@ or followed by a time. *Layout text* is a complete date as a site writes it: ``d
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,10 +26,14 @@ MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 # Two-digit years mean 1969 to 2068.
 FIRST_SHORT_YEAR_OF_1900S = "69"
 
+# The dates that have a four-digit year.
+FIRST_DATE = datetime.date(1000, 1, 1)
+LAST_DATE = datetime.date(9999, 12, 31)
+
 
 def iso_date(text: Column) -> Column:
     """The date of ISO text. A missing month or day is 1; whatever follows the day is ignored."""
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text))
 
 
 def iso_timestamp(text: Column) -> Column:
@@ -38,30 +44,48 @@ def iso_timestamp(text: Column) -> Column:
 def layout_date(text: Column) -> Column:
     """The date of layout text, which is not trimmed.
 
-    Rearranging the text for one cast is faster than trying a date parser per layout.
+    Rearranging the text for one conversion is faster than trying a date parser per layout.
+    ``try_cast`` would build an exception for every impossible date; ``try_to_date`` does not.
     """
     year_first = (
         F.when(text.rlike(YEAR_FIRST_LAYOUT), text)
         .when(text.rlike(SLASHED_LAYOUT), _rearrange_slashed(text))
         .when(text.rlike(MONTH_NAME_LAYOUT), _rearrange_month_name(text))
     )
-    return year_first.try_cast("date")
+    return F.try_to_date(year_first)
 
 
 def has_four_digit_year(date: Column) -> Column:
     """Whether the date can be written as layout text; null for a null date."""
-    return date.between(F.lit("1000-01-01").cast("date"), F.lit("9999-12-31").cast("date"))
+    return date.between(FIRST_DATE.isoformat(), LAST_DATE.isoformat())
+
+
+def can_move(date: Column, days: int) -> Column:
+    """Whether a date with a four-digit year still has one after moving; null for a null date."""
+    shift = datetime.timedelta(days)
+    if days >= 0:
+        return date <= (LAST_DATE - shift).isoformat()
+    return date >= (FIRST_DATE - shift).isoformat()
 
 
 def in_layout_of(date: Column, example: Column) -> Column:
-    """Write ``date``, zero-padded, in the same layout as the layout text ``example``."""
+    """Write ``date``, zero-padded, in the same layout as the layout text ``example``.
+
+    ``date_format`` would pass through the session's time zone, and some zones have skipped a day.
+    """
+    day, year = _two_digits(F.day(date)), F.year(date)
+    slashed = F.concat_ws("/", day, _two_digits(F.month(date)), _two_digits(year % 100))
     return (
-        F.when(example.contains("/"), F.date_format(date, "dd/MM/yy"))
+        F.when(example.contains("/"), slashed)
         .when(F.instr(example, "-") == len("yyyy-"), date.cast("string"))
-        .otherwise(F.date_format(date, "dd-MMM-yyyy"))
+        .otherwise(F.concat_ws("-", day, F.monthname(date), year.cast("string")))
     )
 
 
+def _two_digits(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 2, "0")
+
+
 def _rearrange_slashed(text: Column) -> Column:
     day = F.substring_index(text, "/", 1)
     month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)

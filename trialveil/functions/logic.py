@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if one of the conditions is; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def total(amount: Column, where: Column | None = None) -> Column:

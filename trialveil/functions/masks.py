@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from trialveil.functions.convert import CALENDAR_TYPES
-from trialveil.functions.dates import has_four_digit_year, in_layout_of, layout_date
+from trialveil.functions.dates import can_move, has_four_digit_year, in_layout_of, layout_date
 from trialveil.functions.numbers import whole_part
 from trialveil.functions.text import empty_to_null, is_filled
 
@@ -93,8 +93,7 @@ def subject_shift(subject_id: Column, salt: str, max_days: int) -> Column:
     if max_days < 1:
         raise ValueError(f"the largest shift must be positive, not {max_days}")
     digest = encrypt(subject_id, salt=f"date-shift:{salt}:")
-    sixty_bits = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
-    return (sixty_bits % max_days + 1).cast("int")
+    return (F.crc32(digest) % max_days + 1).cast("int")
 
 
 def is_bad_date(value: Column, dtype: DataType = TEXT, days: int = SHIFT_DAYS) -> Column:
@@ -102,8 +101,7 @@ def is_bad_date(value: Column, dtype: DataType = TEXT, days: int = SHIFT_DAYS) -
     if isinstance(dtype, CALENDAR_TYPES):
         return F.lit(False)
     text = value.cast("string")
-    moves = has_four_digit_year(F.date_add(layout_date(text), days))
-    return is_filled(text) & ~moves.eqNullSafe(True)
+    return is_filled(text) & ~can_move(layout_date(text), days).eqNullSafe(True)
 
 
 def is_bad_number(value: Column, dtype: DataType = TEXT) -> Column:

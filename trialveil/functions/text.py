@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LATIN_LETTERS = "".join(map(chr, range(0xE0, 0x180)))
+_BASE_LETTERS = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LATIN_LETTERS)
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
@@ -34,8 +38,16 @@ def ascii_upper(text: Column, drop: str = "") -> Column:
     return F.translate(text, string.ascii_lowercase + drop, string.ascii_uppercase)
 
 
+def plain_letters(text: Column) -> Column:
+    """The text in lower case and without accents, however those are encoded."""
+    lower = F.lower(text)
+    unaccented = F.regexp_replace(F.translate(lower, _LATIN_LETTERS, _BASE_LETTERS), r"\p{M}", "")
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, lower).otherwise(unaccented)
+
+
 def canonical_id(subject_id: Column) -> Column:
-    """An id without the usual typing differences (case, spaces, hyphens); null if nothing is left."""
+    """An id without differences of case, spaces or hyphens; null if nothing is left."""
     return F.nullif(ascii_upper(subject_id, drop=" -"), F.lit(""))
 
 

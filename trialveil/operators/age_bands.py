@@ -10,14 +10,15 @@ histogram row's ``rank`` is that of the last row of its age.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialveil.operators.disclosure import MIN_CLASS_SIZE
+from trialveil.operators.frames import union_all
 from trialveil.operators.joins import lookup_join
-from trialveil.session import checkpoint
+from trialveil.session import checkpoint, shuffle_partitions
 
 # Halvings share one shuffle, so several run between checkpoints. Human ages rarely need more.
 HALVINGS_PER_CHECKPOINT = 12
@@ -33,48 +34,54 @@ def with_adaptive_bands(
     """
     if min_size < 1:
         raise ValueError(f"the least band size must be positive, not {min_size}")
+    histogram = rows.dropna(subset="age").groupBy(*groups, "age").count()
     group = Window.partitionBy(*groups)
-    bands = (
-        rows.dropna(subset="age")
-        .groupBy(*groups, "age")
-        .count()
-        .select(
-            *groups,
-            "age",
-            F.sum("count").over(group.orderBy("age")).alias("rank"),
-            F.lit(0).cast("bigint").alias("start"),
-            F.sum("count").over(group).alias("end"),
-        )
-        .where(F.col("end") >= min_size)
-    )
-    while True:
-        for _ in range(HALVINGS_PER_CHECKPOINT):
-            bands = _halve(bands, groups, min_size)
-        bands = checkpoint(bands)
-        if bands.where("halved").isEmpty():
-            break
-
-    band = Window.partitionBy(*groups, "start")
-    band_of_age = bands.select(
+    bands = _by_group(histogram, groups).select(
         *groups,
         "age",
-        F.min("age").over(band).alias("age_low"),
-        F.max("age").over(band).alias("age_high"),
-        (F.col("end") - F.col("start")).alias("n_in_band"),
+        F.sum("count").over(group.orderBy("age")).alias("rank"),
+        F.lit(0).cast("bigint").alias("start"),
+        F.sum("count").over(group).alias("end"),
     )
+    band_of_age = _final_bands(bands.where(F.col("end") >= min_size), groups, min_size)
     return lookup_join(rows, band_of_age, [*groups, "age"], null_safe=True)
 
 
-def _halve(bands: DataFrame, groups: Sequence[str], min_size: int) -> DataFrame:
-    """Cut every band after its median age, if that leaves ``min_size`` rows on both sides."""
+def _final_bands(bands: DataFrame, groups: Sequence[str], min_size: int) -> DataFrame:
+    """Halve until no band splits. Only bands that still split go on after a checkpoint."""
+    band = Window.partitionBy(*groups, "start")
+    description = {
+        "age_low": F.min("age").over(band),
+        "age_high": F.max("age").over(band),
+        "n_in_band": F.col("end") - F.col("start"),
+    }
+    halve = _halving(groups, min_size)
+    finished = []
+    while True:
+        for _ in range(HALVINGS_PER_CHECKPOINT):
+            bands = halve(bands)
+        bands = checkpoint(bands.withColumns(description))
+        finished.append(bands.where(~F.col("halved")).select(*groups, "age", *description))
+        unfinished = bands.where(F.col("halved"))
+        if unfinished.isEmpty():
+            return union_all(finished)
+        bands = _by_group(unfinished, groups)
+
+
+def _by_group(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """A set number of partitions: merged by their small size, few tasks would do all halvings."""
+    return histogram.repartition(shuffle_partitions(histogram.sparkSession), *groups)
+
+
+def _halving(groups: Sequence[str], min_size: int) -> Callable[[DataFrame], DataFrame]:
+    """A step that cuts each band after its median age, if both sides keep ``min_size`` rows."""
     rank, start, end, cut = F.col("rank"), F.col("start"), F.col("end"), F.col("cut")
-    median_rank = F.min(F.when(2 * rank >= start + end, rank))
+    band = Window.partitionBy(*groups, "start")
+    median_rank = F.min(F.when(2 * rank >= start + end, rank)).over(band)
     halved = F.least(cut - start, end - cut) >= min_size
-    return bands.withColumn("cut", median_rank.over(Window.partitionBy(*groups, "start"))).select(
-        *groups,
-        "age",
-        "rank",
-        F.when(halved & (rank > cut), cut).otherwise(start).alias("start"),
-        F.when(halved & (rank <= cut), cut).otherwise(end).alias("end"),
-        halved.alias("halved"),
-    )
+    halves = {
+        "start": F.when(halved & (rank > cut), cut).otherwise(start),
+        "end": F.when(halved & (rank <= cut), cut).otherwise(end),
+        "halved": halved,
+    }
+    return lambda bands: bands.withColumn("cut", median_rank).withColumns(halves)

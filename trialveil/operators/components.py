@@ -13,46 +13,47 @@ from pyspark.sql import functions as F
 
 from trialveil.operators.frames import one_row_each
 from trialveil.operators.joins import hot_keys, lookup_join
-from trialveil.session import checkpoint
+from trialveil.session import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that the two-column ``links`` join to another.
 
     A component is named after one of its nodes. Neighbours are never gathered in one place, and
-    a node with very many of them is joined by broadcast.
+    the edges of a node with very many of them are spread over all partitions.
     """
-    one, other = (links[name] for name in links.columns)
-    both_ways = one_row_each([{"node": one, "peer": other}, {"node": other, "peer": one}])
-    edges = checkpoint(links.where(one != other).select(both_ways))
+    node, peer = F.col("node"), F.col("peer")
+    both_ways = one_row_each([{"node": node, "peer": peer}, {"node": peer, "peer": node}])
+    edges = scratch_table(links.toDF("node", "peer").where(node != peer))
 
     levels = []
     while not edges.isEmpty():
-        hubs = hot_keys(edges, ["node"])
-        leaders = checkpoint(_leaders(edges, seed=len(levels)))
+        neighbours = edges.select(both_ways)
+        hubs = hot_keys(neighbours, ["node"])
+        leaders = _leaders(neighbours, seed=len(levels))
         levels.append((leaders, hubs))
-        edges = checkpoint(_contract(edges, leaders, hubs))
+        edges = scratch_table(_contract(edges, leaders, hubs))
 
-    components = edges.select("node", F.col("peer").alias("component"))
+    components = edges.toDF("node", "component")
     for leaders, hubs in reversed(levels):
-        components = checkpoint(_expand(leaders, components, hubs))
-    return components
+        components = _expand(leaders, components, hubs)
+    return scratch_table(components)
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(neighbours: DataFrame, seed: int) -> DataFrame:
     node_rank, peer_rank = (F.xxhash64(F.lit(seed), end) for end in ("node", "peer"))
     candidate = F.when(peer_rank < node_rank, F.col("peer")).otherwise(F.col("node"))
     leader = F.min_by(candidate, F.least(node_rank, peer_rank))
-    return edges.groupBy("node").agg(leader.alias("leader"))
+    return neighbours.groupBy("node").agg(leader.alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame, hubs: list[int]) -> DataFrame:
     """The edges between different leaders. Twice, one end is renamed and the ends are swapped."""
     for _ in range(2):
-        edges = lookup_join(edges, leaders, ["node"], "inner", hot=hubs).select(
-            F.col("peer").alias("node"), F.col("leader").alias("peer")
-        )
-    return edges.where(F.col("node") != F.col("peer")).distinct()
+        renamed = lookup_join(edges, leaders, ["node"], hot=hubs)
+        edges = renamed.select("peer", "leader").toDF("node", "peer")
+    ends = [F.least("node", "peer").alias("node"), F.greatest("node", "peer").alias("peer")]
+    return edges.select(ends).where(F.col("node") != F.col("peer")).distinct()
 
 
 def _expand(leaders: DataFrame, components: DataFrame, hubs: list[int]) -> DataFrame:

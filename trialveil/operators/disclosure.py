@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trialveil.functions import masks
 from trialveil.functions.logic import total
+from trialveil.functions.text import named
 from trialveil.operators.joins import lookup_join
 
 MIN_CLASS_SIZE = 5
@@ -36,6 +37,38 @@ def risk_by_study(register: DataFrame, min_size: int = MIN_CLASS_SIZE) -> DataFr
     )
 
 
+def diversity_by_study(
+    register: DataFrame, sensitive: str, min_size: int = MIN_CLASS_SIZE
+) -> DataFrame:
+    """Among each study's classes of ``min_size`` or more, those that give a sensitive value away.
+
+    A large class hides who is who, but not what all its members have in common; see
+    Machanavajjhala et al., "l-diversity: privacy beyond k-anonymity" (2007). Null is a value too.
+    ``mean_guess`` is the share of rows for which their class's commonest value is the right guess.
+    """
+    size, is_uniform = F.col("class_size"), F.col("n_values") == 1
+    return (
+        _as_released(register.withColumn("_sensitive", named(sensitive)))
+        .groupBy(*CLASS_KEY, "_sensitive")
+        .count()
+        .groupBy(CLASS_KEY)
+        .agg(
+            F.sum("count").alias("class_size"),
+            F.count("*").alias("n_values"),
+            F.max("count").alias("n_commonest"),
+        )
+        .where(size >= min_size)
+        .groupBy("studyid")
+        .agg(
+            F.sum(size).alias("n_rows"),
+            F.count("*").alias("n_classes"),
+            F.count_if(is_uniform).alias("n_uniform_classes"),
+            total(size, where=is_uniform).alias("n_exposed_rows"),
+            (F.sum("n_commonest") / F.sum(size)).alias("mean_guess"),
+        )
+    )
+
+
 def suppress_small_classes(register: DataFrame, min_size: int = MIN_CLASS_SIZE) -> DataFrame:
     """Every register row masked, with the describing columns null in classes below ``min_size``."""
     released = _as_released(register)

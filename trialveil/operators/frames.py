@@ -32,6 +32,13 @@ def per_table(spark: SparkSession, parts: Mapping[str, DataFrame], columns: str)
     return stack(parts, "table_name")
 
 
+def with_blank_rows(report: DataFrame, columns: Mapping[str, Iterable[str]]) -> DataFrame:
+    """Add a row of nulls per table and column, so that grouping keeps columns without values."""
+    pairs = [(table, column) for table in columns for column in columns[table]]
+    blanks = small_table(report.sparkSession, pairs, "table_name string, column_name string")
+    return report.unionByName(blanks, allowMissingColumns=True)
+
+
 def position_in(names: Sequence[str], name: Column) -> Column:
     """Where ``name`` stands in a short list of names, from 0."""
     return F.coalesce(*(F.when(name == known, position) for position, known in enumerate(names)))
@@ -57,8 +64,14 @@ def latest_per_key(
 
 
 def one_row_each(records: Iterable[Mapping[str, Column]]) -> Column:
-    """A generator that turns one wide row into a row per record. All records have the same keys."""
-    structs = (
-        F.struct(*(value.alias(name) for name, value in record.items())) for record in records
-    )
-    return F.inline(F.array(*structs))
+    """A generator that turns one wide row into a row per record. Records have the same keys."""
+    records = list(records)
+    names = list(records[0])
+    values = (record[name] for record in records for name in names)
+    return F.stack(F.lit(len(records)), *values).alias(*names)
+
+
+def as_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A row of ``column_name`` and ``value``, as text, for every value in the named columns."""
+    texts = rows.select(*(named(name).cast("string") for name in names)).toDF(*names)
+    return texts.unpivot([], None, "column_name", "value")

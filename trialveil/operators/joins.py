@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialveil.errors import SchemaError
 from trialveil.functions.text import named
+from trialveil.session import is_small, shuffle_partitions
 
-# The most lookup rows that are ever broadcast.
+# The most keys that are broadcast on request. They are always counted first.
+MAX_BROADCAST_KEYS = 1_000_000
+
+# At most this many keys are salted. Each of the others holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
 SAMPLE_SHARE = 0.01
@@ -21,15 +25,16 @@ MIN_SAMPLED_ROWS = 50
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill over half of an average shuffle partition.
 
-    The estimate comes from a sample of the key columns. It only decides how a row is joined,
-    never whether, so it cannot change a result.
+    The estimate comes from a sample of the key columns. It only decides where a row is joined,
+    never whether, so it cannot change a result. A small table has no hot keys.
     """
-    sampled = rows.select(*map(named, keys)).sample(SAMPLE_SHARE, SAMPLE_SEED)
-    counts = sampled.select(F.xxhash64(*map(named, keys)).alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    key_columns = rows.select(*map(named, keys))
+    if is_small(key_columns):
+        return []
+    sampled = key_columns.sample(SAMPLE_SHARE, SAMPLE_SEED).select(_hash_of(keys).alias("key"))
+    largest = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     n_sampled = largest.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    threshold = max(MIN_SAMPLED_ROWS, n_sampled / partitions / 2)
+    threshold = max(MIN_SAMPLED_ROWS, n_sampled / shuffle_partitions(rows.sparkSession) / 2)
     return [key for key, count in largest.items() if count >= threshold]
 
 
@@ -44,21 +49,25 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has at most one row per key.
 
-    Rows with a hot key stay where they are and meet their lookup rows by broadcast, of which
-    there are at most ``MAX_HOT_KEYS``. The rest, now evenly spread, take an ordinary join.
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``rows`` is read more than
-    once, so checkpoint it if it is costly. Pass ``hot`` if :func:`hot_keys` has already been run.
+    Spark broadcasts a small lookup. Beyond that, hot keys are salted: their rows are spread over
+    all partitions, and only their lookup rows are copied to meet them. ``how`` is ``left``,
+    ``inner``, ``left_semi`` or ``left_anti``. Finding hot keys reads the keys of ``rows`` once
+    more, so checkpoint it if it is costly, or pass ``hot`` if they are known.
     """
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise SchemaError(f"join keys {list(keys)} must have the same types on both sides")
     join = null_safe_join if null_safe else _plain_join
-    hot = hot_keys(rows, keys) if hot is None else hot
+    if hot is None and not is_small(lookup):
+        hot = hot_keys(rows, keys)
     if not hot:
         return join(rows, lookup, keys, how)
-    is_hot = F.xxhash64(*map(named, keys)).isin(list(hot))
-    in_place = join(rows.where(is_hot), F.broadcast(lookup.where(is_hot)), keys, how)
-    shuffled = join(rows.where(~is_hot), lookup, keys, how)
-    return shuffled.unionByName(in_place)
+
+    is_hot = _hash_of(keys).isin(list(hot))
+    n_salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    # The partition's number parts even exact copies, and is the same when a task is repeated.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def null_safe_join(
@@ -70,6 +79,21 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those ``rows`` whose key is in ``wanted``, to spare the others a coming shuffle.
+
+    If ``wanted`` has few rows, its keys' hashes are broadcast. Otherwise all rows stay.
+    """
+    hashes = wanted.select(_hash_of(keys).alias("_wanted"))
+    if hashes.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(hashes), _hash_of(keys) == F.col("_wanted"), "left_semi")
+
+
+def _hash_of(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(named, keys))
+
+
 def _plain_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     joined = left.join(right, list(keys), how)
     added = [name for name in joined.columns if name not in left.columns]

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from trialveil.functions.logic import total
 from trialveil.functions.masks import DEFAULT_MASKS, Masks
 from trialveil.functions.text import is_filled, named
-from trialveil.operators.frames import one_row_each, per_table
+from trialveil.operators.frames import as_cells, one_row_each, per_table, with_blank_rows
 from trialveil.operators.masking import apply_masks, bad_value_flags, mask_chains
 from trialveil.operators.rules import COLUMN_KEY, TableRules
-from trialveil.session import small_table
 
 Tables = Mapping[str, DataFrame]
 RulesByTable = Mapping[str, TableRules]
@@ -44,33 +43,28 @@ def masked_value_counts(
     spark: SparkSession, masked: Tables, rules: RulesByTable, masks: Masks = DEFAULT_MASKS
 ) -> DataFrame:
     """How many rows hold each value, null included, in each masked column of masked tables."""
-    cells = {}
-    for name, rows in masked.items():
-        records = [
-            {"column_name": F.lit(column), "masked_value": named(column).cast("string")}
-            for column in mask_chains(rows, rules[name], masks)
-        ]
-        if records:
-            cells[name] = rows.select(one_row_each(records))
-    return (
-        per_table(spark, cells, "column_name string, masked_value string")
-        .groupBy(*COLUMN_KEY, "masked_value")
-        .agg(F.count("*").alias("n_rows"))
-    )
+    counts = {
+        name: as_cells(rows, list(chains)).groupBy("column_name", "value").count()
+        for name, rows in masked.items()
+        if (chains := mask_chains(rows, rules[name], masks))
+    }
+    report = per_table(spark, counts, "column_name string, value string, count bigint")
+    return report.withColumnsRenamed({"value": "masked_value", "count": "n_rows"})
 
 
 def masking_effects(
     spark: SparkSession, tables: Tables, rules: RulesByTable, masks: Masks = DEFAULT_MASKS
 ) -> DataFrame:
     """Per masked column of raw tables: values let through in clear, destroyed, and merged."""
-    changes = {
-        name: _value_changes(rows, rules[name], masks)
-        for name, rows in tables.items()
-        if mask_chains(rows, rules[name], masks)
-    }
+    chains = {name: mask_chains(rows, rules[name], masks) for name, rows in tables.items()}
+    changes = per_table(
+        spark,
+        {name: _value_changes(tables[name], rules[name], masks) for name in tables if chains[name]},
+        "column_name string, before string, after string, n_rows bigint",
+    )
     before, after, n_rows = F.col("before"), F.col("after"), F.col("n_rows")
     per_masked_value = (
-        per_table(spark, changes, "column_name string, before string, after string, n_rows bigint")
+        with_blank_rows(changes, chains)
         .groupBy(*COLUMN_KEY, "after")
         .agg(
             total(n_rows, where=is_filled(before)).alias("n_filled"),
@@ -90,23 +84,21 @@ def masking_effects(
 def _value_changes(rows: DataFrame, rules: TableRules, masks: Masks) -> DataFrame:
     """Each masked column's distinct values as text, before and after masking, with row counts.
 
-    Values are counted first, so each is masked once however many rows hold it. A blank row per
-    column keeps columns without any value in the report.
+    Values are counted first, so each is masked once however many rows hold it.
     """
     names = list(mask_chains(rows, rules, masks))
     columns = [named(name) for name in names]
     counted = rows.groupingSets([[column] for column in columns], *columns).agg(
         F.count("*").alias("_n_rows")
     )
-    # Each counted row has a value in at most one of the columns.
-    value = F.coalesce(*(column.cast("string") for column in columns))
+    # Each counted row has a value in at most one of the columns. Under coalesce, which evaluates
+    # lazily, Spark would not share the parts of a mask and would generate several times the code.
+    value = F.array_max(F.array(*(column.cast("string") for column in columns)))
     holder = F.coalesce(*(F.when(named(name).isNotNull(), name) for name in names))
     raw = counted.withColumns({"_column": holder, "_before": value}).dropna(subset="_column")
-    changes = apply_masks(raw, rules, masks).select(
+    return apply_masks(raw, rules, masks).select(
         F.col("_column").alias("column_name"),
         F.col("_before").alias("before"),
         value.alias("after"),
         F.col("_n_rows").alias("n_rows"),
     )
-    blanks = small_table(rows.sparkSession, [(name,) for name in names], "column_name string")
-    return changes.unionByName(blanks, allowMissingColumns=True)

@@ -34,10 +34,10 @@ class StrictCheck:
 
     @property
     def defects(self) -> list[str]:
-        """Column and cause of each defect. Values are never quoted, as they may identify someone."""
+        """Column and cause of each defect. No value is quoted, as it may identify someone."""
         if not self.has_rules:
             return ["it has no rules"]
-        missing = [f"column {column!r} has a rule but is missing" for column in self.missing_columns]
+        missing = [f"column {name!r} has a rule but is missing" for name in self.missing_columns]
         bad = [
             f"column {column!r} has {count} values that {mask} cannot handle"
             for (column, mask), count in self.bad_values.items()

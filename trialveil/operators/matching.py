@@ -8,8 +8,6 @@ pairs within a block are ever formed.
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +15,10 @@ from trialveil.functions.convert import date_of
 from trialveil.functions.dates import layout_date
 from trialveil.functions.logic import any_of
 from trialveil.functions.masks import SEX_LABELS
-from trialveil.functions.text import canonical_id
+from trialveil.functions.numbers import whole_part
+from trialveil.functions.text import canonical_id, plain_letters
 from trialveil.operators.frames import one_row_each
-from trialveil.operators.joins import lookup_join
+from trialveil.operators.joins import lookup_join, narrowed_to
 from trialveil.operators.subjects import current_subjects
 from trialveil.session import checkpoint
 
@@ -38,7 +37,8 @@ MATCH_KEYS = [
     ("family_name", "birth", "site"),
     ("given_name", "birth", "site"),
     ("birth", "site", "sex", "age", "arm"),
-    ("name", "site", "sex"),
+    ("name", "site"),
+    ("birth", "site", "arm"),
     ("birth", "site", "sex"),
 ]
 
@@ -55,10 +55,10 @@ POINTS = {
 MIN_SCORE = 11
 MAX_NAME_EDITS = 2
 
-FILLER_BIRTH_DATE = "1900-01-01"
+# Sources take the age on different days.
+MAX_AGE_GAP = 1
 
-_LATIN_LETTERS = [chr(code) for code in range(0xE0, 0x180)]
-_UNACCENTED = [unicodedata.normalize("NFD", letter)[0] for letter in _LATIN_LETTERS]
+FILLER_BIRTH_DATES = ["1900-01-01", "9999-12-31"]
 
 
 def match_to_register(source: DataFrame, register: DataFrame) -> DataFrame:
@@ -78,16 +78,19 @@ def match_to_register(source: DataFrame, register: DataFrame) -> DataFrame:
     unknown = lookup_join(
         source.select(RECORD_COLUMNS), subjects.select("usubjid"), ["usubjid"], "left_anti"
     )
-    birth = layout_date(F.regexp_replace(F.trim("brthdtc"), r"[T ][0-9]{2}:.*", ""))
-    record_keys = checkpoint(
+    records = checkpoint(
         unknown.groupBy(RECORD_COLUMNS)
         .agg(F.count("*").alias("n_rows"))
-        .select(F.struct(*RECORD_COLUMNS, "n_rows").alias("record"), _details(birth).alias("ours"))
-        .select("*", _match_keys(F.col("ours")))
+        .withColumn("birth", _written_date(F.col("brthdtc")))
+        .select(
+            F.struct(*RECORD_COLUMNS, "n_rows").alias("record"),
+            _details(F.col("birth")).alias("ours"),
+        )
     )
+    record_keys = records.select("*", _match_keys(F.col("ours")))
+    subject_keys = subjects.select("entry", _match_keys(F.col("theirs"))).dropna(subset="key")
     register_keys = (
-        subjects.select("entry", _match_keys(F.col("theirs")))
-        .dropna(subset="key")
+        narrowed_to(subject_keys, record_keys, ["rank", "key"])
         .groupBy("rank", "key")
         .agg(F.count("*").alias("n_candidates"), F.min("entry").alias("entry"))
     )
@@ -96,40 +99,43 @@ def match_to_register(source: DataFrame, register: DataFrame) -> DataFrame:
     return _decide(scored)
 
 
+def _written_date(text: Column) -> Column:
+    """Like layout text, but padding, a time, dots for slashes and a full year are forgiven."""
+    untimed = F.regexp_replace(F.trim(text), r"[T ][0-9]{2}:.*", "")
+    day_first = r"\A([0-9]{1,2})[./]([0-9]{1,2})[./](?:[0-9]{2})?([0-9]{2})\z"
+    return layout_date(F.regexp_replace(untimed, day_first, "$1/$2/$3"))
+
+
 def _details(birth: Column) -> Column:
     """A person's details, cleaned so that they can be compared; null where unusable.
 
     The century of the birth date is left out, because sources often write two-digit years.
     """
-    plain_letters = F.translate(F.lower("subjname"), "".join(_LATIN_LETTERS), "".join(_UNACCENTED))
-    words = F.regexp_extract_all(F.regexp_replace(plain_letters, r"\p{M}", ""), F.lit(r"\p{L}+"), 0)
-    real_birth = F.nullif(birth, F.lit(FILLER_BIRTH_DATE).cast("date"))
-    initial = F.upper(F.left(F.trim("sex"), F.lit(1)))
+    words = F.regexp_extract_all(plain_letters(F.col("subjname")), F.lit(r"\p{L}+"), 0)
+    real_birth = F.when(~birth.isin(FILLER_BIRTH_DATES), birth)
+    initial, digits = F.upper(F.left(F.trim("sex"), F.lit(1))), F.lit("[0-9]+")
     return F.struct(
         canonical_id(F.col("usubjid")).alias("id"),
         F.nullif(F.array_join(words, " "), F.lit("")).alias("name"),
-        F.right(real_birth.cast("string"), F.lit(len("yy-mm-dd"))).alias("birth"),
-        _first_number(F.col("siteid")).alias("site"),
+        F.substring(real_birth.cast("string"), 3, len("yy-mm-dd")).alias("birth"),
+        F.regexp_substr(F.col("siteid").cast("string"), digits).try_cast("int").alias("site"),
         F.when(initial.isin(list(SEX_LABELS)), initial).alias("sex"),
-        _first_number(F.col("age")).alias("age"),
+        whole_part(F.col("age").cast("string")).alias("age"),
         F.nullif(F.upper(F.trim("armcd")), F.lit("")).alias("arm"),
     )
 
 
-def _first_number(value: Column) -> Column:
-    return F.regexp_substr(value.cast("string"), F.lit("[0-9]+")).try_cast("bigint")
-
-
 def _match_keys(details: Column) -> Column:
     """A generator of each match key's ``rank`` and hashed ``key``, null if a part is missing."""
     parts = {name: details[name] for name in POINTS}
     parts["given_name"] = F.substring_index(details["name"], " ", 1)
     parts["family_name"] = F.substring_index(details["name"], " ", -1)
+    is_missing = {name: part.isNull() for name, part in parts.items()}
     records = []
     for rank, names in enumerate(MATCH_KEYS):
-        values = [parts[name] for name in names]
-        incomplete = any_of(value.isNull() for value in values)
-        records.append({"rank": F.lit(rank), "key": F.when(~incomplete, F.xxhash64(*values))})
+        key = F.xxhash64(*(parts[name] for name in names))
+        incomplete = any_of(is_missing[name] for name in names)
+        records.append({"rank": F.lit(rank), "key": F.when(~incomplete, key)})
     return one_row_each(records)
 
 
@@ -139,6 +145,8 @@ def _score() -> Column:
         ours, theirs = F.col("ours")[detail], F.col("theirs")[detail]
         if detail == "name":
             agrees = F.levenshtein(ours, theirs, MAX_NAME_EDITS) >= 0
+        elif detail == "age":
+            agrees = F.abs(ours.cast("bigint") - theirs) <= MAX_AGE_GAP
         else:
             agrees = ours == theirs
         known = ours.isNotNull() & theirs.isNotNull()

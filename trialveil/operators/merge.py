@@ -6,77 +6,133 @@ halfway is simply run again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from trialveil.errors import SchemaError
+from trialveil.functions.text import named
 from trialveil.operators.frames import latest_per_key
-from trialveil.operators.joins import null_safe_join
-from trialveil.operators.unify import SOURCE_TABLE, conform, unify
-from trialveil.session import checkpoint, collect_metadata
+from trialveil.operators.joins import MAX_BROADCAST_KEYS, narrowed_to, null_safe_join
+from trialveil.operators.unify import SOURCE_TABLE, Sources, conform, unify
+from trialveil.session import checkpoint, collect_metadata, is_small
 from trialveil.sources.folder import FolderStore, file_of_row
 
 
+@dataclass(frozen=True)
+class MergedTable:
+    """A stored table that keeps, per value of ``keys``, the row with the greatest ``order``.
+
+    Each file holds a narrow range of ``cluster_by``. Choose a column that rises with time:
+    corrections mostly concern recent rows, and then leave the older files alone.
+    """
+
+    name: str
+    keys: Sequence[str]
+    order: Sequence[str]
+    cluster_by: str
+
+
 def upsert(
-    store: FolderStore, name: str, batch: DataFrame, keys: Sequence[str], order: Sequence[str]
+    store: FolderStore,
+    table: MergedTable,
+    batch: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Merge a batch into a table that keeps, per key, the row with the greatest ``order``.
+    """Merge a batch into a table. Neither batching nor the order of batches changes the outcome.
 
-    The outcome does not depend on how rows are batched or in which order batches come. Only the
-    table's key and order columns are scanned to find what changes.
+    ``prepare``, such as masking, runs just on the rows that will be stored and before they are
+    written anywhere. It must leave the key and order columns as they are.
     """
-    incoming = latest_per_key(batch, keys, order)
-    if not store.exists(name):
-        return store.write(name, incoming)
-
-    stored = store.read(name)
-    if dict(stored.dtypes) != dict(batch.dtypes):
-        raise SchemaError(f"the batch's columns or types differ from those of table {name!r}")
-    held = stored.select(*keys, F.struct(*order).alias("_held"), file_of_row().alias("_file"))
-    is_news = F.col("_file").isNull() | (F.struct(*order) > F.col("_held"))
-    changes = checkpoint(null_safe_join(incoming, held, keys, "left").where(is_news).drop("_held"))
-
-    files = _distinct_files(changes)
-    if not files:
+    if not store.exists(table.name):
+        latest = latest_per_key(batch, table.keys, table.order)
+        return store.write(table.name, prepare(_clustered(latest, table)))
+
+    stored = store.read(table.name)
+    changes = prepare(_clustered(_changes(stored, batch, table), table))
+    if dict(stored.dtypes) != dict(changes.drop("_replaces").dtypes):
+        raise SchemaError(f"the batch's columns or types differ from those of {table.name!r}")
+    changes = checkpoint(changes)
+    replaced_in = dict(collect_metadata(changes.groupBy("_replaces").count()))
+    if not replaced_in:
         return stored
-    outdated = files - {None}
-    unchanged = null_safe_join(
-        store.read_files(name, outdated),
-        changes.where(F.col("_file").isNotNull()).select(*keys),
-        keys,
-        "left_anti",
-    )
-    return store.replace_files(name, outdated, unchanged.unionByName(changes.drop("_file")))
-
-
-def replace_source(
-    store: FolderStore, name: str, source: str, delivery: DataFrame, schema: StructType
+
+    replaced_in.pop(None, None)
+    touched = store.read_files(table.name, replaced_in)
+    outdated = changes.dropna(subset="_replaces").select(*table.keys)
+    if sum(replaced_in.values()) <= MAX_BROADCAST_KEYS:
+        kept = null_safe_join(touched, F.broadcast(outdated), table.keys, "left_anti")
+    else:
+        kept = _clustered(null_safe_join(touched, outdated, table.keys, "left_anti"), table)
+    return store.replace_files(table.name, replaced_in, kept.unionByName(changes.drop("_replaces")))
+
+
+def delivered_sources(unified: DataFrame) -> set[str]:
+    """The sources that :func:`replace_sources` has put in a table, even those without rows."""
+    return set(unified.schema[SOURCE_TABLE].metadata.get("sources", []))
+
+
+def replace_sources(
+    store: FolderStore, name: str, deliveries: Sources, schema: StructType
 ) -> DataFrame:
-    """Put a delivery in place of its source's rows in a unified table that is to have ``schema``.
+    """Put deliveries in place of their sources' rows in a unified table that is to have ``schema``.
 
     New columns cost nothing, as older files read as null there. Only a change of type makes it
     necessary to rewrite the other sources' rows.
     """
-    delivered = unify({source: delivery}, schema)
+    delivered = unify(deliveries, schema)
     if not store.exists(name):
-        return store.write(name, delivered)
+        return store.write(name, _noting_sources(delivered, set(deliveries)))
 
     stored = store.read(name)
     dropped = set(stored.columns).difference(delivered.columns)
     if dropped:
         raise SchemaError(f"the new schema of table {name!r} lacks {', '.join(sorted(dropped))}")
-    outdated_rows = stored.select(SOURCE_TABLE, file_of_row().alias("_file"))
-    if set(stored.dtypes) <= set(delivered.dtypes):
-        outdated_rows = outdated_rows.where(F.col(SOURCE_TABLE) == source)
-    outdated = _distinct_files(outdated_rows)
+    is_replaced = F.col(SOURCE_TABLE).isin(list(deliveries))
+    keeps_types = set(stored.dtypes) <= set(delivered.dtypes)
+    outdated = (stored.where(is_replaced) if keeps_types else stored).select(file_of_row())
+    files = {file for (file,) in collect_metadata(outdated.distinct())}
 
-    others = store.read_files(name, outdated).where(F.col(SOURCE_TABLE) != source)
-    converted = conform(others, StructType([StructField(SOURCE_TABLE, StringType()), *schema]))
-    return store.replace_files(name, outdated, converted.unionByName(delivered))
+    others = store.read_files(name, files).where(~is_replaced)
+    rows = conform(others, delivered.schema).unionByName(delivered)
+    sources = delivered_sources(stored).union(deliveries)
+    return store.replace_files(name, files, _noting_sources(rows, sources))
 
 
-def _distinct_files(rows: DataFrame) -> set[str | None]:
-    return {file for (file,) in collect_metadata(rows.select("_file").distinct())}
+def _noting_sources(unified: DataFrame, sources: set[str]) -> DataFrame:
+    return unified.withMetadata(SOURCE_TABLE, {"sources": sorted(sources)})
+
+
+def _changes(stored: DataFrame, batch: DataFrame, table: MergedTable) -> DataFrame:
+    """The batch's rows that are news, each with the file of the row it ``_replaces``, if any.
+
+    One aggregation settles the batch's rows against each other and against the stored ones,
+    which win a tie.
+    """
+    contenders = batch.unionByName(_held_keys(stored, batch, table), allowMissingColumns=True)
+    is_held = F.col("_file").isNotNull()
+    replaces = F.max("_file").alias("_replaces")
+    winners = latest_per_key(contenders, table.keys, [*table.order, is_held], replaces)
+    return winners.where(~is_held).drop("_file")
+
+
+def _held_keys(stored: DataFrame, batch: DataFrame, table: MergedTable) -> DataFrame:
+    """Key, order and file of at least those stored rows whose key is in the batch."""
+    held = stored.select(*table.keys, *table.order, file_of_row().alias("_file"))
+    if is_small(stored):
+        return held
+    if table.cluster_by in table.keys:
+        # Parquet's own statistics then rule out the files beyond the batch's range.
+        column = named(table.cluster_by)
+        low, high = batch.agg(F.min(column), F.max(column)).first()
+        held = held.where(column.between(low, high) | column.isNull())
+    return narrowed_to(held, batch, table.keys)
+
+
+def _clustered(rows: DataFrame, table: MergedTable) -> DataFrame:
+    """The keys break ties, so that a frequent value is still spread over many files."""
+    columns = [named(name) for name in dict.fromkeys([table.cluster_by, *table.keys])]
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from trialveil.functions.logic import total
 from trialveil.functions.text import named
-from trialveil.operators.frames import one_row_each, per_table
-from trialveil.session import small_table
+from trialveil.operators.frames import one_row_each, per_table, with_blank_rows
 
 # HyperLogLog sketches of 2^14 registers take 8 KiB and have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -26,9 +25,10 @@ def column_profiles(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
         {name: _partial_profiles(rows) for name, rows in tables.items()},
         "column_name string, n_rows bigint, n_values bigint, sketch binary",
     )
+    complete = with_blank_rows(partial, {name: rows.columns for name, rows in tables.items()})
     n_rows, n_values = total(F.col("n_rows")), total(F.col("n_values"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return partial.groupBy("table_name", "column_name").agg(
+    return complete.groupBy("table_name", "column_name").agg(
         n_rows.alias("n_rows"),
         (n_rows - n_values).alias("n_null"),
         F.least(estimate, n_values).alias("approx_distinct"),
@@ -36,25 +36,19 @@ def column_profiles(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
 
 
 def _partial_profiles(rows: DataFrame) -> DataFrame:
-    """Counts and a sketch per column and merge group, plus a blank row in case there are none."""
-    records = []
-    for name in rows.columns:
-        column = named(name)
-        # Sketches skip empty text and accept few types; a hash stands in for any value.
-        value = F.when(column.isNotNull(), F.xxhash64(column))
-        records.append(
-            {
-                "column_name": F.lit(name),
-                "n_rows": F.count("*"),
-                "n_values": F.count(column),
-                "sketch": F.hll_sketch_agg(value, SKETCH_BITS),
-            }
-        )
-    sketched = (
-        rows.withColumn("_merge_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
-        .groupBy("_merge_group")
-        .agg(one_row_each(records))
-        .drop("_merge_group")
+    """Counts and a sketch per column and merge group."""
+    columns = {name: named(name) for name in rows.columns}
+    # Sketches skip empty text and accept few types; a hash stands in for any value.
+    hashes = (F.when(F.isnotnull(column), F.xxhash64(column)) for column in columns.values())
+    hashed = rows.select(F.spark_partition_id() % MERGE_GROUPS, *hashes).toDF("_group", *columns)
+    n_rows, bits = F.count("*"), F.lit(SKETCH_BITS)
+    records = (
+        {
+            "column_name": F.lit(name),
+            "n_rows": n_rows,
+            "n_values": F.count(column),
+            "sketch": F.hll_sketch_agg(column, bits),
+        }
+        for name, column in columns.items()
     )
-    blanks = small_table(rows.sparkSession, [(name,) for name in rows.columns], "column_name string")
-    return sketched.unionByName(blanks, allowMissingColumns=True)
+    return hashed.groupBy("_group").agg(one_row_each(records)).drop("_group")

@@ -10,49 +10,69 @@ of the catalog. No value reaches the output.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
+from enum import IntEnum
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, StructField
+from pyspark.sql.types import DataType, DateType, NumericType, StringType
 
+from trialveil.functions.logic import any_of
 from trialveil.functions.masks import DEFAULT_MASKS, SEX_LABELS, Masks
-from trialveil.functions.text import is_filled, named
-from trialveil.operators.frames import one_row_each, per_table
+from trialveil.functions.text import named
+from trialveil.operators.frames import one_row_each, union_all
 from trialveil.operators.rules import COLUMN_KEY
-from trialveil.session import checkpoint
+from trialveil.session import checkpoint, small_table
 
 NO_MASK = "no mask"
-
-# Kinds of text, tried in this order. They need only tell columns apart, not validate values.
-TEXT_KINDS = {
-    "dates": r"\A *(?:[0-9]{4}-[0-9]|[0-9]{1,2}[-/.][0-9A-Za-z]+[-/.][0-9])",
-    "small numbers": r"\A *[+-]?[0-9](?:[.,][0-9]+)? *\z",
-    "medium numbers": r"\A *[+-]?[0-9]{2}(?:[.,][0-9]+)? *\z",
-    "large numbers": r"\A *[+-]?[0-9]++(?:[.,][0-9]+)? *\z",
-    "identifiers": r"\A(?=[A-Za-z-]*+[0-9])[A-Za-z0-9-]{8,}+ *\z",
-    "personal names": r"\A\p{Lu}[\p{L}\p{M}'-]++ \p{Lu}[\p{L}\p{M}'-]++ *\z",
-    "free text": r"\A\S++\s++\S++\s++\S",
-}
+COLUMN_NAMES = "table_name string, column_name string"
 
 # How much each sort of trait counts.
 TRAIT_WEIGHTS = {"named": 3.0, "holds": 2.0, "name ends in": 1.0}
 NAME_ENDINGS = (2, 3, 4)
 
+SHORTEST_DATE = len("1/1/21")
+SHORTEST_IDENTIFIER = 8
+TWO_CAPITALISED_WORDS = r"\A\p{Lu}[\p{L}\p{M}'-]++ \p{Lu}[\p{L}\p{M}'-]++ *\z"
+
+
+class Kind(IntEnum):
+    """What a value looks like. Cells are counted by number, which is cheaper than by name."""
+
+    SMALL_NUMBERS = 1
+    MEDIUM_NUMBERS = 2
+    LARGE_NUMBERS = 3
+    DATES = 4
+    SEX_CODES = 5
+    IDENTIFIERS = 6
+    PERSONAL_NAMES = 7
+    FREE_TEXT = 8
+    LABELS = 9
+
+    @property
+    def label(self) -> str:
+        return self.name.lower().replace("_", " ")
+
 
 def column_contents(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The commonest ``kind`` of value in each column; null if it has only nulls and empty text."""
-    cells = {
-        name: rows.select(one_row_each(map(_cell, rows.schema))) for name, rows in tables.items()
+    """The commonest ``kind`` of value in each column that has any.
+
+    Text and numbers are looked at. Any other column's type says what it holds.
+    """
+    kinds = {
+        (table, field.name): _kind_of_type(field.dataType)
+        for table, rows in tables.items()
+        for field in rows.schema
     }
-    kind = F.col("kind")
-    return (
-        per_table(spark, cells, "column_name string, text string, kind string")
-        .groupBy(*COLUMN_KEY, F.coalesce(kind, _kind_of_text(F.col("text"))).alias("kind"))
-        .count()
-        .groupBy(COLUMN_KEY)
-        .agg(F.max_by(kind, F.when(kind.isNotNull(), F.struct("count", kind))).alias("kind"))
-    )
+    known = [(*column, kind) for column, kind in kinds.items() if kind]
+    by_type = small_table(spark, known, f"{COLUMN_NAMES}, kind string")
+    undecided = [column for column, kind in kinds.items() if not kind]
+    if not undecided:
+        return by_type
+    return by_type.unionByName(_commonest_kinds(spark, tables, undecided))
 
 
 def suggest_masks(
@@ -63,7 +83,8 @@ def suggest_masks(
     ``confidence`` is the verdict's share of all evidence, 0 if there is none, and ``evidence``
     the trait that spoke for it most.
     """
-    traits = checkpoint(_traits(_labelled(columns, rules, masks).join(contents, COLUMN_KEY, "left")))
+    described = _labelled(columns, rules, masks).join(contents, COLUMN_KEY, "left")
+    traits = checkpoint(_traits(described))
     examples = traits.dropna(subset="label")
     per_mask = examples.groupBy("trait", F.col("label").alias("mask")).agg(
         F.count("*").alias("n_with_mask")
@@ -85,7 +106,10 @@ def suggest_masks(
             F.max_by("trait", F.struct(support, "trait")).alias("evidence"),
         )
         .groupBy(COLUMN_KEY)
-        .agg(F.max(F.struct(support, "mask", "evidence")).alias("best"), F.sum(support).alias("all"))
+        .agg(
+            F.max(F.struct(support, "mask", "evidence")).alias("best"),
+            F.sum(support).alias("all"),
+        )
     )
     return (
         unmasked.select(COLUMN_KEY)
@@ -100,34 +124,60 @@ def suggest_masks(
     )
 
 
-def _cell(field: StructField) -> dict[str, Column]:
-    """A column's value as ``text`` that is still to be classified, or else as its ``kind``."""
-    value = named(field.name)
-    text = kind = F.lit(None).cast("string")
-    if isinstance(field.dataType, StringType):
-        text = value
-    elif isinstance(field.dataType, NumericType):
-        kind = _kind_of_number(F.abs(value.cast("double")))
-    elif isinstance(field.dataType, DateType):
-        kind = F.when(value.isNotNull(), "dates")
-    else:
-        kind = F.when(value.isNotNull(), f"{field.dataType.typeName()} values")
-    return {"column_name": F.lit(field.name), "text": text, "kind": kind}
+def _kind_of_type(dtype: DataType) -> str | None:
+    if isinstance(dtype, (StringType, NumericType)):
+        return None
+    return Kind.DATES.label if isinstance(dtype, DateType) else f"{dtype.typeName()} values"
 
 
-def _kind_of_number(size: Column) -> Column:
+def _commonest_kinds(
+    spark: SparkSession, tables: Mapping[str, DataFrame], columns: list[tuple[str, str]]
+) -> DataFrame:
+    """``columns`` are pairs of table and column, table by table. Cells carry just their number."""
+    numbered = [(number, *column) for number, column in enumerate(columns)]
+    cells = []
+    for table, group in groupby(numbered, key=itemgetter(1)):
+        numbers, _, names = zip(*group)
+        texts = F.array(*(named(name).cast("string") for name in names))
+        exploded = tables[table].select(F.posexplode_outer(texts))
+        cells.append(exploded.select(F.col("pos") + numbers[0], "col").toDF("number", "text"))
+    commonest = F.max_by("kind", F.struct("count", "kind"))
     return (
-        F.when(size < 10, "small numbers")
-        .when(size < 100, "medium numbers")
-        .when(size >= 100, "large numbers")
+        union_all(cells)
+        .where(F.col("text") != "")
+        .groupBy("number", _kind_of_text(F.col("text")).alias("kind"))
+        .count()
+        .groupBy("number")
+        .agg(F.element_at(F.lit([kind.label for kind in Kind]), commonest).alias("kind"))
+        .join(small_table(spark, numbered, f"number int, {COLUMN_NAMES}"), "number")
+        .drop("number")
     )
 
 
 def _kind_of_text(text: Column) -> Column:
-    kind = F.when(~is_filled(text), None).when(text.isin(list(SEX_LABELS)), "sex codes")
-    for name, pattern in TEXT_KINDS.items():
-        kind = kind.when(text.rlike(pattern), name)
-    return kind.otherwise("labels")
+    """Rough tests, cheapest first. They need only tell columns apart, not validate values."""
+    size = F.octet_length(text)
+    is_date = (size >= SHORTEST_DATE) & (text.contains("-") | text.contains("/"))
+    n_digits = F.octet_length(F.substring_index(text, ".", 1))
+    numeral = (
+        F.when(is_date, Kind.DATES)
+        .when(n_digits <= 1, Kind.SMALL_NUMBERS)
+        .when(n_digits == 2, Kind.MEDIUM_NUMBERS)
+        .otherwise(Kind.LARGE_NUMBERS)
+    )
+    ends_in_digit = any_of(text.endswith(digit) for digit in string.digits)
+    word = (
+        F.when(text.isin(list(SEX_LABELS)), Kind.SEX_CODES)
+        .when((size >= SHORTEST_IDENTIFIER) & ends_in_digit, Kind.IDENTIFIERS)
+        .otherwise(Kind.LABELS)
+    )
+    phrase = (
+        F.when(F.substring_index(text, " ", 2) != F.rtrim(text), Kind.FREE_TEXT)
+        .when(text.rlike(TWO_CAPITALISED_WORDS), Kind.PERSONAL_NAMES)
+        .otherwise(Kind.LABELS)
+    )
+    # Digits, signs and spaces all sort before the letters.
+    return F.when(text < "A", numeral).when(text.contains(" "), phrase).otherwise(word)
 
 
 def _labelled(columns: DataFrame, rules: DataFrame, masks: Masks) -> DataFrame:

@@ -42,11 +42,13 @@ def fit_seriousness(reports: DataFrame) -> PipelineModel:
     prior = small_table(
         reports.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double"
     )
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     regression = LogisticRegression(
         weightCol="weight", regParam=REGULARISATION, standardization=False, tol=TOLERANCE
     )
-    training = counts.unionByName(prior, allowMissingColumns=True)
+    training = counts.unionByName(prior, allowMissingColumns=True).hint("rebalance")
     return Pipeline(stages=[hasher, regression]).fit(training)
 
 

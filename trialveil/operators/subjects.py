@@ -56,29 +56,22 @@ def master_records(unified: DataFrame, priority: Sequence[str]) -> DataFrame:
     )
 
 
-def conflicts(unified: DataFrame, sources: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+def conflicts(
+    unified: DataFrame, sources: Sequence[str], values: Mapping[str, Column]
+) -> DataFrame:
     """Each subject and checked column with several values. Nulls and empty text are no values."""
-    cells = (
-        identified(unified)
-        .select(
-            "usubjid",
-            SOURCE_TABLE,
-            *(value.cast("string").alias(name) for name, value in values.items()),
-        )
-        .unpivot(["usubjid", SOURCE_TABLE], list(values), "column_name", "value")
-    )
-    given = is_filled(F.col("value"))
-    flags = [f"in_{position}" for position in range(len(sources))]
-    distinct_values = cells.groupBy("usubjid", "column_name", "value").agg(
-        *(
-            F.bool_or(given & (F.col(SOURCE_TABLE) == name)).alias(flag)
-            for name, flag in zip(sources, flags)
-        )
-    )
+    flags = {f"in_{position}": F.col(SOURCE_TABLE) == name for position, name in enumerate(sources)}
+    texts = {name: value.cast("string") for name, value in values.items()}
     return (
-        distinct_values.groupBy("usubjid", "column_name")
+        identified(unified)
+        .withColumns(flags | texts)
+        .unpivot(["usubjid", *flags], list(texts), "column_name", "value")
+        .where(is_filled(F.col("value")))
+        .groupBy("usubjid", "column_name", "value")
+        .agg(*(F.bool_or(flag).alias(flag) for flag in flags))
+        .groupBy("usubjid", "column_name")
         .agg(
-            F.count_if(given).alias("n_values"),
+            F.count("*").alias("n_values"),
             sum(F.bool_or(flag).cast("bigint") for flag in flags).alias("n_sources"),
         )
         .where(F.col("n_values") > 1)

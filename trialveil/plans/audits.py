@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialveil.functions.masks import DEFAULT_MASKS, Masks
-from trialveil.operators import mask_reports, rule_suggestions, rules
-from trialveil.operators.disclosure import MIN_CLASS_SIZE, risk_by_study
+from trialveil.operators import mask_reports, release_checks, rule_suggestions, rules
+from trialveil.operators.disclosure import MIN_CLASS_SIZE, diversity_by_study, risk_by_study
 from trialveil.operators.frames import stack
 from trialveil.operators.free_text import id_mentions
 from trialveil.operators.profile import column_profiles
@@ -18,14 +18,23 @@ from trialveil.sources.tables import (
     CATALOG_COLUMNS,
     CATALOG_TABLES,
     DEMOGRAPHICS,
+    EVENT_SOURCES,
     LAB_RESULTS,
     MASK_RULES,
     PAPER_EVENTS,
     SOURCE_SCHEMA,
 )
 
+# The start and end columns of the span that analysts measure in each table.
+INTERVALS = {
+    DEMOGRAPHICS: ("rfstdtc", "rfendtc"),
+    **dict.fromkeys(EVENT_SOURCES, ("aestdtc", "aeendtc")),
+}
 
-def discover_tables(spark: SparkSession, source: Location, schema: str = SOURCE_SCHEMA) -> DataFrame:
+
+def discover_tables(
+    spark: SparkSession, source: Location, schema: str = SOURCE_SCHEMA
+) -> DataFrame:
     """List a schema's tables and say which of them a masking run would process."""
     store = open_source(spark, source)
     return rules.rules_per_table(in_schema(store.read(CATALOG_TABLES), schema), read_rules(store))
@@ -80,6 +89,27 @@ def audit_masked_release(
     return mask_reports.masking_effects(spark, *_ruled_tables(spark, source, schema), masks)
 
 
+def audit_masked_links(
+    spark: SparkSession, source: Location, schema: str = SOURCE_SCHEMA, masks: Masks = DEFAULT_MASKS
+) -> DataFrame:
+    """Count, per ruled table, the rows that join to the register before and after masking."""
+    store = open_source(spark, source)
+    tables, listed = _ruled_tables(spark, store, schema)
+    register = tables.pop(DEMOGRAPHICS) if DEMOGRAPHICS in tables else store.read(DEMOGRAPHICS)
+    linked = {name: rows for name, rows in tables.items() if "usubjid" in rows.columns}
+    register_rules = listed.get(DEMOGRAPHICS, {})
+    return release_checks.link_changes(linked, listed, register, register_rules, masks)
+
+
+def audit_masked_intervals(
+    spark: SparkSession, source: Location, schema: str = SOURCE_SCHEMA, masks: Masks = DEFAULT_MASKS
+) -> DataFrame:
+    """Count the days in the study and the event durations that masking would change or lose."""
+    tables, listed = _ruled_tables(spark, source, schema)
+    intervals = {name: columns for name, columns in INTERVALS.items() if name in tables}
+    return release_checks.interval_changes(spark, tables, listed, intervals, masks)
+
+
 def profile_columns_approx(
     spark: SparkSession, source: Location, schema: str = SOURCE_SCHEMA
 ) -> DataFrame:
@@ -109,9 +139,16 @@ def reidentification_risk(
     return risk_by_study(open_source(spark, source).read(DEMOGRAPHICS), min_size)
 
 
+def attribute_disclosure_risk(
+    spark: SparkSession, source: Location, sensitive: str = "armcd", min_size: int = MIN_CLASS_SIZE
+) -> DataFrame:
+    """Measure per study how often subjects who look alike all share a value such as their arm."""
+    return diversity_by_study(open_source(spark, source).read(DEMOGRAPHICS), sensitive, min_size)
+
+
 def _ruled_tables(
     spark: SparkSession, source: Location, schema: str
-) -> tuple[mask_reports.Tables, mask_reports.RulesByTable]:
+) -> tuple[dict[str, DataFrame], mask_reports.RulesByTable]:
     store = open_source(spark, source)
     listed = rules_of_listed_tables(store, schema)
     return store.read_all(name for name in listed if listed[name]), listed

@@ -2,8 +2,9 @@
 
 from trialveil.functions import sql
 from trialveil.plans.deidentify_sql import TABLE_SIZES
-from trialveil.plans.inputs_sql import CATALOG, MASK_NAMES, RULED_CELLS, RULES
+from trialveil.plans.inputs_sql import CATALOG, MASK_NAMES, RULED_CELLS, RULES, for_each
 from trialveil.plans.releases_sql import REGISTER_WITH_CLASS_SIZES
+from trialveil.sources.tables import EVENT_SOURCES, SUBJECT_TABLES
 
 RULES_PER_TABLE = f"""
 WITH {RULES}, {CATALOG}
@@ -76,9 +77,50 @@ LEFT JOIN (SELECT *, {sql.masked("raw", "masks")} AS masked FROM cells)
     USING (table_name, column_name)
 GROUP BY table_name, column_name"""
 
+_SUBJECT_IDS = for_each(
+    SUBJECT_TABLES, "SELECT '<table>' AS table_name, 'usubjid' AS column_name, usubjid FROM <table>"
+)
+
+LINK_CHANGES = f"""
+WITH {RULES}, {CATALOG}, ids AS (
+    SELECT table_name, usubjid AS raw, {sql.masked("usubjid", "masks")} AS masked
+    FROM ({_SUBJECT_IDS}) LEFT JOIN chains USING (table_name, column_name)
+), register AS (FROM ids WHERE table_name = 'demographics')
+SELECT table_name, count(*) AS n_rows,
+    count(*) FILTER (raw <> '' AND raw IN (SELECT raw FROM register)) AS n_linked_before,
+    count(*) FILTER (masked <> '' AND masked IN (SELECT masked FROM register)) AS n_linked_after
+FROM ids SEMI JOIN listed USING (table_name) SEMI JOIN rules USING (table_name)
+WHERE table_name <> 'demographics' GROUP BY table_name"""
+
+_EVENT_SPANS = for_each(
+    EVENT_SOURCES,
+    "SELECT '<table>', 'aestdtc', aestdtc::VARCHAR, 'aeendtc', aeendtc::VARCHAR FROM <table>",
+)
+
+INTERVAL_CHANGES = f"""
+WITH {RULES}, {CATALOG}, spans(table_name, start_column, starts, end_column, ends) AS (
+    SELECT 'demographics', 'rfstdtc', rfstdtc, 'rfendtc', rfendtc FROM demographics
+    UNION ALL {_EVENT_SPANS}
+), masked AS (
+    SELECT spans.*, {sql.masked("starts", "s.masks")} AS new_start,
+        {sql.masked("ends", "e.masks")} AS new_end
+    FROM spans
+    LEFT JOIN chains AS s ON (s.table_name, s.column_name) = (spans.table_name, start_column)
+    LEFT JOIN chains AS e ON (e.table_name, e.column_name) = (spans.table_name, end_column)
+), days AS (
+    SELECT table_name, {sql.iso_date("ends")} - {sql.iso_date("starts")} AS before,
+        {sql.iso_date("new_end")} - {sql.iso_date("new_start")} AS after
+    FROM masked
+)
+SELECT table_name, count(before) AS n_intervals, count(*) FILTER (after = before) AS n_kept,
+    count(*) FILTER (after <> before) AS n_changed, count(before) FILTER (after IS NULL) AS n_lost
+FROM listed SEMI JOIN rules USING (table_name) LEFT JOIN days USING (table_name)
+WHERE table_name IN {("demographics", *EVENT_SOURCES)} GROUP BY table_name"""
+
 ID_MENTIONS = """
 WITH texts AS (
-    SELECT DISTINCT 'ae_source3' AS table_name, ae_id AS row_id, 1, narrative AS text FROM ae_source3
+    SELECT DISTINCT 'ae_source3' AS table_name, ae_id AS row_id, 1, narrative AS text
+    FROM ae_source3
     UNION ALL SELECT DISTINCT 'lab_results', result_id, revision, lbcomm FROM lab_results
 ), tokens AS (
     SELECT table_name, row_id, upper(unnest(regexp_split_to_array(text, '[^A-Za-z0-9-]'))) AS token
@@ -95,3 +137,16 @@ SELECT studyid, count(*) AS n_rows, count(DISTINCT (country, race, sex, age_band
     min(class_size) AS smallest_class, count(*) FILTER (class_size = 1) AS n_unique,
     count(*) FILTER (class_size < 5) AS n_below_5, avg(1 / class_size) AS mean_risk
 FROM ({REGISTER_WITH_CLASS_SIZES}) GROUP BY studyid"""
+
+ARM_DIVERSITY_BY_STUDY = f"""
+SELECT studyid, count(*) AS n_rows, count(DISTINCT class) AS n_classes,
+    count(DISTINCT class) FILTER (n_in_arm = class_size) AS n_uniform_classes,
+    count(*) FILTER (n_in_arm = class_size) AS n_exposed_rows, avg(best / class_size) AS mean_guess
+FROM (
+    SELECT *, max(n_in_arm) OVER (PARTITION BY class) AS best FROM (
+        SELECT *, count(*) OVER (PARTITION BY class, armcd) AS n_in_arm FROM (
+            SELECT *, (studyid, country, race, sex, age_band) AS class
+            FROM ({REGISTER_WITH_CLASS_SIZES})
+        )
+    )
+) WHERE class_size >= 5 GROUP BY studyid"""

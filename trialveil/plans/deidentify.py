@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialveil.errors import DefectError
+from trialveil.functions.logic import total
 from trialveil.functions.masks import DEFAULT_MASKS, Masks
 from trialveil.operators.frames import union_all
 from trialveil.operators.mask_reports import masked_value_counts
@@ -143,7 +144,7 @@ def deidentify_resumable(
         run.write(name)
         progress[name] = (rules, this_run)
         records = [(table, *record) for table, record in progress.items()]
-        run.target.write(PROGRESS_TABLE, small_table(spark, records, PROGRESS_COLUMNS))
+        run.target.write(PROGRESS_TABLE, small_table(spark, records, PROGRESS_COLUMNS).coalesce(1))
 
     columns = "table_name string, finished_in int, n_rows bigint, n_subjects bigint"
     nothing = small_table(spark, [], f"{columns}, least_usubjid string")
@@ -216,10 +217,11 @@ class _Run:
 
 def _contents(name: str, finished_in: int, table: DataFrame) -> DataFrame:
     subject = F.col("usubjid") if "usubjid" in table.columns else F.lit(None).cast("string")
-    return table.agg(
+    per_subject = table.groupBy(subject.alias("subject")).count()
+    return per_subject.agg(
         F.lit(name).alias("table_name"),
         F.lit(finished_in).alias("finished_in"),
-        F.count("*").alias("n_rows"),
-        F.count_distinct(subject).alias("n_subjects"),
-        F.min(subject).alias("least_usubjid"),
+        total(F.col("count")).alias("n_rows"),
+        F.count("subject").alias("n_subjects"),
+        F.min("subject").alias("least_usubjid"),
     )

@@ -10,17 +10,18 @@ from trialveil.functions.masks import DEFAULT_MASKS, Masks
 from trialveil.functions.text import named
 from trialveil.operators.labs import is_cancelled
 from trialveil.operators.masking import apply_masks, mask_chains
-from trialveil.operators.merge import replace_source, upsert
+from trialveil.operators.merge import MergedTable, delivered_sources, replace_sources, upsert
 from trialveil.operators.rules import TableRules
 from trialveil.operators.schemas import catalog_schema
-from trialveil.operators.unify import SOURCE_TABLE, Sources, unify
+from trialveil.operators.unify import SOURCE_TABLE, Sources
 from trialveil.plans.inputs import rules_for
-from trialveil.session import collect_metadata
 from trialveil.sources import FolderStore, Location, open_folder, open_source
 from trialveil.sources.tables import CATALOG_COLUMNS, LAB_RESULTS
 
 EVENTS_BY_SOURCE = "adverse_events_by_source"
-LATEST_LAB_RESULTS = "latest_lab_results"
+LATEST_LAB_RESULTS = MergedTable(
+    "latest_lab_results", keys=["result_id"], order=["revision"], cluster_by="result_id"
+)
 
 
 def add_event_source(
@@ -29,7 +30,7 @@ def add_event_source(
     """Add a delivered event table to ``adverse_events_by_source``; a redelivery doubles nothing."""
     inputs = open_source(spark, source).read_all([table, CATALOG_COLUMNS])
     store = open_folder(spark, target)
-    return merge_event_source(store, table, inputs[table], inputs[CATALOG_COLUMNS])
+    return merge_event_sources(store, {table: inputs[table]}, inputs[CATALOG_COLUMNS])
 
 
 def upsert_masked_labs(
@@ -45,32 +46,24 @@ def upsert_masked_labs(
     return merge_lab_batch(store, raw.read(table), rules_for(raw, LAB_RESULTS), masks)
 
 
-def store_event_sources(
-    store: FolderStore, sources: Sources, catalog_columns: DataFrame
+def merge_event_sources(
+    store: FolderStore, deliveries: Sources, catalog_columns: DataFrame
 ) -> DataFrame:
-    """Start ``adverse_events_by_source`` anew: the unified sources, each row with its source."""
-    schema = catalog_schema(catalog_columns, sorted(sources))
-    return store.write(EVENTS_BY_SOURCE, unify(sources, schema))
-
-
-def merge_event_source(
-    store: FolderStore, source: str, delivery: DataFrame, catalog_columns: DataFrame
-) -> DataFrame:
-    """Add a source to ``adverse_events_by_source``, in place of any earlier delivery of it.
+    """Add sources to ``adverse_events_by_source``, in place of any earlier deliveries of them.
 
     The schema is resolved anew from the catalog entries of all sources in the table. New columns
     are null in older rows, and stored values are converted if their type changes.
     """
-    sources, columns = {source}, []
+    sources, columns = set(deliveries), []
     if store.exists(EVENTS_BY_SOURCE):
         stored = store.read(EVENTS_BY_SOURCE)
-        sources.update(name for (name,) in collect_metadata(stored.select(SOURCE_TABLE).distinct()))
+        sources |= delivered_sources(stored)
         columns = stored.drop(SOURCE_TABLE).schema.fields
     schema = catalog_schema(catalog_columns, sorted(sources))
     for column in columns:
         if column.name not in schema.names:
             schema.add(column)
-    return replace_source(store, EVENTS_BY_SOURCE, source, delivery, schema)
+    return replace_sources(store, EVENTS_BY_SOURCE, deliveries, schema)
 
 
 def merge_lab_batch(
@@ -84,13 +77,18 @@ def merge_lab_batch(
     chains = mask_chains(batch, rules, masks)
     if "revision" in chains or set(chains.get("result_id", [])) - {"encrypt"}:
         raise ConfigurationError("merging needs revision in clear, and result_id at most hashed")
-    masked = apply_masks(batch.withColumn("cancelled", is_cancelled()), rules, masks)
     values = [name for name in batch.columns if name not in ("result_id", "revision")]
-    erased = masked.withColumns({name: F.when(~F.col("cancelled"), named(name)) for name in values})
-    upsert(store, LATEST_LAB_RESULTS, erased, keys=["result_id"], order=["revision"])
+    cancelled = is_cancelled()
+    erased = batch.withColumns(
+        {name: F.when(~cancelled, named(name)) for name in values} | {"cancelled": cancelled}
+    )
+    # The key is masked first, to meet the stored keys. Other masks wait for the rows that are kept.
+    keyed = apply_masks(erased, {"result_id": rules.get("result_id", ())}, masks)
+    value_rules = {name.lower(): chains[name] for name in values if name in chains}
+    upsert(store, LATEST_LAB_RESULTS, keyed, lambda rows: apply_masks(rows, value_rules, masks))
     return current_lab_results(store)
 
 
 def current_lab_results(store: FolderStore) -> DataFrame:
     """The masked results that are in force after all batches merged so far."""
-    return store.read(LATEST_LAB_RESULTS).where(~F.col("cancelled")).drop("cancelled")
+    return store.read(LATEST_LAB_RESULTS.name).where(~F.col("cancelled")).drop("cancelled")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trialveil.functions.logic import total
 from trialveil.functions.masks import DEFAULT_MASKS, Masks, encrypt
-from trialveil.operators import labs, sampling
+from trialveil.operators import free_text, labs, sampling
 from trialveil.operators.age_bands import with_adaptive_bands
 from trialveil.operators.disclosure import MIN_CLASS_SIZE, suppress_small_classes
 from trialveil.operators.masking import apply_masks, check_strictly, split_off_bad_rows
@@ -20,7 +20,13 @@ from trialveil.plans.deidentify import report_defects, write_masked
 from trialveil.plans.inputs import load_rules, rules_for
 from trialveil.session import concurrently
 from trialveil.sources import Location, open_source, open_target
-from trialveil.sources.tables import DEMOGRAPHICS, LAB_RESULTS, MAIN_EVENTS, SUBJECT_TABLES
+from trialveil.sources.tables import (
+    DEMOGRAPHICS,
+    LAB_RESULTS,
+    MAIN_EVENTS,
+    PAPER_EVENTS,
+    SUBJECT_TABLES,
+)
 
 log = logging.getLogger(__name__)
 
@@ -162,6 +168,24 @@ def labs_relative_days(spark: SparkSession, source: Location) -> DataFrame:
     return dated.select("result_id", "revision", pseudonym, "lbtestcd", "relative_day")
 
 
+def scrub_narratives(
+    spark: SparkSession, source: Location, masks: Masks = DEFAULT_MASKS
+) -> DataFrame:
+    """Keep event narratives readable instead of blanking them, with known identifiers taken out.
+
+    Subject ids become pseudonyms, complete dates are shifted, and capitalised words from the names
+    of registered subjects and investigators become a placeholder. Anything else, such as a
+    relative's name, stays, so a person must read the result before it is released.
+    """
+    tables = open_source(spark, source).read_all([PAPER_EVENTS, DEMOGRAPHICS])
+    reports, register = tables[PAPER_EVENTS], tables[DEMOGRAPHICS]
+    ids = register.select("usubjid").unionByName(reports.select("usubjid"))
+    names = register.select(F.concat_ws(" ", "subjname", "invnam"))
+    words = free_text.identifying_words(ids, names, masks)
+    texts = reports.select("ae_id", F.col("narrative").alias("text"))
+    return free_text.scrub(texts, ["ae_id"], words, masks).withColumnRenamed("text", "narrative")
+
+
 def suppress_small_groups(
     spark: SparkSession, source: Location, min_size: int = MIN_CLASS_SIZE
 ) -> DataFrame:
@@ -194,22 +218,22 @@ def sample_masked_subjects(
     raw = open_source(spark, source)
     release = open_target(spark, target, apart_from=[raw])
     rules = load_rules(raw)
-    register = sampling.drawn_rows(raw.read(DEMOGRAPHICS), share, seed)
+    tables = raw.read_all(SAMPLED_TABLES)
+    drawn = {name: sampling.drawn_rows(rows, share, seed) for name, rows in tables.items()}
 
-    def write_sample(name: str) -> DataFrame:
-        rows = register
-        if name != DEMOGRAPHICS:
-            drawn = sampling.drawn_rows(raw.read(name), share, seed)
-            rows = sampling.of_registered_subjects(drawn, register)
-        if name in rules:
-            release.write(name, apply_masks(rows, rules[name], masks))
-        else:
+    def write_sample(name: str) -> None:
+        if name not in rules:
             log.warning("table %s has no rules and is not written", name)
-        return rows
+            return
+        rows = drawn[name]
+        if name != DEMOGRAPHICS:
+            rows = sampling.of_registered_subjects(rows, drawn[DEMOGRAPHICS])
+        release.write(name, apply_masks(rows, rules[name], masks))
 
-    samples = concurrently(spark, write_sample, SAMPLED_TABLES)
-    counts = sampling.rows_per_subject(dict(zip(SAMPLED_TABLES.values(), samples)))
-    return counts.select(encrypt(F.col("usubjid")).alias("pseudonym"), *SAMPLED_TABLES.values())
+    concurrently(spark, write_sample, drawn)
+    counts = sampling.rows_per_subject(drawn).where(F.col(DEMOGRAPHICS) > 0)
+    masked = apply_masks(counts, {"usubjid": ["encrypt"]}, masks)
+    return masked.withColumnsRenamed({"usubjid": "pseudonym", **SAMPLED_TABLES})
 
 
 def pseudonym_crosswalk(

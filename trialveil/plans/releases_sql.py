@@ -62,8 +62,9 @@ FROM lab_results LEFT JOIN subjects USING (usubjid)"""
 
 REGISTER_WITH_CLASS_SIZES = f"""
 SELECT *, count(*) OVER (PARTITION BY studyid, country, race, sex, age_band) AS class_size
-FROM (SELECT * REPLACE ({sql.recode("sex")} AS sex), {sql.band("age")} AS age_band FROM demographics)
-"""
+FROM (
+    SELECT * REPLACE ({sql.recode("sex")} AS sex), {sql.band("age")} AS age_band FROM demographics
+)"""
 
 SUPPRESSED_REGISTER = f"""
 SELECT dm_id, studyid, {sql.encrypt("usubjid")} AS pseudonym, armcd,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FloatType, IntegerType, StringType, StructType
 
 from trialveil.operators import schemas
+from trialveil.operators.standardize import standardize
 from trialveil.operators.unify import (
     SOURCE_TABLE,
     reconcile,
@@ -95,6 +96,17 @@ def unify_demographics_validated(
     )
 
 
+def standardize_demographics(
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    tables: Sequence[str] = DEMOGRAPHICS_SOURCES,
+) -> DataFrame:
+    """Write ``standard_demographics``: the combined sources in one spelling, with ages in years."""
+    unified = read_unified_demographics(open_source(spark, source), tables).drop(SOURCE_TABLE)
+    return open_target(spark, target).write("standard_demographics", standardize(unified))
+
+
 def resolve_column_types(
     spark: SparkSession, source: Location, tables: Sequence[str] = EVENT_SOURCES
 ) -> DataFrame:

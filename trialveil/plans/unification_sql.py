@@ -27,6 +27,23 @@ SELECT source_table, nullif(concat_ws(',',
     count(*) AS n_rows
 FROM ({DEMOGRAPHICS_WITH_RAW_VALUES}) GROUP BY ALL"""
 
+STANDARD_DEMOGRAPHICS = f"""
+WITH unified AS (
+    SELECT *, nullif(trim(arm, ' '), '') AS spelling,
+        count(*) OVER (PARTITION BY trim(arm, ' ')) AS n_spelled_so,
+        age::DOUBLE / CASE coalesce(upper(trim(ageu, ' ')), '') WHEN '' THEN 1 WHEN 'YEARS' THEN 1
+            WHEN 'MONTHS' THEN 12 WHEN 'WEEKS' THEN 365.25 / 7 WHEN 'DAYS' THEN 365.25 END AS years
+    FROM ({UNIFIED_DEMOGRAPHICS})
+)
+SELECT usubjid,
+    CASE WHEN sex ~ '(?i) *(m|male|f|female) *' THEN upper(trim(sex)[1]) END AS sex,
+    CASE WHEN years BETWEEN 0 AND 120 THEN years::FLOAT END AS age,
+    CASE WHEN years BETWEEN 0 AND 120 THEN 'YEARS' END AS ageu, dthdt,
+    CASE WHEN dthfl ~ '(?i) *(y|yes|n|no) *' THEN upper(trim(dthfl)[1]) END AS dthfl,
+    first(spelling) OVER (PARTITION BY upper(spelling) ORDER BY n_spelled_so DESC, spelling) AS arm,
+    nullif(upper(trim(armcd, ' ')), '') AS armcd, siteid
+FROM unified"""
+
 RESOLVED_TYPES = f"""
 SELECT column_name, string_agg(DISTINCT data_type, ',' ORDER BY data_type) AS data_types,
     count(DISTINCT table_name) AS n_tables,

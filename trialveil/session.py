@@ -19,7 +19,7 @@ from trialveil.errors import ConfigurationError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
-MAX_METADATA_ROWS = 1_000_000
+MAX_METADATA_ROWS = 5_000_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -60,6 +60,31 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet files, from which Spark learns the true size.
+
+    A small aggregate of a large table is then broadcast without first shuffling what it is joined
+    to. Loops with joins need this too: a checkpoint inherits its plan's size estimate, which
+    every join multiplies, until the number has so many digits that planning stalls.
+    """
+    spark = frame.sparkSession
+    folder = new_run_folder(spark)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether Spark, going by file sizes, thinks ``frame`` small enough to broadcast it unasked."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles a large table."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -89,7 +114,7 @@ def concurrently(
 
 
 def collect_metadata(frame: DataFrame) -> list[Row]:
-    """Collect rows that shape a plan, such as rules. Refuses anything the size of real data."""
+    """Collect rows that shape a plan, such as rules or file names. Refuses anything much larger."""
     rows = frame.take(MAX_METADATA_ROWS + 1)
     if len(rows) > MAX_METADATA_ROWS:
         raise ConfigurationError(f"over {MAX_METADATA_ROWS} rows of metadata in {frame.columns}")

@@ -54,8 +54,9 @@ def with_own_catalog(store: TableStore, schema: str = SOURCE_SCHEMA) -> TableSto
     columns = []
     for name, table in store.read_all(names).items():
         for position, field in enumerate(table.schema, start=1):
-            kind = field.dataType.typeName()
-            columns.append((schema, name, field.name, position, DATABASE_TYPE_NAMES.get(kind, kind)))
+            spark_name = field.dataType.typeName()
+            data_type = DATABASE_TYPE_NAMES.get(spark_name, spark_name)
+            columns.append((schema, name, field.name, position, data_type))
     catalog = {
         CATALOG_TABLES: small_table(store.spark, tables, TABLES_SCHEMA),
         CATALOG_COLUMNS: small_table(store.spark, columns, COLUMNS_SCHEMA),

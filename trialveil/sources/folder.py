@@ -68,7 +68,7 @@ class FolderStore(TableStore):
             return self._open(name, version.schema, version.paths)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        if self.exists(name) and not set(rows.inputFiles()).isdisjoint(self.read(name).inputFiles()):
+        if self.exists(name) and _input_files(rows) & _input_files(self.read(name)):
             raise TargetIsSourceError(f"table {name!r} in {self.location} is its own source")
         return self._add_version(name, rows, kept=[])
 
@@ -84,9 +84,13 @@ class FolderStore(TableStore):
         ``rows`` may bring new columns, which are null in the files that stay.
         """
         version = self._written_version(name)
-        urls = self._open(name, version.schema, version.paths).inputFiles()
-        current = {"/".join(url.split("/")[-2:]) for url in urls}
-        return self._add_version(name, rows, kept=sorted(current.difference(files)))
+        paths = set(version.paths)
+        # A folder that loses a file is listed file by file from now on.
+        folders = paths.intersection(file.split("/")[0] for file in files)
+        if folders:
+            urls = _input_files(self._open(name, version.schema, sorted(folders)))
+            paths = (paths - folders) | {"/".join(url.split("/")[-2:]) for url in urls}
+        return self._add_version(name, rows, kept=sorted(paths.difference(files)))
 
     def compact(self, name: str) -> DataFrame:
         """Rewrite a table that many merges have left in small files."""
@@ -150,6 +154,12 @@ class FolderStore(TableStore):
         return self.spark.read.schema(schema).parquet(*urls)
 
 
+def _input_files(rows: DataFrame) -> set[str]:
+    """``rows.inputFiles()``, fetched from the JVM in one call instead of one per file."""
+    join = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
+    return set(join("\n", rows._jdf.inputFiles()).splitlines())
+
+
 def _is_table_name(name: str) -> bool:
     """Names may come from a catalog, so they must not lead out of the root or act as patterns."""
     return bool(name) and name[0] not in "._" and not set(name).intersection("/\\:*?[]{}")

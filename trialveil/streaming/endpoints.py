@@ -7,13 +7,12 @@ on where it stopped and every input row takes effect exactly once. With an ``int
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trialveil.operators.merge import upsert
+from trialveil.operators.merge import MergedTable, upsert
 from trialveil.session import settings
 from trialveil.sources import FolderStore
 from trialveil.streaming.schemas import STREAM_SCHEMAS
@@ -37,20 +36,15 @@ def append_to_table(
 
 
 def merge_into_table(
-    stream: DataFrame,
-    store: FolderStore,
-    name: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    interval: str | None = None,
+    stream: DataFrame, store: FolderStore, table: MergedTable, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each key's row with the greatest ``order``. A replayed batch changes nothing."""
+    """Insert or update a table's rows from each batch. A replayed batch changes nothing."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert(store, name, batch, keys, order)
+        upsert(store, table, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, store, name, interval)
+    return _start(writer, store, table.name, interval)
 
 
 def mirror_in_table(

@@ -13,6 +13,7 @@ from trialveil.functions.masks import DEFAULT_MASKS, Masks
 from trialveil.operators.cohort import Cohort, race_figures
 from trialveil.operators.labs import daily_quality
 from trialveil.operators.masking import apply_masks
+from trialveil.operators.merge import MergedTable
 from trialveil.operators.subjects import identified
 from trialveil.operators.unify import unify
 from trialveil.plans.inputs import rules_for
@@ -29,9 +30,16 @@ from trialveil.streaming.endpoints import (
 
 MASKED_LABS = "masked_lab_results"
 ARRIVED_EVENTS = "arrived_adverse_events"
-LATEST_EVENTS = "latest_adverse_events"
-DAILY_QUALITY = "daily_lab_quality"
 RACE_FIGURES = "figures_by_race"
+LATEST_EVENTS = MergedTable(
+    "latest_adverse_events",
+    keys=["pseudonym", "aeseq"],
+    order=["updated_at", "ae_id"],
+    cluster_by="updated_at",
+)
+DAILY_QUALITY = MergedTable(
+    "daily_lab_quality", keys=["received_day", "lbnam"], order=["n_rows"], cluster_by="received_day"
+)
 
 STATE_PARTITIONS = 2
 
@@ -86,14 +94,8 @@ def stream_upsert_events(
     reports = identified(read_arrivals(spark, landing, MAIN_EVENTS)).dropna(subset="aeseq")
     details = ["ae_id", "aedecod", "aesev", "aeser", "aestdtc", "aeendtc", "updated_at"]
     masked = apply_masks(reports.select("usubjid", "aeseq", *details), EVENT_RULES, masks)
-    return merge_into_table(
-        masked.withColumnRenamed("usubjid", "pseudonym"),
-        open_folder(spark, target),
-        LATEST_EVENTS,
-        keys=["pseudonym", "aeseq"],
-        order=["updated_at", "ae_id"],
-        interval=interval,
-    )
+    events = masked.withColumnRenamed("usubjid", "pseudonym")
+    return merge_into_table(events, open_folder(spark, target), LATEST_EVENTS, interval)
 
 
 def stream_quality_daily(
@@ -108,15 +110,9 @@ def stream_quality_daily(
     The state is one row per day and laboratory, and each batch stores only the rows it changed.
     Counts only grow, so the row with the greater count is the newer one.
     """
+    counts = daily_quality(read_arrivals(spark, landing, LAB_RESULTS))
     with state_partitions(spark, partitions):
-        return merge_into_table(
-            daily_quality(read_arrivals(spark, landing, LAB_RESULTS)),
-            open_folder(spark, target),
-            DAILY_QUALITY,
-            keys=["received_day", "lbnam"],
-            order=["n_rows"],
-            interval=interval,
-        )
+        return merge_into_table(counts, open_folder(spark, target), DAILY_QUALITY, interval)
 
 
 def stream_cohort_summary(
