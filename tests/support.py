@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import hashlib
 import math
 from collections import Counter
 from pathlib import Path
@@ -8,12 +9,23 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialveil.session import small_table
 from trialveil.sources import FolderStore, Overlay
 
 RULE_SCHEMA = "table_name string, column_name string, transformations string"
 
+# Under these settings no table counts as small, so a few rows take the path of a large table.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
 
 def table(spark: SparkSession, columns: str, *rows) -> DataFrame:
     """A table of the given rows. A row of one value need not be a tuple."""
@@ -25,6 +37,13 @@ def with_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> Overla
     return Overlay(FolderStore(spark, folder), tables)
 
 
+def with_a_failing_task(rows: DataFrame) -> DataFrame:
+    """The rows, followed by one more task that fails."""
+    fault = F.raise_error(F.format_string("staged fault in row %d", "id")).isNotNull()
+    failing = rows.sparkSession.range(1, numPartitions=1).where(fault).drop("id")
+    return rows.unionByName(failing, allowMissingColumns=True)
+
+
 def rows_of(frame: DataFrame) -> Counter:
     """The rows as tuples, counted, so that order does not matter but repeats do."""
     return Counter(map(tuple, frame.collect()))
