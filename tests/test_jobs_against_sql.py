@@ -67,6 +67,7 @@ SQL_OF_JOB = {
     subjects.subject_master: subjects_sql.MASTER_RECORDS,
     subjects.source_conflicts: subjects_sql.SOURCE_CONFLICTS,
     subjects.orphan_subjects: subjects_sql.ORPHANS,
+    subjects.register_contradictions: subjects_sql.CONTRADICTIONS,
     subjects.link_rollover_subjects: subjects_sql.PERSONS,
     safety.latest_event_reports: safety_sql.LATEST_REPORTS,
     safety.event_incidence_by_arm: safety_sql.INCIDENCE_BY_ARM,

@@ -26,6 +26,9 @@ MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 # Two-digit years mean 1969 to 2068.
 FIRST_SHORT_YEAR_OF_1900S = "69"
 
+# What sites enter for a date that they do not know.
+FILLER_DATES = ["1900-01-01", "9999-12-31"]
+
 # The dates that have a four-digit year.
 FIRST_DATE = datetime.date(1000, 1, 1)
 LAST_DATE = datetime.date(9999, 12, 31)
@@ -55,6 +58,17 @@ def layout_date(text: Column) -> Column:
     return F.try_to_date(year_first)
 
 
+def without_time(text: Column) -> Column:
+    """The text without padding, and without a time that follows ``T`` or a space."""
+    untimed = F.regexp_replace(text, r"(?s)[T ][0-9]{1,2}:.*", "")
+    return F.trim(F.when(text.contains(":"), untimed).otherwise(text))
+
+
+def without_fillers(date: Column) -> Column:
+    """The date, or null if it is one that stands for "unknown"."""
+    return F.when(~date.isin(FILLER_DATES), date)
+
+
 def has_four_digit_year(date: Column) -> Column:
     """Whether the date can be written as layout text; null for a null date."""
     return date.between(FIRST_DATE.isoformat(), LAST_DATE.isoformat())

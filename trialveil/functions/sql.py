@@ -30,9 +30,9 @@ def plain_decimal(text: str, dtype: str = "DOUBLE") -> str:
         THEN TRY_CAST(trim({text}) AS {dtype}) END"""
 
 
-def whole_number(text: str) -> str:
+def whole_number(text: str, dtype: str = "INTEGER") -> str:
     return rf"""CASE WHEN regexp_full_match({text}, ' *[+-]?\d+ *')
-        THEN TRY_CAST(trim({text}) AS INTEGER) END"""
+        THEN TRY_CAST(trim({text}) AS {dtype}) END"""
 
 
 def layout(text: str) -> str:

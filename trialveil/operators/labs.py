@@ -75,8 +75,6 @@ def mask_with_salt(
 
     All of one subject's dates move alike, so the days between them are kept.
     """
-    if not salt:
-        raise ValueError("the salt must not be empty")
     subject = F.col("usubjid")
     shift = masks.subject_shift(subject, salt, max_shift)
     return labs.withColumns(

@@ -52,6 +52,25 @@ def masked_value_counts(
     return report.withColumnsRenamed({"value": "masked_value", "count": "n_rows"})
 
 
+def filled_counts(
+    spark: SparkSession, masked: Tables, rules: RulesByTable, masks: Masks = DEFAULT_MASKS
+) -> DataFrame:
+    """Per masked column of masked tables: the table's rows, and those that are not null."""
+    counts = {}
+    for name, rows in masked.items():
+        records = [
+            {
+                "column_name": F.lit(column),
+                "n_rows": F.count("*"),
+                "n_values": F.count(named(column)),
+            }
+            for column in mask_chains(rows, rules[name], masks)
+        ]
+        if records:
+            counts[name] = rows.agg(one_row_each(records))
+    return per_table(spark, counts, "column_name string, n_rows bigint, n_values bigint")
+
+
 def masking_effects(
     spark: SparkSession, tables: Tables, rules: RulesByTable, masks: Masks = DEFAULT_MASKS
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialveil.functions.convert import date_of
-from trialveil.functions.dates import layout_date
+from trialveil.functions.dates import layout_date, without_fillers, without_time
 from trialveil.functions.logic import any_of
 from trialveil.functions.masks import SEX_LABELS
 from trialveil.functions.numbers import whole_part
@@ -58,8 +58,6 @@ MAX_NAME_EDITS = 2
 # Sources take the age on different days.
 MAX_AGE_GAP = 1
 
-FILLER_BIRTH_DATES = ["1900-01-01", "9999-12-31"]
-
 
 def match_to_register(source: DataFrame, register: DataFrame) -> DataFrame:
     """One row per distinct source record whose id the register lacks, with its ``status``.
@@ -81,7 +79,8 @@ def match_to_register(source: DataFrame, register: DataFrame) -> DataFrame:
     records = checkpoint(
         unknown.groupBy(RECORD_COLUMNS)
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("birth", _written_date(F.col("brthdtc")))
+        .withColumn("birth", _as_layout_text(F.col("brthdtc")))
+        .withColumn("birth", layout_date(F.col("birth")))
         .select(
             F.struct(*RECORD_COLUMNS, "n_rows").alias("record"),
             _details(F.col("birth")).alias("ours"),
@@ -99,11 +98,10 @@ def match_to_register(source: DataFrame, register: DataFrame) -> DataFrame:
     return _decide(scored)
 
 
-def _written_date(text: Column) -> Column:
-    """Like layout text, but padding, a time, dots for slashes and a full year are forgiven."""
-    untimed = F.regexp_replace(F.trim(text), r"[T ][0-9]{2}:.*", "")
+def _as_layout_text(text: Column) -> Column:
+    """Forgive padding, a time, dots for slashes and a full year in a written date."""
     day_first = r"\A([0-9]{1,2})[./]([0-9]{1,2})[./](?:[0-9]{2})?([0-9]{2})\z"
-    return layout_date(F.regexp_replace(untimed, day_first, "$1/$2/$3"))
+    return F.regexp_replace(without_time(text), day_first, "$1/$2/$3")
 
 
 def _details(birth: Column) -> Column:
@@ -112,12 +110,11 @@ def _details(birth: Column) -> Column:
     The century of the birth date is left out, because sources often write two-digit years.
     """
     words = F.regexp_extract_all(plain_letters(F.col("subjname")), F.lit(r"\p{L}+"), 0)
-    real_birth = F.when(~birth.isin(FILLER_BIRTH_DATES), birth)
     initial, digits = F.upper(F.left(F.trim("sex"), F.lit(1))), F.lit("[0-9]+")
     return F.struct(
         canonical_id(F.col("usubjid")).alias("id"),
         F.nullif(F.array_join(words, " "), F.lit("")).alias("name"),
-        F.substring(real_birth.cast("string"), 3, len("yy-mm-dd")).alias("birth"),
+        F.substring(without_fillers(birth).cast("string"), 3, len("yy-mm-dd")).alias("birth"),
         F.regexp_substr(F.col("siteid").cast("string"), digits).try_cast("int").alias("site"),
         F.when(initial.isin(list(SEX_LABELS)), initial).alias("sex"),
         whole_part(F.col("age").cast("string")).alias("age"),

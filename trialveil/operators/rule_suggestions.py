@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Mapping
-from enum import IntEnum
 from itertools import groupby
 from operator import itemgetter
 
@@ -38,23 +37,18 @@ SHORTEST_DATE = len("1/1/21")
 SHORTEST_IDENTIFIER = 8
 TWO_CAPITALISED_WORDS = r"\A\p{Lu}[\p{L}\p{M}'-]++ \p{Lu}[\p{L}\p{M}'-]++ *\z"
 
-
-class Kind(IntEnum):
-    """What a value looks like. Cells are counted by number, which is cheaper than by name."""
-
-    SMALL_NUMBERS = 1
-    MEDIUM_NUMBERS = 2
-    LARGE_NUMBERS = 3
-    DATES = 4
-    SEX_CODES = 5
-    IDENTIFIERS = 6
-    PERSONAL_NAMES = 7
-    FREE_TEXT = 8
-    LABELS = 9
-
-    @property
-    def label(self) -> str:
-        return self.name.lower().replace("_", " ")
+# What a value can look like. Cells are counted by position in this list, which is cheap to hash.
+KINDS = [
+    "small numbers",
+    "medium numbers",
+    "large numbers",
+    "dates",
+    "sex codes",
+    "identifiers",
+    "personal names",
+    "free text",
+    "labels",
+]
 
 
 def column_contents(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -127,7 +121,7 @@ def suggest_masks(
 def _kind_of_type(dtype: DataType) -> str | None:
     if isinstance(dtype, (StringType, NumericType)):
         return None
-    return Kind.DATES.label if isinstance(dtype, DateType) else f"{dtype.typeName()} values"
+    return "dates" if isinstance(dtype, DateType) else f"{dtype.typeName()} values"
 
 
 def _commonest_kinds(
@@ -148,7 +142,7 @@ def _commonest_kinds(
         .groupBy("number", _kind_of_text(F.col("text")).alias("kind"))
         .count()
         .groupBy("number")
-        .agg(F.element_at(F.lit([kind.label for kind in Kind]), commonest).alias("kind"))
+        .agg(F.get(F.lit(KINDS), commonest).alias("kind"))
         .join(small_table(spark, numbered, f"number int, {COLUMN_NAMES}"), "number")
         .drop("number")
     )
@@ -156,25 +150,25 @@ def _commonest_kinds(
 
 def _kind_of_text(text: Column) -> Column:
     """Rough tests, cheapest first. They need only tell columns apart, not validate values."""
-    size = F.octet_length(text)
+    kind, size = KINDS.index, F.octet_length(text)
     is_date = (size >= SHORTEST_DATE) & (text.contains("-") | text.contains("/"))
     n_digits = F.octet_length(F.substring_index(text, ".", 1))
     numeral = (
-        F.when(is_date, Kind.DATES)
-        .when(n_digits <= 1, Kind.SMALL_NUMBERS)
-        .when(n_digits == 2, Kind.MEDIUM_NUMBERS)
-        .otherwise(Kind.LARGE_NUMBERS)
+        F.when(is_date, kind("dates"))
+        .when(n_digits <= 1, kind("small numbers"))
+        .when(n_digits == 2, kind("medium numbers"))
+        .otherwise(kind("large numbers"))
     )
     ends_in_digit = any_of(text.endswith(digit) for digit in string.digits)
     word = (
-        F.when(text.isin(list(SEX_LABELS)), Kind.SEX_CODES)
-        .when((size >= SHORTEST_IDENTIFIER) & ends_in_digit, Kind.IDENTIFIERS)
-        .otherwise(Kind.LABELS)
+        F.when(text.isin(list(SEX_LABELS)), kind("sex codes"))
+        .when((size >= SHORTEST_IDENTIFIER) & ends_in_digit, kind("identifiers"))
+        .otherwise(kind("labels"))
     )
     phrase = (
-        F.when(F.substring_index(text, " ", 2) != F.rtrim(text), Kind.FREE_TEXT)
-        .when(text.rlike(TWO_CAPITALISED_WORDS), Kind.PERSONAL_NAMES)
-        .otherwise(Kind.LABELS)
+        F.when(F.substring_index(text, " ", 2) != F.rtrim(text), kind("free text"))
+        .when(text.rlike(TWO_CAPITALISED_WORDS), kind("personal names"))
+        .otherwise(kind("labels"))
     )
     # Digits, signs and spaces all sort before the letters.
     return F.when(text < "A", numeral).when(text.contains(" "), phrase).otherwise(word)

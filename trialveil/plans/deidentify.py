@@ -14,12 +14,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialveil.errors import DefectError
+from trialveil.errors import ConfigurationError, DefectError
 from trialveil.functions.logic import total
-from trialveil.functions.masks import DEFAULT_MASKS, Masks
-from trialveil.operators.frames import union_all
-from trialveil.operators.mask_reports import masked_value_counts
-from trialveil.operators.masking import StrictCheck, apply_masks, check_strictly, missing_columns
+from trialveil.functions.masks import DEFAULT_MASKS, Masks, standard_masks
+from trialveil.operators.date_shifts import shift_per_subject
+from trialveil.operators.frames import per_table
+from trialveil.operators.mask_reports import filled_counts, masked_value_counts
+from trialveil.operators.masking import (
+    StrictCheck,
+    apply_masks,
+    check_strictly,
+    mask_chains,
+    missing_columns,
+)
 from trialveil.operators.rules import TableRules
 from trialveil.plans.inputs import rules_of_listed_tables
 from trialveil.session import collect_metadata, concurrently, small_table
@@ -30,6 +37,9 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 
+# Public, and so only good for trying jobs out.
+EXAMPLE_SALT = "release-a"
+
 OUTCOME_COLUMNS = "table_name string, status string, rows_written bigint, bad_rows bigint"
 
 PROGRESS_TABLE = "masking_progress"
@@ -127,7 +137,8 @@ def deidentify_resumable(
 
     The target's ``masking_progress`` table gains a row once a table is completely written, and
     that table is then left alone unless its rules change. Tables are always masked from the
-    source, so none is masked twice. Returns, per table, which run finished it and what it holds.
+    source, so none is masked twice. Resume with the same ``masks``, which are not recorded.
+    Returns, per table, which run finished it and what it holds.
     """
     run = _Run(spark, source, target, schema, masks)
     progress = {}
@@ -146,10 +157,48 @@ def deidentify_resumable(
         records = [(table, *record) for table, record in progress.items()]
         run.target.write(PROGRESS_TABLE, small_table(spark, records, PROGRESS_COLUMNS).coalesce(1))
 
-    columns = "table_name string, finished_in int, n_rows bigint, n_subjects bigint"
-    nothing = small_table(spark, [], f"{columns}, least_usubjid string")
-    contents = (_contents(name, progress[name][1], run.target.read(name)) for name in run.rules)
-    return union_all([nothing, *contents])
+    contents = {name: _contents(run.target.read(name), progress[name][1]) for name in run.rules}
+    columns = "finished_in int, n_rows bigint, n_subjects bigint, least_usubjid string"
+    return per_table(spark, contents, columns)
+
+
+def deidentify_salted(
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    schema: str = SOURCE_SCHEMA,
+    salt: str = EXAMPLE_SALT,
+    max_shift: int = 365,
+    band_width: int = 5,
+    top_age: int = 90,
+) -> DataFrame:
+    """Mask and write every table that has rules, with salted hashes and a date shift per subject.
+
+    Tables still join, and the days between a subject's ruled dates are kept. A repeated rule
+    applies once. Returns, per masked column, the written rows and those that still hold a value.
+    """
+    check_salt(salt)
+    masks = standard_masks(salt, width=band_width, top=top_age)
+    run = _Run(spark, source, target, schema, masks)
+
+    def write(name: str) -> DataFrame:
+        rows, rules = run.read(name), run.rules[name]
+        chains = mask_chains(rows, rules, masks)
+        dates = [column for column, chain in chains.items() if set(chain) == {"skew"}]
+        other_rules = {column: sorted(set(chain) - {"skew"}) for column, chain in rules.items()}
+        shifted = shift_per_subject(rows, dates, salt, max_shift)
+        return write_masked(run.target, name, shifted, other_rules, masks)
+
+    written = dict(zip(run.rules, concurrently(spark, write, run.rules)))
+    return filled_counts(spark, written, run.rules, masks)
+
+
+def check_salt(salt: str) -> None:
+    """Refuse an empty salt, and warn of the public one."""
+    if not salt:
+        raise ConfigurationError("the salt must not be empty")
+    if salt == EXAMPLE_SALT:
+        log.warning("masking with the public example salt; pass a secret one for a real release")
 
 
 def write_masked(
@@ -199,27 +248,26 @@ class _Run:
             log.warning("table %s has no rules and is not written", name)
 
     def check(self, name: str) -> StrictCheck:
-        return check_strictly(self._read(name), self.rules[name], self._masks)
+        return check_strictly(self.read(name), self.rules[name], self._masks)
 
     def write(self, name: str) -> DataFrame:
-        return write_masked(self.target, name, self._read(name), self.rules[name], self._masks)
+        return write_masked(self.target, name, self.read(name), self.rules[name], self._masks)
 
     def report(self, outcomes: Mapping[str, Outcome]) -> DataFrame:
         rows = [*outcomes.values(), *(Outcome(name, "skipped") for name in self._skipped)]
         return small_table(self.source.spark, sorted(rows), OUTCOME_COLUMNS)
 
-    def _read(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """Open a table once, so that the files that were checked are the files that are written."""
         if name not in self._opened:
             self._opened[name] = self.source.read(name)
         return self._opened[name]
 
 
-def _contents(name: str, finished_in: int, table: DataFrame) -> DataFrame:
+def _contents(table: DataFrame, finished_in: int) -> DataFrame:
     subject = F.col("usubjid") if "usubjid" in table.columns else F.lit(None).cast("string")
     per_subject = table.groupBy(subject.alias("subject")).count()
     return per_subject.agg(
-        F.lit(name).alias("table_name"),
         F.lit(finished_in).alias("finished_in"),
         total(F.col("count")).alias("n_rows"),
         F.count("subject").alias("n_subjects"),

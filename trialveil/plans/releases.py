@@ -16,7 +16,7 @@ from trialveil.operators.masking import apply_masks, check_strictly, split_off_b
 from trialveil.operators.subjects import crosswalk
 from trialveil.operators.unify import SOURCE_TABLE
 from trialveil.plans import unification
-from trialveil.plans.deidentify import report_defects, write_masked
+from trialveil.plans.deidentify import EXAMPLE_SALT, check_salt, report_defects, write_masked
 from trialveil.plans.inputs import load_rules, rules_for
 from trialveil.session import concurrently
 from trialveil.sources import Location, open_source, open_target
@@ -30,9 +30,6 @@ from trialveil.sources.tables import (
 
 log = logging.getLogger(__name__)
 
-# Public, and so only good for trying the job out.
-EXAMPLE_SALT = "release-a"
-
 # The masks of a study release, for whichever of the two unified tables has the column.
 RELEASE_RULES = {
     "usubjid": ["encrypt"],
@@ -153,8 +150,7 @@ def deidentify_labs_salted(
 
     Unlike the default masks, this cannot be undone by hashing guessed ids or subtracting five days.
     """
-    if salt == EXAMPLE_SALT:
-        log.warning("masking with the public example salt; pass a secret one for a real release")
+    check_salt(salt)
     results = open_source(spark, source).read(LAB_RESULTS)
     masked = labs.mask_with_salt(results, salt, max_shift, band_width, top_age)
     return masked.select("result_id", "revision", "usubjid", "age", "lbdtc")

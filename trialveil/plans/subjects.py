@@ -6,9 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from trialveil.functions.masks import skewable_date
 from trialveil.operators import subjects as operators
+from trialveil.operators.consistency import contradictions
 from trialveil.operators.matching import match_to_register
+from trialveil.operators.unify import unify
 from trialveil.plans.unification import read_unified_demographics
 from trialveil.sources import Location, open_source, open_target
 from trialveil.sources.tables import (
@@ -50,6 +54,20 @@ def orphan_subjects(
     return operators.orphans({name: inputs[name] for name in tables}, inputs[DEMOGRAPHICS])
 
 
+def register_contradictions(
+    spark: SparkSession, source: Location, tables: Sequence[str] = EVENT_SOURCES
+) -> DataFrame:
+    """Count event and lab rows whose site, sex or date does not fit their registered subject.
+
+    Such rows may be filed under the wrong id, which no one can ask the site about after masking.
+    """
+    inputs = open_source(spark, source).read_all([DEMOGRAPHICS, LAB_RESULTS, *tables])
+    dated = {name: inputs[name].withColumnRenamed("aestdtc", "day") for name in tables}
+    dated[LAB_RESULTS] = inputs[LAB_RESULTS].withColumn("day", skewable_date(F.col("lbdtc")))
+    details = StructType.fromDDL("usubjid string, siteid bigint, sex string, day date")
+    return contradictions(unify(dated, details), inputs[DEMOGRAPHICS])
+
+
 def link_rollover_subjects(spark: SparkSession, source: Location, salt: str = "") -> DataFrame:
     """Follow earlier-study ids through chains of any length, giving each person one pseudonym."""
     return operators.link_persons(open_source(spark, source).read(DEMOGRAPHICS), salt)

@@ -1,6 +1,7 @@
 """The results of the subject jobs in DuckDB SQL."""
 
-from trialveil.plans.inputs_sql import for_each
+from trialveil.functions import sql
+from trialveil.plans.inputs_sql import SUBJECTS, for_each
 from trialveil.plans.unification_sql import DEMOGRAPHICS_WITH_RAW_VALUES
 from trialveil.sources.tables import EVENT_SOURCES, LAB_RESULTS
 
@@ -41,6 +42,22 @@ WITH ids AS (SELECT usubjid AS id FROM demographics WHERE usubjid <> ''), orphan
 SELECT orphans.*, min(id) AS likely_usubjid
 FROM orphans LEFT JOIN ids ON {_spelling("usubjid")} = {_spelling("id")} GROUP BY ALL"""
 
+CONTRADICTIONS = f"""
+WITH {SUBJECTS}, said(source_table, usubjid, siteid, sex, day) AS (
+    SELECT 'ae_source1', usubjid, siteid, sex, aestdtc FROM ae_source1
+    UNION ALL SELECT 'ae_source2', usubjid, NULL, NULL, aestdtc::DATE FROM ae_source2
+    UNION ALL SELECT 'ae_source3', usubjid, {sql.whole_number("siteid", "BIGINT")}, NULL,
+        {sql.iso_date("aestdtc")} FROM ae_source3
+    UNION ALL SELECT 'lab_results', usubjid, siteid, sex, {sql.skewable_date("lbdtc")}
+        FROM lab_results
+)
+SELECT source_table, studyid, count(*) AS n_rows,
+    count(*) FILTER (said.siteid <> subjects.siteid) AS n_other_site,
+    count(*) FILTER ([said.sex, subjects.sex] IN (['M', 'F'], ['F', 'M'])) AS n_other_sex,
+    count(*) FILTER (day < first_day) AS n_before_study,
+    count(*) FILTER (day > last_day) AS n_after_study
+FROM said JOIN subjects USING (usubjid) GROUP BY ALL"""
+
 PERSONS = """
 WITH RECURSIVE ids AS (
     SELECT id, bool_or(registered) AS registered FROM (
