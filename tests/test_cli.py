@@ -37,9 +37,14 @@ def test_a_defect_fails_a_strict_run(small_sample, target, caplog):
     assert "strict masking failed" in caplog.text
 
 
-def test_a_job_that_writes_needs_a_target(small_sample):
+@pytest.mark.parametrize(
+    ("job", "option"),
+    [("study_release", "--target"), ("deidentify_labs_salted", "--salt-variable")],
+)
+def test_neither_scratch_space_nor_the_public_salt_is_a_default(small_sample, capsys, job, option):
     with pytest.raises(SystemExit, match="2"):
-        cli.main(["study_release", "--source", small_sample])
+        cli.main([job, "--source", small_sample])
+    assert f"required: {option}" in capsys.readouterr().err
 
 
 def test_tables_come_from_a_database_and_rules_from_a_folder(

@@ -49,7 +49,18 @@ def test_an_upsert_rewrites_only_the_files_of_changed_rows(spark, target):
     version = target.version("t")
     upsert(target, VERSIONED, recent)
     assert target.version("t") == version
-    assert target.compact("t").count() == 810
+
+
+def test_compaction_gathers_small_files_and_leaves_large_ones(spark, target, monkeypatch):
+    monkeypatch.setattr(merge, "SMALL_FILE_BYTES", 10_000)
+    many = [(number, 1, sha256(str(number))) for number in range(1000)]
+    few = [(-1, 1, ""), (-2, 1, ""), (-1, 2, "")]
+    (large,) = upsert(target, VERSIONED, table(spark, COLUMNS, *many)).inputFiles()
+    for row in few:
+        upsert(target, VERSIONED, table(spark, COLUMNS, row))
+    compacted = merge.compact(target, VERSIONED)
+    assert len(compacted.inputFiles()) == 2 and large in compacted.inputFiles()
+    assert_rows(compacted, *many, *few[1:])
 
 
 def test_a_batch_of_another_shape_is_refused(spark, target):

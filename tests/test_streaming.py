@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, table
-from trialveil.streaming import jobs
+from trialveil.streaming import endpoints, jobs
 
 
 @pytest.fixture
@@ -65,7 +65,10 @@ def test_a_running_stream_unifies_whichever_source_delivers(
     )
 
 
-def test_a_late_older_report_never_replaces_a_newer_one(spark, landing, deliver, target):
+def test_a_late_older_report_never_replaces_a_newer_one(
+    spark, landing, deliver, target, monkeypatch
+):
+    monkeypatch.setattr(endpoints, "BATCHES_PER_COMPACTION", 2)
     old, new = datetime(2020, 1, 1), datetime(2024, 1, 1)
     deliveries = [
         [(1, "s", 1, new), (2, "s", 2, None), (3, "", 1, new), (4, "s", None, new)],
@@ -76,7 +79,7 @@ def test_a_late_older_report_never_replaces_a_newer_one(spark, landing, deliver,
         deliver("ae_source1", columns, *reports)
         jobs.stream_upsert_events(spark, landing, target).awaitTermination()
     events = target.read(jobs.LATEST_EVENTS.name)
-    assert "usubjid" not in events.columns
+    assert "usubjid" not in events.columns and len(events.inputFiles()) == 1
     shown = events.select(F.length("pseudonym"), "aeseq", "ae_id")
     assert_rows(shown, (64, 1, 1), (64, 2, 6), (64, 3, 7))
 

@@ -122,7 +122,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     name, default = parameter.name, parameter.default
     flag = "--" + name.replace("_", "-")
     if name in ("masks", "salt"):
-        command.add_argument("--salt-variable", help="environment variable that holds the salt")
+        about = "environment variable that holds the salt"
+        command.add_argument("--salt-variable", required=name == "salt", metavar="NAME", help=about)
     if name == "masks":
         command.add_argument("--shift-days", type=int, default=SHIFT_DAYS)
         command.add_argument("--band-width", type=int, default=BAND_WIDTH)
@@ -151,7 +152,7 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, An
         if name == "masks":
             value = standard_masks(salt, options.shift_days, options.band_width, options.top_age)
         elif name == "salt":
-            value = salt or parameter.default
+            value = salt
         elif name == "cohort":
             value = Cohort(options.race, options.older_than)
         elif name == "raise_on_defect":

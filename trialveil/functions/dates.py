@@ -12,6 +12,8 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trialveil.functions.logic import any_of
+
 _ISO_TEXT = r"(?s)\A *(?!0000)[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?:[T ]%s)?)?)? *\z"
 ISO_DATE = _ISO_TEXT % r".*"
 ISO_TIMESTAMP = _ISO_TEXT % r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
@@ -66,7 +68,7 @@ def without_time(text: Column) -> Column:
 
 def without_fillers(date: Column) -> Column:
     """The date, or null if it is one that stands for "unknown"."""
-    return F.when(~date.isin(FILLER_DATES), date)
+    return F.when(~any_of(date == filler for filler in FILLER_DATES), date)
 
 
 def has_four_digit_year(date: Column) -> Column:

@@ -31,11 +31,11 @@ def shift_per_subject(
     if "usubjid" not in map(str.lower, rows.columns):
         raise SchemaError(f"cannot shift {', '.join(columns)} in a table without usubjid")
     texts = [name for name in columns if not isinstance(rows.schema[name].dataType, CALENDAR_TYPES)]
-    dated = (
-        rows.withColumns({name: without_time(named(name).cast("string")) for name in texts})
-        .withColumns({name: layout_date(named(name)) for name in texts})
-        .withColumn("_shift", subject_shift(F.col("usubjid"), salt, max_shift))
-    )
-    real_dates = {name: without_fillers(named(name).cast("date")) for name in columns}
-    moved = {name: F.date_sub(date, "_shift") for name, date in real_dates.items()}
-    return dated.withColumns(moved).drop("_shift")
+    untimed = {name: without_time(named(name).cast("string")) for name in texts}
+    shift = subject_shift(F.col("usubjid"), salt, max_shift)
+    dates = {name: layout_date(named(name)) if name in texts else named(name) for name in columns}
+    moved = {
+        name: F.date_sub(without_fillers(date.cast("date")), "_shift")
+        for name, date in dates.items()
+    }
+    return rows.withColumns({**untimed, "_shift": shift}).withColumns(moved).drop("_shift")

@@ -80,8 +80,10 @@ def scrub(
     cut = texts.select(*keys, F.posexplode_outer(pieces).alias("position", "piece")).select(
         *keys, "position", "piece.*", plain_letters(F.col("piece.found")).alias("word")
     )
-    rewritten = lookup_join(cut, words, ["word"]).withColumn(
-        "shown", F.coalesce("replacement", masks["skew"].apply(F.col("found"), TEXT))
+    rewritten = (
+        lookup_join(cut, words, ["word"])
+        .withColumn("shown", F.coalesce("replacement", "found"))
+        .withColumn("shown", masks["skew"].apply(F.col("shown"), TEXT))
     )
     piece = F.struct(
         "position",

@@ -107,17 +107,16 @@ def _value_changes(rows: DataFrame, rules: TableRules, masks: Masks) -> DataFram
     """
     names = list(mask_chains(rows, rules, masks))
     columns = [named(name) for name in names]
-    counted = rows.groupingSets([[column] for column in columns], *columns).agg(
-        F.count("*").alias("_n_rows")
-    )
-    # Each counted row has a value in at most one of the columns. Under coalesce, which evaluates
-    # lazily, Spark would not share the parts of a mask and would generate several times the code.
-    value = F.array_max(F.array(*(column.cast("string") for column in columns)))
+    # Each counted row has a value in at most one of the columns.
     holder = F.coalesce(*(F.when(named(name).isNotNull(), name) for name in names))
-    raw = counted.withColumns({"_column": holder, "_before": value}).dropna(subset="_column")
-    return apply_masks(raw, rules, masks).select(
-        F.col("_column").alias("column_name"),
-        F.col("_before").alias("before"),
-        value.alias("after"),
-        F.col("_n_rows").alias("n_rows"),
+    value = F.array_max(F.array(*(column.cast("string") for column in columns)))
+    # Spark computes a mask's repeated parts once only in a projection, and only if they are always
+    # needed. Hence array_max and not coalesce, and a filter that has to stay above the aggregation.
+    raw = (
+        rows.groupingSets([[column] for column in columns], *columns)
+        .agg(F.when(holder.isNotNull(), F.count("*")).alias("_n_rows"))
+        .dropna(subset="_n_rows")
+        .withColumns({"_column": holder, "_before": value})
     )
+    changes = apply_masks(raw, rules, masks).select("_column", "_before", value, "_n_rows")
+    return changes.toDF("column_name", "before", "after", "n_rows")

@@ -21,6 +21,8 @@ from trialveil.operators.unify import SOURCE_TABLE, Sources, conform, unify
 from trialveil.session import checkpoint, collect_metadata, is_small
 from trialveil.sources.folder import FolderStore, file_of_row
 
+SMALL_FILE_BYTES = 16 * 1024**2
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -70,6 +72,13 @@ def upsert(
     return store.replace_files(table.name, replaced_in, kept.unionByName(changes.drop("_replaces")))
 
 
+def compact(store: FolderStore, table: MergedTable) -> DataFrame:
+    """Gather the small files that many small batches leave behind. Large files stay as they are."""
+    files = store.small_files(table.name, SMALL_FILE_BYTES)
+    gathered = _clustered(store.read_files(table.name, files), table)
+    return store.replace_files(table.name, files, gathered)
+
+
 def delivered_sources(unified: DataFrame) -> set[str]:
     """The sources that :func:`replace_sources` has put in a table, even those without rows."""
     return set(unified.schema[SOURCE_TABLE].metadata.get("sources", []))

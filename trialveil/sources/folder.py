@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialveil.errors import ConfigurationError, ReadError, TargetIsSourceError, WriteError
+from trialveil.session import collect_metadata
 from trialveil.sources.filesystem import FileSystem
 from trialveil.sources.store import TableStore, reported_as
 
@@ -92,11 +93,11 @@ class FolderStore(TableStore):
             paths = (paths - folders) | {"/".join(url.split("/")[-2:]) for url in urls}
         return self._add_version(name, rows, kept=sorted(paths.difference(files)))
 
-    def compact(self, name: str) -> DataFrame:
-        """Rewrite a table that many merges have left in small files."""
-        version = self._written_version(name)
-        rows = self._open(name, version.schema, version.paths)
-        return self._add_version(name, rows, kept=[])
+    def small_files(self, name: str, below_bytes: int) -> list[str]:
+        """A table's files below a size, as :meth:`replace_files` names them. None is opened."""
+        listing = self.spark.read.format("binaryFile").load(self.current_paths(name))
+        small = listing.where(F.col("length") < below_bytes).select(file_of_row())
+        return [file for (file,) in collect_metadata(small)]
 
     def version(self, name: str) -> Version | None:
         """The table's current version; ``None`` unless this store has written the table."""

@@ -12,7 +12,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trialveil.operators.merge import MergedTable, upsert
+from trialveil.operators.merge import MergedTable, compact, upsert
 from trialveil.session import settings
 from trialveil.sources import FolderStore
 from trialveil.streaming.schemas import STREAM_SCHEMAS
@@ -20,6 +20,8 @@ from trialveil.streaming.schemas import STREAM_SCHEMAS
 # A backlog is worked off in batches of this size, which bounds the work lost to a failure.
 MAX_BATCH_BYTES = 256 * 1024**3
 
+BATCHES_PER_COMPACTION = 30
+
 
 def read_arrivals(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """The stream of Parquet files that arrive in ``<landing>/<table>``, in the declared schema."""
@@ -40,8 +42,10 @@ def merge_into_table(
 ) -> StreamingQuery:
     """Insert or update a table's rows from each batch. A replayed batch changes nothing."""
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(store, table, batch)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(store, table)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, store, table.name, interval)
