@@ -9,6 +9,7 @@ from tests.support import assert_rows, sha256, table
 from trialveil import cli
 from trialveil.config import build_store
 from trialveil.errors import ConfigurationError
+from trialveil.plans.unification import unify_demographics
 from trialveil.sources.jdbc import embedded_database
 
 
@@ -76,6 +77,13 @@ def test_tables_come_from_a_database_and_rules_from_a_folder(
     assert_rows(target.read("deidentify_demographics"), (sha256("peppers"), "45-49"))
 
 
+def test_an_output_can_be_stored_under_another_name(spark, small_sample, target):
+    names = {"unified_demographics": {"table": "dm_all"}}
+    renamed = build_store(spark, {"folder": target.location, "tables": names})
+    unify_demographics(spark, small_sample, renamed)
+    assert (renamed.names(), target.names()) == (["unified_demographics"], ["dm_all"])
+
+
 @pytest.mark.parametrize("description", [{}, {"jdbc": {"url": "${NOT_SET}"}, "schema": "s"}])
 def test_incomplete_descriptions_are_refused(spark, description):
     with pytest.raises(ConfigurationError):

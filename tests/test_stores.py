@@ -118,6 +118,16 @@ def test_sliced_reads_of_tables_and_queries_lose_no_row(spark, database):
         assert rows_of(read) == rows_of(rows)
 
 
+def test_a_table_with_an_integer_key_is_sliced_unasked(database):
+    database._execute(
+        'CREATE TABLE "trial"."t" (revision INT, id BIGINT, PRIMARY KEY (id, revision))',
+        'INSERT INTO "trial"."t" VALUES (1, 10), (1, 500), (2, 900)',
+    )
+    rows = database.read("t")
+    assert rows.select(F.spark_partition_id()).distinct().count() == 3
+    assert_rows(rows, (1, 10), (1, 500), (2, 900))
+
+
 def test_a_copy_reads_back_in_even_slices_even_if_all_rows_are_equal(spark, database):
     copy = copy_to_database(table(spark, "n int", *[1] * 2000), database, "t", slices=4)
     sizes = [size for _, size in copy.groupBy(F.spark_partition_id()).count().collect()]

@@ -15,8 +15,9 @@ A file describes a folder or a database schema::
       }
     }
 
-``${NAME}`` in a JDBC option is read from the environment. ``tables`` gives a job's input another
-table name, a query or another store. ``derive_catalog`` builds the catalog from the stored tables.
+``${NAME}`` in a JDBC option is read from the environment. ``tables`` gives an input or output
+another name, or takes an input from a query or another store. ``derive_catalog`` builds the catalog
+from the stored tables.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from trialveil.errors import ConfigurationError
-from trialveil.sources import FolderStore, JdbcStore, Overlay, Slicing, TableStore
+from trialveil.sources import FolderStore, JdbcStore, Overlay, Renamed, Slicing, TableStore
 from trialveil.sources.catalog import with_own_catalog
 
 Description = Mapping[str, Any]
@@ -48,8 +49,11 @@ def build_store(spark: SparkSession, description: Description) -> TableStore:
     """The store for a description in the format above."""
     base = _base_store(spark, description)
     tables = description.get("tables", {})
-    inputs = {name: _input(base, name, origin) for name, origin in tables.items()}
-    store = Overlay(base, inputs) if inputs else base
+    renamed = {name: origin["table"] for name, origin in tables.items() if set(origin) == {"table"}}
+    inputs = {name: _input(base, name, tables[name]) for name in tables if name not in renamed}
+    store = Renamed(base, renamed) if renamed else base
+    if inputs:
+        store = Overlay(store, inputs)
     return with_own_catalog(store) if description.get("derive_catalog") else store
 
 

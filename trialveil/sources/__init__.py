@@ -4,7 +4,7 @@ from trialveil.sources.csv import CsvStore
 from trialveil.sources.folder import FolderStore
 from trialveil.sources.jdbc import JdbcStore, Slicing
 from trialveil.sources.locations import Location, open_folder, open_source, open_target
-from trialveil.sources.store import Overlay, TableStore
+from trialveil.sources.store import Overlay, Renamed, TableStore
 
 __all__ = [
     "CsvStore",
@@ -12,6 +12,7 @@ __all__ = [
     "JdbcStore",
     "Location",
     "Overlay",
+    "Renamed",
     "Slicing",
     "TableStore",
     "open_folder",

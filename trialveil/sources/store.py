@@ -63,8 +63,8 @@ class TableStore(ABC):
 class Overlay(TableStore):
     """A store in which some names stand for DataFrames from elsewhere.
 
-    This is how a job takes its rules from another database, its catalog from
-    ``information_schema``, or an input that is stored under another name.
+    This is how a job takes its rules from another database, or its catalog from
+    ``information_schema``.
     """
 
     def __init__(self, base: TableStore, tables: Mapping[str, DataFrame]):
@@ -80,3 +80,22 @@ class Overlay(TableStore):
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         return self._base.write(name, rows)
+
+
+class Renamed(TableStore):
+    """A store whose tables have other names than those that jobs read and write."""
+
+    def __init__(self, base: TableStore, stored_names: Mapping[str, str]):
+        super().__init__(base.spark, base.location)
+        self._base = base
+        self._stored_names = dict(stored_names)
+
+    def names(self) -> list[str]:
+        job_names = {stored: name for name, stored in self._stored_names.items()}
+        return sorted({job_names.get(stored, stored) for stored in self._base.names()})
+
+    def read(self, name: str) -> DataFrame:
+        return self._base.read(self._stored_names.get(name, name))
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._base.write(self._stored_names.get(name, name), rows)

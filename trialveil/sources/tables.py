@@ -1,4 +1,4 @@
-"""The names under which jobs look for their inputs. Use an ``Overlay`` for other names."""
+"""The names under which jobs look for their inputs. A ``Renamed`` store maps them to others."""
 
 DEMOGRAPHICS = "demographics"
 DEMOGRAPHICS_SOURCES = ("dm_source1", "dm_source2", "dm_source3")

@@ -43,7 +43,11 @@ def merge_into_table(
     """Insert or update a table's rows from each batch. A replayed batch changes nothing."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(store, table, batch)
+        # A merge reads its batch more than once, which would repeat the stream's work each time.
+        try:
+            upsert(store, table, batch.persist())
+        finally:
+            batch.unpersist()
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             compact(store, table)
 
