@@ -63,11 +63,19 @@ def test_compaction_gathers_small_files_and_leaves_large_ones(spark, target, mon
     assert_rows(compacted, *many, *few[1:])
 
 
-def test_a_batch_of_another_shape_is_refused(spark, target):
+@pytest.mark.parametrize(
+    "columns",
+    [
+        "id int, version int, text int",
+        "id int, version int, other string",
+        "id bigint, version bigint, text string",
+        "id smallint, version int, text string",
+    ],
+)
+def test_a_batch_of_another_shape_is_refused(spark, target, columns):
     upsert(target, VERSIONED, table(spark, COLUMNS, (1, 1, "")))
-    for columns in ("id int, version int, text int", "id bigint, version int, text string"):
-        with pytest.raises(SchemaError):
-            upsert(target, VERSIONED, table(spark, columns, (1, 2, None)))
+    with pytest.raises(SchemaError):
+        upsert(target, VERSIONED, table(spark, columns, (1, 2, None)))
 
 
 @pytest.mark.parametrize("order", list(itertools.permutations(range(3)))[::2])

@@ -50,7 +50,6 @@ def layout_date(text: Column) -> Column:
     """The date of layout text, which is not trimmed.
 
     Rearranging the text for one conversion is faster than trying a date parser per layout.
-    ``try_cast`` would build an exception for every impossible date; ``try_to_date`` does not.
     """
     year_first = (
         F.when(text.rlike(YEAR_FIRST_LAYOUT), text)

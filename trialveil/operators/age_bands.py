@@ -20,7 +20,7 @@ from trialveil.operators.frames import union_all
 from trialveil.operators.joins import lookup_join
 from trialveil.session import checkpoint, shuffle_partitions
 
-# Halvings share one shuffle, so several run between checkpoints. Human ages rarely need more.
+# Halvings share one shuffle, so several run between checkpoints.
 HALVINGS_PER_CHECKPOINT = 12
 
 
@@ -69,7 +69,7 @@ def _final_bands(bands: DataFrame, groups: Sequence[str], min_size: int) -> Data
 
 
 def _by_group(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """A set number of partitions: merged by their small size, few tasks would do all halvings."""
+    """Partition by group. The number is fixed, or Spark would leave all halvings to a few tasks."""
     return histogram.repartition(shuffle_partitions(histogram.sparkSession), *groups)
 
 

@@ -54,8 +54,7 @@ def lookup_join(
     ``inner``, ``left_semi`` or ``left_anti``. Finding hot keys reads the keys of ``rows`` once
     more, so checkpoint it if it is costly, or pass ``hot`` if they are known.
     """
-    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
-        raise SchemaError(f"join keys {list(keys)} must have the same types on both sides")
+    _require_same_types(rows, lookup, keys)
     join = null_safe_join if null_safe else _plain_join
     if hot is None and not is_small(lookup):
         hot = hot_keys(rows, keys)
@@ -84,12 +83,19 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
 
     If ``wanted`` has few rows, its keys' hashes are broadcast. Otherwise all rows stay.
     """
+    _require_same_types(rows, wanted, keys)
     hashes = wanted.select(_hash_of(keys).alias("_wanted"))
     if hashes.count() > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(hashes), _hash_of(keys) == F.col("_wanted"), "left_semi")
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types would have different hashes."""
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise SchemaError(f"join keys {list(keys)} must have the same types on both sides")
+
+
 def _hash_of(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(named, keys))
 

@@ -46,18 +46,17 @@ def upsert(
 ) -> DataFrame:
     """Merge a batch into a table. Neither batching nor the order of batches changes the outcome.
 
-    ``prepare``, such as masking, runs just on the rows that will be stored and before they are
-    written anywhere. It must leave the key and order columns as they are.
+    ``prepare``, such as masking, runs just on the rows that will be stored, before they reach a
+    checkpoint or the table. It must leave the key and order columns as they are.
     """
     if not store.exists(table.name):
         latest = latest_per_key(batch, table.keys, table.order)
         return store.write(table.name, prepare(_clustered(latest, table)))
 
     stored = store.read(table.name)
-    changes = prepare(_clustered(_changes(stored, batch, table), table))
-    if dict(stored.dtypes) != dict(changes.drop("_replaces").dtypes):
+    if dict(stored.dtypes) != dict(prepare(batch).dtypes):
         raise SchemaError(f"the batch's columns or types differ from those of {table.name!r}")
-    changes = checkpoint(changes)
+    changes = checkpoint(prepare(_clustered(_changes(stored, batch, table), table)))
     replaced_in = dict(collect_metadata(changes.groupBy("_replaces").count()))
     if not replaced_in:
         return stored
