@@ -9,16 +9,22 @@ from pyspark.sql import SparkSession
 from tests import odd_trial
 from trialveil.sources import FolderStore
 
+# Tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
+JAVA_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = (
         SparkSession.builder.master("local[*]")
         .appName("trialveil tests")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", " ".join(JAVA_OPTIONS))
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.sql.codegen.cache.maxEntries", 5000)
         .config("spark.sql.session.timeZone", "UTC")
