@@ -48,6 +48,12 @@ def test_neither_scratch_space_nor_the_public_salt_is_a_default(small_sample, ca
     assert f"required: {option}" in capsys.readouterr().err
 
 
+def test_a_folder_is_no_database(small_sample, target):
+    stores = ["--source", small_sample, "--database", target.location]
+    assert cli.main(["database_roundtrip", *stores]) == 1
+    assert target.names() == []
+
+
 def test_tables_come_from_a_database_and_rules_from_a_folder(
     spark, small_sample, target, tmp_path, monkeypatch
 ):

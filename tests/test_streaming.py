@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, table
+from trialveil.errors import TargetIsSourceError
 from trialveil.streaming import endpoints, jobs
 
 
@@ -43,6 +44,11 @@ def test_each_lab_row_is_masked_once_even_if_its_batch_is_replayed(
     assert_rows(masked, (1, "06/01/21"), (1, "06/01/21"), (2, "2020-01-06"))
 
 
+def test_masked_rows_are_not_streamed_into_the_source(spark, landing, target):
+    with pytest.raises(TargetIsSourceError):
+        jobs.stream_deidentify_labs(spark, target, landing, target)
+
+
 def test_a_running_stream_unifies_whichever_source_delivers(
     spark, small_sample, landing, deliver, target
 ):

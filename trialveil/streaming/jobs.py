@@ -58,9 +58,10 @@ def stream_deidentify_labs(
 
     The rules are loaded when the stream starts. The job holds no state and shuffles nothing.
     """
-    rules = rules_for(open_source(spark, source), LAB_RESULTS)
+    raw = open_source(spark, source)
+    release, rules = open_folder(spark, target, apart_from=[raw]), rules_for(raw, LAB_RESULTS)
     masked = apply_masks(read_arrivals(spark, landing, LAB_RESULTS), rules, masks)
-    return append_to_table(masked, open_folder(spark, target), MASKED_LABS, interval)
+    return append_to_table(masked, release, MASKED_LABS, interval)
 
 
 def stream_unify_adverse_events(
