@@ -34,6 +34,9 @@ class FileSystem:
         entries = self._hadoop.globStatus(self._path(pattern))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def make_folder(self, folder: str = "") -> None:
+        self._hadoop.mkdirs(self._path(folder))
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
@@ -42,10 +45,13 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Write a new file. Fails if the path is taken."""
         stream = self._hadoop.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
