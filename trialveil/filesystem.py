@@ -64,5 +64,9 @@ class FileSystem:
         if not self._hadoop.rename(self._path(path), destination):
             raise OSError(f"could not create {self.url(new_path)}")
 
+    def delete(self, path: str = "") -> None:
+        """Remove a file or folder. Only for what the caller has itself created in this run."""
+        self._hadoop.delete(self._path(path), True)
+
     def _path(self, path: str):
         return self._new_path(self.url(path))

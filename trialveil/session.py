@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trialveil.errors import ConfigurationError
+from trialveil.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
@@ -24,6 +26,8 @@ MAX_METADATA_ROWS = 5_000_000
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process."""
@@ -70,7 +74,14 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = new_run_folder(spark)
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    _scratch_folders[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a result of :func:`scratch_table` that nothing will read again."""
+    FileSystem(table.sparkSession, _scratch_folders.pop(table)).delete()
 
 
 def is_small(frame: DataFrame) -> bool:

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from trialveil.errors import ConfigurationError, ReadError, TargetIsSourceError, WriteError
 from trialveil.session import collect_metadata
-from trialveil.sources.filesystem import FileSystem
+from trialveil.filesystem import FileSystem
 from trialveil.sources.store import TableStore, reported_as
 
 PLAIN_SUFFIX = ".parquet"
