@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
+# From this length on, hashing values is faster than sorting them all.
+MIN_HASHED_VALUES = 4096
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit integers."""
@@ -53,4 +57,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different values in ascending order, and each value's position among them."""
-    return np.unique(values, return_inverse=True)
+    if len(values) < MIN_HASHED_VALUES:
+        return np.unique(values, return_inverse=True)
+    numbers, different = pd.factorize(values, sort=True)
+    return different, numbers

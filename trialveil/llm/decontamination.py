@@ -81,12 +81,11 @@ class Winnower:
         around = positions[:, None] + np.arange(-self.reach, self.window)
         inside = (around >= first) & (around < end)
         context = np.where(inside, words.values.view(np.int64).take(around, mode="clip"), beyond)
-        contexts = Ragged(context.ravel(), np.arange(len(positions) + 1) * around.shape[1])
         fields = {
             "fingerprint": hashes.view(np.int64),
             "width": widths[order],
             "position": (positions - first[:, 0]).astype(np.int32),
-            "context": contexts.to_lists(),
+            "context": Ragged.of_matrix(context).to_lists(),
         }
         seeds = pa.record_batch(fields).to_struct_array()
         return pa.ListArray.from_arrays(np.searchsorted(positions, words.offsets), seeds)

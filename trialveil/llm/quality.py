@@ -6,7 +6,6 @@ without a shuffle, and the model that travels with each task has a fixed size of
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +46,7 @@ def fit_quality_model(
 
     @F.arrow_udf("array<float>")
     def statistics(texts: pa.Array) -> pa.Array:
-        offsets = np.arange(len(texts) + 1) * len(STATISTICS)
-        return Ragged(text_statistics(texts).ravel(), offsets).to_lists()
+        return Ragged.of_matrix(text_statistics(texts)).to_lists()
 
     labelled = narrowed_to(documents.select("doc_id", "text"), sample, ["doc_id"])
     examples = labelled.select("doc_id", statistics("text").alias("values")).join(sample, "doc_id")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import pickle
 from collections.abc import Iterable, Iterator
 
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialveil.llm.arrays import run_offsets
-from trialveil.session import scratch_table, settings, shuffle_partitions
+from trialveil.session import scratch_table, settings
 
 RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -43,11 +42,6 @@ class _WithCode:
         return pickle.loads, (self._pickled,)
 
 
-def partitions_for(spark: SparkSession, amount: float, per_partition: float) -> int:
-    """Enough partitions to give each a bounded amount, and no fewer than the session asks for."""
-    return max(math.ceil(amount / per_partition), shuffle_partitions(spark))
-
-
 def digest(*values: Column) -> list[Column]:
     """A 128-bit hash of the values, as the two columns that ``DIGEST`` names.
 
@@ -58,14 +52,6 @@ def digest(*values: Column) -> list[Column]:
     return [F.xxhash64(F.lit(name), *parts).alias(name) for name in DIGEST]
 
 
-def unused_name(frame: DataFrame, name: str) -> str:
-    """A name for a helper column that none of the frame's columns has, in any case."""
-    taken = {column.lower() for column in frame.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """The rows of each value of an integer ``key`` by which the partition is sorted.
 

@@ -55,12 +55,20 @@ class Ragged:
         """For each value, the number of its text."""
         return owners(self.lengths)
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> Ragged:
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+    def to_matrix(self) -> np.ndarray:
+        """The sequences, of which there are some and all of one length, as rows."""
+        return self.values.reshape(len(self), -1)
+
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
     def to_binary(self) -> pa.Array:
         """The bytes of each sequence, without copying them."""
-        buffers = map(pa.py_buffer, (self.offsets * self.values.itemsize, self.values))
+        buffers = map(pa.py_buffer, (self.offsets * self.values.itemsize, self.values.view("u1")))
         return pa.Array.from_buffers(pa.large_binary(), len(self), [None, *buffers])
 
     def slice(self, rows: slice) -> Ragged:
