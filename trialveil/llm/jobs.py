@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialveil.llm import bpe, chat, decontamination, quality, token_shards, warc
+from trialveil.llm import (
+    bpe,
+    chat,
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    language_model,
+    line_dedup,
+    quality,
+    token_shards,
+    warc,
+)
 from trialveil.llm.boosting import Forest
 from trialveil.llm.staging import staged
 from trialveil.session import new_run_folder
@@ -24,6 +35,11 @@ def in_fold(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def deduplicate_embeddings(spark: SparkSession, source: Location) -> DataFrame:
+    """Per vector, its links to others of its label with a cosine of 0.98, and its component."""
+    return embedding_dedup.link_similar_vectors(open_source(spark, source).read("embeddings"))
+
+
 def archive_pages(spark: SparkSession, source: Location, target: str | None = None) -> DataFrame:
     """Write ``pages`` as WARC archives, and report per page what reading them back gives."""
     folder = target or new_run_folder(spark)
@@ -80,6 +96,23 @@ def store_token_ids(spark: SparkSession, source: Location, target: str | None =
     )
 
 
+def deduplicate_lines(spark: SparkSession, source: Location) -> DataFrame:
+    """Every document's text without the lines that are similar to an earlier line of the corpus."""
+    documents = open_source(spark, source).read("documents")
+    return line_dedup.remove_repeated_lines(documents.select("doc_id", "text"))
+
+
+def score_perplexity(spark: SparkSession, source: Location) -> DataFrame:
+    """Every document's probability under a language model that has not seen one fold in seven."""
+    documents = open_source(spark, source).read("documents")
+    return language_model.score_documents(documents, is_training=~in_fold(7, 2))
+
+
+def join_similar_documents(spark: SparkSession, source: Location) -> DataFrame:
+    """Per document, its links by five-word shingles with a similarity of 0.8, and its class."""
+    return jaccard_join.similarity_classes(open_source(spark, source).read("documents"))
+
+
 def encode_and_decode(spark: SparkSession, source: Location) -> DataFrame:
     """Per document, digests of its token ids and of the text that they decode to."""
     documents = open_source(spark, source).read("documents")
