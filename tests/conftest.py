@@ -3,11 +3,14 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests import odd_trial
-from trialveil.sources import FolderStore
+from trialveil.sources import FolderStore, Overlay
 
 # Tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
 JAVA_OPTIONS = [
@@ -67,6 +70,30 @@ def any_tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def trial_of(spark, empty_tables):
+    """Builds a source from a few rows. A table is a list of its column names and then its rows.
+
+    Other columns are null, except that numbered keys count up. Other subject tables are empty.
+    """
+
+    def build_table(name, columns, *rows):
+        schema = pq.read_schema(f"{empty_tables}/{name}.parquet")
+        records = [
+            dict.fromkeys(["dm_id", "ae_id", "result_id", "revision"], number)
+            | dict(zip(columns.split(", "), row if isinstance(row, tuple) else [row], strict=True))
+            for number, row in enumerate(rows)
+        ]
+        types = from_arrow_schema(schema, prefer_timestamp_ntz=True)
+        return spark.createDataFrame(pa.Table.from_pylist(records, schema), types)
+
+    def build(**tables):
+        built = {name: build_table(name, *content) for name, content in tables.items()}
+        return Overlay(FolderStore(spark, empty_tables), built)
+
+    return build
+
+
 @pytest.fixture
 def target(spark, tmp_path):
     """An empty store."""

@@ -4,63 +4,72 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_rows, sha256, table
+from tests.support import assert_rows, sha256, table
 from trialveil.errors import ConfigurationError, SchemaError
-from trialveil.operators import joins, merge
-from trialveil.operators.merge import MergedTable, upsert
+from trialveil.operators import merge
+from trialveil.operators.merge import KeyedTable, append, current_rows, upsert
 from trialveil.plans.incremental import merge_event_sources, merge_lab_batch
-from trialveil.session import settings
 from trialveil.sources.catalog import COLUMNS_SCHEMA
 
-VERSIONED = MergedTable("t", keys=["id"], order=["version"], cluster_by="id")
+VERSIONED = KeyedTable("t", keys=["id"], order=["version"])
 COLUMNS = "id int, version int, text string"
 LAB_COLUMNS = "result_id bigint, revision int, lbstat string, sex string"
 
 
-@pytest.fixture(params=["small table", "large table", "large table and batches"])
-def any_size(request, spark, monkeypatch):
-    """Sends a few rows down each of the paths that their size would otherwise decide."""
-    if request.param == "large table and batches":
-        monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
-        monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 0)
-    with settings(spark, {} if request.param == "small table" else AS_IF_LARGE):
-        yield
+def upsert_by_tens(store, keyed, batch):
+    upsert(store, keyed, batch, bucket=F.floor(F.col("id") / 10))
 
 
-def test_upserts_keep_each_keys_greatest_version(spark, target, any_size):
-    keys, versions = [None, *range(30)], [None, 1, 2]
+def spoil(folder):
+    """Overwrite a part's files with made-up rubbish, so that any read of them fails."""
+    files = list(folder.glob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"rubbish")
+
+
+@pytest.mark.parametrize("merge_batch", [upsert_by_tens, append])
+def test_merges_keep_each_keys_greatest_version(spark, target, merge_batch):
+    keys, versions = [None, *range(-5, 30)], [None, 1, 2]
     rows = [(key, version, f"{key}.{version}") for key in keys for version in versions] * 2
     random.Random(0).shuffle(rows)
-    for batch in (rows[:40], rows[40:100], [], rows[100:], rows[:40]):
-        stored = upsert(target, VERSIONED, table(spark, COLUMNS, *batch))
+    for batch in ([], rows[:40], rows[40:100], [], rows[100:], rows[:40]):
+        merge_batch(target, VERSIONED, table(spark, COLUMNS, *batch))
+    stored = current_rows(target, VERSIONED) if merge_batch is append else target.read("t")
     assert_rows(stored, *((key, 2, f"{key}.2") for key in keys))
 
 
-def test_an_upsert_rewrites_only_the_files_of_changed_rows(spark, target):
-    with settings(spark, AS_IF_LARGE):
-        before = upsert(target, VERSIONED, table(spark, COLUMNS, *((n, 1, "") for n in range(800))))
-        recent = table(spark, COLUMNS, *((n, 2, "new") for n in range(790, 810)))
-        after = upsert(target, VERSIONED, recent)
-    assert len(before.inputFiles()) == 8
-    assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1
-    assert_rows(after.groupBy("version").count(), (1, 790), (2, 20))
+def test_a_batch_with_one_very_old_key_leaves_the_other_buckets_unread(spark, target, tmp_path):
+    upsert_by_tens(target, VERSIONED, table(spark, COLUMNS, *((n, 1, "") for n in range(50))))
+    for bucket in (1, 2, 3):
+        spoil(tmp_path / f"target/t/part={bucket}")
+    upsert_by_tens(target, VERSIONED, table(spark, COLUMNS, *((n, 2, "") for n in (0, 49, 50))))
+    assert_rows(target.read_parts("t", ["0", "4", "5"]).groupBy("version").count(), (1, 18), (2, 3))
+    assert target.leftovers() == []
+
+
+def test_an_appended_batch_does_not_read_the_stored_rows(spark, target, tmp_path):
+    append(target, VERSIONED, table(spark, COLUMNS, (1, 1, "")))
+    spoil(tmp_path / "target/t/part=1")
+    append(target, VERSIONED, table(spark, COLUMNS, (1, 2, ""), (1, 3, "")))
+    assert_rows(target.read_parts("t", ["2"]), (1, 3, ""))
+
 
-    version = target.version("t")
-    upsert(target, VERSIONED, recent)
-    assert target.version("t") == version
+def test_appended_parts_are_folded_like_the_digits_of_a_counter(spark, target, monkeypatch):
+    monkeypatch.setattr(merge, "PARTS_PER_FOLD", 2)
+    for version in range(1, 8):
+        append(target, VERSIONED, table(spark, COLUMNS, (1, version, "")))
+    assert target.parts("t") == ["4", "6", "7"]
+    assert_rows(target.read("t").select("version"), (4,), (6,), (7,))
 
 
-def test_compaction_gathers_small_files_and_leaves_large_ones(spark, target, monkeypatch):
-    monkeypatch.setattr(merge, "SMALL_FILE_BYTES", 10_000)
-    many = [(number, 1, sha256(str(number))) for number in range(1000)]
-    few = [(-1, 1, ""), (-2, 1, ""), (-1, 2, "")]
-    (large,) = upsert(target, VERSIONED, table(spark, COLUMNS, *many)).inputFiles()
-    for row in few:
-        upsert(target, VERSIONED, table(spark, COLUMNS, row))
-    compacted = merge.compact(target, VERSIONED)
-    assert len(compacted.inputFiles()) == 2 and large in compacted.inputFiles()
-    assert_rows(compacted, *many, *few[1:])
+def test_a_lab_table_keeps_the_bucket_size_that_it_began_with(spark, target):
+    for revision, size in ((1, 10), (2, 1000)):
+        batch = table(spark, LAB_COLUMNS, (25, revision, "FINAL", "M"))
+        current = merge_lab_batch(target, batch, {}, bucket_size=size)
+    assert_rows(current, (25, 2, "FINAL", "M"))
 
 
 @pytest.mark.parametrize(
@@ -73,9 +82,9 @@ def test_compaction_gathers_small_files_and_leaves_large_ones(spark, target, mon
     ],
 )
 def test_a_batch_of_another_shape_is_refused(spark, target, columns):
-    upsert(target, VERSIONED, table(spark, COLUMNS, (1, 1, "")))
+    upsert_by_tens(target, VERSIONED, table(spark, COLUMNS, (1, 1, "")))
     with pytest.raises(SchemaError):
-        upsert(target, VERSIONED, table(spark, columns, (1, 2, None)))
+        upsert_by_tens(target, VERSIONED, table(spark, columns, (1, 2, None)))
 
 
 @pytest.mark.parametrize("order", list(itertools.permutations(range(3)))[::2])

@@ -1,5 +1,6 @@
 """Folders of Parquet and CSV files, and an embedded database."""
 
+import csv
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
@@ -7,11 +8,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of, table, with_a_failing_task
+from tests.support import assert_rows, rows_of, table, with_a_failing_task, with_tables
 from trialveil.errors import ConfigurationError, ReadError, TargetIsSourceError, WriteError
 from trialveil.plans.cohort import cohort_summary
-from trialveil.plans.transfer import copy_to_database
-from trialveil.sources import CsvStore, FolderStore, Slicing
+from trialveil.plans.transfer import export_masked_files
+from trialveil.sources import CsvStore, FolderStore, JdbcStore, Slicing, folder
 from trialveil.sources.catalog import listed_tables, with_own_catalog
 from trialveil.sources.jdbc import embedded_database
 
@@ -77,13 +78,32 @@ def test_a_table_cannot_be_replaced_from_itself(spark, target):
         target.write("t", stored.groupBy("a").count())
 
 
-def test_a_running_reader_keeps_its_rows_until_retention_removes_them(spark, target):
-    earlier = target.write("t", table(spark, "a int", 1))
-    earlier_paths = target.current_paths("t")
-    target.write("t", table(spark, "a int", 2))
-    assert_rows(earlier, (1,))
-    assert_rows(spark.read.parquet(*target.current_paths("t")), (2,))
-    assert target.unused_folders("t") == earlier_paths
+def test_a_table_written_twice_is_read_by_its_name_without_the_library(spark, target, tmp_path):
+    for value in (1, 2):
+        target.write("t", table(spark, "a int", value))
+    assert_rows(spark.read.parquet(str(tmp_path / "target/t")), (2,))
+    assert set(tmp_path.rglob("*.parquet")) == set(tmp_path.glob("target/t/*.parquet"))
+
+
+def test_what_another_run_wrote_is_set_aside_but_never_deleted(spark, target, monkeypatch):
+    target.write("t", table(spark, "a int", 1))
+    monkeypatch.setattr(folder, "OWN_MARK", "_run-later")
+    assert_rows(target.write("t", table(spark, "a int", 2)), (2,))
+    assert_rows(spark.read.parquet(*target.leftovers()), (1,))
+
+
+def test_a_writer_that_dies_between_its_two_renames_loses_no_table(spark, target, monkeypatch):
+    target.write("t", table(spark, "a int", 1))
+
+    def move(path, new_path, sound_move=target._files.move):
+        if path.startswith(folder.STAGING):
+            raise OSError("staged crash")
+        sound_move(path, new_path)
+
+    monkeypatch.setattr(target._files, "move", move)
+    with pytest.raises(WriteError):
+        target.write("t", table(spark, "a int", 2))
+    assert_rows(target.read("t"), (1,))
 
 
 @pytest.mark.parametrize("name", ["", "../up", "a/b", "_hidden", "all*"])
@@ -96,9 +116,22 @@ def test_csv_export_has_a_folder_per_study_with_headers_and_a_schema(spark, tmp_
     rows = table(spark, "studyid string, n int", ("S1", 1), ("007", 2), ("", 3), (None, 4))
     stored = CsvStore(spark, str(tmp_path), folder_per="studyid").write("t", rows)
     assert rows_of(stored) == rows_of(rows)
-    (file,) = tmp_path.glob("t/data-*/studyid_folder=S1/*.csv")
+    (file,) = tmp_path.glob("t/studyid_folder=S1/*.csv")
     assert file.read_text() == "studyid,n\nS1,1\n"
-    assert (file.parents[1] / "_schema.json").exists()
+    assert list(file.parents[1].glob("_schema*.json"))
+
+
+def test_an_export_replaces_the_last_one_unless_it_fails(spark, small_sample, tmp_path):
+    reports = FolderStore(spark, small_sample).read("ae_source2")
+    for _ in range(2):
+        export_masked_files(spark, small_sample, tmp_path)
+    failing = with_tables(spark, small_sample, ae_source2=with_a_failing_task(reports))
+    with pytest.raises(WriteError):
+        export_masked_files(spark, failing, tmp_path)
+
+    files = [file.read_text().splitlines(keepends=True) for file in tmp_path.rglob("*.csv")]
+    delivered = [(int(row["ae_id"]),) for lines in files for row in csv.DictReader(lines)]
+    assert_rows(reports.select("ae_id"), *delivered)
 
 
 def test_a_catalog_can_be_derived_from_the_stored_tables(spark, target):
@@ -128,10 +161,21 @@ def test_a_table_with_an_integer_key_is_sliced_unasked(database):
     assert_rows(rows, (1, 10), (1, 500), (2, 900))
 
 
-def test_a_copy_reads_back_in_even_slices_even_if_all_rows_are_equal(spark, database):
-    copy = copy_to_database(table(spark, "n int", *[1] * 2000), database, "t", slices=4)
-    sizes = [size for _, size in copy.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 2000 and max(sizes) < 600
+@pytest.mark.parametrize("column", ["n bigint", "s string"])
+def test_keyless_tables_and_queries_are_read_over_the_set_connections(spark, column):
+    database = embedded_database(spark, uuid.uuid4().hex, connections=5)
+    values = {"n": [-(2**63), *range(-100, 100)], "s": ["x" * n for n in range(200)]}[column[0]]
+    rows = table(spark, column, None, *values)
+    for read in (database.write("t", rows), database.read_query('SELECT * FROM "trial"."t"')):
+        assert read.columns == rows.columns and rows_of(read) == rows_of(rows)
+        sizes = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 5 and max(sizes) < 50
+
+
+def test_other_databases_get_a_standard_rename(spark):
+    # A made-up address, to which no connection is opened.
+    store = JdbcStore(spark, {"url": "jdbc:postgresql://example.invalid/db"}, "masked")
+    assert store._rename_statement("new", 'a"b') == 'ALTER TABLE "masked"."new" RENAME TO "a""b"'
 
 
 def test_rows_doubled_by_a_repeated_task_never_reach_the_table(spark, database, monkeypatch):

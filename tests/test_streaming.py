@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, table
 from trialveil.errors import TargetIsSourceError
-from trialveil.streaming import endpoints, jobs
+from trialveil.operators import merge
+from trialveil.streaming import jobs
 
 
 @pytest.fixture
@@ -74,7 +75,7 @@ def test_a_running_stream_unifies_whichever_source_delivers(
 def test_a_late_older_report_never_replaces_a_newer_one(
     spark, landing, deliver, target, monkeypatch
 ):
-    monkeypatch.setattr(endpoints, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(merge, "PARTS_PER_FOLD", 2)
     old, new = datetime(2020, 1, 1), datetime(2024, 1, 1)
     deliveries = [
         [(1, "s", 1, new), (2, "s", 2, None), (3, "", 1, new), (4, "s", None, new)],
@@ -98,12 +99,12 @@ def test_daily_counts_survive_a_crash_after_the_table_was_changed(
     jobs.stream_quality_daily(spark, landing, target).awaitTermination()
     deliver("lab_results", columns, (datetime(2020, 1, 1, 23, 59), "?"))
 
-    def replace_and_crash(*arguments, replace=target.replace_files):
+    def replace_and_crash(*arguments, replace=target.replace_parts):
         replace(*arguments)
         raise OSError("staged crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(target, "replace_files", replace_and_crash)
+        patch.setattr(target, "replace_parts", replace_and_crash)
         jobs.stream_quality_daily(spark, landing, target).awaitTermination()
     jobs.stream_quality_daily(spark, landing, target).awaitTermination()
     counts = target.read(jobs.DAILY_QUALITY.name).select("received_day", "n_rows", "bad_recode")

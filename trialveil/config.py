@@ -7,6 +7,7 @@ A file describes a folder or a database schema::
     {
       "jdbc": {"url": "${TRIAL_DB_URL}", "user": "${TRIAL_DB_USER}", "password": "${TRIAL_DB_KEY}"},
       "schema": "newdata",
+      "connections": 32,
       "slicing": {"lab_results": {"column": "result_id", "count": 64}},
       "tables": {
         "demographics": {"table": "subject_register"},
@@ -16,8 +17,8 @@ A file describes a folder or a database schema::
     }
 
 ``${NAME}`` in a JDBC option is read from the environment. ``tables`` gives an input or output
-another name, or takes an input from a query or another store. ``derive_catalog`` builds the catalog
-from the stored tables.
+another name, or takes an input from another store or a query, which may have its own ``slicing``.
+``derive_catalog`` builds the catalog from the stored tables.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialveil.errors import ConfigurationError
 from trialveil.sources import FolderStore, JdbcStore, Overlay, Renamed, Slicing, TableStore
 from trialveil.sources.catalog import with_own_catalog
+from trialveil.sources.jdbc import CONNECTIONS
 
 Description = Mapping[str, Any]
 
@@ -74,7 +76,8 @@ def _base_store(spark: SparkSession, description: Description) -> TableStore:
         for key, value in description["jdbc"].items()
     }
     slicing = {name: Slicing(**how) for name, how in description.get("slicing", {}).items()}
-    return JdbcStore(spark, options, description["schema"], slicing)
+    connections = description.get("connections", CONNECTIONS)
+    return JdbcStore(spark, options, description["schema"], slicing, connections)
 
 
 def _input(base: TableStore, name: str, origin: Description) -> DataFrame:
@@ -83,4 +86,5 @@ def _input(base: TableStore, name: str, origin: Description) -> DataFrame:
         return store.read(origin.get("table", name))
     if not isinstance(store, JdbcStore):
         raise ConfigurationError(f"the query for {name} needs a database to run on")
-    return store.read_query(origin["query"])
+    slicing = Slicing(**origin["slicing"]) if "slicing" in origin else None
+    return store.read_query(origin["query"], slicing)

@@ -22,18 +22,14 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def children(self, folder: str = "") -> list[str]:
-        """The sorted names in a folder; none if the folder does not exist."""
+    def children(self, folder: str = "", pattern: str = "*") -> list[str]:
+        """The sorted names in a folder that match a glob; none if the folder does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._hadoop.listStatus(self._path(folder))
+        matching = self._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        entries = self._hadoop.listStatus(self._path(folder), matching)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last name that matches a glob, without bringing a long listing into Python."""
-        entries = self._hadoop.globStatus(self._path(pattern))
-        return entries[len(entries) - 1].getPath().getName() if entries else None
-
     def make_folder(self, folder: str = "") -> None:
         self._hadoop.mkdirs(self._path(folder))
 
@@ -56,7 +52,7 @@ class FileSystem:
             stream.close()
 
     def move(self, path: str, new_path: str) -> None:
-        """Rename a file, so that it appears complete or not at all. Fails if the path is taken."""
+        """Rename a file or folder, so that it appears whole. Fails if the path is taken."""
         if self.exists(new_path):
             raise FileExistsError(self.url(new_path))
         destination = self._path(new_path)

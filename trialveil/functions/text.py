@@ -6,7 +6,7 @@ import string
 import unicodedata
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LATIN_LETTERS = "".join(map(chr, range(0xE0, 0x180)))
@@ -18,6 +18,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def has_column(rows: DataFrame, name: str) -> bool:
+    """Whether the table has a column of this lower-case name, in whichever case."""
+    return name in map(str.lower, rows.columns)
+
+
 def is_filled(text: Column) -> Column:
     """True unless the text is null or empty."""
     return text.isNotNull() & (text != "")

@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         neighbours = edges.select(both_ways)
         hubs = hot_keys(neighbours, ["node"])
-        leaders = _leaders(neighbours, seed=len(levels))
+        leaders = scratch_table(_leaders(neighbours, seed=len(levels)))
         levels.append((leaders, hubs))
         edges = scratch_table(_contract(edges, leaders, hubs))
 

@@ -56,7 +56,7 @@ def latest_per_key(
 
     An aggregation rather than a window: a key with millions of rows sends one row per task.
     """
-    others = [named(name) for name in rows.columns if name not in keys]
+    others = [named(name) for name in rows.columns if name.lower() not in map(str.lower, keys)]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
     grouped = rows.groupBy(*map(named, keys)).agg(latest, *aggregates)
     added = grouped.columns[len(keys) + 1 :]

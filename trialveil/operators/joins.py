@@ -90,9 +90,15 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(F.broadcast(hashes), _hash_of(keys) == F.col("_wanted"), "left_semi")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """A stored column of numbers, marked for broadcasting if a count shows them to be few."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types would have different hashes."""
-    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+    left_keys, right_keys = (side.select(*map(named, keys)).schema for side in (left, right))
+    if any(one.dataType != other.dataType for one, other in zip(left_keys, right_keys)):
         raise SchemaError(f"join keys {list(keys)} must have the same types on both sides")
 
 
@@ -102,5 +108,5 @@ def _hash_of(keys: Sequence[str]) -> Column:
 
 def _plain_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     joined = left.join(right, list(keys), how)
-    added = [name for name in joined.columns if name not in left.columns]
+    added = joined.columns[len(left.columns) :]
     return joined.select(*map(named, left.columns + added))

@@ -1,7 +1,7 @@
-"""Changing a stored table by rewriting only the files that hold changed rows.
+"""Changing a stored table at a cost that follows the change and not the table.
 
-Each change becomes visible in one step and can be repeated without effect, so a job that dies
-halfway is simply run again.
+A table is kept in a bounded number of parts, and a change reads and writes only some of them. Every
+change can be repeated without effect, so a job that dies halfway is simply run again.
 """
 
 from __future__ import annotations
@@ -9,73 +9,84 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialveil.errors import SchemaError
-from trialveil.functions.text import named
 from trialveil.operators.frames import latest_per_key
-from trialveil.operators.joins import MAX_BROADCAST_KEYS, narrowed_to, null_safe_join
 from trialveil.operators.unify import SOURCE_TABLE, Sources, conform, unify
-from trialveil.session import checkpoint, collect_metadata, is_small
-from trialveil.sources.folder import FolderStore, file_of_row
+from trialveil.session import discard, scratch_table
+from trialveil.sources.folder import FolderStore
 
-SMALL_FILE_BYTES = 16 * 1024**2
+MAX_BUCKETS = 4096
 
+# This many parts of one size are folded into one of the next size.
+PARTS_PER_FOLD = 16
 
-@dataclass(frozen=True)
-class MergedTable:
-    """A stored table that keeps, per value of ``keys``, the row with the greatest ``order``.
 
-    Each file holds a narrow range of ``cluster_by``. Choose a column that rises with time:
-    corrections mostly concern recent rows, and then leave the older files alone.
-    """
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table in which, per value of ``keys``, the row with the greatest ``order`` holds."""
 
     name: str
     keys: Sequence[str]
     order: Sequence[str]
-    cluster_by: str
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.order)
 
 
 def upsert(
     store: FolderStore,
-    table: MergedTable,
+    table: KeyedTable,
     batch: DataFrame,
+    bucket: Column,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Merge a batch into a table. Neither batching nor the order of batches changes the outcome.
+) -> None:
+    """Merge a batch into the buckets that it touches, which then hold one row per key.
 
-    ``prepare``, such as masking, runs just on the rows that will be stored, before they reach a
-    checkpoint or the table. It must leave the key and order columns as they are.
-    """
-    if not store.exists(table.name):
-        latest = latest_per_key(batch, table.keys, table.order)
-        return store.write(table.name, prepare(_clustered(latest, table)))
+    ``bucket`` is an integer that depends only on the keys, and is the same expression in every
+    call. Choose one that rises with time: corrections mostly concern recent rows, and a late one
+    costs a single further bucket. Neither batching nor the order of batches changes the outcome.
 
-    stored = store.read(table.name)
-    if dict(stored.dtypes) != dict(prepare(batch).dtypes):
-        raise SchemaError(f"the batch's columns or types differ from those of {table.name!r}")
-    changes = checkpoint(prepare(_clustered(_changes(stored, batch, table), table)))
-    replaced_in = dict(collect_metadata(changes.groupBy("_replaces").count()))
-    if not replaced_in:
-        return stored
-
-    replaced_in.pop(None, None)
-    touched = store.read_files(table.name, replaced_in)
-    outdated = changes.dropna(subset="_replaces").select(*table.keys)
-    if sum(replaced_in.values()) <= MAX_BROADCAST_KEYS:
-        kept = null_safe_join(touched, F.broadcast(outdated), table.keys, "left_anti")
-    else:
-        kept = _clustered(null_safe_join(touched, outdated, table.keys, "left_anti"), table)
-    return store.replace_files(table.name, replaced_in, kept.unionByName(changes.drop("_replaces")))
+    ``prepare``, such as masking, runs on the batch's latest rows before they are stored anywhere.
+    It must leave the key and order columns as they are.
+    """
+    label = F.coalesce(F.pmod(bucket, F.lit(MAX_BUCKETS)), F.lit(0))
+    news = scratch_table(_of_same_shape(store, table, prepare(table.latest(batch))))
+    try:
+        merged = news
+        if store.exists(table.name):
+            touched = [str(number) for (number,) in news.select(label).distinct().collect()]
+            merged = table.latest(store.read_parts(table.name, touched).unionByName(news))
+        by_bucket = merged.withColumn("_bucket", label).hint("rebalance", "_bucket").drop("_bucket")
+        store.replace_parts(table.name, by_bucket, label)
+    finally:
+        discard(news)
+
+
+def append(store: FolderStore, table: KeyedTable, batch: DataFrame) -> None:
+    """Add a batch's latest rows as a new part. This suits keys, such as hashes, that have no order.
+
+    The stored rows are not read: :func:`current_rows` settles which are in force. Parts are folded
+    like the digits of a counter, so their number and the times that a row is rewritten both grow
+    only with the logarithm of the number of batches.
+    """
+    numbers = list(map(int, store.parts(table.name)))
+    number, span = max(numbers, default=0) + 1, 1
+    while number % (span * PARTS_PER_FOLD) == 0:
+        span *= PARTS_PER_FOLD
+    folded = [str(earlier) for earlier in numbers if earlier > number - span]
+    rows = _of_same_shape(store, table, batch)
+    if folded:
+        rows = store.read_parts(table.name, folded).unionByName(rows)
+    store.replace_parts(table.name, table.latest(rows), F.lit(number), emptied=folded)
 
 
-def compact(store: FolderStore, table: MergedTable) -> DataFrame:
-    """Gather the small files that many small batches leave behind. Large files stay as they are."""
-    files = store.small_files(table.name, SMALL_FILE_BYTES)
-    gathered = _clustered(store.read_files(table.name, files), table)
-    return store.replace_files(table.name, files, gathered)
+def current_rows(store: FolderStore, table: KeyedTable) -> DataFrame:
+    """The rows in force in a table that :func:`append` keeps."""
+    return table.latest(store.read(table.name))
 
 
 def delivered_sources(unified: DataFrame) -> set[str]:
@@ -88,59 +99,27 @@ def replace_sources(
 ) -> DataFrame:
     """Put deliveries in place of their sources' rows in a unified table that is to have ``schema``.
 
-    New columns cost nothing, as older files read as null there. Only a change of type makes it
-    necessary to rewrite the other sources' rows.
+    Each source is a part of its own. New columns cost nothing, as older files read as null there.
+    Only a change of type makes it necessary to rewrite the other sources' rows.
     """
-    delivered = unify(deliveries, schema)
-    if not store.exists(name):
-        return store.write(name, _noting_sources(delivered, set(deliveries)))
-
-    stored = store.read(name)
+    delivered, label = unify(deliveries, schema), F.col(SOURCE_TABLE)
+    stored = store.read(name) if store.exists(name) else delivered
     dropped = set(stored.columns).difference(delivered.columns)
     if dropped:
         raise SchemaError(f"the new schema of table {name!r} lacks {', '.join(sorted(dropped))}")
-    is_replaced = F.col(SOURCE_TABLE).isin(list(deliveries))
-    keeps_types = set(stored.dtypes) <= set(delivered.dtypes)
-    outdated = (stored.where(is_replaced) if keeps_types else stored).select(file_of_row())
-    files = {file for (file,) in collect_metadata(outdated.distinct())}
-
-    others = store.read_files(name, files).where(~is_replaced)
-    rows = conform(others, delivered.schema).unionByName(delivered)
-    sources = delivered_sources(stored).union(deliveries)
-    return store.replace_files(name, files, _noting_sources(rows, sources))
-
-
-def _noting_sources(unified: DataFrame, sources: set[str]) -> DataFrame:
-    return unified.withMetadata(SOURCE_TABLE, {"sources": sorted(sources)})
 
+    note = {"sources": sorted(delivered_sources(stored).union(deliveries))}
+    if set(stored.dtypes) <= set(delivered.dtypes):
+        store.replace_parts(name, delivered.withMetadata(SOURCE_TABLE, note), label, deliveries)
+    else:
+        others = conform(stored.where(~label.isin(list(deliveries))), delivered.schema)
+        rows = others.unionByName(delivered)
+        store.rewrite_parts(name, rows.withMetadata(SOURCE_TABLE, note), label)
+    return store.read(name)
 
-def _changes(stored: DataFrame, batch: DataFrame, table: MergedTable) -> DataFrame:
-    """The batch's rows that are news, each with the file of the row it ``_replaces``, if any.
 
-    One aggregation settles the batch's rows against each other and against the stored ones,
-    which win a tie.
-    """
-    contenders = batch.unionByName(_held_keys(stored, batch, table), allowMissingColumns=True)
-    is_held = F.col("_file").isNotNull()
-    replaces = F.max("_file").alias("_replaces")
-    winners = latest_per_key(contenders, table.keys, [*table.order, is_held], replaces)
-    return winners.where(~is_held).drop("_file")
-
-
-def _held_keys(stored: DataFrame, batch: DataFrame, table: MergedTable) -> DataFrame:
-    """Key, order and file of at least those stored rows whose key is in the batch."""
-    held = stored.select(*table.keys, *table.order, file_of_row().alias("_file"))
-    if is_small(stored):
-        return held
-    if table.cluster_by in table.keys:
-        # Parquet's own statistics then rule out the files beyond the batch's range.
-        column = named(table.cluster_by)
-        low, high = batch.agg(F.min(column), F.max(column)).first()
-        held = held.where(column.between(low, high) | column.isNull())
-    return narrowed_to(held, batch, table.keys)
-
-
-def _clustered(rows: DataFrame, table: MergedTable) -> DataFrame:
-    """The keys break ties, so that a frequent value is still spread over many files."""
-    columns = [named(name) for name in dict.fromkeys([table.cluster_by, *table.keys])]
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+def _of_same_shape(store: FolderStore, table: KeyedTable, batch: DataFrame) -> DataFrame:
+    stored = store.read_parts(table.name, []) if store.exists(table.name) else batch
+    if dict(stored.dtypes) != dict(batch.dtypes):
+        raise SchemaError(f"the batch's columns or types differ from those of {table.name!r}")
+    return batch

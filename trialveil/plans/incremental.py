@@ -10,7 +10,7 @@ from trialveil.functions.masks import DEFAULT_MASKS, Masks
 from trialveil.functions.text import named
 from trialveil.operators.labs import is_cancelled
 from trialveil.operators.masking import apply_masks, mask_chains
-from trialveil.operators.merge import MergedTable, delivered_sources, replace_sources, upsert
+from trialveil.operators.merge import KeyedTable, delivered_sources, replace_sources, upsert
 from trialveil.operators.rules import TableRules
 from trialveil.operators.schemas import catalog_schema
 from trialveil.operators.unify import SOURCE_TABLE, Sources
@@ -19,9 +19,10 @@ from trialveil.sources import FolderStore, Location, open_folder, open_source
 from trialveil.sources.tables import CATALOG_COLUMNS, LAB_RESULTS
 
 EVENTS_BY_SOURCE = "adverse_events_by_source"
-LATEST_LAB_RESULTS = MergedTable(
-    "latest_lab_results", keys=["result_id"], order=["revision"], cluster_by="result_id"
-)
+LATEST_LAB_RESULTS = KeyedTable("latest_lab_results", keys=["result_id"], order=["revision"])
+
+# Results are numbered as they are made, so a bucket of consecutive ids covers a span of time.
+RESULTS_PER_BUCKET = 1 << 24
 
 
 def add_event_source(
@@ -39,11 +40,16 @@ def upsert_masked_labs(
     target: Location,
     table: str = LAB_RESULTS,
     masks: Masks = DEFAULT_MASKS,
+    bucket_size: int = RESULTS_PER_BUCKET,
 ) -> DataFrame:
-    """Mask the lab messages in ``table`` and merge them into ``latest_lab_results``."""
+    """Mask the lab messages in ``table`` and merge them into ``latest_lab_results``.
+
+    Refused if lab results have no rules. A new table is cut into buckets of ``bucket_size`` ids.
+    """
     raw = open_source(spark, source)
     store = open_folder(spark, target, apart_from=[raw])
-    return merge_lab_batch(store, raw.read(table), rules_for(raw, LAB_RESULTS), masks)
+    rules = rules_for(raw, LAB_RESULTS, required=True)
+    return merge_lab_batch(store, raw.read(table), rules, masks, bucket_size)
 
 
 def merge_event_sources(
@@ -67,12 +73,17 @@ def merge_event_sources(
 
 
 def merge_lab_batch(
-    store: FolderStore, batch: DataFrame, rules: TableRules, masks: Masks = DEFAULT_MASKS
+    store: FolderStore,
+    batch: DataFrame,
+    rules: TableRules,
+    masks: Masks = DEFAULT_MASKS,
+    bucket_size: int = RESULTS_PER_BUCKET,
 ) -> DataFrame:
     """Mask a batch of raw lab messages, merge it into the store and return the current results.
 
     ``latest_lab_results`` keeps each result's highest revision. Of a cancelled result only the id
-    and revision remain, so that a lower revision that comes late cannot bring it back.
+    and revision remain, so that a lower revision that comes late cannot bring it back. Only the
+    buckets of the batch's ids are read, and the table keeps the ``bucket_size`` that it began with.
     """
     chains = mask_chains(batch, rules, masks)
     if "revision" in chains or set(chains.get("result_id", [])) - {"encrypt"}:
@@ -85,7 +96,16 @@ def merge_lab_batch(
     # The key is masked first, to meet the stored keys. Other masks wait for the rows that are kept.
     keyed = apply_masks(erased, {"result_id": rules.get("result_id", ())}, masks)
     value_rules = {name.lower(): chains[name] for name in values if name in chains}
-    upsert(store, LATEST_LAB_RESULTS, keyed, lambda rows: apply_masks(rows, value_rules, masks))
+    if store.exists(LATEST_LAB_RESULTS.name):
+        stored = store.read_parts(LATEST_LAB_RESULTS.name, [])
+        bucket_size = stored.schema["cancelled"].metadata["bucket_size"]
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        masked = apply_masks(rows, value_rules, masks)
+        return masked.withMetadata("cancelled", {"bucket_size": bucket_size})
+
+    number = F.crc32("result_id") if "result_id" in chains else F.col("result_id")
+    upsert(store, LATEST_LAB_RESULTS, keyed, F.floor(number / bucket_size), prepare)
     return current_lab_results(store)
 
 

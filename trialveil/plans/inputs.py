@@ -26,12 +26,19 @@ def load_rules(source: TableStore) -> dict[str, TableRules]:
     return collect_rules(read_rules(source))
 
 
-def rules_for(source: TableStore, table: str) -> TableRules:
-    """One table's rules, with a warning if it has none and so would stay in clear."""
+def rules_for(source: TableStore, table: str, required: bool = False) -> TableRules:
+    """One table's rules. Having none would leave it in clear: an error if ``required``."""
     rules = load_rules(source).get(table, {})
+    check_has_rules(table, rules, required)
+    return rules
+
+
+def check_has_rules(table: str, rules: TableRules, required: bool) -> None:
+    """Refuse a table without rules, or else warn of it."""
     if not rules:
+        if required:
+            raise ConfigurationError(f"table {table!r} has no rules and would leave in clear")
         log.warning("table %s has no rules, so nothing in it is masked", table)
-    return rules
 
 
 def rules_of_listed_tables(

@@ -26,7 +26,9 @@ MAX_METADATA_ROWS = 5_000_000
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The scratch folders that this run has made and not yet deleted, and the table that each holds.
+_scratch_folders: set[str] = set()
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -73,15 +75,35 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_run_folder(spark)
+    _scratch_folders.add(folder)
     frame.write.parquet(folder)
     table = spark.read.schema(frame.schema).parquet(folder)
-    _scratch_folders[table] = folder
+    _folder_of_table[table] = folder
     return table
 
 
 def discard(table: DataFrame) -> None:
     """Delete the files of a result of :func:`scratch_table` that nothing will read again."""
-    FileSystem(table.sparkSession, _scratch_folders.pop(table)).delete()
+    _delete_scratch(table.sparkSession, _folder_of_table.pop(table))
+
+
+@contextmanager
+def expiring_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, delete the scratch tables made in it, which may hold raw identifiers.
+
+    A job's result can depend on them, so store or show it inside the block.
+    """
+    earlier = set(_scratch_folders)
+    try:
+        yield
+    finally:
+        for folder in _scratch_folders - earlier:
+            _delete_scratch(spark, folder)
+
+
+def _delete_scratch(spark: SparkSession, folder: str) -> None:
+    FileSystem(spark, folder).delete()
+    _scratch_folders.discard(folder)
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -125,7 +147,7 @@ def concurrently(
 
 
 def collect_metadata(frame: DataFrame) -> list[Row]:
-    """Collect rows that shape a plan, such as rules or file names. Refuses anything much larger."""
+    """Collect rows that shape a plan, such as the rules. Refuses anything much larger."""
     rows = frame.take(MAX_METADATA_ROWS + 1)
     if len(rows) > MAX_METADATA_ROWS:
         raise ConfigurationError(f"over {MAX_METADATA_ROWS} rows of metadata in {frame.columns}")

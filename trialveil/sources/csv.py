@@ -12,8 +12,6 @@ from pyspark.sql.types import StructType
 from trialveil.functions.text import named
 from trialveil.sources.folder import FolderStore
 
-SCHEMA_FILE = "_schema.json"
-
 # Values may span lines, so a reader cannot split a file. A row limit per file keeps reads parallel.
 ROWS_PER_FILE = 1_000_000
 
@@ -32,7 +30,7 @@ DIALECT = {
 class CsvStore(FolderStore):
     """CSV tables below ``root``, with one subfolder per value of the column ``folder_per``.
 
-    Each data folder holds its own schema file, so it can be handed over as it is.
+    A table's folder holds its schema file and one export, so it can be handed over as it is.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder_per: str | None = None):
@@ -45,9 +43,9 @@ class CsvStore(FolderStore):
             # Folder names cannot tell null from empty text, so the column also stays in the files.
             label = f"{self._folder_per}_folder"
             labelled = rows.withColumn(label, _folder_label(named(self._folder_per)))
-            writer = labelled.write.partitionBy(label)
+            # Rebalancing gives each value few files, and still splits a very frequent one.
+            writer = labelled.hint("rebalance", label).write.partitionBy(label)
         writer.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(self._files.url(folder))
-        self._files.create_text(f"{folder}/{SCHEMA_FILE}", rows.schema.json())
 
     def _load(self, schema: StructType, urls: Sequence[str]) -> DataFrame:
         # The parser gives an unquoted empty field the null marker. With a marker that no file

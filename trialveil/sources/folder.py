@@ -1,50 +1,46 @@
-"""Tables kept as Parquet files in a folder.
+"""Tables kept as ordinary Parquet folders, which any reader can open by their name.
 
-Spark's own overwrite mode deletes a table before the new rows are safe. Here each write goes to a
-new data folder, and only then is a small version file added that points to it::
+Spark's own overwrite mode deletes a table before the new rows are safe. Here a write goes to a
+hidden folder first, and takes the table's place only when it is complete::
 
-    <root>/<name>.parquet                     a table delivered by someone else, or by a stream
-    <root>/<name>/data-<id>/part-*.parquet    the rows of one write
-    <root>/<name>/_versions/<number>.json     schema and paths; the highest number is current
+    <root>/<name>/part-*.parquet            a table, with its schema in _schema-<number>.json
+    <root>/<name>/part=<label>/*.parquet    a table in parts that are replaced one by one
+    <root>/<name>.parquet                   a table delivered by someone else
+    <root>/_staging, <root>/_superseded     writes under way, and what they have replaced
 
-Switching takes the same time whatever the table's size, and running readers keep their files.
-Nothing is ever deleted: :meth:`FolderStore.unused_folders` tells a retention job what may go.
+Only whole folders are moved, so no list of files is ever made. A replaced or failed copy is deleted
+if this run of the library wrote it. Any other is only set aside, and is among the ``leftovers``.
 A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialveil.errors import ConfigurationError, ReadError, TargetIsSourceError, WriteError
-from trialveil.session import collect_metadata
 from trialveil.filesystem import FileSystem
-from trialveil.sources.store import TableStore, reported_as
-
-PLAIN_SUFFIX = ".parquet"
-DATA_PREFIX = "data-"
-VERSIONS = "_versions"
+from trialveil.sources.store import TableStore, checksum, reported_as
 
+log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class Version:
-    """One complete state of a table. Paths are data folders or files below the table's folder."""
+PLAIN_SUFFIX = ".parquet"
+PART = "part"
+STAGING, SUPERSEDED = "_staging", "_superseded"
 
-    number: int
-    schema: StructType
-    paths: Sequence[str]
+# Where a folder waits for the moment between leaving its place and its successor's arrival.
+SWAPPING = "_swapping"
 
+# An empty file by which this run knows the folders that it wrote.
+OWN_MARK = f"_run-{uuid.uuid4().hex}"
 
-def file_of_row() -> Column:
-    """The file that a stored row was read from, as :meth:`FolderStore.replace_files` names it."""
-    return F.substring_index(F.col("_metadata.file_path"), "/", -2)
+STREAM_MARK = "_spark_metadata"
 
 
 class FolderStore(TableStore):
@@ -59,111 +55,167 @@ class FolderStore(TableStore):
         return sorted(name for name in entries if _is_table_name(name) and self.exists(name))
 
     def exists(self, name: str) -> bool:
-        return self.version(name) is not None or self._files.exists(name + PLAIN_SUFFIX)
+        others = (f"{name}/{STREAM_MARK}", name + PLAIN_SUFFIX)
+        return self._schema_file(name) is not None or any(map(self._files.exists, others))
+
+    def path(self, name: str) -> str:
+        """The folder in which this store keeps a table, and where other tools find it."""
+        return self._files.url(_checked(name))
 
     def read(self, name: str) -> DataFrame:
         with reported_as(ReadError, f"cannot read table {name!r} in {self.location}"):
-            version = self.version(name)
-            if version is None:
-                return self.spark.read.parquet(self.plain_path(name))
-            return self._open(name, version.schema, version.paths)
+            schema = self._schema(name)
+            if schema is None:
+                return self.spark.read.parquet(self._found_at(name))
+            return self._load(schema, [self.path(name)])
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        if self.exists(name) and _input_files(rows) & _input_files(self.read(name)):
+        own = f"{self._found_at(name)}/"
+        if any(f"{path}/".startswith(own) for path in _input_paths(rows)):
             raise TargetIsSourceError(f"table {name!r} in {self.location} is its own source")
-        return self._add_version(name, rows, kept=[])
-
-    def read_files(self, name: str, files: Collection[str]) -> DataFrame:
-        """The rows in some of the files of a table that this store wrote."""
-        if not files:
-            return self.read(name).where(F.lit(False))
-        return self._open(name, self._written_version(name).schema, sorted(files))
+        return self.rewrite(name, rows)
 
-    def replace_files(self, name: str, files: Collection[str], rows: DataFrame) -> DataFrame:
-        """Swap some of a table's files for ``rows`` in one step, leaving the others untouched.
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        with self._staging(name) as draft:
+            self._save(rows, draft)
+            self._files.create_text(f"{draft}/{_schema_name(1)}", rows.schema.json())
+            self._put_in_place(draft, name)
+        return self._load(rows.schema, [self.path(name)])
 
-        ``rows`` may bring new columns, which are null in the files that stay.
+    def fingerprint(self, name: str) -> str:
+        """A checksum of the names, sizes and times of the table's files. None is opened."""
+        with reported_as(ReadError, f"cannot read table {name!r} in {self.location}"):
+            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            return checksum(reader.load(self._found_at(name)).drop("content"))
+
+    def parts(self, name: str) -> list[str]:
+        """The labels of a table's parts; none if the table does not exist."""
+        self._recover(name)
+        entries = self._files.children(name, pattern=f"{PART}=*")
+        return [entry.removeprefix(f"{PART}=") for entry in entries]
+
+    def read_parts(self, name: str, labels: Collection[str]) -> DataFrame:
+        """The rows in those of the named parts that the table has. No other is even listed."""
+        present = sorted(set(labels).intersection(self.parts(name)))
+        folders = [f"{self.path(name)}/{PART}={label}" for label in present]
+        return self._load(self._schema(name), folders)
+
+    def replace_parts(
+        self, name: str, rows: DataFrame, label: Column, emptied: Collection[str] = ()
+    ) -> None:
+        """Put ``rows`` in place of the parts that their ``label`` names, of which there are few.
+
+        The ``emptied`` parts go even if no row takes their place. Each part changes all or nothing.
+        ``rows`` may bring new columns, which are null in the parts that stay.
         """
-        version = self._written_version(name)
-        paths = set(version.paths)
-        # A folder that loses a file is listed file by file from now on.
-        folders = paths.intersection(file.split("/")[0] for file in files)
-        if folders:
-            urls = _input_files(self._open(name, version.schema, sorted(folders)))
-            paths = (paths - folders) | {"/".join(url.split("/")[-2:]) for url in urls}
-        return self._add_version(name, rows, kept=sorted(paths.difference(files)))
-
-    def small_files(self, name: str, below_bytes: int) -> list[str]:
-        """A table's files below a size, as :meth:`replace_files` names them. None is opened."""
-        listing = self.spark.read.format("binaryFile").load(self.current_paths(name))
-        small = listing.where(F.col("length") < below_bytes).select(file_of_row())
-        return [file for (file,) in collect_metadata(small)]
-
-    def version(self, name: str) -> Version | None:
-        """The table's current version; ``None`` unless this store has written the table."""
-        latest = self._files.last_match(f"{_checked(name)}/{VERSIONS}/*.json")
-        if latest is None:
-            return None
-        record = json.loads(self._files.read_text(f"{name}/{VERSIONS}/{latest}"))
-        number = int(latest.removesuffix(".json"))
-        return Version(number, StructType.fromJson(record["schema"]), record["paths"])
-
-    def current_paths(self, name: str) -> list[str]:
-        """Where other tools find the table's current rows."""
-        version = self.version(name)
-        if version is None:
-            return [self.plain_path(name)]
-        return [self._files.url(f"{name}/{path}") for path in version.paths]
-
-    def unused_folders(self, name: str) -> list[str]:
-        """Data folders of replaced versions and of writes that failed or are still running."""
-        version = self.version(name)
-        used = {path.split("/")[0] for path in version.paths} if version else set()
-        folders = [entry for entry in self._files.children(name) if entry.startswith(DATA_PREFIX)]
-        return [self._files.url(f"{name}/{folder}") for folder in folders if folder not in used]
-
-    def plain_path(self, name: str) -> str:
-        """Where the table lies if it is a plain Parquet file or folder, without versions."""
-        return self._files.url(_checked(name) + PLAIN_SUFFIX)
-
-    def _written_version(self, name: str) -> Version:
-        version = self.version(name)
-        if version is None:
-            raise ConfigurationError(f"table {name!r} in {self.location} has no versions to change")
-        return version
-
-    def _add_version(self, name: str, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-        previous = self.version(name)
-        number = previous.number + 1 if previous else 1
-        folder = DATA_PREFIX + uuid.uuid4().hex
-        paths = [*kept, folder]
+        with self._staging(name) as draft:
+            rows.withColumn(PART, label).write.partitionBy(PART).parquet(self._files.url(draft))
+            self._set_schema(name, rows.schema, draft)
+            written = self._files.children(draft, pattern=f"{PART}=*")
+            for part in written:
+                self._put_in_place(f"{draft}/{part}", f"{name}/{part}")
+            for part in {f"{PART}={label}" for label in emptied}.difference(written):
+                self._retire(f"{name}/{part}")
+
+    def rewrite_parts(self, name: str, rows: DataFrame, label: Column) -> None:
+        """Replace all parts in one step, as a change of a column's type demands."""
+        with self._staging(name) as draft:
+            FolderStore(self.spark, self._files.url(draft)).replace_parts(name, rows, label)
+            self._put_in_place(f"{draft}/{name}", name)
+
+    def leftovers(self) -> list[str]:
+        """Superseded copies from other runs, and writes that are under way or whose run died."""
+        return [
+            self._files.url(f"{hidden}/{entry}")
+            for hidden in (STAGING, SUPERSEDED)
+            for entry in self._files.children(hidden)
+        ]
+
+    def _found_at(self, name: str) -> str:
+        return self.path(name) + ("" if self._files.exists(name) else PLAIN_SUFFIX)
+
+    def _schema_file(self, name: str) -> str | None:
+        self._recover(name)
+        return max(self._files.children(name, pattern="_schema-*.json"), default=None)
+
+    def _schema(self, name: str) -> StructType | None:
+        file = self._schema_file(name)
+        return file and StructType.fromJson(json.loads(self._files.read_text(f"{name}/{file}")))
+
+    def _set_schema(self, name: str, schema: StructType, draft: str) -> None:
+        if not self._files.exists(name):
+            self._files.create_text(f"{name}/{OWN_MARK}", "")
+        stored = self._schema(name)
+        if stored is None or stored.toNullable() != schema.toNullable():
+            file = _schema_name(1 + len(self._files.children(name, pattern="_schema-*.json")))
+            self._files.create_text(f"{draft}/{file}", schema.json())
+            self._files.move(f"{draft}/{file}", f"{name}/{file}")
+
+    @contextmanager
+    def _staging(self, name: str) -> Iterator[str]:
+        """A new hidden folder. Whatever is still in it at the end is deleted."""
+        draft = f"{STAGING}/{_checked(name)}-{uuid.uuid4().hex}"
         with reported_as(WriteError, f"cannot write table {name!r} in {self.location}"):
-            self._save(rows, f"{name}/{folder}")
-            draft = f"{name}/{folder}/_version.json"
-            record = {"schema": rows.schema.jsonValue(), "paths": paths}
-            self._files.create_text(draft, json.dumps(record))
-            self._files.move(draft, f"{name}/{VERSIONS}/{number:012d}.json")
-        return self._open(name, rows.schema, paths)
-
-    def _open(self, name: str, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return self._load(schema, [self._files.url(f"{name}/{path}") for path in paths])
+            self._recover(name)
+            try:
+                yield draft
+            finally:
+                self._files.delete(draft)
+
+    def _put_in_place(self, draft: str, place: str) -> None:
+        if not self._files.exists(f"{draft}/{OWN_MARK}"):
+            self._files.create_text(f"{draft}/{OWN_MARK}", "")
+        waiting = f"{SWAPPING}/{place.replace('/', '+')}"
+        if self._files.exists(place):
+            self._retire(waiting)
+            self._files.move(place, waiting)
+        self._files.move(draft, place)
+        self._retire(waiting)
+
+    def _recover(self, name: str) -> None:
+        """Put back what a writer that died had taken from its place but not yet replaced."""
+        table_or_part = f"{{{_checked(name)},{name}+{PART}=*}}"
+        for entry in self._files.children(SWAPPING, table_or_part):
+            place = name + entry.removeprefix(name).replace("+", "/", 1)
+            if not self._files.exists(place):
+                self._files.move(f"{SWAPPING}/{entry}", place)
+
+    def _retire(self, folder: str) -> None:
+        """Take a folder out of sight in one step, so that no reader meets half of it."""
+        if not self._files.exists(folder):
+            return
+        retired = f"{SUPERSEDED}/{folder.rpartition('/')[2]}-{uuid.uuid4().hex}"
+        self._files.move(folder, retired)
+        if self._files.exists(f"{retired}/{OWN_MARK}"):
+            self._files.delete(retired)
+        else:
+            log.warning("another run's superseded copy remains in %s", self._files.url(retired))
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(self._files.url(folder))
 
     def _load(self, schema: StructType, urls: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*urls)
+        rows = self.spark.read.schema(schema).parquet(*urls)
+        return rows if PART in schema.names else rows.drop(PART)
+
+
+def _schema_name(number: int) -> str:
+    return f"_schema-{number:06d}.json"
 
 
-def _input_files(rows: DataFrame) -> set[str]:
-    """``rows.inputFiles()``, fetched from the JVM in one call instead of one per file."""
-    join = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
-    return set(join("\n", rows._jdf.inputFiles()).splitlines())
+def _input_paths(rows: DataFrame) -> Iterator[str]:
+    """The files or folders that the readers behind ``rows`` were given."""
+    to_list = rows.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for leaf in to_list(rows._jdf.queryExecution().analyzed().collectLeaves()):
+        if leaf.nodeName() == "LogicalRelation":
+            relation = leaf.relation()
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                yield from (path.toString() for path in to_list(relation.location().rootPaths()))
 
 
 def _is_table_name(name: str) -> bool:
     """Names may come from a catalog, so they must not lead out of the root or act as patterns."""
-    return bool(name) and name[0] not in "._" and not set(name).intersection("/\\:*?[]{}")
+    return bool(name) and name[0] not in "._" and not set(name).intersection("/\\:*?[]{},")
 
 
 def _checked(name: str) -> str:

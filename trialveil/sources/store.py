@@ -9,8 +9,9 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trialveil.errors import TrialveilError
+from trialveil.errors import ReadError, TrialveilError
 from trialveil.session import concurrently
 
 
@@ -23,6 +24,12 @@ def reported_as(error: type[TrialveilError], message: str) -> Iterator[None]:
         raise error(message) from cause
 
 
+def checksum(rows: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which no order or partitioning changes."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+    return ":".join(map(str, rows.agg(F.count("*"), F.sum(row_hash)).first()))
+
+
 class TableStore(ABC):
     """A set of named tables. Two stores with the same ``location`` hold the same tables."""
 
@@ -45,6 +52,15 @@ class TableStore(ABC):
         Raises ``WriteError`` if that fails; readers then still see the earlier table.
         """
 
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`write`, for rows that are meant to be made from the table itself."""
+        return self.write(name, rows)
+
+    def fingerprint(self, name: str) -> str:
+        """A short text that changes when the table does. Here it takes a scan of the table."""
+        with reported_as(ReadError, f"cannot read table {name!r} in {self.location}"):
+            return checksum(self.read(name))
+
     def exists(self, name: str) -> bool:
         """Whether the store holds a complete table of this name."""
         return name in self.names()
@@ -81,6 +97,12 @@ class Overlay(TableStore):
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         return self._base.write(name, rows)
 
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._base.rewrite(name, rows)
+
+    def fingerprint(self, name: str) -> str:
+        return super().fingerprint(name) if name in self._tables else self._base.fingerprint(name)
+
 
 class Renamed(TableStore):
     """A store whose tables have other names than those that jobs read and write."""
@@ -99,3 +121,9 @@ class Renamed(TableStore):
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         return self._base.write(self._stored_names.get(name, name), rows)
+
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._base.rewrite(self._stored_names.get(name, name), rows)
+
+    def fingerprint(self, name: str) -> str:
+        return self._base.fingerprint(self._stored_names.get(name, name))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trialveil.operators.merge import MergedTable, compact, upsert
+from trialveil.operators.merge import KeyedTable, append, upsert
 from trialveil.session import settings
 from trialveil.sources import FolderStore
 from trialveil.streaming.schemas import STREAM_SCHEMAS
@@ -20,8 +20,6 @@ from trialveil.streaming.schemas import STREAM_SCHEMAS
 # A backlog is worked off in batches of this size, which bounds the work lost to a failure.
 MAX_BATCH_BYTES = 256 * 1024**3
 
-BATCHES_PER_COMPACTION = 30
-
 
 def read_arrivals(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """The stream of Parquet files that arrive in ``<landing>/<table>``, in the declared schema."""
@@ -33,23 +31,27 @@ def append_to_table(
     stream: DataFrame, store: FolderStore, name: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the stream's rows to a table. Readers see only files of completed batches."""
-    writer = stream.writeStream.format("parquet").option("path", store.plain_path(name))
+    writer = stream.writeStream.format("parquet").option("path", store.path(name))
     return _start(writer, store, name, interval)
 
 
 def merge_into_table(
-    stream: DataFrame, store: FolderStore, table: MergedTable, interval: str | None = None
+    stream: DataFrame,
+    store: FolderStore,
+    table: KeyedTable,
+    interval: str | None = None,
+    bucket: Column | None = None,
 ) -> StreamingQuery:
-    """Insert or update a table's rows from each batch. A replayed batch changes nothing."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # A merge reads its batch more than once, which would repeat the stream's work each time.
-        try:
-            upsert(store, table, batch.persist())
-        finally:
-            batch.unpersist()
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            compact(store, table)
+    """Insert or update a table's rows from each batch. A replayed batch changes no row in force.
+
+    Given a ``bucket``, batches are merged in as by :func:`upsert`; otherwise as by :func:`append`.
+    """
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        if bucket is None:
+            append(store, table, batch)
+        else:
+            upsert(store, table, batch, bucket)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, store, table.name, interval)

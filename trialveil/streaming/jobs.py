@@ -6,14 +6,15 @@ No job sets a watermark: reports and results come months late, and every one of
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialveil.functions.masks import DEFAULT_MASKS, Masks
 from trialveil.operators.cohort import Cohort, race_figures
 from trialveil.operators.labs import daily_quality
 from trialveil.operators.masking import apply_masks
-from trialveil.operators.merge import MergedTable
+from trialveil.operators.merge import KeyedTable, current_rows
 from trialveil.operators.subjects import identified
 from trialveil.operators.unify import unify
 from trialveil.plans.inputs import rules_for
@@ -31,15 +32,10 @@ from trialveil.streaming.endpoints import (
 MASKED_LABS = "masked_lab_results"
 ARRIVED_EVENTS = "arrived_adverse_events"
 RACE_FIGURES = "figures_by_race"
-LATEST_EVENTS = MergedTable(
-    "latest_adverse_events",
-    keys=["pseudonym", "aeseq"],
-    order=["updated_at", "ae_id"],
-    cluster_by="updated_at",
-)
-DAILY_QUALITY = MergedTable(
-    "daily_lab_quality", keys=["received_day", "lbnam"], order=["n_rows"], cluster_by="received_day"
+LATEST_EVENTS = KeyedTable(
+    "latest_adverse_events", keys=["pseudonym", "aeseq"], order=["updated_at", "ae_id"]
 )
+DAILY_QUALITY = KeyedTable("daily_lab_quality", keys=["received_day", "lbnam"], order=["n_rows"])
 
 STATE_PARTITIONS = 2
 
@@ -53,13 +49,16 @@ def stream_deidentify_labs(
     target: Location,
     interval: str | None = None,
     masks: Masks = DEFAULT_MASKS,
+    require_rules: bool = True,
 ) -> StreamingQuery:
     """Append arriving lab results to ``masked_lab_results``, masked by the rules in ``source``.
 
-    The rules are loaded when the stream starts. The job holds no state and shuffles nothing.
+    The rules are loaded when the stream starts, and without any it is refused. The job holds no
+    state and shuffles nothing.
     """
     raw = open_source(spark, source)
-    release, rules = open_folder(spark, target, apart_from=[raw]), rules_for(raw, LAB_RESULTS)
+    release = open_folder(spark, target, apart_from=[raw])
+    rules = rules_for(raw, LAB_RESULTS, require_rules)
     masked = apply_masks(read_arrivals(spark, landing, LAB_RESULTS), rules, masks)
     return append_to_table(masked, release, MASKED_LABS, interval)
 
@@ -89,8 +88,9 @@ def stream_upsert_events(
 ) -> StreamingQuery:
     """Keep each event's latest report, masked, in ``latest_adverse_events``.
 
-    Reports are masked before they are merged. The table itself is the job's only state: it keeps
-    ``updated_at`` so that an older report that comes late is recognised.
+    Reports are masked before they are stored. The table itself is the job's only state: it keeps
+    ``updated_at`` so that an older report that comes late is recognised. A batch adds its latest
+    reports without reading the table, and ``current_adverse_events`` gives those in force.
     """
     reports = identified(read_arrivals(spark, landing, MAIN_EVENTS)).dropna(subset="aeseq")
     details = ["ae_id", "aedecod", "aesev", "aeser", "aestdtc", "aeendtc", "updated_at"]
@@ -99,6 +99,11 @@ def stream_upsert_events(
     return merge_into_table(events, open_folder(spark, target), LATEST_EVENTS, interval)
 
 
+def current_adverse_events(spark: SparkSession, source: Location) -> DataFrame:
+    """One row per event, from the table that ``stream_upsert_events`` keeps in ``source``."""
+    return current_rows(open_folder(spark, source), LATEST_EVENTS).drop("updated_at")
+
+
 def stream_quality_daily(
     spark: SparkSession,
     landing: str,
@@ -112,8 +117,9 @@ def stream_quality_daily(
     Counts only grow, so the row with the greater count is the newer one.
     """
     counts = daily_quality(read_arrivals(spark, landing, LAB_RESULTS))
+    store = open_folder(spark, target)
     with state_partitions(spark, partitions):
-        return merge_into_table(counts, open_folder(spark, target), DAILY_QUALITY, interval)
+        return merge_into_table(counts, store, DAILY_QUALITY, interval, F.year("received_day"))
 
 
 def stream_cohort_summary(
