@@ -1,7 +1,10 @@
 """Salted hashes and date shifts per subject. The salts and hand-written ids are made up."""
 
-from collections import defaultdict
-from datetime import date, datetime
+import itertools
+import re
+from collections import Counter, defaultdict
+from contextlib import suppress
+from datetime import date, datetime, time, timedelta
 
 import pytest
 
@@ -12,13 +15,26 @@ from trialveil.operators.date_shifts import shift_per_subject
 from trialveil.plans.deidentify import deidentify_salted
 from trialveil.plans.releases import deidentify_labs_salted
 
-# Some ruled date columns, each with the columns that identify a row of its table.
-DATE_COLUMNS = [
-    ("demographics", ["dm_id"], "brthdt"),
-    ("demographics", ["dm_id"], "rfstdtc"),
-    ("ae_source1", ["ae_id"], "aedtc"),
-    ("lab_results", ["result_id", "revision"], "lbdtc"),
-]
+# A year of two digits can be read a century off.
+CENTURY = timedelta(36_525)
+
+# The columns that identify a row of each table that has rules and a key.
+KEYS = {
+    "demographics": ["dm_id"],
+    "ae_source1": ["ae_id"],
+    "ae_source2": ["ae_id"],
+    "lab_results": ["result_id", "revision"],
+}
+
+
+def moment_of(value):
+    """A date, a timestamp or a date in one of the three layouts as a timestamp; else ``None``."""
+    if isinstance(value, date):
+        return value if isinstance(value, datetime) else datetime.combine(value, time())
+    for layout in ("%Y-%m-%d", "%d/%m/%y", "%d-%b-%Y"):
+        with suppress(ValueError):
+            return datetime.strptime(re.sub(r"[T ]\d\d?:.*", "", value or "").strip(" "), layout)
+    return None
 
 
 def shifts_seen(masked, folder, name, key, column, day):
@@ -37,23 +53,36 @@ def shifts_seen(masked, folder, name, key, column, day):
 
 def test_lab_dates_move_alike_per_subject_and_over_the_whole_range(spark, sample):
     masked = deidentify_labs_salted(spark, sample, salt="pepper")
-    pairs = set(shifts_seen(masked, sample, *DATE_COLUMNS[-1], sql.skewable_date("lbdtc")))
+    day = sql.skewable_date("lbdtc")
+    pairs = set(shifts_seen(masked, sample, "lab_results", KEYS["lab_results"], "lbdtc", day))
     assert len(pairs) == len(dict(pairs))
     assert {days for _, days in pairs} == set(range(1, 366))
 
 
-def test_a_subjects_dates_move_alike_in_every_table(spark, any_tables, target):
-    report = deidentify_salted(spark, any_tables, target, salt="pepper").collect()
-    n_values = {(row.table_name, row.column_name): row.n_values for row in report}
-    shifts = defaultdict(set)
-    for name, key, column in DATE_COLUMNS:
-        untimed = rf"trim(regexp_replace({column}::VARCHAR, '[T ]\d\d:.*', ''), ' ')"
-        day = f"nullif({sql.skewable_date(untimed)}, DATE '1900-01-01')"
-        pairs = list(shifts_seen(target.read(name), any_tables, name, key, column, day))
-        assert n_values[name, column] == len(pairs)
-        for subject, days in pairs:
-            shifts[subject].add(days)
+def test_every_date_and_timestamp_of_a_subject_moves_alike(spark, any_tables, target):
+    deidentify_salted(spark, any_tables, target, salt="pepper")
+    shifts, n_moved = defaultdict(set), Counter()
+    for name, key in KEYS.items():
+        raw, released = run_sql(any_tables, f"FROM {name}"), target.read(name).toArrow()
+        assert released.num_rows == raw.num_rows
+        columns = [field.name for field in raw.schema if re.search("dtc?$|_at$", field.name)]
+        before = {tuple(row[part] for part in key): row for row in raw.to_pylist()}
+        for row, column in itertools.product(released.to_pylist(), columns):
+            original = before[tuple(row[part] for part in key)]
+            n_moved[name, column] += row[column] is not None
+            if row[column] is not None:
+                shift = moment_of(original[column]) - moment_of(row[column])
+                shifts[original["usubjid"]].add(shift % CENTURY)
+    assert all(count > 20 for count in n_moved.values())
     assert all(len(of_subject) == 1 for of_subject in shifts.values())
+    assert set().union(*shifts.values()) <= {timedelta(days) for days in range(1, 366)}
+
+
+def test_birth_dates_with_short_years_stay_in_their_layout_and_in_the_past(spark, sample, target):
+    deidentify_salted(spark, sample, target, salt="pepper")
+    births = [text for (text,) in target.read("dm_source3").select("brthdtc").dropna().collect()]
+    assert any("/" in text for text in births)
+    assert max(moment_of(text).year for text in births if "/" not in text) <= 2025
 
 
 def test_another_salt_gives_other_shifts(spark, small_sample):
@@ -66,15 +95,16 @@ def test_another_salt_gives_other_shifts(spark, small_sample):
 
 def test_dates_that_would_give_the_shift_away_become_null(spark):
     texts = [" 2021-03-02T10:00", "2/3/21", "2021-03", "1900-01-01", "9999-12-31", "soon"]
-    columns = "usubjid string, text string, time timestamp_ntz"
-    rows = table(spark, columns, *(("s", text, datetime(2021, 3, 2, 10)) for text in texts))
-    shifted = shift_per_subject(rows, ["text", "time"], "pepper", max_shift=1).collect()
-    assert [row.text for row in shifted] == [date(2021, 3, 1)] * 2 + [None] * 4
-    assert {row.time for row in shifted} == {date(2021, 3, 1)}
+    columns = "USUBJID string, text string, time timestamp_ntz, note string"
+    rows = table(spark, columns, *(("s", text, datetime(2021, 3, 2, 10), text) for text in texts))
+    shifted = shift_per_subject(rows, "pepper", max_shift=1, date_texts=["text"]).collect()
+    assert [row.text for row in shifted] == ["2021-03-01T10:00", "01/03/21"] + [None] * 4
+    assert [row.note for row in shifted] == [None] * 5 + ["soon"]
+    assert {row.time for row in shifted} == {datetime(2021, 3, 1, 10)}
 
 
 def test_a_salt_and_a_subject_are_required(spark, small_sample):
     with pytest.raises(ConfigurationError):
         deidentify_salted(spark, small_sample, salt="")
     with pytest.raises(SchemaError):
-        shift_per_subject(table(spark, "day date"), ["day"], "pepper", max_shift=1)
+        shift_per_subject(table(spark, "day date"), "pepper", max_shift=1)

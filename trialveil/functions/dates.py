@@ -25,6 +25,26 @@ MONTH_NAME_LAYOUT = r"\A[0-9]{1,2}-[A-Za-z]{3}-[1-9][0-9]{3}\z"
 
 MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
+_MONTH = (
+    "(?:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
+    r"|sep(?:t|tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)(?!\p{L})"
+)
+_DAY = "[0-9]{1,2}(?:st|nd|rd|th)?"
+_NUMERIC_FORMS = [
+    "[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}",
+    "[0-9]{1,2}(?:-[0-9]{1,2}-|/[0-9]{1,2}/|[.][0-9]{1,2}[.])(?:[0-9]{4}|[0-9]{2})",
+    "(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])[0-3][0-9]",
+    "(?:19|20)[0-9]{2}[-/](?:0?[1-9]|1[0-2])",
+    "(?:0?[1-9]|1[0-2])[-/](?:19|20)[0-9]{2}",
+    f"{_DAY}(?: of |[-/. ]{{0,2}}){_MONTH}(?:[-/., ]{{0,2}}(?:[0-9]{{4}}|[0-9]{{2}}))?",
+]
+_MONTH_FIRST = rf"(?<!\p{{L}}){_MONTH}[-/., ]{{1,2}}(?:[0-9]{{4}}|{_DAY}(?:,? [0-9]{{4}})?)"
+
+# A date inside other text, complete or not and existing or not, with digits or an English month.
+ANY_DATE = (
+    f"(?i:(?:(?=[0-9])(?<![0-9])(?:{'|'.join(_NUMERIC_FORMS)})|{_MONTH_FIRST})(?![0-9]))"
+)
+
 # Two-digit years mean 1969 to 2068.
 FIRST_SHORT_YEAR_OF_1900S = "69"
 
@@ -65,6 +85,11 @@ def without_time(text: Column) -> Column:
     return F.trim(F.when(text.contains(":"), untimed).otherwise(text))
 
 
+def time_of_day(text: Column) -> Column:
+    """The time that follows a date, with the ``T`` or space before it; empty if there is none."""
+    return F.regexp_extract(text, r"[T ][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?", 0)
+
+
 def without_fillers(date: Column) -> Column:
     """The date, or null if it is one that stands for "unknown"."""
     return F.when(~any_of(date == filler for filler in FILLER_DATES), date)

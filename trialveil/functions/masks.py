@@ -6,6 +6,7 @@ the mask makes of it, while a strict run refuses it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +28,8 @@ SEX_LABELS = MappingProxyType({"M": "Male", "F": "Female"})
 
 TEXT = StringType()
 
+DIGEST_ITERATIONS = 100_000
+
 
 def encrypt(value: Column, salt: str = "") -> Column:
     """The hex SHA-256 of the salt and the value's text. Empty text gives null.
@@ -43,12 +46,7 @@ def skew(value: Column, dtype: DataType = TEXT, days: int = SHIFT_DAYS) -> Colum
     A typed date or timestamp gives a date. Layout text keeps its layout, empty text gives null,
     and any other text is left as it is.
     """
-    if isinstance(dtype, CALENDAR_TYPES):
-        return F.date_add(value.cast("date"), days)
-    text = value.cast("string")
-    moved = F.date_add(layout_date(text), days)
-    rewritten = in_layout_of(moved, text)
-    return F.when(has_four_digit_year(moved), rewritten).otherwise(empty_to_null(text))
+    return _write_date(value, dtype, _moved_date(value, dtype, days))
 
 
 def generalize(
@@ -114,6 +112,19 @@ def is_bad_code(value: Column, labels: Mapping[str, str] = SEX_LABELS) -> Column
     return recode(value, labels).isNull()
 
 
+def _moved_date(value: Column, dtype: DataType, days: int) -> Column:
+    is_typed = isinstance(dtype, CALENDAR_TYPES)
+    return F.date_add(value.cast("date") if is_typed else layout_date(value.cast("string")), days)
+
+
+def _write_date(value: Column, dtype: DataType, moved: Column) -> Column:
+    if isinstance(dtype, CALENDAR_TYPES):
+        return moved
+    text = value.cast("string")
+    rewritten = in_layout_of(moved, text)
+    return F.when(has_four_digit_year(moved), rewritten).otherwise(empty_to_null(text))
+
+
 def _band_number(value: Column, dtype: DataType) -> Column:
     if isinstance(dtype, NumericType):
         return value.try_cast("int")
@@ -122,10 +133,16 @@ def _band_number(value: Column, dtype: DataType) -> Column:
 
 @dataclass(frozen=True)
 class Mask:
-    """A transformation that rules can name. Both functions take a column and its type."""
+    """A transformation that rules can name. Its functions take a column and its type.
+
+    A mask that uses a costly value several times can also be given in two steps: ``parse`` makes
+    that value, once per row, and ``finish`` gets it as a third argument.
+    """
 
     apply: Callable[[Column, DataType], Column]
     is_bad: Callable[[Column, DataType], Column] | None = None
+    parse: Callable[[Column, DataType], Column] | None = None
+    finish: Callable[[Column, DataType, Column], Column] | None = None
 
 
 Masks = Mapping[str, Mask]
@@ -141,7 +158,12 @@ def standard_masks(
     """The five masks under the names that rules use. Add entries for masks of your own."""
     return {
         "encrypt": Mask(lambda value, _: encrypt(value, salt)),
-        "skew": Mask(partial(skew, days=days), partial(is_bad_date, days=days)),
+        "skew": Mask(
+            partial(skew, days=days),
+            partial(is_bad_date, days=days),
+            parse=partial(_moved_date, days=days),
+            finish=_write_date,
+        ),
         "generalize": Mask(partial(generalize, width=width, top=top), is_bad_number),
         "recode": Mask(
             lambda value, _: recode(value, labels), lambda value, _: is_bad_code(value, labels)
@@ -150,4 +172,11 @@ def standard_masks(
     }
 
 
+def settings_digest(masks: Masks, context: str) -> str:
+    """A digest of what the masks do to text. It is slow to compute, so as not to betray a salt."""
+    expressions = [f"{name} {masks[name].apply(F.col('value'), TEXT)}" for name in sorted(masks)]
+    described = "\n".join(expressions).encode()
+    return hashlib.pbkdf2_hmac("sha256", described, context.encode(), DIGEST_ITERATIONS).hex()
+
+
 DEFAULT_MASKS: Masks = MappingProxyType(standard_masks())

@@ -6,36 +6,82 @@ only that one subject's shift. The shift is a hash of the id, so tables need no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, StringType
 
 from trialveil.errors import SchemaError
 from trialveil.functions.convert import CALENDAR_TYPES
-from trialveil.functions.dates import layout_date, without_fillers, without_time
+from trialveil.functions.dates import (
+    ANY_DATE,
+    has_four_digit_year,
+    in_layout_of,
+    layout_date,
+    time_of_day,
+    without_fillers,
+    without_time,
+)
 from trialveil.functions.masks import subject_shift
-from trialveil.functions.text import named
+from trialveil.functions.text import has_column, named
+
+# How the names of date columns end in the SDTM standard for trial data.
+DATE_NAME_ENDINGS = ("dtc", "dt")
 
 
 def shift_per_subject(
-    rows: DataFrame, columns: Sequence[str], salt: str, max_shift: int
+    rows: DataFrame,
+    salt: str,
+    max_shift: int,
+    date_texts: Collection[str] = (),
+    left_alone: Collection[str] = (),
 ) -> DataFrame:
-    """The rows with ``columns`` as dates that are 1 to ``max_shift`` days earlier.
+    """The rows with every date 1 to ``max_shift`` days earlier, except in columns ``left_alone``.
 
-    Nothing stays in clear. Unreadable text and dates without a subject become null, and so do
-    partial and filler dates, from which the shift could be worked out.
+    One date left in clear would give the shift away, so no rule is needed for a column to be moved.
+    Dates and timestamps keep their type and time of day. Text keeps its layout and time if it is in
+    ``date_texts`` or its name is that of a date. Unreadable, partial and filler dates become null,
+    as do dates without a subject, and any other text in which a date is written.
     """
-    if not columns:
-        return rows
-    if "usubjid" not in map(str.lower, rows.columns):
-        raise SchemaError(f"cannot shift {', '.join(columns)} in a table without usubjid")
-    texts = [name for name in columns if not isinstance(rows.schema[name].dataType, CALENDAR_TYPES)]
-    untimed = {name: without_time(named(name).cast("string")) for name in texts}
-    shift = subject_shift(F.col("usubjid"), salt, max_shift)
-    dates = {name: layout_date(named(name)) if name in texts else named(name) for name in columns}
-    moved = {
-        name: F.date_sub(without_fillers(date.cast("date")), "_shift")
-        for name, date in dates.items()
+    types = {field.name: field.dataType for field in rows.schema if field.name not in left_alone}
+    typed = [name for name in types if isinstance(types[name], CALENDAR_TYPES)]
+    strings = [name for name in types if isinstance(types[name], StringType)]
+    texts = [
+        name
+        for name in types
+        if name not in typed
+        and (name in date_texts or (name in strings and name.lower().endswith(DATE_NAME_ENDINGS)))
+    ]
+    undated = {
+        name: F.when(~named(name).rlike(ANY_DATE), named(name))
+        for name in strings
+        if name not in texts
+    }
+    if not typed and not texts:
+        return rows.withColumns(undated)
+    if not has_column(rows, "usubjid"):
+        raise SchemaError(f"cannot shift {', '.join(typed + texts)} in a table without usubjid")
+
+    shift = F.col("_shift")
+    helpers = {name: f"_date_{position}" for position, name in enumerate(texts)}
+    written = {helper: without_time(named(name).cast("string")) for name, helper in helpers.items()}
+    days = {
+        f"{helper}_moved": F.date_sub(without_fillers(layout_date(F.col(helper))), shift)
+        for helper in written
     }
-    return rows.withColumns({**untimed, "_shift": shift}).withColumns(moved).drop("_shift")
+    moved = {name: _moved(named(name), types[name], shift) for name in typed}
+    for name, helper in helpers.items():
+        day, time = F.col(f"{helper}_moved"), time_of_day(named(name).cast("string"))
+        rewritten = F.concat(in_layout_of(day, F.col(helper)), time)
+        moved[name] = F.when(has_four_digit_year(day), rewritten)
+    with_shift = rows.withColumn("_shift", subject_shift(F.col("usubjid"), salt, max_shift))
+    prepared = with_shift.withColumns(written).withColumns(days)
+    return prepared.withColumns(moved | undated).drop("_shift", *written, *days)
+
+
+def _moved(value: Column, dtype: DataType, shift: Column) -> Column:
+    if isinstance(dtype, DateType):
+        return F.date_sub(without_fillers(value), shift)
+    is_real = without_fillers(value.cast("date")).isNotNull()
+    return F.when(is_real, value - F.make_dt_interval(shift))

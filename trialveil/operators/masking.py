@@ -122,9 +122,16 @@ def _layers(chains: TableRules) -> Iterator[list[Rule]]:
 
 
 def _apply_layer(rows: DataFrame, layer: list[Rule], masks: Masks) -> DataFrame:
-    return rows.withColumns(
-        {name: masks[mask].apply(named(name), rows.schema[name].dataType) for name, mask in layer}
-    )
+    parsed, masked = {}, {}
+    for name, mask_name in layer:
+        mask, value, dtype = masks[mask_name], named(name), rows.schema[name].dataType
+        if mask.parse is None:
+            masked[name] = mask.apply(value, dtype)
+        else:
+            helper = f"_parsed_{len(parsed)}"
+            parsed[helper] = mask.parse(value, dtype)
+            masked[name] = mask.finish(value, dtype, F.col(helper))
+    return rows.withColumns(parsed).withColumns(masked).drop(*parsed)
 
 
 def _flags(rows: DataFrame, rules: list[Rule], masks: Masks) -> dict[Rule, Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialveil.functions.masks import DEFAULT_MASKS, Masks
+from trialveil.functions.text import has_column
 from trialveil.operators import mask_reports, release_checks, rule_suggestions, rules
 from trialveil.operators.disclosure import MIN_CLASS_SIZE, diversity_by_study, risk_by_study
 from trialveil.operators.frames import stack
@@ -96,7 +97,7 @@ def audit_masked_links(
     store = open_source(spark, source)
     tables, listed = _ruled_tables(spark, store, schema)
     register = tables.pop(DEMOGRAPHICS) if DEMOGRAPHICS in tables else store.read(DEMOGRAPHICS)
-    linked = {name: rows for name, rows in tables.items() if "usubjid" in rows.columns}
+    linked = {name: rows for name, rows in tables.items() if has_column(rows, "usubjid")}
     register_rules = listed.get(DEMOGRAPHICS, {})
     return release_checks.link_changes(linked, listed, register, register_rules, masks)
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from trialveil.errors import ConfigurationError, DefectError
 from trialveil.functions.logic import total
-from trialveil.functions.masks import DEFAULT_MASKS, Masks, standard_masks
+from trialveil.functions.masks import DEFAULT_MASKS, Masks, settings_digest, standard_masks
+from trialveil.functions.text import has_column
 from trialveil.operators.date_shifts import shift_per_subject
 from trialveil.operators.frames import per_table
 from trialveil.operators.mask_reports import filled_counts, masked_value_counts
@@ -43,7 +44,7 @@ EXAMPLE_SALT = "release-a"
 OUTCOME_COLUMNS = "table_name string, status string, rows_written bigint, bad_rows bigint"
 
 PROGRESS_TABLE = "masking_progress"
-PROGRESS_COLUMNS = "table_name string, rules string, finished_in int"
+PROGRESS_COLUMNS = "table_name string, inputs string, finished_in int"
 
 
 class Outcome(NamedTuple):
@@ -136,24 +137,26 @@ def deidentify_resumable(
     """Mask leniently, table by table, carrying on where an earlier run into ``target`` stopped.
 
     The target's ``masking_progress`` table gains a row once a table is completely written, and
-    that table is then left alone unless its rules change. Tables are always masked from the
-    source, so none is masked twice. Resume with the same ``masks``, which are not recorded.
+    that table is then left alone unless its source, its rules or the mask settings change. Tables
+    are always masked from the source, so none is masked twice.
     Returns, per table, which run finished it and what it holds.
     """
     run = _Run(spark, source, target, schema, masks)
     progress = {}
     if run.target.exists(PROGRESS_TABLE):
         records = collect_metadata(run.target.read(PROGRESS_TABLE))
-        progress = {name: (rules, number) for name, rules, number in records}
+        progress = {name: (inputs, number) for name, inputs, number in records}
     this_run = 1 + max((number for _, number in progress.values()), default=0)
 
+    mask_settings = settings_digest(masks, run.target.location)
     for name in run.rules:
-        rules = json.dumps(run.rules[name], sort_keys=True)
-        if name in progress and progress[name][0] == rules and run.target.exists(name):
+        described = [run.source.fingerprint(name), run.rules[name], mask_settings]
+        inputs = json.dumps(described, sort_keys=True)
+        if name in progress and progress[name][0] == inputs and run.target.exists(name):
             log.info("table %s is already finished", name)
             continue
         run.write(name)
-        progress[name] = (rules, this_run)
+        progress[name] = (inputs, this_run)
         records = [(table, *record) for table, record in progress.items()]
         run.target.write(PROGRESS_TABLE, small_table(spark, records, PROGRESS_COLUMNS).coalesce(1))
 
@@ -174,8 +177,11 @@ def deidentify_salted(
 ) -> DataFrame:
     """Mask and write every table that has rules, with salted hashes and a date shift per subject.
 
-    Tables still join, and the days between a subject's ruled dates are kept. A repeated rule
-    applies once. Returns, per masked column, the written rows and those that still hold a value.
+    Tables still join, and the time between any two of a subject's dates is kept: every date and
+    timestamp moves, whether or not it has a rule. Other unruled text that holds a date is withheld.
+    Serial numbers that rise with time still hint at the true dates, so give those a rule too.
+    A repeated rule applies once. Returns, per masked column, the written rows and those that still
+    hold a value.
     """
     check_salt(salt)
     masks = standard_masks(salt, width=band_width, top=top_age)
@@ -186,7 +192,7 @@ def deidentify_salted(
         chains = mask_chains(rows, rules, masks)
         dates = [column for column, chain in chains.items() if set(chain) == {"skew"}]
         other_rules = {column: sorted(set(chain) - {"skew"}) for column, chain in rules.items()}
-        shifted = shift_per_subject(rows, dates, salt, max_shift)
+        shifted = shift_per_subject(rows, salt, max_shift, dates, set(chains).difference(dates))
         return write_masked(run.target, name, shifted, other_rules, masks)
 
     written = dict(zip(run.rules, concurrently(spark, write, run.rules)))
@@ -265,7 +271,7 @@ class _Run:
 
 
 def _contents(table: DataFrame, finished_in: int) -> DataFrame:
-    subject = F.col("usubjid") if "usubjid" in table.columns else F.lit(None).cast("string")
+    subject = F.col("usubjid") if has_column(table, "usubjid") else F.lit(None).cast("string")
     per_subject = table.groupBy(subject.alias("subject")).count()
     return per_subject.agg(
         F.lit(finished_in).alias("finished_in"),
