@@ -5,7 +5,15 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import RULE_SCHEMA, assert_rows, rows_of, table, with_a_failing_task, with_tables
+from tests.support import (
+    RULE_SCHEMA,
+    assert_rows,
+    rows_of,
+    sha256,
+    table,
+    with_a_failing_task,
+    with_tables,
+)
 from trialveil.errors import (
     ConfigurationError,
     DefectError,
@@ -13,7 +21,7 @@ from trialveil.errors import (
     TargetIsSourceError,
     WriteError,
 )
-from trialveil.functions.masks import DEFAULT_MASKS, Mask
+from trialveil.functions.masks import DEFAULT_MASKS, Mask, standard_masks
 from trialveil.operators.masking import Rule, apply_masks, check_strictly
 from trialveil.operators.rules import clean_rules, collect_rules
 from trialveil.plans import audits, deidentify, releases
@@ -130,20 +138,49 @@ def test_all_or_nothing_writes_only_when_every_table_is_sound(spark, trial, bad_
     assert target.names() == ["a", "b", "c"]
 
 
-def test_a_resumed_run_redoes_only_unfinished_tables_and_changed_rules(spark, trial, target):
-    failing = with_a_failing_task(trial().read("c"))
-    with pytest.raises(WriteError):
-        deidentify.deidentify_resumable(spark, trial(c=failing), target)
+def test_a_resumed_run_redoes_only_unfinished_tables_and_changed_rules(
+    spark, trial, target, monkeypatch
+):
+    def write(name, rows, sound_write=target.write):
+        return sound_write(name, with_a_failing_task(rows) if name == "c" else rows)
+
+    with monkeypatch.context() as patch, pytest.raises(WriteError):
+        patch.setattr(target, "write", write)
+        deidentify.deidentify_resumable(spark, trial(), target)
     assert not target.exists("c")
-    first_version = target.version("a")
+    first_version = target.fingerprint("a")
 
     with_new_rule = trial([*RULES, ("b", "name", "redact")])
     finished = deidentify.deidentify_resumable(spark, with_new_rule, target)
     assert_rows(finished.select("table_name", "finished_in"), ("a", 1), ("b", 2), ("c", 2))
-    assert target.version("a") == first_version
+    assert target.fingerprint("a") == first_version
     assert_rows(target.read("b"), ("s1", "Female", ""))
 
 
+def test_a_resumed_run_notices_a_changed_source_or_salt(spark, trial, target, tmp_path):
+    raw, people = FolderStore(spark, str(tmp_path / "raw")), trial().read("a")
+    rules = table(spark, RULE_SCHEMA, *((name, "usubjid", "encrypt") for name in "ab"))
+    raw.write_all({"a": people, "b": people, "mask_rules": rules})
+
+    def run(salt):
+        source, masks = with_own_catalog(raw), standard_masks(salt)
+        finished = deidentify.deidentify_resumable(spark, source, target, masks=masks)
+        return finished.drop("n_subjects")
+
+    run("pepper")
+    raw.write("b", people.union(people))
+    assert_rows(run("pepper"), ("a", 1, 1, sha256("peppers1")), ("b", 2, 2, sha256("peppers1")))
+    assert_rows(run("chili"), ("a", 3, 1, sha256("chilis1")), ("b", 3, 2, sha256("chilis1")))
+    assert "chili" not in str(target.read(deidentify.PROGRESS_TABLE).collect())
+
+
+def test_a_sample_is_refused_whole_if_one_of_its_tables_has_no_rules(spark, trial_of, target):
+    rules = ["table_name, column_name, transformations", ("demographics", "usubjid", "encrypt")]
+    with pytest.raises(ConfigurationError, match="ae_source1"):
+        releases.sample_masked_subjects(spark, trial_of(mask_rules=rules), target)
+    assert target.names() == []
+
+
 def test_masked_tables_never_go_among_raw_ones(spark, trial, target):
     source = trial()
     with pytest.raises(TargetIsSourceError):

@@ -3,11 +3,12 @@
 import re
 
 from tests.support import assert_rows, run_sql, sha256, table
-from trialveil.operators.free_text import id_mentions, identifying_words, scrub
+from trialveil.operators.free_text import id_mentions
+from trialveil.operators.scrubbing import identifiers, scrub
 from trialveil.plans.releases import scrub_narratives
+from trialveil.sources.tables import SUBJECT_TABLES
 
-WORD_CHARACTER = r"[\w\u0300-\u036f-]"
-WORD_OR_PLACEHOLDER = re.compile(rf"(\[name\]|{WORD_CHARACTER}+)")
+REPLACEMENT = re.compile(r"\[name\]|\[date\]|[0-9a-f]{64}")
 
 
 def test_only_whole_tokens_are_mentions_however_late_they_come(spark):
@@ -30,30 +31,43 @@ def test_only_whole_tokens_are_mentions_however_late_they_come(spark):
 
 
 def test_scrubbing_replaces_ids_names_and_dates_and_nothing_else(spark):
-    ids = table(spark, "id string", "T-1", "", None)
-    names = table(spark, "name string", "Åsa Ex-Ample ")
-    pseudonym = sha256("T-1")
-    prose = "The dose, 5 mg, was kept.\r\n" * 2000
+    registered = table(spark, "id string", "TRL1-01-008", "T-1", "t-1", "2020-01-07", "", None)
+    others = table(spark, "id string", " TRL1-01-008", "X9 ", "X9")
+    names = table(spark, "name string", "Åsa Ex-Ample ", "Ann O'Neil", "Jan van Dam", None)
+    subject, prose = sha256("TRL1-01-008"), "The dose, 5 mg, was kept.\r\n" * 2000
     cases = {
-        "t-1 (ÅSA Ex-Ample's id)": (f"{pseudonym} ([name] [name]'s id)", 3),
+        "t-1, T-1": (f"{sha256('t-1')}, {sha256('T-1')}", 2),
+        "(ÅSA Ex-Ample's)": ("([name] [name]-[name]'s)", 3),
+        "Subject-TRL1-01-008": (f"Subject-{subject}", 1),
+        "TRL101008, trl1 01 008.": (f"{subject}, {subject}.", 2),
+        "x9 is 2020-01-07": (f"{sha256('X9')} is {sha256('2020-01-07')}", 2),
         "A\u030asa fell on 1/2/21.": ("[name] fell on 06/02/21.", 2),
+        "ann said": ("[name] said", 1),
+        "Jan van Dam on 01-Jan-2021": ("[name] [name] [name] on 06-Jan-2021", 4),
+        "Ann-Marie O'Neil": ("[name]-Marie [name]'[name]", 3),
+        "2021-03-01T10:00, 01/03/2021, 01.03.2021": ("2021-03-06T10:00, [date], [date]", 3),
+        "30-Feb-2021, March 3rd, 2021 or 3 May; 2021-03": ("[date], [date] or [date]; [date]", 4),
         prose + "2021-02-27": (prose + "2021-03-04", 1),
-        "T-10 Åsan 30-Feb-2021 ": ("T-10 Åsan 30-Feb-2021 ", 0),
+        "T-10 Åsan 120/80 3.5 mg ": ("T-10 Åsan 120/80 3.5 mg ", 0),
         "": ("", 0),
         None: (None, 0),
     }
     texts = table(spark, "id int, text string", *enumerate(cases), *enumerate(cases))
-    scrubbed = scrub(texts, ["id"], identifying_words(ids, names))
+    scrubbed = scrub(texts, ["id"], identifiers(registered, others, names))
     assert_rows(scrubbed, *((number, *result) for number, result in enumerate(cases.values())))
 
 
-def test_scrubbed_narratives_keep_their_prose_and_lose_every_known_word(spark, any_tables):
-    all_ids = "SELECT usubjid FROM demographics UNION SELECT usubjid FROM ae_source3"
-    spellings = run_sql(any_tables, all_ids)["usubjid"].drop_null().to_pylist()
-    ids = {text.strip().upper() for text in spellings if re.search(r"\d", text)}
-    register = run_sql(any_tables, "SELECT subjname, invnam FROM demographics").to_pydict()
-    names = " ".join(filter(None, register["subjname"] + register["invnam"])).upper()
-    known = ids | set(re.findall(WORD_CHARACTER + "{2,}", names))
+def test_scrubbed_narratives_hold_no_id_of_any_table_and_no_name(spark, any_tables):
+    def values(column, tables):
+        found = run_sql(any_tables, " UNION ".join(f"SELECT {column} FROM {t}" for t in tables))
+        return set(found[column].drop_null().to_pylist())
+
+    def words(text):
+        return re.findall(r"\w+", text.replace("-", "").upper())
+
+    registered = values("usubjid", ["demographics"])
+    known = values("usubjid", SUBJECT_TABLES) | values("subjname", ["demographics", "dm_source3"])
+    forbidden = set(words(" ".join(known | values("invnam", ["demographics"]))))
     raw = run_sql(any_tables, "SELECT DISTINCT ae_id, narrative FROM ae_source3").to_pylist()
 
     scrubbed = scrub_narratives(spark, any_tables).collect()
@@ -62,9 +76,10 @@ def test_scrubbed_narratives_keep_their_prose_and_lose_every_known_word(spark, a
     for report in raw:
         before, after = report["narrative"], narratives[report["ae_id"]]
         assert (before is None) == (after is None)
-        pieces = (WORD_OR_PLACEHOLDER.split(text or "") for text in (before, after))
-        for old, new in zip(*pieces, strict=True):
-            if old.upper() in ids or (old[:1].isupper() and old.upper() in known):
-                assert re.fullmatch(r"\[name\]|[0-9a-f]{64}", new)
-            elif not old[:1].isdigit():
-                assert new == old
+        if before:
+            rest = REPLACEMENT.sub(" ", after)
+            assert not forbidden.intersection(words(rest))
+            mentioned = registered.intersection(re.findall(r"[\w-]*\d[\w-]*", before))
+            assert all(sha256(subject) in after for subject in mentioned)
+            prose = [word for word in words(before) if word.isalpha() and word not in forbidden]
+            assert len(set(prose) - set(words(rest))) <= before.count("-")

@@ -7,22 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialveil.functions.masks import DEFAULT_MASKS, TEXT, Masks
-from trialveil.functions.text import plain_letters
 from trialveil.operators.joins import lookup_join
-from trialveil.session import checkpoint
+from trialveil.session import scratch_table
 
-# A token is a longest run of these characters, and a word the same in any alphabet.
+# A token is a longest run of these characters.
 TOKEN_CHARACTER = "[A-Za-z0-9-]"
-WORD_CHARACTER = r"[\p{L}\p{M}\p{N}-]"
-
-# What may identify someone: a slashed date, or a word that starts with a capital or has a digit.
-TELLING_WORD = (
-    rf"(?<!{WORD_CHARACTER})"
-    rf"(?:[0-9]+/[0-9]+/[0-9]+|(?:\p{{Lu}}|{WORD_CHARACTER}*?[0-9]){WORD_CHARACTER}*)"
-)
-
-NAME_PLACEHOLDER = "[name]"
 
 
 def id_mentions(
@@ -44,59 +33,7 @@ def id_mentions(
         .groupBy(*row_key, F.upper("token").alias("mentioned_id"))
         .agg(F.count_distinct(F.struct(*version, "position")).alias("n_mentions"))
     )
-    return lookup_join(checkpoint(candidates), ids.distinct(), ["mentioned_id"], "left_semi")
-
-
-def identifying_words(ids: DataFrame, names: DataFrame, masks: Masks = DEFAULT_MASKS) -> DataFrame:
-    """The ``replacement`` of each ``word`` in one column of ids and one of names.
-
-    An id gets its pseudonym, and every word of a name the same placeholder. Words are compared
-    without regard to case and accents.
-    """
-    name_word = F.lit(rf"\p{{L}}{WORD_CHARACTER}+")
-    name_words = F.regexp_extract_all(plain_letters(F.col("name")), name_word, 0)
-    of_names = names.toDF("name").select(F.explode(name_words).alias("word"))
-    of_ids = ids.toDF("id").dropna().select(plain_letters(F.trim("id")).alias("word"), "id")
-    pseudonym = masks["encrypt"].apply(F.min("id"), TEXT)
-    return (
-        of_ids.unionByName(of_names, allowMissingColumns=True)
-        .groupBy("word")
-        .agg(F.coalesce(pseudonym, F.lit(NAME_PLACEHOLDER)).alias("replacement"))
-    )
-
-
-def scrub(
-    texts: DataFrame, keys: Sequence[str], words: DataFrame, masks: Masks = DEFAULT_MASKS
-) -> DataFrame:
-    """One row per key with ``words`` replaced and dates moved in its ``text``, and ``n_replaced``.
-
-    Rows with equal keys must be copies. Texts are cut at their telling words, joined to ``words``
-    and put together again, so the list of words can be as long as the register.
-    """
-    pieces = F.arrays_zip(
-        F.split("text", TELLING_WORD).alias("prose"),
-        F.regexp_extract_all("text", F.lit(TELLING_WORD), 0).alias("found"),
-    )
-    cut = texts.select(*keys, F.posexplode_outer(pieces).alias("position", "piece")).select(
-        *keys, "position", "piece.*", plain_letters(F.col("piece.found")).alias("word")
-    )
-    rewritten = (
-        lookup_join(cut, words, ["word"])
-        .withColumn("shown", F.coalesce("replacement", "found"))
-        .withColumn("shown", masks["skew"].apply(F.col("shown"), TEXT))
-    )
-    piece = F.struct(
-        "position",
-        F.concat_ws("", "prose", "shown").alias("text"),
-        (~F.col("shown").eqNullSafe(F.col("found"))).alias("replaced"),
-    )
-    joined = rewritten.groupBy(*keys).agg(F.sort_array(F.collect_set(piece)).alias("pieces"))
-    has_text = F.col("pieces")[0]["position"].isNotNull()
-    return joined.select(
-        *keys,
-        F.when(has_text, F.array_join("pieces.text", "")).alias("text"),
-        F.size(F.array_remove("pieces.replaced", False)).cast("bigint").alias("n_replaced"),
-    )
+    return lookup_join(scratch_table(candidates), ids.distinct(), ["mentioned_id"], "left_semi")
 
 
 def _pattern_for(ids: DataFrame) -> str:

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialveil.functions.logic import total
 from trialveil.functions.masks import DEFAULT_MASKS, Masks, encrypt
-from trialveil.operators import free_text, labs, sampling
+from trialveil.functions.text import has_column
+from trialveil.operators import labs, sampling, scrubbing
 from trialveil.operators.age_bands import with_adaptive_bands
 from trialveil.operators.disclosure import MIN_CLASS_SIZE, suppress_small_classes
+from trialveil.operators.frames import union_all
 from trialveil.operators.masking import apply_masks, check_strictly, split_off_bad_rows
 from trialveil.operators.subjects import crosswalk
 from trialveil.operators.unify import SOURCE_TABLE
 from trialveil.plans import unification
 from trialveil.plans.deidentify import EXAMPLE_SALT, check_salt, report_defects, write_masked
-from trialveil.plans.inputs import load_rules, rules_for
+from trialveil.plans.inputs import check_has_rules, load_rules, rules_for
 from trialveil.session import concurrently
 from trialveil.sources import Location, open_source, open_target
 from trialveil.sources.tables import (
@@ -28,8 +28,6 @@ from trialveil.sources.tables import (
     SUBJECT_TABLES,
 )
 
-log = logging.getLogger(__name__)
-
 # The masks of a study release, for whichever of the two unified tables has the column.
 RELEASE_RULES = {
     "usubjid": ["encrypt"],
@@ -45,6 +43,10 @@ RELEASE_RULES = {
     "narrative": ["redact"],
 }
 
+# The columns, in whichever table has them, whose values are looked for in narratives.
+ID_COLUMNS = ("usubjid", "prior_usubjid")
+NAME_COLUMNS = ("subjname", "invnam", "reporter")
+
 # The tables of a sample, each with the result column that counts its rows.
 SAMPLED_TABLES = {
     DEMOGRAPHICS: "demographics_rows",
@@ -80,11 +82,11 @@ def study_release(
 
 
 def deidentify_demographics(
-    spark: SparkSession, source: Location, masks: Masks = DEFAULT_MASKS
+    spark: SparkSession, source: Location, masks: Masks = DEFAULT_MASKS, require_rules: bool = False
 ) -> DataFrame:
     """Mask the subject register by its rules, leniently, and return it."""
     raw = open_source(spark, source)
-    return apply_masks(raw.read(DEMOGRAPHICS), rules_for(raw, DEMOGRAPHICS), masks)
+    return apply_masks(raw.read(DEMOGRAPHICS), rules_for(raw, DEMOGRAPHICS, require_rules), masks)
 
 
 def deidentify_events_strict(
@@ -125,7 +127,8 @@ def deidentify_labs_quarantine(
     raw = open_source(spark, source)
     release = open_target(spark, target, apart_from=[raw])
     restricted = open_target(spark, quarantine, apart_from=[release])
-    clean, bad = split_off_bad_rows(raw.read(LAB_RESULTS), rules_for(raw, LAB_RESULTS), masks)
+    rules = rules_for(raw, LAB_RESULTS, required=target is not None)
+    clean, bad = split_off_bad_rows(raw.read(LAB_RESULTS), rules, masks)
     writes = [
         lambda: release.write(LAB_RESULTS, clean),
         lambda: restricted.write(f"quarantined_{LAB_RESULTS}", bad),
@@ -169,17 +172,21 @@ def scrub_narratives(
 ) -> DataFrame:
     """Keep event narratives readable instead of blanking them, with known identifiers taken out.
 
-    Subject ids become pseudonyms, complete dates are shifted, and capitalised words from the names
-    of registered subjects and investigators become a placeholder. Anything else, such as a
-    relative's name, stays, so a person must read the result before it is released.
+    Subject ids from any table become pseudonyms, however they are cased or hyphenated. Words from
+    the names of subjects, investigators and reporters become a placeholder. Dates are shifted, or
+    blanked if they cannot be. Anything else, such as a relative's name, stays, so a person must
+    read the result before it is released.
     """
-    tables = open_source(spark, source).read_all([PAPER_EVENTS, DEMOGRAPHICS])
-    reports, register = tables[PAPER_EVENTS], tables[DEMOGRAPHICS]
-    ids = register.select("usubjid").unionByName(reports.select("usubjid"))
-    names = register.select(F.concat_ws(" ", "subjname", "invnam"))
-    words = free_text.identifying_words(ids, names, masks)
-    texts = reports.select("ae_id", F.col("narrative").alias("text"))
-    return free_text.scrub(texts, ["ae_id"], words, masks).withColumnRenamed("text", "narrative")
+    tables = open_source(spark, source).read_all(SUBJECT_TABLES)
+
+    def values_of(columns: tuple[str, ...]) -> DataFrame:
+        found = [(rows, c) for rows in tables.values() for c in columns if has_column(rows, c)]
+        return union_all(rows.select(F.col(column).alias("value")) for rows, column in found)
+
+    registered = tables[DEMOGRAPHICS].select("usubjid")
+    known = scrubbing.identifiers(registered, values_of(ID_COLUMNS), values_of(NAME_COLUMNS))
+    texts = tables[PAPER_EVENTS].select("ae_id", F.col("narrative").alias("text"))
+    return scrubbing.scrub(texts, ["ae_id"], known, masks).withColumnRenamed("text", "narrative")
 
 
 def suppress_small_groups(
@@ -208,23 +215,22 @@ def sample_masked_subjects(
 ) -> DataFrame:
     """Write a masked test data set with all rows of a share of the registered subjects.
 
-    Reruns and new data never change whether a subject is drawn. Returns each drawn subject's
-    pseudonym and number of rows in the three tables.
+    Reruns and new data never change whether a subject is drawn. Nothing is written to a ``target``
+    unless all three tables have rules. Returns each drawn subject's pseudonym and number of rows.
     """
     raw = open_source(spark, source)
     release = open_target(spark, target, apart_from=[raw])
     rules = load_rules(raw)
+    for name in SAMPLED_TABLES:
+        check_has_rules(name, rules.get(name, {}), required=target is not None)
     tables = raw.read_all(SAMPLED_TABLES)
     drawn = {name: sampling.drawn_rows(rows, share, seed) for name, rows in tables.items()}
 
     def write_sample(name: str) -> None:
-        if name not in rules:
-            log.warning("table %s has no rules and is not written", name)
-            return
         rows = drawn[name]
         if name != DEMOGRAPHICS:
             rows = sampling.of_registered_subjects(rows, drawn[DEMOGRAPHICS])
-        release.write(name, apply_masks(rows, rules[name], masks))
+        release.write(name, apply_masks(rows, rules.get(name, {}), masks))
 
     concurrently(spark, write_sample, drawn)
     counts = sampling.rows_per_subject(drawn).where(F.col(DEMOGRAPHICS) > 0)
