@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, run_sql, table, with_tables
+from trialveil.functions.text import canonical_id
 from trialveil.operators.matching import match_to_register
 from trialveil.operators.term_coding import learn_votes, with_predicted_term
 from trialveil.plans import audits, safety, subjects
@@ -61,6 +62,22 @@ def test_records_whose_ids_are_hidden_find_their_own_subject(spark, sample):
     assert share_of(matches.where("status = 'matched'"), is_right) >= 0.99
 
 
+def test_subjects_whom_the_register_lacks_are_not_matched_to_others(spark, sample):
+    store = FolderStore(spark, sample)
+    register = store.read("demographics")
+    known = store.read("dm_source3").join(register.where("usubjid != ''"), "usubjid", "left_semi")
+    gone = known.select(canonical_id(F.col("usubjid")).alias("gone"))
+    others = register.join(gone, canonical_id(register.usubjid) == gone.gone, "left_anti")
+    matches = match_to_register(known, others)
+    assert share_of(matches, F.col("status") == "matched") < 0.01
+
+    linked = subjects.link_rollover_subjects(spark, sample)
+    persons = dict(linked.select("usubjid", "person_pseudonym").collect())
+    related = matches.where("status = 'other_enrolment'").collect()
+    is_same = [persons[row.usubjid] == persons[row.related_usubjid] for row in related]
+    assert len(related) > 50 and sum(is_same) >= 0.95 * len(related)
+
+
 def test_matching_tolerates_one_defect_and_admits_doubt(spark):
     born, details = date(1960, 5, 4), ("F", 7, 60, "PBO")
     people = [("A-1", "Ánn Example"), ("B-1", "Twin Sample"), ("B-2", "Twin Sample")]

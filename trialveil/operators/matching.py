@@ -8,6 +8,8 @@ pairs within a block are ever formed.
 
 from __future__ import annotations
 
+from string import ascii_uppercase, digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from trialveil.functions.text import canonical_id, plain_letters
 from trialveil.operators.frames import one_row_each
 from trialveil.operators.joins import lookup_join, narrowed_to
 from trialveil.operators.subjects import current_subjects
-from trialveil.session import checkpoint
+from trialveil.session import scratch_table
 
 RECORD_COLUMNS = ["usubjid", "subjname", "brthdtc", "sex", "siteid", "age", "armcd"]
 
@@ -55,6 +57,9 @@ POINTS = {
 MIN_SCORE = 11
 MAX_NAME_EDITS = 2
 
+# An id in the form of the subject's own is taken for a slip of the pen up to this many edits.
+MAX_ID_EDITS = 1
+
 # Sources take the age on different days.
 MAX_AGE_GAP = 1
 
@@ -65,8 +70,12 @@ def match_to_register(source: DataFrame, register: DataFrame) -> DataFrame:
     The strongest key that finds anyone decides, not counting a lone subject whose details score
     below ``MIN_SCORE``. It finds one subject (``matched``) or several (``ambiguous``, for a person
     to look at); otherwise the record is ``unmatched``.
+
+    A record that has a well-formed id of its own is not that subject, but one whom the register
+    lacks. It is an ``other_enrolment`` of the same person, named in ``related_usubjid``, if name
+    and birth date agree, and else ``not_registered``.
     """
-    subjects = checkpoint(
+    subjects = scratch_table(
         current_subjects(
             register,
             F.col("dm_id").alias("entry"),
@@ -76,7 +85,7 @@ def match_to_register(source: DataFrame, register: DataFrame) -> DataFrame:
     unknown = lookup_join(
         source.select(RECORD_COLUMNS), subjects.select("usubjid"), ["usubjid"], "left_anti"
     )
-    records = checkpoint(
+    records = scratch_table(
         unknown.groupBy(RECORD_COLUMNS)
         .agg(F.count("*").alias("n_rows"))
         .withColumn("birth", _as_layout_text(F.col("brthdtc")))
@@ -93,7 +102,7 @@ def match_to_register(source: DataFrame, register: DataFrame) -> DataFrame:
         .groupBy("rank", "key")
         .agg(F.count("*").alias("n_candidates"), F.min("entry").alias("entry"))
     )
-    hits = checkpoint(lookup_join(record_keys, register_keys, ["rank", "key"]))
+    hits = scratch_table(lookup_join(record_keys, register_keys, ["rank", "key"]))
     scored = lookup_join(hits, subjects, ["entry"]).withColumn("score", _score())
     return _decide(scored)
 
@@ -110,12 +119,12 @@ def _details(birth: Column) -> Column:
     The century of the birth date is left out, because sources often write two-digit years.
     """
     words = F.regexp_extract_all(plain_letters(F.col("subjname")), F.lit(r"\p{L}+"), 0)
-    initial, digits = F.upper(F.left(F.trim("sex"), F.lit(1))), F.lit("[0-9]+")
+    initial, number = F.upper(F.left(F.trim("sex"), F.lit(1))), F.lit("[0-9]+")
     return F.struct(
         canonical_id(F.col("usubjid")).alias("id"),
         F.nullif(F.array_join(words, " "), F.lit("")).alias("name"),
         F.substring(without_fillers(birth).cast("string"), 3, len("yy-mm-dd")).alias("birth"),
-        F.regexp_substr(F.col("siteid").cast("string"), digits).try_cast("int").alias("site"),
+        F.regexp_substr(F.col("siteid").cast("string"), number).try_cast("int").alias("site"),
         F.when(initial.isin(list(SEX_LABELS)), initial).alias("sex"),
         whole_part(F.col("age").cast("string")).alias("age"),
         F.nullif(F.upper(F.trim("armcd")), F.lit("")).alias("arm"),
@@ -136,27 +145,44 @@ def _match_keys(details: Column) -> Column:
     return one_row_each(records)
 
 
+def _agrees(detail: str) -> Column:
+    """Whether record and subject agree on a detail; null if either lacks it."""
+    ours, theirs = F.col("ours")[detail], F.col("theirs")[detail]
+    if detail == "name":
+        return F.levenshtein(ours, theirs, MAX_NAME_EDITS) >= 0
+    if detail == "age":
+        return F.abs(ours.cast("bigint") - theirs) <= MAX_AGE_GAP
+    return ours == theirs
+
+
 def _score() -> Column:
     score = F.lit(0)
     for detail, (reward, penalty) in POINTS.items():
-        ours, theirs = F.col("ours")[detail], F.col("theirs")[detail]
-        if detail == "name":
-            agrees = F.levenshtein(ours, theirs, MAX_NAME_EDITS) >= 0
-        elif detail == "age":
-            agrees = F.abs(ours.cast("bigint") - theirs) <= MAX_AGE_GAP
-        else:
-            agrees = ours == theirs
-        known = ours.isNotNull() & theirs.isNotNull()
-        score += F.when(~known, 0).when(agrees, reward).otherwise(penalty)
+        known = F.col("ours")[detail].isNotNull() & F.col("theirs")[detail].isNotNull()
+        score += F.when(~known, 0).when(_agrees(detail), reward).otherwise(penalty)
     return score
 
 
+def _has_another_id() -> Column:
+    """Whether the record's id has the form of the subject's, but is not near it."""
+    ids = F.col("ours.id"), F.col("theirs.id")
+    ours, theirs = (F.translate(id_, ascii_uppercase + digits, "A" * 26 + "0" * 10) for id_ in ids)
+    return ((ours == theirs) & (F.levenshtein(*ids, MAX_ID_EDITS) < 0)).eqNullSafe(True)
+
+
 def _decide(scored: DataFrame) -> DataFrame:
     counts = (F.col("n_candidates") > 1) | (F.col("score") >= MIN_SCORE)
-    hit = F.when(counts, F.struct("rank", "n_candidates", "usubjid", "score"))
+    verdict = (
+        F.when(F.col("n_candidates") > 1, "ambiguous")
+        .when(~_has_another_id(), "matched")
+        .when(_agrees("name") & _agrees("birth"), "other_enrolment")
+        .otherwise("not_registered")
+    )
+    found = F.struct("rank", "n_candidates", "usubjid", "score", verdict.alias("status"))
+    hit = F.when(counts, found)
     n_candidates = F.coalesce("hit.n_candidates", F.lit(0))
-    matched = n_candidates == 1
-    status = F.when(matched, "matched").when(n_candidates > 1, "ambiguous").otherwise("unmatched")
+    status = F.coalesce("hit.status", F.lit("unmatched"))
+    matched = status == "matched"
     key_names = F.lit([", ".join(names) for names in MATCH_KEYS])
     return (
         scored.groupBy("record")
@@ -165,7 +191,8 @@ def _decide(scored: DataFrame) -> DataFrame:
             "record.*",
             status.alias("status"),
             F.when(matched, F.col("hit.usubjid")).alias("matched_usubjid"),
-            F.when(matched, F.col("hit.score")).alias("score"),
+            F.when(status == "other_enrolment", F.col("hit.usubjid")).alias("related_usubjid"),
+            F.when(n_candidates == 1, F.col("hit.score")).alias("score"),
             F.get(key_names, F.col("hit.rank")).alias("matched_on"),
             n_candidates.alias("n_candidates"),
         )
