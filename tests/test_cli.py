@@ -9,7 +9,10 @@ from tests.support import assert_rows, sha256, table
 from trialveil import cli
 from trialveil.config import build_store
 from trialveil.errors import ConfigurationError
+from trialveil.filesystem import FileSystem
 from trialveil.plans.unification import unify_demographics
+from trialveil.session import shared_folder
+from trialveil.sources import FolderStore
 from trialveil.sources.jdbc import embedded_database
 
 
@@ -48,6 +51,31 @@ def test_neither_scratch_space_nor_the_public_salt_is_a_default(small_sample, ca
     assert f"required: {option}" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "export_masked_files --target {target}",
+        "upsert_masked_labs --target {target}",
+        "stream_deidentify_labs --landing {target}-landing --target {target}",
+        "deidentify_labs_quarantine --quarantine {target}-apart --target {target}",
+        "deidentify_demographics --save-result {target}",
+    ],
+)
+def test_a_table_without_rules_never_leaves(spark, trial_of, target, monkeypatch, caplog, command):
+    stores = {"raw": trial_of(mask_rules=["table_name"])}
+    monkeypatch.setattr(cli, "load_store", lambda _, at: stores.get(at) or FolderStore(spark, at))
+    assert cli.main([*command.format(target=target.location).split(), "--source", "raw"]) == 1
+    assert "has no rules" in caplog.text and target.names() == []
+
+
+def test_a_command_leaves_no_scratch_table_behind(spark, small_sample, target):
+    shared = FileSystem(spark, shared_folder(spark))
+    before = shared.children()
+    options = ["--source", small_sample, "--save-result", target.location]
+    assert cli.main(["match_unidentified_subjects", *options]) == 0
+    assert shared.children() == before and target.names() == ["match_unidentified_subjects"]
+
+
 def test_a_folder_is_no_database(small_sample, target):
     stores = ["--source", small_sample, "--database", target.location]
     assert cli.main(["database_roundtrip", *stores]) == 1

@@ -26,12 +26,14 @@ from trialveil.plans import (
     columns,
     deidentify,
     incremental,
+    lifecycle,
     releases,
     safety,
     subjects,
     transfer,
     unification,
 )
+from trialveil.session import expiring_scratch
 from trialveil.streaming import jobs as streaming
 
 log = logging.getLogger(__name__)
@@ -40,6 +42,7 @@ JOB_MODULES = [
     unification,
     deidentify,
     releases,
+    lifecycle,
     columns,
     audits,
     subjects,
@@ -50,7 +53,10 @@ JOB_MODULES = [
     streaming,
 ]
 
-STORE_PARAMETERS = {"source", "target", "quarantine", "vault", "database"}
+STORE_PARAMETERS = {"source", "target", "quarantine", "vault", "database", "earlier", "later"}
+
+# Checks that the command line never lets a run skip.
+SAFEGUARDS = {"raise_on_defect", "require_rules"}
 
 # Used unless the cluster sets its own. Spark's web page would show a salt as part of the plans.
 # Above this method size the JVM stops compiling, which masks on a wide table can reach.
@@ -77,17 +83,22 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("trialveil").setLevel(options.log_level)
     spark = _session(f"trialveil {options.job.__name__}")
     try:
-        result = options.job(spark, **_arguments(spark, options))
+        with expiring_scratch(spark):
+            _run(spark, options)
     except TrialveilError as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
+    return 0
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = options.job(spark, **_arguments(spark, options))
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif options.save_result:
         load_store(spark, options.save_result).write(options.job.__name__, result)
     elif options.show:
         result.show(options.show, truncate=False)
-    return 0
 
 
 def _session(name: str) -> SparkSession:
@@ -138,7 +149,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=True)
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="+", default=default, help=f"default: {' '.join(default)}")
-    elif name not in ("salt", "raise_on_defect"):
+    elif name not in ("salt", *SAFEGUARDS):
         kind = str if default is None else type(default)
         command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
@@ -155,7 +166,7 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, An
             value = salt
         elif name == "cohort":
             value = Cohort(options.race, options.older_than)
-        elif name == "raise_on_defect":
+        elif name in SAFEGUARDS:
             value = True
         elif name in STORE_PARAMETERS and value is not None:
             value = load_store(spark, value)

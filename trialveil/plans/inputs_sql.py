@@ -28,13 +28,13 @@ CATALOG = """listed AS (
     SELECT table_name, column_name FROM catalog_columns WHERE table_schema = 'newdata'
 )"""
 
-_TABLE_CELLS = """SELECT '<table>' AS table_name, * FROM (
+TABLE_CELLS = """SELECT '<table>' AS table_name, * FROM (
     SELECT row_number() OVER () AS row_no, CAST(COLUMNS(*) AS VARCHAR) FROM <table>
 ) UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (row_no))))"""
 
 # Every value of every masked column as text, beside the masks that it is to get.
 RULED_CELLS = f"""{RULES}, {CATALOG}, cells AS (
-    SELECT * FROM ({for_each(SUBJECT_TABLES, _TABLE_CELLS)})
+    SELECT * FROM ({for_each(SUBJECT_TABLES, TABLE_CELLS)})
     JOIN listed USING (table_name) JOIN chains USING (table_name, column_name)
 )"""
 
