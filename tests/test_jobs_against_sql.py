@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, with_tables
 from trialveil.plans import (
     audits,
     audits_sql,
@@ -23,6 +23,8 @@ from trialveil.plans import (
     unification,
     unification_sql,
 )
+from trialveil.sources import FolderStore
+from trialveil.sources.tables import SUBJECT_TABLES
 
 SQL_OF_JOB = {
     cohort.cohort_summary: cohort_sql.COHORT_FIGURES,
@@ -81,3 +83,21 @@ SQL_OF_JOB = {
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, any_tables, job):
     assert_matches_sql(job(spark, any_tables), any_tables, SQL_OF_JOB[job])
+
+
+@pytest.fixture(scope="module")
+def upper_case_ids(spark, odd_tables):
+    tables = FolderStore(spark, odd_tables).read_all(SUBJECT_TABLES)
+    renamed = {name: rows.withColumnRenamed("usubjid", "USUBJID") for name, rows in tables.items()}
+    return with_tables(spark, odd_tables, **renamed)
+
+
+ID_MODULES = {module.__name__ for module in (releases, safety, subjects)}
+JOBS_BY_ID = [job for job in SQL_OF_JOB if job.__module__ in ID_MODULES]
+JOBS_BY_ID += [audits.audit_masked_links, audits.free_text_id_leaks, cohort.baseline_by_arm]
+
+
+@pytest.mark.parametrize("job", JOBS_BY_ID, ids=lambda job: job.__name__)
+def test_the_case_of_the_id_column_does_not_matter(spark, odd_tables, upper_case_ids, job):
+    result = job(spark, upper_case_ids).withColumnRenamed("USUBJID", "usubjid")
+    assert_matches_sql(result, odd_tables, SQL_OF_JOB[job])

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_LARGE, assert_rows, rows_of, table
 from trialveil import session
 from trialveil.errors import ConfigurationError
-from trialveil.operators import age_bands
+from trialveil.operators import age_bands, components, joins
 from trialveil.operators.components import connected_components
 from trialveil.operators.joins import hot_keys, lookup_join
-from trialveil.plans import cohort, columns, releases, unification
+from trialveil.plans import audits, cohort, columns, releases, safety, subjects, unification
 from trialveil.session import settings
 
 
@@ -45,6 +45,38 @@ def test_a_salted_join_gives_what_a_plain_one_gives(spark, as_if_large, skewed,
     assert rows_of(salted) == rows_of(plain)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        audits.free_text_id_leaks,
+        releases.adaptive_age_bands,
+        releases.labs_relative_days,
+        releases.sample_masked_subjects,
+        releases.scrub_narratives,
+        releases.suppress_small_groups,
+        safety.code_event_terms,
+        safety.event_rate_by_arm,
+        subjects.link_rollover_subjects,
+        subjects.match_unidentified_subjects,
+        subjects.register_contradictions,
+        unification.standardize_demographics,
+    ],
+)
+def test_salting_every_other_key_changes_no_job(spark, odd_tables, monkeypatch, job):
+    plain, calls = rows_of(job(spark, odd_tables)), []
+
+    def every_other_key(rows, keys):
+        calls.append(keys)
+        hashes = rows.select(F.xxhash64(*keys).alias("hash")).distinct().orderBy("hash")
+        return [key for (key,) in hashes.collect()][::2]
+
+    monkeypatch.setattr(joins, "is_small", lambda _: False)
+    for module in (joins, components):
+        monkeypatch.setattr(module, "hot_keys", every_other_key)
+    assert rows_of(job(spark, odd_tables)) == plain
+    assert calls
+
+
 def test_hot_keys_are_spread_over_the_partitions(spark, as_if_large, skewed):
     assert len(hot_keys(skewed, ["key"])) == 2
     joined = lookup_join(skewed, spark.range(1000).toDF("key"), ["key"])
@@ -96,6 +128,10 @@ def test_masking_and_unifying_need_no_shuffle_and_no_python(spark, small_sample,
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_each_date_layout_is_tried_once(spark, small_sample, capsys):
+    assert plan_of(columns.mask_skew(spark, small_sample), capsys).count("RLIKE") == 3
+
+
 def test_filters_and_projections_reach_the_scan(spark, small_sample, capsys):
     plan = plan_of(cohort.filter_cohort(spark, small_sample).select("age"), capsys)
     assert "GreaterThan(age,70), EqualTo(race,Asian)" in plan
