@@ -45,11 +45,12 @@ def test_splitting_and_merging_equal_the_library(encoder, tokenizer, texts):
     assert encoded(encoder, texts) == [by_library(tokenizer, text) for text in texts]
 
 
-def test_forgetting_pieces_changes_no_id(encoder, tokenizer, monkeypatch):
-    monkeypatch.setattr(byte_level, "MAX_REMEMBERED_BYTES", 500)
-    monkeypatch.setattr(byte_level, "BATCH_BYTES", 300)
-    texts = [" ".join(random.Random(seed).sample(vocabulary(200), 30)) for seed in range(40)]
-    assert encoded(encoder, texts) == [by_library(tokenizer, text) for text in texts]
+def test_forgetting_pieces_changes_no_id(tokenizer, monkeypatch):
+    monkeypatch.setattr(byte_level, "REMEMBERED_BITS", 6)
+    forgetful = PieceEncoder([], Vocabulary.of(TokenizerFile.read()).encode_pieces)
+    words = vocabulary(100) + ["x" * length + end for length in range(20, 26) for end in "ab"]
+    for text in (" ".join(random.Random(seed).sample(words, 30)) for seed in range(60)):
+        assert encoded(forgetful, [text]) == [by_library(tokenizer, text)]
 
 
 def lexicon_of(entries, folder):

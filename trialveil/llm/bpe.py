@@ -17,7 +17,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialveil.llm.byte_level import BATCH_BYTES, PieceEncoder, Splitter, TokenizerFile
+from trialveil.llm.byte_level import PieceEncoder, Splitter, TokenizerFile
 from trialveil.llm.merges import Vocabulary
 from trialveil.llm.staging import broadcast
 from trialveil.llm.texts import Ragged, bytes_of, concatenated, sliced, slices, values_of
@@ -27,6 +27,7 @@ from trialveil.filesystem import FileSystem
 
 MAX_LEXICON_WORDS = 50_000
 MIN_WORD_COUNT = 4
+COUNTING_BYTES = 16 << 20
 IDS_PER_SLICE = 1 << 18
 
 
@@ -114,10 +115,10 @@ def piece_counts(documents: DataFrame, added_tokens: list[bytes], max_bytes: int
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = Splitter(added_tokens)
-        for batch in sliced(batches, BATCH_BYTES):
+        for batch in sliced(batches, COUNTING_BYTES):
             pieces = [splitter.pieces(bytes_of(part["text"]))[0] for part in sliced([batch])]
-            words, counts = pa.chunked_array(pieces).value_counts().flatten()
-            counted = pa.record_batch({"piece": words, "count": counts})
+            words, counts = pa.chunked_array(map(Ragged.to_binary, pieces)).value_counts().flatten()
+            counted = pa.record_batch({"piece": words.cast(pa.binary()), "count": counts})
             yield counted.filter(pc.less_equal(pc.binary_length(words), max_bytes))
 
     texts = documents.select(F.make_valid_utf8("text").alias("text"))

@@ -22,15 +22,15 @@ import regex
 from tokenizers.pre_tokenizers import ByteLevel
 
 from trialveil.errors import ConfigurationError
-from trialveil.llm.arrays import distinct, offsets_of, ranges
-from trialveil.llm.texts import SPACE, Ragged, bytes_of, concatenated, text_slices
+from trialveil.llm.arrays import GOLDEN, MIX_FIRST, MIX_SECOND, distinct, ranges
+from trialveil.llm.texts import SPACE, Ragged, bytes_of, text_slices
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The pieces of this many bytes of text are looked up together.
-BATCH_BYTES = 10 << 20
-MAX_REMEMBERED_BYTES = 10 << 20
+# An encoder remembers up to 2**21 pieces of at most this many bytes.
+REMEMBERED_BITS = 21
+MAX_REMEMBERED_BYTES = 23
 
 LETTER, NUMBER, OTHER, WHITESPACE, UNKNOWN = range(5)
 
@@ -89,7 +89,7 @@ class Splitter:
         self._kinds = np.full(0x110000, UNKNOWN, np.uint8)
         self._kind_of_byte = self._kinds_of(np.arange(128)).tobytes() + bytes([LETTER]) * 128
 
-    def pieces(self, raw: Ragged) -> tuple[pa.Array, np.ndarray]:
+    def pieces(self, raw: Ragged) -> tuple[Ragged, np.ndarray]:
         """The bytes of all pieces, and the offset of each text's pieces among them."""
         data = raw.values
         added = [match.span() for match in self._added_tokens(raw)]
@@ -105,7 +105,7 @@ class Splitter:
         for start, stop in added:
             is_cut[start + 1 : stop] = False
         cuts = np.flatnonzero(is_cut)
-        return Ragged(data, cuts).to_binary().cast(pa.binary()), np.searchsorted(cuts, raw.offsets)
+        return Ragged(data, cuts), np.searchsorted(cuts, raw.offsets)
 
     def _added_tokens(self, raw: Ragged) -> list[regex.Match]:
         data = raw.values.tobytes()
@@ -134,38 +134,70 @@ class Splitter:
 class PieceEncoder:
     """Encodes texts, given a function from the bytes of pieces to their ids.
 
-    It remembers the pieces it has met. When they grow too many it keeps the first half, which holds
-    the frequent ones.
+    It remembers short pieces in a table of fixed size. A row holds a piece's bytes and length as
+    three integers, and its number among the stored ids. A new piece displaces the one in its row.
     """
 
     def __init__(self, added_tokens: Sequence[bytes], encode_pieces: Callable[[Ragged], Ragged]):
         self._splitter = Splitter(added_tokens)
         self._encode_pieces = encode_pieces
-        self._pieces = pa.array([], pa.binary())
-        self._ids = concatenated([], np.int32)
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
         """The ids of each text, a slice of the rows at a time."""
-        for batch in text_slices(texts, BATCH_BYTES):
-            parts = list(text_slices(texts[batch]))
-            cut = [self._splitter.pieces(bytes_of(texts[batch][rows])) for rows in parts]
-            numbers = self._number([pieces for pieces, _ in cut])
-            for index, (rows, (_, first_pieces)) in enumerate(zip(parts, cut)):
-                ids = self._ids.take(numbers[index])
-                rows = slice(batch.start + rows.start, batch.start + rows.stop)
-                yield rows, Ragged(ids.values, ids.offsets[first_pieces])
-
-    def _number(self, parts: Sequence[pa.Array]) -> Ragged:
-        """Per part, where its pieces stand among those remembered. New ones are encoded first."""
-        if self._pieces.nbytes > MAX_REMEMBERED_BYTES:
-            half = slice(0, len(self._pieces) // 2)
-            self._pieces, self._ids = self._pieces[half], self._ids.slice(half)
-        coded = pa.concat_arrays([self._pieces, *parts]).dictionary_encode()
-        n_known = len(self._pieces)
-        if len(coded.dictionary) > n_known:
-            new_ids = self._encode_pieces(bytes_of(coded.dictionary[n_known:]))
-            self._pieces, self._ids = coded.dictionary, concatenated([self._ids, new_ids], np.int32)
-        return Ragged(coded.indices.to_numpy()[n_known:], offsets_of(list(map(len, parts))))
+        for rows in text_slices(texts):
+            pieces, first_pieces = self._splitter.pieces(bytes_of(texts[rows]))
+            numbers = self._number(pieces)
+            ids = self._ids.take(numbers)
+            yield rows, Ragged(ids.values, ids.offsets[first_pieces])
+
+    def _number(self, pieces: Ragged) -> np.ndarray:
+        """Where the ids of each piece are stored. Those that are not remembered are encoded first."""
+        if len(self._ids) > 2 * len(self._table):
+            self._forget()
+        keys = _exact_keys(pieces)
+        mixed = ((keys[:, 0] * GOLDEN + keys[:, 1]) * MIX_FIRST + keys[:, 2]) * MIX_SECOND
+        rows = (mixed >> np.uint64(64 - REMEMBERED_BITS)).view(np.int64)
+        keys ^= self._table.take(rows, axis=0)
+        is_long = pieces.lengths > MAX_REMEMBERED_BYTES
+        missing = np.flatnonzero(((keys[:, 0] | keys[:, 1] | keys[:, 2]) != 0) | is_long)
+        numbers = keys[:, 3].astype(np.int64)
+        if len(missing):
+            new = pieces.take(missing)
+            coded = new.to_binary().dictionary_encode()
+            numbers[missing] = len(self._ids) + coded.indices.to_numpy()
+            self._store(self._encode_pieces(bytes_of(coded.dictionary)))
+            entries = _exact_keys(new)
+            entries[:, 3] = numbers[missing]
+            self._table[rows[missing]] = entries
+        return numbers
+
+    def _store(self, new: Ragged) -> None:
+        """Append to the stored ids, whose arrays double when they are full."""
+        n_pieces, n_ids = len(self._ids) + len(new), len(self._ids.values) + len(new.values)
+        if n_ids >= len(self._values):
+            self._values = np.resize(self._values, 2 * n_ids)
+        if n_pieces >= len(self._offsets):
+            self._offsets = np.resize(self._offsets, 2 * n_pieces)
+        self._offsets[len(self._ids) : n_pieces + 1] = len(self._ids.values) + new.offsets
+        self._values[len(self._ids.values) : n_ids] = new.values
+        self._ids = Ragged(self._values[:n_ids], self._offsets[: n_pieces + 1])
+
+    def _forget(self) -> None:
+        self._table = np.zeros((1 << REMEMBERED_BITS, 4), np.uint64)
+        self._values, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self._ids = Ragged(self._values, self._offsets)
+
+
+def _exact_keys(pieces: Ragged) -> np.ndarray:
+    """Per piece four integers: its first bytes and, in the 24th byte, its length; then a zero."""
+    lengths = np.minimum(pieces.lengths, MAX_REMEMBERED_BYTES + 1)
+    padded = np.concatenate([pieces.values, np.zeros(32, np.uint8)])
+    from_each_byte = np.ndarray(len(pieces.values) + 1, "V32", padded, strides=1)
+    keys = from_each_byte[pieces.offsets[:-1]].view(np.uint8).reshape(-1, 32)
+    keys &= (np.tri(32, k=-1, dtype=np.uint8) * 0xFF).take(lengths, axis=0)
+    keys[:, MAX_REMEMBERED_BYTES] = lengths
+    return keys.view(np.uint64)
 
 
 def _lend_last_whitespace(

@@ -12,16 +12,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from trialveil.llm.arrays import mix, offsets_of, owners, ranges, run_offsets
+from trialveil.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, run_offsets
+from trialveil.llm.texts import Ragged
 
 # A rule costs two symbols and a length, so it pays from the fourth use on.
 MIN_PAIR_COUNT = 4
 
-# Two symbols and a position are sorted as one 63-bit integer.
-FIELD_BITS = 21
-FIELD_MASK = (1 << FIELD_BITS) - 1
-MAX_TOKENS = 1 << 20
-MAX_TERMINALS = 1 << 20
+# A pair is one integer, with its left symbol in the high half.
+LOW_HALF = (1 << 32) - 1
+
+USED_UP = -1
 
 
 @dataclass(frozen=True)
@@ -38,109 +38,118 @@ class Grammar:
 
     def lengths_of(self, symbols: np.ndarray) -> np.ndarray:
         """To how many ids each symbol expands."""
-        rule = np.maximum(symbols.astype(np.int64) - self.n_terminals + 1, 0)
-        return np.append(1, self.lengths).astype(np.int64)[rule]
+        return np.concatenate([np.ones(self.n_terminals, np.int64), self.lengths]).take(symbols)
 
     def expand(self, symbols: np.ndarray, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` to before ``stop`` of those that the symbols stand for.
 
-        The lengths of the rules tell where every part lands, so parts outside are never expanded.
+        The lengths of the rules tell which symbols cover that range, and each different one of
+        them is expanded once.
         """
-        length_of = self.lengths_of(np.arange(self.n_terminals + len(self.left)))
-        offsets = offsets_of(length_of[symbols])
-        stop = int(offsets[-1]) if stop is None else stop
-        is_partial = stop - start < offsets[-1]
-        ids, position = np.empty(stop - start, np.uint32), offsets[:-1] - start
+        offsets = offsets_of(self.lengths_of(symbols))
+        stop = offsets[-1] if stop is None else stop
+        first = np.searchsorted(offsets, start, "right") - 1
+        covering = symbols[first : np.searchsorted(offsets, stop)]
+        is_used = np.bincount(covering) > 0
+        ids = self._spell(np.flatnonzero(is_used)).take((np.cumsum(is_used) - 1)[covering]).values
+        return ids[start - offsets[first] : stop - offsets[first]]
+
+    def _spell(self, symbols: np.ndarray) -> Ragged:
+        """The ids of each symbol. Both halves of a rule know their place from the left's length."""
+        offsets = offsets_of(self.lengths_of(symbols))
+        ids, position = np.empty(offsets[-1], np.uint32), offsets[:-1]
         while len(symbols):
-            if is_partial:
-                inside = (position < len(ids)) & (position + length_of[symbols] > 0)
-                symbols, position = symbols[inside], position[inside]
             is_rule = symbols >= self.n_terminals
-            terminals, rules = np.flatnonzero(~is_rule), np.flatnonzero(is_rule)
-            ids[position[terminals]] = symbols[terminals]
-            rule, position = symbols[rules].astype(np.int64) - self.n_terminals, position[rules]
-            left = self.left[rule]
-            symbols = np.concatenate([left, self.right[rule]])
-            position = np.concatenate([position, position + length_of[left]])
-        return ids
+            ids[position[~is_rule]] = symbols[~is_rule]
+            rule, position = symbols[is_rule] - self.n_terminals, position[is_rule]
+            symbols = np.concatenate([self.left[rule], self.right[rule]])
+            position = np.concatenate([position, position + self.lengths_of(self.left[rule])])
+        return Ragged(ids, offsets)
 
 
 def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT) -> tuple[Grammar, np.ndarray]:
-    """A grammar and the symbols that expand to ``ids``. No pair of them occurs ``min_count`` times."""
+    """A grammar, and symbols that expand to ``ids`` and hold no pair ``min_count`` times."""
     n_terminals = int(ids.max(initial=0)) + 1
-    if len(ids) > MAX_TOKENS or n_terminals > MAX_TERMINALS or min_count < 2:
-        raise ValueError("too many or too large ids for one grammar, or a count below two")
-    symbols = ids.astype(np.int32)
     length_of = np.ones(n_terminals, np.int64)
     rules = [np.zeros(0, np.int64)]
 
-    # A pair that is rare stays rare, so only those that were frequent or are new are counted again.
-    is_open = np.ones(len(symbols), bool)
-    while True:
-        positions, pairs, counts = _frequent_pairs(symbols, np.flatnonzero(is_open[:-1]), min_count)
-        if not len(pairs):
-            break
-        replaced, rule, new_pairs = _choose(positions, pairs, counts, len(symbols), min_count)
-        symbols[replaced] = len(length_of) + rule
-        new_lengths = length_of[new_pairs >> FIELD_BITS] + length_of[new_pairs & FIELD_MASK]
-        length_of = np.concatenate([length_of, new_lengths])
-        rules.append(new_pairs)
-
-        is_open[:] = False
-        is_open[positions] = is_open[replaced - 1] = True
-        is_open[:-1] |= symbols[1:] == symbols[:-1]
-        symbols, is_open = _without(replaced + 1, symbols, is_open)
+    # Whatever forms across a rare pair is rare too. So only the open pairs, which were frequent,
+    # are counted again, and a symbol between two closed pairs is set aside as final.
+    symbols, place = ids.astype(np.int32), np.arange(len(ids), dtype=np.int32)
+    positions, final = np.arange(len(ids) - 1), np.full(len(ids), USED_UP, np.int32)
+    while len(symbols):
+        pairs, ranks, is_open = _rank_pairs(symbols, positions, min_count)
+        replaced, rule, new = _choose(pairs, ranks, min_count)
+        symbols[replaced], symbols[1:][replaced] = len(length_of) + rule, USED_UP
+        length_of = np.concatenate([length_of, length_of[new >> 32] + length_of[new & LOW_HALF]])
+        rules.append(new)
+
+        is_live = is_open[:-1] | is_open[1:]
+        closed, live = np.flatnonzero(~is_live), np.flatnonzero(is_live & (symbols != USED_UP))
+        final[place.take(closed)] = symbols.take(closed)
+        symbols, place = symbols.take(live), place.take(live)
+        positions = np.flatnonzero(is_open.take(live[1:]))
 
     pairs = np.concatenate(rules)
-    grammar = Grammar(n_terminals, pairs >> FIELD_BITS, pairs & FIELD_MASK, length_of[n_terminals:])
-    return grammar, symbols
-
-
-def _without(positions: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
-    """Numpy copies long stretches fastest by a mask, and scattered elements by their indices."""
-    kept = np.ones(len(arrays[0]), bool)
-    kept[positions] = False
-    if len(positions) > len(kept) // 16:
-        kept = np.flatnonzero(kept)
-    return [array[kept] for array in arrays]
+    grammar = Grammar(n_terminals, pairs >> 32, pairs & LOW_HALF, length_of[n_terminals:])
+    return grammar, final.take(np.flatnonzero(final != USED_UP))
 
 
-def _frequent_pairs(
+def _rank_pairs(
     symbols: np.ndarray, positions: np.ndarray, min_count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions of the frequent pairs, grouped by pair; those pairs; and their counts."""
-    left, right = symbols.take(positions).astype(np.int64), symbols[1:].take(positions)
-    keys = (left << FIELD_BITS | right) << FIELD_BITS | positions
+    """The frequent pairs among those at ``positions``, with the most frequent last.
+
+    Also, for the gap before each symbol and after the last, the rank from 1 of the pair that could
+    be replaced there, and whether a frequent pair spans it. Equal counts are ranked by a hash, so
+    that a long repeated passage shrinks everywhere at once.
+    """
+    left, right = symbols.take(positions), symbols[1:].take(positions)
+    pair, pairs = _hash_table(left.astype(np.int64) << 32 | right)
 
     # In a run of one symbol, only every other pair can be replaced.
     twins = np.flatnonzero(left == right)
     run_lengths = np.diff(run_offsets(positions[twins] - np.arange(len(twins))))
     overlapping = twins[ranges(0, run_lengths) % 2 == 1]
-    keys[overlapping] = -1
-    keys.sort()
-    keys = keys[len(overlapping) :]
+    counts = np.bincount(pair)
+    np.subtract.at(counts, pair[overlapping], 1)
 
-    edges = run_offsets(keys >> FIELD_BITS)
-    counts = np.diff(edges)
     frequent = np.flatnonzero(counts >= min_count)
-    starts, counts = edges[frequent], counts[frequent]
-    return keys.take(ranges(starts, counts)) & FIELD_MASK, keys[starts] >> FIELD_BITS, counts
+    tie_breaks = mix(pairs[frequent].view(np.uint64)).view(np.int64) & LOW_HALF
+    frequent = frequent[np.argsort(counts[frequent] << 32 | tie_breaks)]
+    rank_of_pair = np.zeros(len(pairs), np.int32)
+    rank_of_pair[frequent] = np.arange(1, len(frequent) + 1)
 
+    ranks = np.zeros(len(symbols) + 1, np.int32)
+    ranks[1:][positions] = rank_of_pair.take(pair)
+    is_open = ranks > 0
+    ranks[1:][positions[overlapping]] = 0
+    return pairs[frequent], ranks, is_open
 
-def _choose(
-    positions: np.ndarray, pairs: np.ndarray, counts: np.ndarray, n_symbols: int, min_count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions to replace, the number of the new rule for each, and the rules' pairs.
 
-    Equal counts are ordered by a hash, so that a long repeated passage shrinks everywhere at once.
+def _hash_table(keys: np.ndarray, factor: int = int(GOLDEN)) -> tuple[np.ndarray, np.ndarray]:
+    """A slot for each key, and the table of the slots' keys, some slots being unused.
+
+    All keys are written at once. Those that lose their slot to another go to a further table.
     """
-    rank = np.empty(len(pairs), np.int32)
-    rank[np.lexsort((mix(pairs.view(np.uint64)), counts))] = np.arange(1, len(pairs) + 1)
-    priority = np.zeros(n_symbols + 1, np.int32)
-    priority[1:][positions] = np.repeat(rank, counts)
-    wins = ((priority[1:-1] > priority[:-2]) & (priority[1:-1] > priority[2:])).take(positions)
-
-    n_wins = np.add.reduceat(wins, offsets_of(counts)[:-1], dtype=np.int64)
-    pays = n_wins >= min_count
-    replaced = positions.take(np.flatnonzero(wins & np.repeat(pays, counts)))
-    return replaced, owners(n_wins[pays]), pairs[pays]
+    n_bits = max(len(keys).bit_length() - 1, 12)
+    slots = (keys.view(np.uint64) * np.uint64(factor) >> np.uint64(64 - n_bits)).view(np.int64)
+    table = np.zeros(1 << n_bits, np.int64)
+    table[slots] = keys
+    lost = np.flatnonzero(table.take(slots) != keys)
+    if not len(lost):
+        return slots, table
+    further_slots, further_table = _hash_table(keys.take(lost), factor * int(GOLDEN) % 2**64)
+    slots[lost] = len(table) + further_slots
+    return slots, np.concatenate([table, further_table])
+
+
+def _choose(
+    pairs: np.ndarray, ranks: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions to replace, the number of the new rule for each, and the rules' pairs."""
+    winners = np.flatnonzero((ranks[1:-1] > ranks[:-2]) & (ranks[1:-1] > ranks[2:]))
+    pair = ranks[1:].take(winners).astype(np.int64) - 1
+    pays = np.bincount(pair, minlength=len(pairs)) >= min_count
+    chosen = pays.take(pair)
+    return winners[chosen], (np.cumsum(pays) - 1).take(pair[chosen]), pairs[pays]

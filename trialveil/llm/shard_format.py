@@ -23,10 +23,11 @@ import numpy as np
 import pyarrow as pa
 
 from trialveil.llm.arrays import offsets_of
-from trialveil.llm.grammar import MAX_TOKENS, Grammar, compress
+from trialveil.llm.grammar import Grammar, compress
 from trialveil.llm.texts import Ragged
 
 MAGIC = b"REPAIR01"
+BLOCK_TOKENS = 1 << 20
 SYMBOLS_PER_MARK = 64
 
 ARRAY_HEADER = "<QB"
@@ -36,7 +37,7 @@ TRAILER = "<Q8s"
 class ShardWriter:
     """Writes documents to a stream, holding back at most one block of ids."""
 
-    def __init__(self, stream: BinaryIO, block_tokens: int = MAX_TOKENS):
+    def __init__(self, stream: BinaryIO, block_tokens: int = BLOCK_TOKENS):
         self.n_documents = self.n_tokens = self.n_rules = self.n_symbols = 0
         self._stream = stream
         self._block_tokens = block_tokens

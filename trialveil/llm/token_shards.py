@@ -19,8 +19,7 @@ from tokenizers import Tokenizer
 from trialveil.llm.arrays import offsets_of
 from trialveil.llm.byte_level import PieceEncoder, TokenizerFile, byte_symbols
 from trialveil.llm.files import new_output_folder, open_file, published
-from trialveil.llm.grammar import MAX_TOKENS
-from trialveil.llm.shard_format import ShardReader, ShardWriter
+from trialveil.llm.shard_format import BLOCK_TOKENS, ShardReader, ShardWriter
 from trialveil.llm.staging import broadcast, staged
 from trialveil.llm.texts import Ragged, slices
 from trialveil.filesystem import FileSystem
@@ -80,7 +79,7 @@ def write_token_shards(
     end_id: int,
     tokenizer_path: str | None = None,
     shard_tokens: int = SHARD_TOKENS,
-    block_tokens: int = MAX_TOKENS,
+    block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """Write the ids of each whole ``text``, then ``end_id``, in ascending order of ``doc_id``.
 
@@ -116,10 +115,11 @@ def write_token_shards(
             counts = {count: [getattr(shard, count)] for count in SHARD_COUNTS}
             yield pa.record_batch({"shard": [name]} | counts)
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = staged(ordered.mapInArrow(write, SHARD_COLUMNS))
+    valid = ordered.withColumn("text", F.make_valid_utf8("text"))
+    shards = staged(valid.mapInArrow(write, SHARD_COLUMNS))
 
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     manifest = shards.withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
@@ -140,7 +140,7 @@ def read_token_shards(spark: SparkSession, folder: str, *, packed: bool = False)
             with open_file(f"{root}/{entry['shard']}") as file:
                 shard = ShardReader(file)
                 documents, lengths = shard.documents(), np.diff(shard.doc_offsets)
-                for rows in slices(lengths, MAX_TOKENS):
+                for rows in slices(lengths, BLOCK_TOKENS):
                     values = np.concatenate(list(itertools.islice(documents, len(lengths[rows]))))
                     ids = Ragged(values.view(np.int32), offsets_of(lengths[rows]))
                     columns = {
