@@ -48,25 +48,28 @@ class Codec:
         Null and empty texts have no ids. No special token is added, but one that is spelled out in
         a text gets its id. Bytes that are not UTF-8 count as the replacement character.
         """
-        shared, lexicon_name = self._vocabulary, self.lexicon_url.rpartition("/")[2]
+        shared, lexicon_url = self._vocabulary, self.lexicon_url
 
-        @F.arrow_udf("binary" if packed else "array<int>")
+        @F.arrow_udf(_type_of_ids(packed))
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary, lexicon = shared.value, Lexicon(SparkFiles.get(lexicon_name))
+            return (_column_of(ids, packed) for ids in _encoded(batches, shared.value, lexicon_url))
 
-            def encode_pieces(pieces: Ragged) -> Ragged:
-                known, known_ids = lexicon.look_up(pieces)
-                unseen = np.delete(np.arange(len(pieces)), known)
-                unseen_ids = vocabulary.encode_pieces(pieces.take(unseen))
-                order = np.argsort(np.concatenate([known, unseen]), kind="stable")
-                return concatenated([known_ids, unseen_ids], np.int32).take(order)
+        return encode(F.make_valid_utf8(text))
 
-            encoder = PieceEncoder(list(vocabulary.added), encode_pieces)
-            for texts in batches:
-                for _, ids in encoder.encode(texts):
-                    yield ids.to_binary().cast(pa.binary()) if packed else ids.to_lists()
+    def round_trip(self, text: Column, *, packed: bool = False) -> Column:
+        """A struct of a text's ``token_ids`` and the ``decoded`` text of those ids.
 
-        return encode(F.make_valid_utf8(text))
+        Chaining :meth:`encode` and :meth:`decode` gives the same, with two workers for each task.
+        """
+        shared, lexicon_url = self._vocabulary, self.lexicon_url
+
+        @F.arrow_udf(f"token_ids {_type_of_ids(packed)}, decoded string")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in _encoded(batches, shared.value, lexicon_url):
+                both = {"token_ids": _column_of(ids, packed), "decoded": shared.value.decode(ids)}
+                yield pa.record_batch(both).to_struct_array()
+
+        return round_trip(F.make_valid_utf8(text))
 
     def decode(self, ids: Column) -> Column:
         """The text of ids in either form, with special tokens spelled out.
@@ -120,12 +123,37 @@ def piece_counts(documents: DataFrame, added_tokens: list[bytes], max_bytes: int
             words, counts = pa.chunked_array(map(Ragged.to_binary, pieces)).value_counts().flatten()
             counted = pa.record_batch({"piece": words.cast(pa.binary()), "count": counts})
             yield counted.filter(pc.less_equal(pc.binary_length(words), max_bytes))
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.make_valid_utf8("text").alias("text"))
     partial = texts.mapInArrow(count, "piece binary, count long")
     return partial.groupBy("piece").agg(F.sum("count").alias("count"))
 
 
+def _encoded(
+    batches: Iterator[pa.Array], vocabulary: Vocabulary, lexicon_url: str
+) -> Iterator[Ragged]:
+    lexicon = Lexicon(SparkFiles.get(lexicon_url.rpartition("/")[2]))
+
+    def encode_pieces(pieces: Ragged) -> Ragged:
+        known, known_ids = lexicon.look_up(pieces)
+        unseen = np.delete(np.arange(len(pieces)), known)
+        unseen_ids = vocabulary.encode_pieces(pieces.take(unseen))
+        order = np.argsort(np.concatenate([known, unseen]), kind="stable")
+        return concatenated([known_ids, unseen_ids], np.int32).take(order)
+
+    encoder = PieceEncoder(list(vocabulary.added), encode_pieces)
+    return (ids for texts in batches for _, ids in encoder.encode(texts))
+
+
+def _type_of_ids(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
+
+
+def _column_of(ids: Ragged, packed: bool) -> pa.Array:
+    return ids.to_binary().cast(pa.binary()) if packed else ids.to_lists()
+
+
 def _ids_of(column: pa.Array) -> Ragged:
     if pa.types.is_nested(column.type):
         return values_of(column)

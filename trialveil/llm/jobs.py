@@ -116,13 +116,13 @@ def join_similar_documents(spark: SparkSession, source: Location) -> DataFrame:
 def encode_and_decode(spark: SparkSession, source: Location) -> DataFrame:
     """Per document, digests of its token ids and of the text that they decode to."""
     documents = open_source(spark, source).read("documents")
-    codec = bpe.build_codec(documents)
-    ids = codec.encode(F.col("text"), packed=True)
-    return documents.select("doc_id", ids.alias("token_ids")).select(
+    coded = bpe.build_codec(documents).round_trip(F.col("text"), packed=True)
+    both = documents.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
+    return both.select(
         "doc_id",
         _n_tokens(),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
