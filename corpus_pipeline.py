@@ -52,14 +52,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document its ``token_ids``, their number, and whether they decode to its text again."""
-    codec = bpe.build_codec(docs)
     text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", F.md5(text).alias("md5"), codec.encode(text).alias("token_ids"))
-    return encoded.select(
+    coded = docs.select("doc_id", "text", bpe.build_codec(docs).round_trip(text).alias("coded"))
+    return coded.select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.md5(codec.decode(F.col("token_ids"))) == F.col("md5")).alias("round_trips"),
+        "coded.token_ids",
+        F.size("coded.token_ids").cast("long").alias("n_tokens"),
+        (F.col("coded.decoded") == text).alias("round_trips"),
     )
 
 
