@@ -19,8 +19,8 @@ def by_brute_force(rows):
         n_shared = len(sets[a] & sets[b])
         return 5 * n_shared >= 4 * (len(sets[a]) + len(sets[b]) - n_shared)
 
-    classes = classes_by_brute_force([id_ for id_, _ in rows], is_link)
-    return [(id_, class_id, n_links, id_ == class_id) for id_, n_links, class_id in classes.elements()]
+    classes = classes_by_brute_force([id_ for id_, _ in rows], is_link).elements()
+    return [(id_, class_id, n_links, id_ == class_id) for id_, n_links, class_id in classes]
 
 
 def test_classes_equal_brute_force_with_deep_splits_and_many_tiles(spark):
@@ -41,7 +41,7 @@ def test_classes_equal_brute_force_with_deep_splits_and_many_tiles(spark):
 
 
 def test_pairs_exactly_at_the_threshold_are_found_as_often_as_promised(spark):
-    texts = [[f"p{pair}w{i}" for i in range(n_words)] for pair in range(500) for n_words in (44, 54)]
+    texts = [[f"p{pair}w{i}" for i in range(size)] for pair in range(500) for size in (44, 54)]
     corpus = documents(spark, enumerate(map(" ".join, texts)))
     (share,) = similarity_classes(corpus, JoinSettings(recall=0.9)).agg(F.avg("n_links")).first()
     assert 0.87 <= share < 1
@@ -54,8 +54,8 @@ def test_odd_rows(spark):
     rows += [(None, "alone")]
     corpus = documents(spark, rows, "row", "digest_high", "id_hash")
     assert_rows(similarity_classes(corpus), *by_brute_force(rows))
-    kept = [rows[index] for index in (0, 3, 6, 7, 9, 10)]
-    assert_rows(drop_near_duplicates(corpus), *((*r, "row", "digest_high", "id_hash") for r in kept))
+    kept = [(*rows[index], "row", "digest_high", "id_hash") for index in (0, 3, 6, 7, 9, 10)]
+    assert_rows(drop_near_duplicates(corpus), *kept)
 
 
 def test_no_documents(spark):

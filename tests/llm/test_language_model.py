@@ -30,13 +30,18 @@ def seatings(n_customers):
         yield from ([*sizes[:i], size + 1, *sizes[i + 1 :]] for i, size in enumerate(sizes))
 
 
+def many_draws(customers, rate, discount, n_draws):
+    dishes = np.full(n_draws, customers), np.full(n_draws, rate)
+    return draw_tables(*dishes, discount, np.random.default_rng(0))
+
+
 def test_drawn_tables_follow_the_enumeration_of_all_seatings():
     discount, rate, n_draws = 0.6, 1.3, 100_000
     weights = np.zeros(8)
     for sizes in seatings(7):
         joins = math.prod(seated - discount for size in sizes for seated in range(1, size))
         weights[len(sizes)] += joins * rate ** len(sizes)
-    drawn = draw_tables(np.full(n_draws, 7), np.full(n_draws, rate), discount, np.random.default_rng(0))
+    drawn = many_draws(7, rate, discount, n_draws)
     assert np.bincount(drawn) / n_draws == pytest.approx(weights / weights.sum(), abs=0.005)
 
 
@@ -47,14 +52,15 @@ def test_the_approximation_for_many_customers_is_close(discount, rate):
     weights = log_stirling_numbers(200, discount)[200] + options * math.log(rate)
     chances = np.exp(weights - np.logaddexp.reduce(weights))
     mean = chances @ options
-    drawn = draw_tables(np.full(20_000, 200), np.full(20_000, rate), discount, np.random.default_rng(0))
+    drawn = many_draws(200, rate, discount, 20_000)
     assert drawn.mean() == pytest.approx(mean, rel=0.02, abs=0.2)
-    assert drawn.std() == pytest.approx(math.sqrt(chances @ (options - mean) ** 2), rel=0.1, abs=0.2)
+    deviation = math.sqrt(chances @ (options - mean) ** 2)
+    assert drawn.std() == pytest.approx(deviation, rel=0.1, abs=0.2)
 
 
 @pytest.fixture(scope="module")
 def chain_texts():
-    """Made-up texts in which the two words before a word mostly decide it. One pair is everywhere."""
+    """Made-up texts in which two words mostly decide the next. One pair is everywhere."""
     draw, words = random.Random(0), vocabulary(12)
     texts = []
     for _ in range(300):
@@ -86,7 +92,9 @@ def test_scores_equal_interpolated_discounting_where_only_one_seating_is_possibl
 
     def chance(previous, word):
         root = (0.25 * (word != "new") + (1 + 0.75 * 4) / 5) / 5
-        return (0.25 * (follows[previous] == word) + 1.75 * root) / 2 if previous in follows else root
+        if previous not in follows:
+            return root
+        return (0.25 * (follows[previous] == word) + 1.75 * root) / 2
 
     expected = {}
     for doc_id, text in rows:
@@ -102,7 +110,8 @@ def test_counts_and_base_scores_of_odd_rows_equal_brute_force(spark, chain_texts
     sampling = Sampling(cell_tokens=20_000, **QUICK)
     scored = score_documents(corpus, F.col("doc_id") % 3 != 0, sampling).collect()
 
-    counts = Counter(t for id_, text in rows if id_ is not None and id_ % 3 for t in tokens_of(text))
+    training = [text for id_, text in rows if id_ is not None and id_ % 3]
+    counts = Counter(token for text in training for token in tokens_of(text))
     assert Counter(row.doc_id for row in scored) == Counter(id_ for id_, _ in rows)
     for row in scored:
         tokens = tokens_of(dict(rows)[row.doc_id])
@@ -110,7 +119,8 @@ def test_counts_and_base_scores_of_odd_rows_equal_brute_force(spark, chain_texts
         assert row.held_out == (row.doc_id is None or row.doc_id % 3 == 0)
         assert (row.n_tokens, row.train_tokens) == (len(tokens), counts.total())
         assert row.n_known == sum(token in counts for token in tokens)
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / size) for t in tokens))
+        base_score = sum(math.log10((counts[token] + 1) / size) for token in tokens)
+        assert row.base_score == pytest.approx(base_score)
         assert row.score < 0 and row.perplexity == pytest.approx(10 ** (-row.score / len(tokens)))
 
 

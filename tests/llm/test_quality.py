@@ -75,8 +75,8 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark):
     kept = [(*row, "score", "target", "values") for row in rows if row[1] == good]
     assert_rows(keep_good_documents(corpus, model), *kept)
 
-    scored = documents(spark, enumerate(AWKWARD_TEXTS)).select("text", quality_score(F.col("text"), model))
-    scores = dict(scored.collect())
+    awkward = documents(spark, enumerate(AWKWARD_TEXTS))
+    scores = dict(awkward.select("text", quality_score(F.col("text"), model)).collect())
     assert scores[None] == scores[""] and all(0 <= score <= 1 for score in scores.values())
 
 

@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with a memory-mapped lexicon of frequent words.
 
 Spark counts the pieces of the corpus. The most frequent are compiled with their ids into a minimal
-transducer, which each executor fetches once and maps into memory. Any other piece is merged exactly,
-so the ids equal those of the ``tokenizers`` library whatever the lexicon holds.
+transducer, which each executor fetches once and maps into memory. Any other piece is merged
+exactly, so the ids equal those of the ``tokenizers`` library whatever the lexicon holds.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ class Codec:
 
         @F.arrow_udf(_type_of_ids(packed))
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (_column_of(ids, packed) for ids in _encoded(batches, shared.value, lexicon_url))
+            return (ids.to_column(packed) for ids in _encoded(batches, shared.value, lexicon_url))
 
         return encode(F.make_valid_utf8(text))
 
@@ -66,7 +66,7 @@ class Codec:
         @F.arrow_udf(f"token_ids {_type_of_ids(packed)}, decoded string")
         def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for ids in _encoded(batches, shared.value, lexicon_url):
-                both = {"token_ids": _column_of(ids, packed), "decoded": shared.value.decode(ids)}
+                both = {"token_ids": ids.to_column(packed), "decoded": shared.value.decode(ids)}
                 yield pa.record_batch(both).to_struct_array()
 
         return round_trip(F.make_valid_utf8(text))
@@ -150,10 +150,6 @@ def _type_of_ids(packed: bool) -> str:
     return "binary" if packed else "array<int>"
 
 
-def _column_of(ids: Ragged, packed: bool) -> pa.Array:
-    return ids.to_binary().cast(pa.binary()) if packed else ids.to_lists()
-
-
 def _ids_of(column: pa.Array) -> Ragged:
     if pa.types.is_nested(column.type):
         return values_of(column)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -152,7 +152,7 @@ class PieceEncoder:
             yield rows, Ragged(ids.values, ids.offsets[first_pieces])
 
     def _number(self, pieces: Ragged) -> np.ndarray:
-        """Where the ids of each piece are stored. Those that are not remembered are encoded first."""
+        """Where the ids of each piece are stored. Pieces not remembered are encoded first."""
         if len(self._ids) > 2 * len(self._table):
             self._forget()
         keys = _exact_keys(pieces)

@@ -166,7 +166,7 @@ def _item_seeds(benchmark: DataFrame, winnower: Winnower) -> DataFrame:
 
 
 def _document_seeds(documents: DataFrame, items: DataFrame, winnower: Winnower) -> DataFrame:
-    """Each document's word count, and those of its fingerprints that pass the benchmark's bitmap."""
+    """Each document's word count, and those of its fingerprints that pass the bitmap."""
     short = items.select("width").where(F.col("width") < winnower.window).distinct()
     short_widths = [width for (width,) in short.collect()]
     bitmap = documents.sparkSession.sparkContext.broadcast(_bitmap(items))
@@ -229,7 +229,7 @@ def _merged(spans: Column) -> Column:
 
     def join(bounds: Column) -> Column:
         starts, stops = bounds.starts, bounds.stops
-        opens = F.filter(starts, lambda start, i: start > F.coalesce(F.get(stops, i - 1), F.lit(-1)))
+        opens = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(stops, i - 1)))
         closes = F.filter(stops, lambda stop, i: stop < F.coalesce(F.get(starts, i + 1), stop + 1))
         return F.zip_with(opens, closes, lambda a, b: F.struct(a.alias("start"), b.alias("stop")))
 

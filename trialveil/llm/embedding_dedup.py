@@ -104,10 +104,10 @@ def link_similar_vectors(
         raise ConfigurationError("the cosine threshold and the recall must lie between 0 and 1")
     label, vector = F.col("label"), F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    is_usable = (label.isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)).eqNullSafe(True)
+    usable = embeddings.where(label.isNotNull() & is_finite & F.exists(vector, lambda x: x != 0))
     keyed = [F.col("vec_id").alias("id"), *digest(label, vector)]
     space = F.xxhash64(label, F.size(vector)).alias("space")
-    nodes = merge_copies(embeddings.where(is_usable).select(*keyed, space, vector), "space", "embedding")
+    nodes = merge_copies(usable.select(*keyed, space, vector), "space", "embedding")
 
     (largest,) = nodes.groupBy("space").count().agg(F.max("count")).first()
     search = Search.calibrated(threshold, recall, (largest or 0) / cell_rows, seed)
@@ -140,7 +140,8 @@ def _cell_members(nodes: DataFrame, search: Search) -> DataFrame:
 
     sketched = nodes.select("node", "copies", "space", "embedding", sketch("embedding").alias("s"))
     swept = sketched.select("*", "s.*", F.posexplode("s.cells").alias("sweep", "cell"))
-    return swept.withColumn("bucket", F.xxhash64("space", "sweep", "cell")).drop("s", "space", "cell")
+    bucket = F.xxhash64("space", "sweep", "cell")
+    return swept.withColumn("bucket", bucket).drop("s", "space", "cell")
 
 
 def _sweep(search: Search, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ from trialveil.functions.text import named
 from trialveil.llm.shingles import min_hashes, overlaps, shingles
 from trialveil.llm.similarity_graph import classify, link_tiles, merge_copies, sides, tiled
 from trialveil.llm.staging import DIGEST, digest, staged
-from trialveil.llm.texts import Ragged, text_slices, values_of
+from trialveil.llm.texts import CACHED_SLICE_BYTES, Ragged, text_slices, values_of
 from trialveil.operators.frames import union_all
 from trialveil.operators.joins import lookup_join, narrowed_to
 
@@ -39,9 +39,6 @@ DEPTH_STEP = 2
 # A block holds this many bytes of text per document that it may have.
 BLOCK_BYTES_PER_ROW = 4096
 
-# The hashes of this much text stay in the processor's cache while all permutations pass over them.
-SIGNING_SLICE_BYTES = 1 << 18
-
 # Two texts that meet in this many buckets, and mostly each other, are taken to be very close.
 MIN_MEETINGS = 8
 
@@ -103,7 +100,9 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
     return classified.select("doc_id", "class_id", "n_links", is_kept.alias("kept"))
 
 
-def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, settings: JoinSettings = JoinSettings()
+) -> DataFrame:
     """Exactly one row, with all its columns, of each of the :func:`similarity_classes`."""
     keepers = _classes(documents, settings).where("is_first")
     keys = staged(keepers.select(*DIGEST, F.xxhash64("first_id").alias("id_hash")))
@@ -118,7 +117,7 @@ def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     @F.arrow_udf("array<int>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = (texts[rows] for rows in text_slices(texts, SIGNING_SLICE_BYTES))
+            parts = (texts[rows] for rows in text_slices(texts, CACHED_SLICE_BYTES))
             sets = (shingles(part, settings.width) for part in parts)
             tokens = np.concatenate([min_hashes(part, N_TOKENS, settings.seed) for part in sets])
             yield Ragged.of_matrix(tokens.view(np.int32)).to_lists()

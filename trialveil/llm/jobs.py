@@ -1,8 +1,8 @@
 """Each operator applied to the stored tables of a source, with its production settings.
 
 A source is a folder with the Parquet tables ``documents``, ``labels``, ``benchmark``,
-``embeddings``, ``pages`` and ``conversations``. Where an operator's output is bulky, its job returns
-sizes and digests, by which a run can be compared with another.
+``embeddings``, ``pages`` and ``conversations``. Where an operator's output is bulky, its job
+returns sizes and digests, by which a run can be compared with another.
 """
 
 from __future__ import annotations

@@ -39,7 +39,8 @@ def overlaps(sets: Ragged, left: np.ndarray, right: np.ndarray) -> tuple[np.ndar
         position = np.full(len(sets), -1)
         position[side] = np.arange(len(side))
         held = np.flatnonzero((position[owner] >= 0) & is_shared[token])
-        return Ragged(position[owner[held]], offsets_of(np.bincount(token[held], None, len(tokens))))
+        n_holders = np.bincount(token[held], minlength=len(tokens))
+        return Ragged(position[owner[held]], offsets_of(n_holders))
 
     lefts, rights = holders(left), holders(right)
     n_pairs = lefts.lengths * rights.lengths

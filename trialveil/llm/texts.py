@@ -18,6 +18,9 @@ from trialveil.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges
 
 SLICE_BYTES = 1 << 20
 
+# The hashes of this much text stay in the processor's cache over many passes.
+CACHED_SLICE_BYTES = 1 << 18
+
 # What a row weighs besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
 
@@ -55,6 +58,10 @@ class Ragged:
         """For each value, the number of its text."""
         return owners(self.lengths)
 
+    @classmethod
+    def of_one(cls, values: np.ndarray) -> Ragged:
+        return cls(values, np.array([0, len(values)]))
+
     @classmethod
     def of_matrix(cls, matrix: np.ndarray) -> Ragged:
         return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
@@ -66,6 +73,10 @@ class Ragged:
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
+    def to_column(self, packed: bool) -> pa.Array:
+        """The sequences as Spark's arrays or, ``packed``, as its binary values."""
+        return self.to_binary().cast(pa.binary()) if packed else self.to_lists()
+
     def to_binary(self) -> pa.Array:
         """The bytes of each sequence, without copying them."""
         buffers = map(pa.py_buffer, (self.offsets * self.values.itemsize, self.values.view("u1")))

@@ -146,7 +146,7 @@ def read_token_shards(spark: SparkSession, folder: str, *, packed: bool = False)
                     columns = {
                         "doc_id": shard.doc_ids[rows],
                         "start": entry["start"] + shard.doc_offsets[rows],
-                        "token_ids": ids.to_binary().cast(pa.binary()) if packed else ids.to_lists(),
+                        "token_ids": ids.to_column(packed),
                     }
                     yield pa.record_batch(columns)
 
