@@ -1,7 +1,10 @@
+import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from trialveil.llm.arrays import mix, numbered
 from trialveil.llm.texts import ngram_hashes, text_slices, word_hashes
 
 TEXTS = st.lists(st.none() | st.text("abAB é\n\x00", max_size=40), max_size=6)
@@ -22,3 +25,9 @@ def test_ngrams_have_equal_hashes_exactly_if_they_have_equal_words(texts, width)
 def test_a_text_longer_than_a_slice_stays_whole():
     texts = pa.array(["a" * 10, None, "b" * 1000, "c"])
     assert list(text_slices(texts, 200)) == [slice(0, 2), slice(2, 3), slice(3, 4)]
+
+
+@pytest.mark.parametrize("dtype", [np.int64, np.uint64])
+def test_numbering_by_hashing_equals_numbering_by_sorting(dtype):
+    values = mix(np.random.default_rng(0).integers(20_000, size=50_000, dtype="u8")).view(dtype)
+    assert all(map(np.array_equal, numbered(values), np.unique(values, return_inverse=True)))

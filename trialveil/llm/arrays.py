@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -55,9 +54,32 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_offsets(ordered)[:-1]]
 
 
+def hash_table(keys: np.ndarray, factor: int = int(GOLDEN)) -> tuple[np.ndarray, np.ndarray]:
+    """A slot for each key, and the table of the slots' keys, some slots being unused.
+
+    All keys are written at once. Those that lose their slot to another go to a further table.
+    """
+    n_bits = max(len(keys).bit_length() - 1, 12)
+    slots = (keys.view(np.uint64) * np.uint64(factor) >> np.uint64(64 - n_bits)).view(np.int64)
+    table = np.zeros(1 << n_bits, keys.dtype)
+    table[slots] = keys
+    lost = np.flatnonzero(table.take(slots) != keys)
+    if not len(lost):
+        return slots, table
+    further_slots, further_table = hash_table(keys.take(lost), factor * int(GOLDEN) % 2**64)
+    slots[lost] = len(table) + further_slots
+    return slots, np.concatenate([table, further_table])
+
+
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different values in ascending order, and each value's position among them."""
+    """The different 64-bit values in ascending order, and each value's position among them."""
     if len(values) < MIN_HASHED_VALUES:
         return np.unique(values, return_inverse=True)
-    numbers, different = pd.factorize(values, sort=True)
-    return different, numbers
+    slots, table = hash_table(np.ascontiguousarray(values))
+    is_used = np.zeros(len(table), bool)
+    is_used[slots] = True
+    used = np.flatnonzero(is_used)
+    used = used.take(np.argsort(table.take(used)))
+    number_of_slot = np.empty(len(table), np.int64)
+    number_of_slot[used] = np.arange(len(used))
+    return table.take(used), number_of_slot.take(slots)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from trialveil.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, run_offsets
+from trialveil.llm.arrays import hash_table, mix, offsets_of, ranges, run_offsets
 from trialveil.llm.texts import Ragged
 
 # A rule costs two symbols and a length, so it pays from the fourth use on.
@@ -105,7 +105,7 @@ def _rank_pairs(
     that a long repeated passage shrinks everywhere at once.
     """
     left, right = symbols.take(positions), symbols[1:].take(positions)
-    pair, pairs = _hash_table(left.astype(np.int64) << 32 | right)
+    pair, pairs = hash_table(left.astype(np.int64) << 32 | right)
 
     # In a run of one symbol, only every other pair can be replaced.
     twins = np.flatnonzero(left == right)
@@ -127,23 +127,6 @@ def _rank_pairs(
     return pairs[frequent], ranks, is_open
 
 
-def _hash_table(keys: np.ndarray, factor: int = int(GOLDEN)) -> tuple[np.ndarray, np.ndarray]:
-    """A slot for each key, and the table of the slots' keys, some slots being unused.
-
-    All keys are written at once. Those that lose their slot to another go to a further table.
-    """
-    n_bits = max(len(keys).bit_length() - 1, 12)
-    slots = (keys.view(np.uint64) * np.uint64(factor) >> np.uint64(64 - n_bits)).view(np.int64)
-    table = np.zeros(1 << n_bits, np.int64)
-    table[slots] = keys
-    lost = np.flatnonzero(table.take(slots) != keys)
-    if not len(lost):
-        return slots, table
-    further_slots, further_table = _hash_table(keys.take(lost), factor * int(GOLDEN) % 2**64)
-    slots[lost] = len(table) + further_slots
-    return slots, np.concatenate([table, further_table])
-
-
 def _choose(
     pairs: np.ndarray, ranks: np.ndarray, min_count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

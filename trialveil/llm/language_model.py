@@ -1,120 +1,57 @@
 """Score documents with a hierarchical Pitman-Yor n-gram model that is learnt from the corpus.
 
-The model keeps every word and n-gram, and is never gathered in one place. N-grams are counted per
-block of text and dealt into *cells* of bounded size by the word before their last, with frequent
-words spread over several cells. In each iteration of the Gibbs sampler, cells reseat their dishes,
-and a shuffle by word then sums their tables and reseats the root. Between those exchanges, a cell
-works with the others' last totals, as in Newman et al., "Distributed algorithms for topic models".
-
-For scoring, each block asks the cells for its n-grams and gets back one sum per document.
+The model keeps every word and n-gram, and is never gathered in one place: ``ngram_cells`` counts it
+into cells, and ``gibbs`` samples their seating. For scoring, each block of text asks the cells for
+its n-grams and gets back one sum per document.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import astuple, dataclass, fields
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialveil.errors import ConfigurationError
-from trialveil.llm.arrays import GOLDEN, MIX_FIRST, numbered, run_offsets
+from trialveil.llm.arrays import owners, run_offsets
+from trialveil.llm.gibbs import Sampling, of_kind, sample_seatings
+from trialveil.llm.ngram_cells import Kind, Layout, count_into_cells, grams_of, plan_layout
 from trialveil.llm.parcels import (
+    FEW_LARGE_ROWS,
     PARCEL_SCHEMA,
     Mail,
     by_target,
-    compressed,
     decompressed,
     deliver,
     parcels,
     records_of,
 )
-from trialveil.llm.restaurants import REPORT, TOTALS, Cell, Prior, Root, gram_keys, seat_root
-from trialveil.llm.staging import DIGEST, broadcast, digest, staged
-from trialveil.llm.texts import ROW_BYTES, Ragged, padded, sliced, window_starts, word_hashes
+from trialveil.llm.restaurants import TOTALS, Cell, Root, gram_keys
+from trialveil.llm.staging import DIGEST, digest, staged
+from trialveil.llm.texts import CACHED_SLICE_BYTES, ROW_BYTES, Ragged, sliced, text_slices
 from trialveil.operators.frames import union_all
-from trialveil.operators.joins import lookup_join
-from trialveil.session import discard, settings
-
-# Keys for the padding before a text and for the token that ends it.
-START, END = GOLDEN, MIX_FIRST
+from trialveil.session import settings
 
-MIN_CELLS = 8
-CELLS_PER_SHARD = 2
-SAMPLES_PER_CELL = 1 << 12
-
-# At most this many words are spread over several cells, and this many cells over several tasks.
-MAX_SPREAD_WORDS = 1 << 20
+# At most this many cells are shared by several tasks.
 MAX_CROWDED_CELLS = 1000
 
-COUNTING_BLOCK_BYTES = 6 << 20
-
 # A block that is scored has at most 2**16 documents.
 SCORING_BLOCK_BYTES = ROW_BYTES << 16
 
-# Parcels are large rows, so Arrow batches and Parquet pages must hold few of them.
-FEW_LARGE_ROWS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(COUNTING_BLOCK_BYTES - (1 << 20)),
-    "spark.sql.parquet.columnarReaderBatchSize": "4",
-    "spark.sql.parquet.compression.codec": "zstd",
-    "parquet.page.size.row.check.min": "1",
-}
-
-# Kinds of parcels, in the order of their delivery. Sample ``i`` adds ``2 * i`` to its two kinds.
-GRAMS, CELL, REPORTS, ROOT, SEATING, ANSWERS = range(6)
-QUESTIONS, DOCUMENTS, SUMS = range(1 << 20, (1 << 20) + 3)
+SAMPLED_FIELDS = ("customers", "tables", "weight")
+SCORES = ("score", "base_score", "n_known")
 
 QUESTION = np.dtype([("gram", "u8"), ("document", "u2")])
-SCORES = ("score", "base_score", "n_known")
 SUM = np.dtype([("document", "u2"), ("score", "f8"), ("base_score", "f8"), ("n_known", "i4")])
 DOCUMENT = np.dtype([(name, "i8") for name in (*DIGEST, "n_tokens")])
 
 
-@dataclass(frozen=True)
-class Sampling:
-    """An ``order``-gram model, averaged over ``n_samples`` seatings after ``burn_in`` iterations.
-
-    An iteration has ``sweeps`` Gibbs sweeps in each cell. A cell covers about ``cell_tokens``
-    tokens. Scoring takes the cells in ``n_waves`` parts, which divides its need for disk space.
-    """
-
-    order: int = 2
-    prior: Prior = Prior()
-    burn_in: int = 1
-    n_samples: int = 3
-    sweeps: int = 3
-    cell_tokens: int = 1_500_000
-    n_waves: int = 3
-    seed: int = 0
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """Where n-grams live: after one of the ``frequent`` words, in ``spread`` adjacent cells."""
-
-    n_cells: int
-    frequent: pd.Index
-    spread: np.ndarray
-
-    @property
-    def n_shards(self) -> int:
-        return math.ceil(self.n_cells / CELLS_PER_SHARD)
-
-    def cells(self, grams: np.ndarray) -> np.ndarray:
-        previous, word = (grams[:, column] >> np.uint64(32) for column in (-2, -1))
-        spread = np.append(self.spread, np.uint64(1))[self.frequent.get_indexer(grams[:, -2])]
-        return ((previous + word % spread) % np.uint64(self.n_cells)).view(np.int64)
-
-    def shards(self, keys: np.ndarray) -> np.ndarray:
-        """Where the totals of keys are summed. Ascending keys have ascending shards."""
-        return ((keys >> np.uint64(32)) * np.uint64(self.n_shards) >> np.uint64(32)).view(np.int64)
-
-
 def score_documents(
     documents: DataFrame, is_training: Column, sampling: Sampling = Sampling()
 ) -> DataFrame:
@@ -134,28 +71,24 @@ def score_documents(
     null included. Without training rows, every token is the one unknown word and scores 0. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    prior = sampling.prior
-    if sampling.order < 2 or sampling.n_samples < 1 or not 0 < prior.discount < 1 < 1 + prior.strength:
-        raise ConfigurationError("a model needs an order of 2, a sample, and a prior within range")
-    spark = documents.sparkSession
-    rows = documents.select(
-        "doc_id", *digest(F.col("text")), "text", is_training.eqNullSafe(True).alias("is_training")
-    )
-    with settings(spark, FEW_LARGE_ROWS):
-        layout = _plan_layout(rows, sampling)
-        shared = broadcast(spark, layout)
-        cells = _count_into_cells(rows, shared, layout, sampling)
-        samples, roots = _sample_seatings(cells, shared, layout, sampling)
+    if sampling.order < 2 or sampling.n_samples < 1:
+        raise ConfigurationError("a model needs a word of context and a sample")
+    if not (0 < sampling.prior.discount < 1 and sampling.prior.strength > 0):
+        raise ConfigurationError("the discount must lie between 0 and 1, and the strength above 0")
+    key = digest(F.col("doc_id"), F.col("text"))
+    learns = is_training.eqNullSafe(True).alias("is_training")
+    rows = documents.select("doc_id", *key, "text", learns)
+    with settings(documents.sparkSession, FEW_LARGE_ROWS):
+        layout = plan_layout(rows, sampling.cell_tokens)
+        cells = count_into_cells(rows, layout, sampling.order)
+        model, roots = sample_seatings(cells, layout, sampling)
         lanes = _lanes_of_crowded_cells(cells, sampling)
-        model = union_all([cells, *samples])
-        waves = [
-            _score_wave(rows, model, roots, lanes, shared, layout, sampling, wave)
-            for wave in range(sampling.n_waves)
-        ]
+        waves = [_Wave(wave, layout, sampling, roots, lanes) for wave in range(sampling.n_waves)]
+        parts = [_score_wave(rows, model, wave) for wave in waves]
 
     sums = [F.sum(name).alias(name) for name in SCORES]
-    scores = union_all(waves).groupBy(*DIGEST, "n_tokens").agg(*sums)
-    return lookup_join(rows.drop("text"), scores, DIGEST).select(
+    scores = union_all(parts).groupBy(*DIGEST, "n_tokens").agg(*sums)
+    return rows.join(scores, DIGEST).select(
         "doc_id",
         (~F.col("is_training")).alias("held_out"),
         "n_tokens",
@@ -167,233 +100,146 @@ def score_documents(
     )
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """A row of word hashes per token, with the token last, and each text's number of tokens."""
-    tokens = padded(word_hashes(texts).with_end(END), order - 1, 0, START)
-    starts = window_starts(tokens, order)
-    columns = [tokens.values[shift:].take(starts.values) for shift in range(order)]
-    return np.column_stack(columns), starts.lengths
-
-
-def _plan_layout(rows: DataFrame, sampling: Sampling) -> _Layout:
-    """Looks at a regular sample of the tokens, which decides only where n-grams live."""
-    stride = max(sampling.cell_tokens // SAMPLES_PER_CELL, 1)
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_seen = 0
-        for batch in sliced(batches):
-            previous = word_hashes(batch["text"]).with_end(START).values.view(np.int64)
-            yield pa.record_batch({"word": previous[-n_seen % stride :: stride]})
-            n_seen += len(previous)
-
-    counts = rows.select("text").mapInArrow(pick, "word long").rollup("word").count()
-    per_part = sampling.cell_tokens / stride / 8
-    notable = counts.where(F.col("word").isNull() | (F.col("count") > per_part))
-    top = notable.orderBy(F.desc("count"), "word").limit(MAX_SPREAD_WORDS + 1).toArrow()
-    n_picked = top["count"].to_numpy()
-    n_cells = max(math.ceil(n_picked[:1].sum() * stride / sampling.cell_tokens), MIN_CELLS)
-    frequent = pd.Index(top["word"][1:].to_numpy().astype(np.uint64))
-    return _Layout(n_cells, frequent, np.ceil(n_picked[1:] / per_part).astype(np.uint64))
-
-
-def _count_into_cells(
-    rows: DataFrame, shared: Broadcast, layout: _Layout, sampling: Sampling
-) -> DataFrame:
-    """A parcel per cell, with its number of tokens. Held-out n-grams are in it with a count of 0."""
-    counted_gram = np.dtype([("words", "u8", sampling.order), ("count", "i4")])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in sliced(batches, COUNTING_BLOCK_BYTES):
-            grams, lengths = _grams(block["text"], sampling.order)
-            number, keys = pd.factorize(gram_keys(grams))
-            in_training = np.repeat(block["is_training"].to_numpy(zero_copy_only=False), lengths)
-            example = np.empty(len(keys), np.int64)
-            example[number] = np.arange(len(number))
-            counted = np.empty(len(keys), counted_gram)
-            counted["words"] = grams.take(example, axis=0)
-            counted["count"] = np.bincount(number[in_training], minlength=len(keys))
-            cells = shared.value.cells(counted["words"])
-            records, targets = by_target(counted, cells)
-            n_tokens = np.bincount(np.searchsorted(targets, cells), np.bincount(number))
-            figures = n_tokens.astype(np.int64)[:, None]
-            yield parcels(records, target=targets, kind=GRAMS, origin=0, figures=figures)
-
-    def build(number: int, mail: Mail) -> Iterator[pa.RecordBatch]:
-        batches = list(next(mail)[1])
-        figures = np.array([[sum(batch["figures"].flatten().sum().as_py() for batch in batches)]])
-        counted = records_of(batches, counted_gram)[0].values
-        batches.clear()
-        contents = compressed(Cell.of_grams(counted["words"], counted["count"]).to_arrays())
-        yield parcels(contents, target=number, kind=CELL, origin=number, figures=figures)
-
-    counts = rows.select("text", "is_training").mapInArrow(count, PARCEL_SCHEMA)
-    return staged(deliver(counts, layout.n_shards, build))
-
-
-def _sample_seatings(
-    cells: DataFrame, shared: Broadcast, layout: _Layout, sampling: Sampling
-) -> tuple[list[DataFrame], list[Root]]:
-    """Per sample, the parcels with the seating and the totals of each cell, and the root."""
-    state, root = _iterate(cells, None, shared, layout, sampling, 0)
-    samples, roots = [], []
-    for iteration in range(1, sampling.burn_in + sampling.n_samples + 1):
-        previous = state
-        current = cells.union(previous.where(F.col("kind") != ROOT))
-        state, root = _iterate(current, root, shared, layout, sampling, iteration)
-        if not samples:
-            discard(previous)
-        if iteration > sampling.burn_in:
-            of_cells = state.where(F.col("kind") != ROOT)
-            samples.append(of_cells.withColumn("kind", F.col("kind") + 2 * len(samples)))
-            roots.append(root)
-    return samples, roots
-
-
-def _iterate(
-    current: DataFrame,
-    root: Root | None,
-    shared: Broadcast,
-    layout: _Layout,
-    sampling: Sampling,
-    iteration: int,
-) -> tuple[DataFrame, Root]:
-    """Reseat the cells and then the root, or seat them for the first time if there is no root.
-
-    Random numbers are seeded by cell and iteration, so a repeated task draws the same again.
-    """
-    prior, seed = sampling.prior, (sampling.seed, iteration)
-    root_rate = None
-    if root is not None:
-        root_rate = prior.draw_rate(root.tables, np.random.default_rng(seed)) / (root.n_words + 1)
-
-    def reseat_cell(number: int, mail: Mail) -> Iterator[pa.RecordBatch]:
-        cell = Cell.from_arrays(decompressed(next(mail)[1]))
-        if root is None:
-            tables = cell.first_seating(prior)
-        else:
-            tables, totals = _next_sample(mail)
-            random = np.random.default_rng([*seed, CELL, number])
-            for _ in range(sampling.sweeps):
-                cell.sweep(tables, totals, root, prior, random)
-        yield parcels(compressed(tables), target=number, kind=SEATING, origin=number)
-        reports, shards = by_target(cell.report(tables), shared.value.shards(cell.keys))
-        yield parcels(reports, target=shards, kind=REPORTS, origin=number)
-
-    def reseat_root(number: int, mail: Mail) -> Iterator[pa.RecordBatch]:
-        for kind, batches in mail:
-            if kind == SEATING:
-                yield from batches
-                continue
-            reports, cells = records_of(batches, REPORT)
-            random = np.random.default_rng([*seed, ROOT, number])
-            totals, part = seat_root(reports.values, root_rate, prior, random)
-            yield parcels(Ragged(totals, reports.offsets), target=cells, kind=ANSWERS, origin=number)
-            figures = np.array([astuple(part)])
-            yield parcels(compressed([]), target=number, kind=ROOT, origin=number, figures=figures)
-
-    reports = deliver(current, layout.n_shards, reseat_cell)
-    state = staged(deliver(reports, layout.n_shards, reseat_root))
-    sums = [F.sum(F.col("figures")[index]) for index in range(len(fields(Root)))]
-    return state, Root(*(n or 0 for n in state.where(F.col("kind") == ROOT).agg(*sums).first()))
-
-
-def _next_sample(mail: Mail) -> tuple[list[np.ndarray], np.ndarray]:
-    """A cell's tables per level, and the totals of its keys. Shards answer in the keys' order."""
-    tables = decompressed(next(mail)[1])
-    return tables, records_of(next(mail)[1], TOTALS)[0].values.copy()
-
-
 def _lanes_of_crowded_cells(cells: DataFrame, sampling: Sampling) -> dict[int, int]:
-    """A cell with a very frequent n-gram is small, but is asked so often that tasks must share it."""
+    """A cell with a very frequent n-gram is small, but asked so often that tasks must share it."""
     needed = F.floor(F.col("figures")[0] / sampling.cell_tokens).alias("n_lanes")
-    crowded = cells.select("target", needed).where(F.col("n_lanes") > 1)
+    crowded = cells.where(of_kind(Kind.FREE_CELL)).select("target", needed).where("n_lanes > 1")
     return dict(crowded.orderBy(F.desc("n_lanes")).take(MAX_CROWDED_CELLS))
 
 
-def _score_wave(
-    rows: DataFrame,
-    model: DataFrame,
-    roots: Sequence[Root],
-    lanes: Mapping[int, int],
-    shared: Broadcast,
-    layout: _Layout,
-    sampling: Sampling,
-    wave: int,
-) -> DataFrame:
+def _score_wave(rows: DataFrame, model: DataFrame, wave: _Wave) -> DataFrame:
     """Per different text, the sums over those of its tokens that lie in one wave of the cells."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for position, block in enumerate(sliced(batches, SCORING_BLOCK_BYTES)):
-            number = TaskContext.get().partitionId() << 32 | position
-            grams, lengths = _grams(block["text"], sampling.order)
-            cells = shared.value.cells(grams)
-            due = np.flatnonzero(cells % sampling.n_waves == wave)
-            document = np.repeat(np.arange(len(block), dtype=np.uint16), lengths)[due]
-            asked = np.rec.fromarrays([gram_keys(grams.take(due, axis=0)), document], dtype=QUESTION)
-            questions, targets = by_target(asked, cells[due])
-            n_lanes = pd.Series(lanes, dtype="int64").reindex(targets, fill_value=1).to_numpy()
-            lane = hash((number, position)) % n_lanes
-            yield parcels(questions, target=targets, lane=lane, kind=QUESTIONS, origin=number)
-            listed = np.rec.fromarrays([*(block[name] for name in DIGEST), lengths], dtype=DOCUMENT)
-            whole = Ragged(listed, np.array([0, len(listed)]))
-            yield parcels(whole, target=number, kind=DOCUMENTS, origin=number)
-
-    def answer(number: int, mail: Mail) -> Iterator[pa.RecordBatch]:
-        for kind, batches in mail:
-            if kind == CELL:
-                cell = Cell.from_arrays(decompressed(batches))
-                scores = _scores_of_dishes(cell, mail, roots, sampling)
-                grams = pd.Index(cell.gram_keys())
-            elif kind == QUESTIONS:
-                yield from (_sums_per_document(batch, grams, scores, number) for batch in batches)
-            else:
-                yield from batches
-
-    def add_up(_: int, mail: Mail) -> Iterator[pa.RecordBatch]:
-        listed = records_of(next(mail)[1], DOCUMENT)[0].values
-        columns = {name: np.zeros(len(listed)) for name in SCORES}
-        for batch in (batch for _, batches in mail for batch in batches):
-            sums = records_of([batch], SUM)[0].values
-            for name in SCORES:
-                columns[name] += np.bincount(sums["document"], sums[name], len(listed))
-        yield pa.record_batch({name: listed[name].copy() for name in DOCUMENT.names} | columns)
+    n_partitions = wave.layout.n_tasks
+    slots = of_kind(Kind.SLOTS) & wave.holds(F.col("origin"))
+    of_shards = model.where(of_kind(Kind.SHARD_TOTALS) | slots)
+    of_cells = model.where(of_kind(Kind.FIXED_CELL, Kind.FREE_CELL, Kind.SEATING, Kind.FREE_TOTALS))
+    due = of_cells.where(wave.holds(F.col("target")))
+    due = due.union(deliver(of_shards, n_partitions, wave.look_up_fixed_totals))
+    if wave.lanes:
+        lanes = F.map_from_arrays(F.lit(list(wave.lanes)), F.lit(list(wave.lanes.values())))
+        last_lane = F.coalesce(lanes[F.col("target")], F.lit(1)).cast("long") - 1
+        due = due.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
 
     # In a fixed order, a repeated task forms the same blocks.
     texts = rows.select(*DIGEST, "text").sortWithinPartitions(DIGEST)
-    due = model.where(F.col("target") % sampling.n_waves == wave)
-    if lanes:
-        n_lanes = F.map_from_arrays(F.lit(list(lanes)), F.lit(list(lanes.values())))[F.col("target")]
-        last_lane = F.coalesce(n_lanes, F.lit(1)).cast("long") - 1
-        due = due.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
-    sums = deliver(due.union(texts.mapInArrow(ask, PARCEL_SCHEMA)), layout.n_shards, answer)
+    sums = deliver(due.union(texts.mapInArrow(wave.ask, PARCEL_SCHEMA)), n_partitions, wave.answer)
     schema = ", ".join([*(f"{c} long" for c in DOCUMENT.names), *(f"{c} double" for c in SCORES)])
-    scored = deliver(sums, layout.n_shards, add_up, schema)
+    scored = deliver(sums, n_partitions, _add_up, schema)
     return staged(scored.groupBy(*DOCUMENT.names).agg(*(F.min(c).alias(c) for c in SCORES)))
 
 
-def _scores_of_dishes(
-    cell: Cell, mail: Mail, roots: Sequence[Root], sampling: Sampling
-) -> dict[str, np.ndarray]:
-    """What one token of each of the cell's n-grams adds to its document."""
-    chances = 0
-    for root in roots:
-        tables, totals = _next_sample(mail)
-        chances += cell.chances(tables, totals, root, sampling.prior, sampling.order - 1)
-    counts, words = totals["count"], cell.words()
-    return {
-        "score": np.log10(chances / len(roots)),
-        "base_score": np.log10((counts + 1) / (root.n_tokens + root.n_words + 1))[words],
-        "n_known": (counts > 0).astype(np.int32)[words],
-    }
+@dataclass(frozen=True)
+class _Wave:
+    """What the tasks do that score one part of the cells."""
+
+    number: int
+    layout: Layout
+    sampling: Sampling
+    roots: Sequence[Root]
+    lanes: Mapping[int, int]
+
+    @property
+    def all_totals(self) -> np.dtype:
+        """A key's totals in all samples, in no more precision than probabilities need."""
+        return np.dtype([("count", "i8"), *((f, "f4", (len(self.roots),)) for f in SAMPLED_FIELDS)])
+
+    def holds(self, cells: np.ndarray | Column) -> np.ndarray | Column:
+        size = math.ceil(self.layout.n_cells / self.sampling.n_waves)
+        return (cells >= self.number * size) & (cells < (self.number + 1) * size)
+
+    def look_up_fixed_totals(self, shard: int, mail: Mail) -> Iterator[pa.RecordBatch]:
+        samples = records_of(next(mail)[1], TOTALS)[0].to_matrix()
+        totals = np.empty(samples.shape[1], self.all_totals)
+        totals["count"] = samples["count"][0]
+        for name in SAMPLED_FIELDS:
+            totals[name] = samples[name].T
+        for _, batches in mail:
+            slots, cells = records_of(batches, np.int32)
+            answers = Ragged(totals.take(slots.values), slots.offsets)
+            yield parcels(answers, target=cells, kind=Kind.FIXED_TOTALS, origin=shard)
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lanes = pd.Series(self.lanes, dtype="int64")
+        for position, block in enumerate(sliced(batches, SCORING_BLOCK_BYTES)):
+            number = TaskContext.get().partitionId() << 32 | position
+            asked, cells, lengths = self._questions(block["text"])
+            questions, targets = by_target(asked, cells)
+            lane = hash((number, position)) % lanes.reindex(targets, fill_value=1).to_numpy()
+            yield parcels(questions, target=targets, lane=lane, kind=Kind.QUESTIONS, origin=number)
+            listed = np.rec.fromarrays([*(block[name] for name in DIGEST), lengths], dtype=DOCUMENT)
+            yield parcels(Ragged.of_one(listed), target=number, kind=Kind.DOCUMENTS)
+
+    def _questions(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The question and cell of each token in this wave, and each text's number of tokens."""
+        parts = []
+        for rows in text_slices(texts, CACHED_SLICE_BYTES):
+            grams, lengths = grams_of(texts[rows], self.sampling.order)
+            cells = self.layout.cells(grams)
+            due = np.flatnonzero(self.holds(cells))
+            asked = np.empty(len(due), QUESTION)
+            asked["gram"] = gram_keys(grams.T.take(due, axis=1).T)
+            asked["document"] = rows.start + owners(lengths).take(due)
+            parts.append((asked, cells.take(due), lengths))
+        return map(np.concatenate, zip(*parts))
+
+    def answer(self, cell: int, mail: Mail) -> Iterator[pa.RecordBatch]:
+        """The cell's model arrives first and is held. Its questions are streamed."""
+        model = {Kind.FIXED_TOTALS: [], Kind.FREE_TOTALS: []}
+        for kind, batches in mail:
+            if kind == Kind.QUESTIONS:
+                grams, scores = self._scores_of_grams(model)
+                yield from (_sums_per_document(batch, grams, scores, cell) for batch in batches)
+            elif kind == Kind.DOCUMENTS:
+                yield from batches
+            else:
+                model[kind] = list(batches)
+
+    def _scores_of_grams(self, model: dict) -> tuple[pd.Index, np.ndarray]:
+        """The keys of a cell's n-grams, and a row with what a token of each adds to the scores."""
+        arrays = decompressed(model.pop(Kind.FIXED_CELL) + model.pop(Kind.FREE_CELL))
+        fixed, free = map(Cell.from_arrays, arrays)
+        n_samples = len(self.roots)
+        packed = records_of(model.pop(Kind.FIXED_TOTALS), self.all_totals)[0].values
+        fixed_totals = (
+            {"count": packed["count"]} | {f: packed[f][:, i].astype(float) for f in SAMPLED_FIELDS}
+            for i in range(n_samples)
+        )
+        free_totals = np.split(records_of(model[Kind.FREE_TOTALS], TOTALS)[0].values, n_samples)
+        only_seating = fixed.first_seating(self.sampling.prior)
+        scores = [
+            self._scores(fixed, [only_seating] * n_samples, fixed_totals),
+            self._scores(free, decompressed(model[Kind.SEATING]), free_totals),
+        ]
+        return pd.Index(np.append(fixed.gram_keys(), free.gram_keys())), np.concatenate(scores)
+
+    def _scores(self, cell: Cell, seatings: Iterable, totals_by_sample: Iterable) -> np.ndarray:
+        chances = 0
+        for tables, totals, root in zip(seatings, totals_by_sample, self.roots, strict=True):
+            chances += cell.chances(tables, totals, root, self.sampling.prior, len(tables))
+        counts, words = totals["count"], cell.words()
+        base_scores = np.log10((counts + 1) / (root.n_tokens + root.n_words + 1))
+        scores = np.log10(chances / len(self.roots))
+        return np.column_stack([scores, base_scores.take(words), (counts > 0).take(words)])
 
 
 def _sums_per_document(
-    batch: pa.RecordBatch, grams: pd.Index, scores: Mapping[str, np.ndarray], cell: int
+    batch: pa.RecordBatch, grams: pd.Index, scores: np.ndarray, cell: int
 ) -> pa.RecordBatch:
     questions, blocks = records_of([batch], QUESTION)
-    dishes, documents = grams.get_indexer(questions.values["gram"].copy()), questions.values["document"]
+    documents = questions.values["document"]
+    of_tokens = scores.take(grams.get_indexer(questions.values["gram"].copy()), axis=0)
     starts = run_offsets(questions.owners << 16 | documents)[:-1]
-    columns = [np.add.reduceat(scores[name][dishes], starts) for name in SCORES]
+    columns = (np.add.reduceat(column, starts) for column in of_tokens.T)
     sums = np.rec.fromarrays([documents[starts], *columns], dtype=SUM)
     per_block = Ragged(sums, np.searchsorted(starts, questions.offsets))
-    return parcels(per_block, target=blocks, kind=SUMS, origin=cell)
+    return parcels(per_block, target=blocks, kind=Kind.SUMS, origin=cell)
+
+
+def _add_up(_block: int, mail: Mail) -> Iterator[pa.RecordBatch]:
+    listed = records_of(next(mail)[1], DOCUMENT)[0].values
+    columns = {name: np.zeros(len(listed)) for name in SCORES}
+    for batch in (batch for _, batches in mail for batch in batches):
+        sums = records_of([batch], SUM)[0].values
+        for name in SCORES:
+            columns[name] += np.bincount(sums["document"], sums[name], len(listed))
+    yield pa.record_batch({name: listed[name].copy() for name in DOCUMENT.names} | columns)

@@ -7,6 +7,7 @@ so this is never dearer than a row per record, and far cheaper when parcels are
 
 from __future__ import annotations
 
+import io
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trialveil.llm.arrays import run_offsets
@@ -26,6 +28,14 @@ PARCEL = pa.schema(
 )
 PARCEL_SCHEMA = from_arrow_schema(PARCEL)
 
+# Parcels are large rows, so Arrow batches and Parquet pages must hold few of them.
+FEW_LARGE_ROWS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
+    "spark.sql.parquet.columnarReaderBatchSize": "4",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 # Given a target and its parcels, grouped by kind in ascending order, the rows to pass on.
 Mail = Iterator[tuple[int, Iterator[pa.RecordBatch]]]
 Receiver = Callable[[int, Mail], Iterable[pa.RecordBatch]]
@@ -35,15 +45,15 @@ def parcels(
     records: Ragged,
     *,
     target: np.ndarray | int,
-    kind: int,
-    origin: int,
+    kind: np.ndarray | int,
+    origin: np.ndarray | int = 0,
     lane: np.ndarray | int = 0,
     figures: np.ndarray | None = None,
 ) -> pa.RecordBatch:
     """One parcel per sequence of records. ``figures`` has a row for each."""
     address = [np.full(len(records), part, np.int64) for part in (target, lane, kind, origin)]
     figures = np.zeros((len(records), 0), np.int64) if figures is None else figures
-    contents = [records.to_binary().cast(pa.binary()), Ragged.of_matrix(figures).to_lists()]
+    contents = [records.to_column(packed=True), Ragged.of_matrix(figures).to_lists()]
     return pa.record_batch([*address, *contents], schema=PARCEL)
 
 
@@ -61,7 +71,8 @@ def stable_order(numbers: np.ndarray) -> np.ndarray:
 
 def records_of(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> tuple[Ragged, np.ndarray]:
     """The records of each parcel, and its origin."""
-    batch = pa.concat_batches(list(batches))
+    batches = list(batches) or [pa.RecordBatch.from_pylist([], PARCEL)]
+    batch = pa.concat_batches(batches) if len(batches) > 1 else batches[0]
     return bytes_of(batch["records"]).view(dtype), batch["origin"].to_numpy()
 
 
@@ -81,21 +92,31 @@ def deliver(
             kinds = itertools.groupby(own, lambda run: run[0][2])
             yield from receiver(target, ((kind, (run[1] for run in same)) for kind, same in kinds))
 
-    dealt = mail.repartition(n_partitions, "target", "lane")
+    # Targets are mostly consecutive numbers, which are dealt out more evenly in turn than by hash.
+    turn = F.col("target") + F.shiftright("target", 32) + F.col("lane")
+    dealt = mail.repartitionById(n_partitions, F.pmod(turn, F.lit(n_partitions)).cast("int"))
     return dealt.sortWithinPartitions(PARCEL.names[:4]).mapInArrow(receive, schema)
 
 
 def compressed(arrays: Sequence[np.ndarray]) -> Ragged:
-    """Arrays of 64-bit integers as the contents of one parcel. Like bytes are put side by side."""
-    header = np.array([len(arrays), *map(len, arrays)], np.int64).tobytes()
-    planes = [array.view(np.uint8).reshape(-1, 8).T.tobytes() for array in arrays]
-    data = np.frombuffer(zstandard.compress(b"".join([header, *planes]), 1), np.uint8)
-    return Ragged(data, np.array([0, len(data)]))
-
-
-def decompressed(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
-    """The arrays in the one parcel of the batches."""
-    data = np.frombuffer(zstandard.decompress(records_of(batches, np.uint8)[0].values), np.int64)
-    n_arrays = data[0]
-    arrays = np.split(data[1 + n_arrays :], np.cumsum(data[1:n_arrays]))
-    return [array.view(np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for array in arrays]
+    """Arrays of 64-bit integers as the contents of one parcel.
+
+    Like bytes are put side by side, and the high bytes that no value needs are left out.
+    """
+    widths = [(int(array.view(np.uint64).max(initial=0)).bit_length() + 7) // 8 for array in arrays]
+    header = np.array([len(arrays), *map(len, arrays), *widths], np.int64)
+    planes = [a.view("u1").reshape(-1, 8).T[:width].tobytes() for a, width in zip(arrays, widths)]
+    return Ragged.of_one(np.frombuffer(zstandard.compress(b"".join([header, *planes]), 1), "u1"))
+
+
+def decompressed(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The arrays in each parcel."""
+    for contents in (contents for batch in batches for contents in batch["records"]):
+        stream = io.BytesIO(zstandard.decompress(contents.as_buffer()))
+        (n_arrays,) = np.frombuffer(stream.read(8), np.int64)
+        lengths, widths = np.frombuffer(stream.read(16 * n_arrays), np.int64).reshape(2, n_arrays)
+        arrays = [np.zeros((length, 8), np.uint8) for length in lengths]
+        for array, width in zip(arrays, widths):
+            for plane in range(width):
+                array[:, plane] = np.frombuffer(stream.read(len(array)), np.uint8)
+        yield [array.view(np.int64).ravel() for array in arrays]

@@ -12,16 +12,18 @@ its dishes are independent, and all of them are drawn at once.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from trialveil.llm.arrays import GOLDEN, mix, numbered
+from trialveil.llm.arrays import GOLDEN, mix, numbered, owners, run_offsets
 
 # Up to this many customers, tables are drawn from the exact distribution. A power of two.
 MAX_EXACT_CUSTOMERS = 128
 NEWTON_STEPS = 12
+NEGLIGIBLE_LOG_WEIGHT = -60
 
 # What a cell reports per key. As a word, a key has a training ``count`` and is ``served`` at tables
 # just below the root. As a context, it has ``customers`` and ``tables``.
@@ -85,9 +87,9 @@ def gram_keys(grams: np.ndarray) -> np.ndarray:
 class Cell:
     """Some n-grams, as dishes on levels from the shortest context to the longest.
 
-    ``keys`` lists words and contexts. Per level, ``restaurants`` gives each dish's context among the
-    keys, and ``parents`` the same dish one level up or, on the first level, its word among the keys.
-    ``counts`` are the training tokens of the dishes on the last level.
+    ``keys`` lists words and contexts. Per level, ``restaurants`` gives each dish's context among
+    the keys, and ``parents`` the same dish one level up or, on the first level, its word among the
+    keys. ``counts`` are the training tokens of the dishes on the last level.
     """
 
     keys: np.ndarray
@@ -102,11 +104,31 @@ class Cell:
         dish, *contexts = numbers.reshape(grams.shape[1], -1)
         restaurants, parents = [], []
         for context in contexts:
-            pairs, dish = numbered(context.astype(np.int64) << 32 | dish)
-            restaurants.append(pairs >> 32)
-            parents.append(pairs & 0xFFFFFFFF)
+            restaurant, parent, dish = _numbered_pairs(context, dish)
+            restaurants.append(restaurant)
+            parents.append(parent)
         return cls(keys, _sums(dish, counts, len(parents[-1])), restaurants, parents)
 
+    def split(self) -> tuple[Cell, Cell]:
+        """The dishes that can be seated in only one way on every level, and all others."""
+        first_level = [np.arange(len(self.parents[0]))]
+        for parents in self.parents[1:]:
+            first_level.append(first_level[-1][parents])
+        is_fixed = _sums(first_level[-1], self.counts, len(first_level[0])) <= 1
+        fixed = [np.flatnonzero(is_fixed[dishes]) for dishes in first_level]
+        free = [np.flatnonzero(~is_fixed[dishes]) for dishes in first_level]
+        return self._part(fixed), self._part(free)
+
+    def _part(self, dishes: Sequence[np.ndarray]) -> Cell:
+        restaurants = [column.take(kept) for column, kept in zip(self.restaurants, dishes)]
+        words, *parents = (column.take(kept) for column, kept in zip(self.parents, dishes))
+        is_used = np.zeros(len(self.keys), bool)
+        is_used[np.concatenate([words, *restaurants])] = True
+        number = np.cumsum(is_used) - 1
+        parents = [number[words], *map(np.searchsorted, dishes, parents)]
+        restaurants = [number[column] for column in restaurants]
+        return Cell(self.keys[is_used], self.counts.take(dishes[-1]), restaurants, parents)
+
     def to_arrays(self) -> list[np.ndarray]:
         steps = [np.diff(ascending, prepend=0) for ascending in self.restaurants]
         return [self.keys.view(np.int64), self.counts, *steps, *self.parents]
@@ -131,7 +153,9 @@ class Cell:
         """Per level, tables that grow with the customers as they do under the prior."""
         tables: list = [None] * len(self.parents)
         for level in reversed(range(len(tables))):
-            tables[level] = np.ceil(self._customers(tables, level) ** prior.discount).astype(int)
+            tables[level] = seated = self._customers(tables, level).copy()
+            free = np.flatnonzero(seated > 1)
+            seated[free] = np.ceil(seated[free] ** prior.discount)
         return tables
 
     def report(self, tables: Sequence[np.ndarray]) -> np.ndarray:
@@ -139,14 +163,15 @@ class Cell:
         report["key"] = self.keys
         report["count"] = _sums(self.words(), self.counts, len(report))
         report["served"] = _sums(self.parents[0], tables[0], len(report))
-        report["customers"] = self._per_key([self._customers(tables, i) for i in range(len(tables))])
+        customers = [self._customers(tables, level) for level in range(len(tables))]
+        report["customers"] = self._per_key(customers)
         report["tables"] = self._per_key(tables)
         return report
 
     def chances(
         self, tables: Sequence[np.ndarray], totals: np.ndarray, root: Root, prior: Prior, depth: int
     ) -> np.ndarray:
-        """The predictive probability of each dish with ``depth`` words of context; of keys for 0."""
+        """The predicted chance of each dish with ``depth`` words of context; of each key for 0."""
         chances = root.chances(totals["weight"], prior)
         for level in range(depth):
             restaurant = self.restaurants[level]
@@ -196,6 +221,16 @@ class Cell:
         return sum(_sums(*level, len(self.keys)) for level in zip(self.restaurants, per_dish))
 
 
+def sum_reports(reports: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One report per key, and the position among those of each given report."""
+    keys, slots = numbered(reports["key"])
+    sums = np.empty(len(keys), REPORT)
+    sums["key"] = keys
+    for name in REPORT.names[1:]:
+        sums[name] = _sums(slots, reports[name], len(keys))
+    return sums, slots
+
+
 def seat_root(
     reports: np.ndarray, rate: float | None, prior: Prior, random: np.random.Generator
 ) -> tuple[np.ndarray, Root]:
@@ -203,18 +238,19 @@ def seat_root(
 
     ``rate`` is the weight of a table at the root. Without one, each word gets a single table.
     """
-    keys, key = numbered(reports["key"])
-    totals = np.zeros(len(keys), TOTALS)
+    summed, slots = sum_reports(reports)
+    totals = np.zeros(len(summed), TOTALS)
     for name in ("count", "customers", "tables"):
-        totals[name] = _sums(key, reports[name], len(keys))
-    customers = _sums(key, reports["served"], len(keys))
+        totals[name] = summed[name]
+    customers = summed["served"]
     tables = np.minimum(customers, 1)
     if rate is not None:
         free = np.flatnonzero(customers > 1)
-        tables[free] = draw_tables(customers[free], np.full(len(free), rate), prior.discount, random)
+        rates = np.full(len(free), rate)
+        tables[free] = draw_tables(customers[free], rates, prior.discount, random)
     totals["weight"] = customers - prior.discount * tables
     sums = (np.count_nonzero(customers), totals["count"].sum(), customers.sum(), tables.sum())
-    return totals[key], Root(*map(int, sums))
+    return totals.take(slots), Root(*map(int, sums))
 
 
 def draw_tables(
@@ -222,14 +258,17 @@ def draw_tables(
 ) -> np.ndarray:
     """Per dish of c > 1 customers, t tables with a chance in proportion to S(c, t) * rate ** t."""
     tables = np.empty(len(customers), np.int64)
-    stirling = log_stirling_numbers(MAX_EXACT_CUSTOMERS, discount)
-    size_class = np.ceil(np.log2(customers))
+    stirling = log_stirling_numbers(MAX_EXACT_CUSTOMERS, discount).T.astype(np.float32, order="C")
+    _, size_class = np.frexp(customers - 1)
     for power in range(1, MAX_EXACT_CUSTOMERS.bit_length()):
         dishes, options = np.flatnonzero(size_class == power), np.arange(1, 2**power + 1)
-        weights = stirling.T[options][:, customers[dishes]]
-        weights += options[:, None] * np.log(rates[dishes])
-        weights = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
-        tables[dishes] = 1 + (weights < random.random(len(dishes)) * weights[-1]).sum(axis=0)
+        weights = stirling[options].take(customers.take(dishes), axis=1)
+        weights += np.multiply.outer(options, np.log(rates.take(dishes)), dtype=np.float32)
+        weights = np.exp(np.maximum(weights - weights.max(axis=0), NEGLIGIBLE_LOG_WEIGHT))
+        for fewer, more in itertools.pairwise(weights):
+            more += fewer
+        drawn = random.random(len(dishes), np.float32) * weights[-1]
+        tables[dishes] = 1 + (weights < drawn).sum(axis=0, dtype=np.int16)
     large = np.flatnonzero(customers > MAX_EXACT_CUSTOMERS)
     tables[large] = _draw_many_tables(customers[large], rates[large], discount, random)
     return tables
@@ -269,6 +308,20 @@ def _draw_many_tables(
     return np.clip(np.rint(drawn), 1, customers)
 
 
+def _numbered_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Both numbers of the different pairs, in ascending order, and each pair's position there."""
+    n_low_bits, n_position_bits = int(low.max()).bit_length(), len(low).bit_length()
+    pairs = high << n_low_bits | low
+    if int(pairs.max()).bit_length() + n_position_bits < 64:
+        order = np.sort(pairs << n_position_bits | np.arange(len(low))) & (2**n_position_bits - 1)
+    else:
+        order = np.argsort(pairs)
+    edges = run_offsets(pairs.take(order))
+    positions, examples = np.empty(len(low), np.int64), order.take(edges[:-1])
+    positions[order] = owners(np.diff(edges))
+    return high.take(examples), low.take(examples), positions
+
+
 def _sums(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     sums = np.zeros(n_groups, np.int64)
     np.add.at(sums, groups, values.astype(np.int64, copy=False))
