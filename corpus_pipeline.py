@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trialveil.functions.text import named
 from trialveil.llm import bpe, decontamination, jaccard_join, line_dedup, quality
 from trialveil.llm.jobs import quality_model
-from trialveil.llm.staging import staged
+from trialveil.session import expiring_scratch, new_run_folder
 from trialveil.sources import open_source
 
 
@@ -73,7 +73,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored as Parquet in the shared folder."""
-    docs = open_source(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    docs, folder = open_source(spark, sf_dir).read("documents"), new_run_folder(spark)
+    for name, stage in STAGES:
+        with expiring_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
