@@ -172,13 +172,13 @@ def _has_another_id() -> Column:
 
 def _decide(scored: DataFrame) -> DataFrame:
     counts = (F.col("n_candidates") > 1) | (F.col("score") >= MIN_SCORE)
-    verdict = (
+    finding = (
         F.when(F.col("n_candidates") > 1, "ambiguous")
         .when(~_has_another_id(), "matched")
         .when(_agrees("name") & _agrees("birth"), "other_enrolment")
         .otherwise("not_registered")
     )
-    found = F.struct("rank", "n_candidates", "usubjid", "score", verdict.alias("status"))
+    found = F.struct("rank", "n_candidates", "usubjid", "score", finding.alias("status"))
     hit = F.when(counts, found)
     n_candidates = F.coalesce("hit.n_candidates", F.lit(0))
     status = F.coalesce("hit.status", F.lit("unmatched"))
