@@ -4,8 +4,10 @@ import duckdb
 import pytest
 
 from tests.support import assert_rows, sha256, table
+from trialveil.errors import ConfigurationError
 from trialveil.operators.comparison import changes
 from trialveil.plans import lifecycle
+from trialveil.plans.incremental import merge_lab_batch
 from trialveil.sources import FolderStore, Overlay
 
 HASHED_IDS = [("demographics", "usubjid", "encrypt"), *[("lab_results", "usubjid", "encrypt")] * 2]
@@ -60,6 +62,25 @@ def test_erasing_follows_the_rules_and_can_be_repeated(spark, source_with, targe
     assert lifecycle.erase_subjects(spark, source, target).where("n_before != n_after").isEmpty()
 
 
+def test_a_merged_table_can_be_merged_into_after_an_erasure(spark, source_with, target):
+    def merge(*rows):
+        batch = table(spark, "result_id long, revision int, lbstat string, usubjid string", *rows)
+        return merge_lab_batch(target, batch, {"usubjid": ["encrypt", "encrypt"]}, bucket_size=10)
+
+    merge((1, 1, "FINAL", "a"), (2, 1, "FINAL", "b"), (25, 1, "FINAL", "b"))
+    listed = {lifecycle.SUBJECTS_TO_ERASE: table(spark, "usubjid string", "a")}
+    lifecycle.erase_subjects(spark, Overlay(source_with(), listed), target)
+    assert_rows(merge((25, 2, "FINAL", "b")).select("result_id", "revision"), (2, 1), (25, 2))
+    assert_rows(lifecycle.list_leftovers(spark, target))
+
+
+def test_erasing_is_refused_where_it_is_unknown_how_ids_were_masked(spark, source_with, target):
+    target.write("unheard_of", table(spark, "usubjid string", sha256("a")))
+    listed = {lifecycle.SUBJECTS_TO_ERASE: table(spark, "usubjid string", "a")}
+    with pytest.raises(ConfigurationError, match="unheard_of"):
+        lifecycle.erase_subjects(spark, Overlay(source_with(), listed), target)
+
+
 def test_changes_are_exact_even_across_a_change_of_schema(spark):
     earlier = [(1, "x", 5), (2, None, 5), (3, "x", 5), (4, None, 5), (5, "x", 5)]
     later = [(1, "x", "5", None), (2, None, "5", None), (3, "x ", "6", None), (4, "", "5", 1)]

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from trialveil.errors import ConfigurationError
 from trialveil.functions.masks import DEFAULT_MASKS, Masks
 from trialveil.functions.text import has_column, named
 from trialveil.operators import erasure
 from trialveil.operators.comparison import changes
 from trialveil.plans.deidentify import write_masked
+from trialveil.plans.incremental import LATEST_LAB_RESULTS
 from trialveil.plans.inputs import load_rules, rules_of_listed_tables
+from trialveil.plans.releases import RELEASE_READERS, RELEASE_RULES
 from trialveil.session import concurrently, small_table
 from trialveil.sources import Location, open_folder, open_source, open_target
 from trialveil.sources.tables import LAB_RESULTS, SOURCE_SCHEMA
@@ -71,6 +74,8 @@ def erase_subjects(
     raw = open_source(spark, source)
     release = open_target(spark, target, apart_from=[raw])
     listed, rules = raw.read(subjects), load_rules(raw)
+    rules[LATEST_LAB_RESULTS.name] = rules.get(LAB_RESULTS, {})
+    rules |= dict.fromkeys(RELEASE_READERS, RELEASE_RULES)
 
     def erase(name: str) -> tuple:
         rows = release.read(name)
@@ -78,10 +83,12 @@ def erase_subjects(
             log.warning("table %s has no usubjid, so nothing is erased from it", name)
             n_rows = rows.count()
             return name, n_rows, n_rows, 0, 0
-        ids = erasure.stored_ids(listed, rules.get(name, {}), masks)
+        if name not in rules:
+            raise ConfigurationError(f"no rules tell how the ids in table {name!r} were masked")
+        ids = erasure.stored_ids(listed, rules[name], masks)
         before = after = erasure.census(rows, ids).first()
         if before.n_listed:
-            remaining = release.rewrite(name, erasure.without_subjects(rows, ids))
+            remaining = release.rewrite(name, lambda stored: erasure.without_subjects(stored, ids))
             after = erasure.census(remaining, ids.limit(0)).first()
         return name, before.n_rows, after.n_rows, before.n_listed, after.n_subjects
 
@@ -105,6 +112,14 @@ def compare_releases(
     )
 
 
+def list_leftovers(spark: SparkSession, target: Location) -> DataFrame:
+    """List the superseded copies and unfinished writes that earlier runs have left in a target.
+
+    A run deletes only what it wrote itself, so these are for you to remove while no job is writing.
+    """
+    return small_table(spark, zip(open_folder(spark, target).leftovers()), "path string")
+
+
 def _column_counts(rows: DataFrame) -> list[tuple[str, int, int, int]]:
     """Each column's name with its numbers of rows, nulls and empty texts, from one scan."""
     counts = []

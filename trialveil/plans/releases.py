@@ -28,6 +28,11 @@ from trialveil.sources.tables import (
     SUBJECT_TABLES,
 )
 
+RELEASE_READERS = {
+    "masked_demographics": unification.read_unified_demographics,
+    "masked_adverse_events": unification.read_unified_events,
+}
+
 # The masks of a study release, for whichever of the two unified tables has the column.
 RELEASE_RULES = {
     "usubjid": ["encrypt"],
@@ -68,16 +73,12 @@ def study_release(
     """
     raw = open_source(spark, source)
     release = open_target(spark, target, apart_from=[raw])
-    readers = {
-        "masked_demographics": unification.read_unified_demographics,
-        "masked_adverse_events": unification.read_unified_events,
-    }
 
     def unify_and_mask(name: str) -> DataFrame:
-        unified = readers[name](raw).drop(SOURCE_TABLE)
+        unified = RELEASE_READERS[name](raw).drop(SOURCE_TABLE)
         return release.write(name, apply_masks(unified, RELEASE_RULES, masks))
 
-    demographics, events = concurrently(spark, unify_and_mask, readers)
+    demographics, events = concurrently(spark, unify_and_mask, RELEASE_READERS)
     return release.write("release_summary", _release_summary(demographics, events))
 
 

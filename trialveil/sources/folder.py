@@ -22,11 +22,12 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialveil.errors import ConfigurationError, ReadError, TargetIsSourceError, WriteError
 from trialveil.filesystem import FileSystem
-from trialveil.sources.store import TableStore, checksum, reported_as
+from trialveil.sources.store import Change, TableStore, checksum, reported_as
 
 log = logging.getLogger(__name__)
 
@@ -73,14 +74,18 @@ class FolderStore(TableStore):
         own = f"{self._found_at(name)}/"
         if any(f"{path}/".startswith(own) for path in _input_paths(rows)):
             raise TargetIsSourceError(f"table {name!r} in {self.location} is its own source")
-        return self.rewrite(name, rows)
-
-    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
-        with self._staging(name) as draft:
-            self._save(rows, draft)
-            self._files.create_text(f"{draft}/{_schema_name(1)}", rows.schema.json())
-            self._put_in_place(draft, name)
-        return self._load(rows.schema, [self.path(name)])
+        return self._replace(name, rows)
+
+    def rewrite(self, name: str, change: Change) -> DataFrame:
+        """Rows stay in their parts. A delivered file or a stream's own folder is refused."""
+        schema = self._schema(name)
+        if schema is None:
+            raise ConfigurationError(f"table {name!r} in {self.location} belongs to another writer")
+        if not self.parts(name):
+            return self._replace(name, change(self.read(name)))
+        labelled = self._load(schema.add(PART, "string"), [self.path(name)])
+        self.rewrite_parts(name, change(labelled), F.col(PART))
+        return self.read(name)
 
     def fingerprint(self, name: str) -> str:
         """A checksum of the names, sizes and times of the table's files. None is opened."""
@@ -110,7 +115,7 @@ class FolderStore(TableStore):
         """
         with self._staging(name) as draft:
             rows.withColumn(PART, label).write.partitionBy(PART).parquet(self._files.url(draft))
-            self._set_schema(name, rows.schema, draft)
+            self._set_schema(name, rows.drop(PART).schema, draft)
             written = self._files.children(draft, pattern=f"{PART}=*")
             for part in written:
                 self._put_in_place(f"{draft}/{part}", f"{name}/{part}")
@@ -131,6 +136,13 @@ class FolderStore(TableStore):
             for entry in self._files.children(hidden)
         ]
 
+    def _replace(self, name: str, rows: DataFrame) -> DataFrame:
+        with self._staging(name) as draft:
+            self._save(rows, draft)
+            self._files.create_text(f"{draft}/{_schema_name(1)}", rows.schema.json())
+            self._put_in_place(draft, name)
+        return self._load(rows.schema, [self.path(name)])
+
     def _found_at(self, name: str) -> str:
         return self.path(name) + ("" if self._files.exists(name) else PLAIN_SUFFIX)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from trialveil.errors import ReadError, TrialveilError
 from trialveil.session import concurrently
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 @contextmanager
 def reported_as(error: type[TrialveilError], message: str) -> Iterator[None]:
@@ -52,9 +54,9 @@ class TableStore(ABC):
         Raises ``WriteError`` if that fails; readers then still see the earlier table.
         """
 
-    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Like :meth:`write`, for rows that are meant to be made from the table itself."""
-        return self.write(name, rows)
+    def rewrite(self, name: str, change: Change) -> DataFrame:
+        """Replace the table by what ``change``, which keeps all columns, makes of its rows."""
+        return self.write(name, change(self.read(name)))
 
     def fingerprint(self, name: str) -> str:
         """A short text that changes when the table does. Here it takes a scan of the table."""
@@ -97,8 +99,8 @@ class Overlay(TableStore):
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         return self._base.write(name, rows)
 
-    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._base.rewrite(name, rows)
+    def rewrite(self, name: str, change: Change) -> DataFrame:
+        return self._base.rewrite(name, change)
 
     def fingerprint(self, name: str) -> str:
         return super().fingerprint(name) if name in self._tables else self._base.fingerprint(name)
@@ -122,8 +124,8 @@ class Renamed(TableStore):
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         return self._base.write(self._stored_names.get(name, name), rows)
 
-    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._base.rewrite(self._stored_names.get(name, name), rows)
+    def rewrite(self, name: str, change: Change) -> DataFrame:
+        return self._base.rewrite(self._stored_names.get(name, name), change)
 
     def fingerprint(self, name: str) -> str:
         return self._base.fingerprint(self._stored_names.get(name, name))
