@@ -5,7 +5,6 @@ import pytest
 
 from tests.llm.support import altered, documents, prose, vocabulary
 from tests.support import assert_rows
-from trialveil.llm import line_dedup
 from trialveil.llm.line_dedup import remove_repeated_lines
 from trialveil.operators import joins
 
@@ -28,8 +27,7 @@ def by_brute_force(rows, threshold):
 
 @pytest.mark.parametrize("threshold, max_broadcast", [("0.8", 10**6), ("0.5", 0)])
 def test_removal_equals_brute_force(spark, monkeypatch, threshold, max_broadcast):
-    for module in (joins, line_dedup):
-        monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", max_broadcast)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_broadcast)
     draw, words = random.Random(0), vocabulary(400)
     lines = [prose(draw, words, n) for n in [*range(1, 30), 60, 150, 400] * 3]
     template = draw.sample(words, 18)
@@ -59,7 +57,7 @@ def test_odd_rows(spark):
         (5, f"{many_lines}\n{long_line} more"),
     ]
     cleaned = remove_repeated_lines(documents(spark, rows, "n_lines", "kept", "row", "digest_low"))
-    assert cleaned.columns == ["doc_id", "text", "n_lines", "kept", "row", "digest_low", "n_removed"]
+    assert cleaned.columns[2:] == ["n_lines", "kept", "row", "digest_low", "n_removed"]
     assert_rows(
         cleaned.where("kept = 'kept' AND row = 'row'").drop("kept", "row", "digest_low"),
         (1, None, 0, 0),

@@ -6,9 +6,9 @@ length and positional filters of Xiao et al., "Efficient similarity joins for ne
 detection" (2008), and the bitmap filter of Sandes et al. (2020). The pairs that pass are verified
 on their words. No filter can lose a match, and everything is DataFrame code.
 
-Groups never turn into all their pairs. Equal sets are merged by an aggregate. A crowd of lines with
-the same rare words is first compared with its earliest line, and those that match it are *settled*:
-they are known to go, so the join need not pair them with each other.
+Groups never turn into all their pairs. Equal sets are merged by an aggregate. The tokens that a
+*crowd* of similar lines shares skip the search for pairs: their lines go straight to verification,
+which is a semi-join and so stops at each line's first match.
 """
 
 from __future__ import annotations
@@ -23,17 +23,19 @@ from trialveil.errors import ConfigurationError
 from trialveil.functions.text import named
 from trialveil.llm.staging import DIGEST, digest, staged
 from trialveil.operators.frames import union_all
-from trialveil.operators.joins import MAX_BROADCAST_KEYS, lookup_join, narrowed_to
-from trialveil.session import settings
+from trialveil.operators.joins import broadcast_if_few, narrowed_to
+from trialveil.session import discard, settings
 
 # Words are counted in this many slots. Words that share one look commoner, which costs only time.
 RARITY_SLOTS = 1 << 18
 
-# Lines that have two neighbours among this many of their rarest words in common form a crowd.
-CROWD_WORDS = 4
+# This many lines with the same two neighbours in their prefix are a crowd. Crowds are spotted in a
+# sample that is expected to hold SAMPLED_PER_CROWD lines of the smallest.
 MIN_CROWD = 32
+SAMPLED_PER_CROWD = 4
 
 BITMAPS = ["bits_even", "bits_odd"]
+WITHIN_LINE = " \t\r"
 
 # The JVM lower-cases text several times faster than ICU, which is Spark's default.
 JVM_CASE_MAPPING = {"spark.sql.icu.caseMappings.enabled": "false"}
@@ -52,12 +54,17 @@ class _Bounds:
     def prefix_length(self, size: Column) -> Column:
         return (size.cast("long") * (self.q - self.p) / self.q).cast("int") + 1
 
-    def may_match(self, a: str, b: str) -> Column:
-        """The bitmap and length filters. Each bit that differs stands for a word not shared."""
-        sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
-        even, odd = (F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in BITMAPS)
-        most_shared = F.shiftright(sizes[0] + sizes[1] - even - odd, 1)
-        return self.is_enough(most_shared, *sizes) & self.is_enough(F.least(*sizes), *sizes)
+    def may_match(self) -> Column:
+        """The filters on prefix entries ``a`` and ``b``, each a bound on the words they share.
+
+        Every bit that differs stands for a word not shared. Nor can they share more than the
+        shorter has, or than the ``rest`` that either has left from this token on.
+        """
+        sizes = F.col("a.size"), F.col("b.size")
+        even, odd = (F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in BITMAPS)
+        by_bitmap = F.shiftright(sizes[0] + sizes[1] - even - odd, 1)
+        by_length, by_position = F.least(*sizes), F.least("a.rest", "b.rest")
+        return self.is_enough(F.least(by_bitmap, by_length, by_position), *sizes)
 
 
 def remove_repeated_lines(
@@ -84,24 +91,29 @@ def remove_repeated_lines(
 
     with settings(documents.sparkSession, JVM_CASE_MAPPING):
         sets = staged(_distinct_sets(texts, bounds))
-        settled = _later_matches(_crowd_candidates(sets, bounds, min_crowd), sets, texts, bounds)
-        candidates = _prefix_candidates(sets, settled, bounds, n_waves)
-        matched = settled.union(_later_matches(candidates, sets, texts, bounds))
-
-    survivors = sets.join(matched, "line", "left_anti").select("place.*")
-    kept = survivors.groupBy(DIGEST).agg(F.collect_list("number").alias("kept"))
+        crowded = broadcast_if_few(_crowded_tokens(sets, min_crowd))
+        entries = _prefix_entries(sets)
+        ordinary = entries.join(crowded, "token", "left_anti")
+        suspects = [_candidate_pairs(ordinary, bounds, wave, n_waves) for wave in range(n_waves)]
+        in_crowds = entries.join(crowded, "token", "left_semi").withColumnRenamed("token", "group")
+        suspects.append(staged(in_crowds.select("group", "line", "rest")))
+        matched = _later_matches(union_all(suspects), sets, texts, bounds)
+
+    survivors = sets.join(broadcast_if_few(matched), "line", "left_anti").select("place.*")
+    kept = staged(survivors.groupBy(DIGEST).agg(F.collect_list("number").alias("kept")))
+    discard(sets)
     rows = documents.select(*key, F.struct(*map(named, documents.columns)).alias("row"))
     return _rewritten(rows.join(kept, DIGEST, "left"))
 
 
-def _normalised(text: Column, separators: str = "\t\r") -> Column:
-    for separator in separators:
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.lower(text)
+def _lines(text: Column) -> Column:
+    return F.split(F.lower(text), "\n")
 
 
-def _words(normalised: Column) -> Column:
-    return F.array_remove(F.split(normalised, " "), "")
+def _word_hashes(line: Column) -> Column:
+    """The 64-bit hashes of a line's different words."""
+    hashes = F.transform(F.split(line, f"[{WITHIN_LINE}]"), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _slot(word_hash: Column) -> Column:
@@ -109,13 +121,14 @@ def _slot(word_hash: Column) -> Column:
 
 
 def _commonness(texts: DataFrame) -> Column:
-    """An array that gives per slot the logarithm of its count over all texts, in a long's top byte."""
-    words = texts.select(F.explode(F.split(_normalised(F.col("text"), "\t\r\n"), " ")).alias("word"))
-    slots = words.select(_slot(F.xxhash64("word")).alias("slot"))
-    counts = slots.union(texts.sparkSession.range(RARITY_SLOTS)).groupBy("slot").count()
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    entries = F.sort_array(F.collect_list(F.shiftleft("slot", 8) + level))
-    table = counts.agg(F.transform(entries, lambda entry: F.shiftleft(entry, 56)).alias("levels"))
+    """An array with the logarithm of each slot's count in all texts, as a long's top byte."""
+    words = texts.select(F.explode(F.split(F.lower("text"), rf"[{WITHIN_LINE}\n]")).alias("word"))
+    counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
+    unused = texts.sparkSession.range(RARITY_SLOTS).withColumn("count", F.lit(1))
+    level = F.least(F.floor(3 * F.log2(F.sum("count"))), F.lit(127)).alias("level")
+    levels = counts.union(unused).groupBy("slot").agg(level)
+    entries = F.sort_array(F.collect_list(F.shiftleft("slot", 8) + F.col("level")))
+    table = levels.agg(F.transform(entries, lambda entry: F.shiftleft(entry, 56)).alias("levels"))
     return staged(table).scalar()
 
 
@@ -124,14 +137,13 @@ def _distinct_sets(texts: DataFrame, bounds: _Bounds) -> DataFrame:
 
     A token is a word's hash below its commonness, so that sorting tokens orders words by rarity.
     """
-    lines = F.posexplode(F.split(_normalised(F.col("text")), "\n")).alias("number", "line")
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
     tokens = F.transform(
-        hashes, lambda h: F.get("commonness", _slot(h)).bitwiseOR(F.shiftrightunsigned(h, 8))
+        _word_hashes(F.col("line")),
+        lambda word: F.get("commonness", _slot(word)).bitwiseOR(F.shiftrightunsigned(word, 8)),
     )
     tokenised = (
-        texts.select("doc_id", *DIGEST, lines)
-        .where(F.trim("line") != "")
+        texts.select("doc_id", *DIGEST, F.posexplode(_lines(F.col("text"))).alias("number", "line"))
+        .where(F.col("line").rlike(f"[^{WITHIN_LINE}]"))
         .withColumn("commonness", _commonness(texts))
         .withColumn("tokens", F.sort_array(tokens))
     )
@@ -142,7 +154,7 @@ def _distinct_sets(texts: DataFrame, bounds: _Bounds) -> DataFrame:
         F.xxhash64("tokens").alias("set_hash"),
         size.alias("size"),
         *(_bitmap(half).alias(name) for half, name in enumerate(BITMAPS)),
-        F.slice("tokens", 1, F.greatest(bounds.prefix_length(size), F.lit(CROWD_WORDS))).alias("prefix"),
+        F.slice("tokens", 1, bounds.prefix_length(size)).alias("prefix"),
         place.alias("place"),
     )
     sets = described.groupBy(described.columns[:-1]).agg(F.min("place").alias("place"))
@@ -156,86 +168,71 @@ def _bitmap(half: int) -> Column:
     return F.expr(f"aggregate(tokens, 0L, {step})")
 
 
-def _crowd_candidates(sets: DataFrame, bounds: _Bounds, min_crowd: int) -> DataFrame:
-    """Pairs of a member of a crowd and its earliest line."""
-    neighbours = [F.xxhash64(F.slice("prefix", start, 2)) for start in range(1, CROWD_WORDS)]
-    long_enough = sets.where(F.col("size") >= CROWD_WORDS)
-    keyed = long_enough.withColumn("crowd", F.explode(F.array(neighbours))).drop("prefix")
-    crowds = staged(keyed.groupBy("crowd").count().where(F.col("count") >= min_crowd))
-
-    member = F.struct("place", "line", "size", *BITMAPS).alias("a")
-    members = narrowed_to(keyed, crowds, ["crowd"]).join(crowds, "crowd", "left_semi")
-    members = staged(members.select("crowd", member))
-    earliest = members.groupBy("crowd").agg(F.min("a").alias("b"))
-    pairs = lookup_join(members, earliest, ["crowd"]).where(bounds.may_match("a", "b"))
-    return pairs.select("a.line", "b.line").toDF("a", "b").where(F.col("a") != F.col("b"))
-
+def _prefix_entries(sets: DataFrame) -> DataFrame:
+    """A row per prefix ``token``, with the one ``before`` it and the ``rest`` of the line's size.
 
-def _prefix_candidates(
-    sets: DataFrame, settled: DataFrame, bounds: _Bounds, n_waves: int
-) -> DataFrame:
-    """Pairs, not both settled, that share a prefix token and pass all filters.
-
-    The longer line probes with its whole prefix, and the shorter needs only the start of its own.
-    Settled lines probe in a lane of their own, into which only unsettled lines are copied.
+    Tokens are cut to 32 bits. Two that collide meet in the join, where the filters part them again.
     """
-    flagged = _flagged(sets.drop("place"), settled).fillna({"is_settled": False})
-    prefix = F.slice("prefix", 1, bounds.prefix_length(F.col("size")))
-    entries = flagged.select("*", F.posexplode(prefix).alias("position", "token")).withColumns(
-        {"token": F.hash("token"), "rest": F.col("size") - F.col("position")}
+    entries = sets.select("*", F.posexplode("prefix").alias("position", "token"))
+    return entries.select(
+        F.hash("token").alias("token"),
+        F.get("prefix", F.col("position") - 1).alias("before"),
+        (F.col("size") - F.col("position")).alias("rest"),
+        "line",
+        "size",
+        *BITMAPS,
     )
-    indexed = entries.where(bounds.is_enough(F.col("rest"), F.col("size"), F.col("size")))
-    settled_tokens = staged(entries.where("is_settled").select("token").distinct())
-    for_settled = narrowed_to(indexed.where(~F.col("is_settled")), settled_tokens, ["token"])
 
-    def in_lane(rows: DataFrame, lane: Column) -> DataFrame:
-        key = F.shiftleft(F.col("token").cast("long"), 1) + lane.cast("int")
-        return rows.select(key.alias("key"), "line", "size", "rest", *BITMAPS, "token")
 
-    probes = in_lane(entries, F.col("is_settled"))
-    index = in_lane(indexed, F.lit(False)).union(in_lane(for_settled, F.lit(True)))
+def _crowded_tokens(sets: DataFrame, min_crowd: int) -> DataFrame:
+    """The sample decides only which of the two joins a token takes, and never a result."""
+    sampled = sets.sample(min(SAMPLED_PER_CROWD / min_crowd, 1.0), seed=0)
+    neighbours = _prefix_entries(sampled).dropna(subset="before").groupBy("before", "token").count()
+    crowds = neighbours.where(F.col("count") >= min(SAMPLED_PER_CROWD, min_crowd))
+    both = F.explode(F.array(F.hash("before"), "token")).alias("token")
+    return staged(crowds.select(both).distinct())
 
-    a_size, b_size = F.col("a.size"), F.col("b.size")
-    is_longer = (a_size > b_size) | ((a_size == b_size) & (F.col("a.line") > F.col("b.line")))
-    can_catch_up = bounds.is_enough(F.least("a.rest", "b.rest"), a_size, b_size)
-    passes = [F.col("a.key") == F.col("b.key"), bounds.may_match("a", "b"), can_catch_up, is_longer]
-
-    def wave(number: int) -> DataFrame:
-        is_due = F.pmod("token", F.lit(n_waves)) == number
-        pairs = probes.where(is_due).alias("a").join(index.where(is_due).alias("b"), passes)
-        return staged(pairs.select("a.line", "b.line").toDF("a", "b"))
 
-    return union_all([wave(number) for number in range(n_waves)])
+def _candidate_pairs(entries: DataFrame, bounds: _Bounds, wave: int, n_waves: int) -> DataFrame:
+    """Both lines, as one ``group``, of each pair that shares a wave's token and may match.
 
-
-def _flagged(sets: DataFrame, settled: DataFrame) -> DataFrame:
-    """The result is read several times, so it is stored unless the join needs no shuffle."""
-    flags = settled.withColumn("is_settled", F.lit(True))
-    if settled.count() <= MAX_BROADCAST_KEYS:
-        return sets.join(F.broadcast(flags), "line", "left")
-    return staged(sets.join(flags, "line", "left"))
+    The longer line probes with its whole prefix, and the shorter needs only the start of its own.
+    """
+    probes = entries.where(F.pmod("token", F.lit(n_waves)) == wave).drop("before")
+    index = probes.where(bounds.is_enough(F.col("rest"), F.col("size"), F.col("size")))
+    a_size, b_size = F.col("a.size"), F.col("b.size")
+    is_longer = (a_size > b_size) | ((a_size == b_size) & (F.col("a.line") > F.col("b.line")))
+    passes = [F.col("a.token") == F.col("b.token"), bounds.may_match(), is_longer]
+    pairs = probes.alias("a").join(index.alias("b"), passes)
+    different = pairs.select("a.line", "a.size", "b.line", "b.size").distinct()
+    ends = [F.struct(f"{side}.line", F.col(f"{side}.size").alias("rest")) for side in "ab"]
+    group = F.xxhash64("a.line", "b.line").alias("group")
+    return staged(different.select(group, F.inline(F.array(ends))))
 
 
 def _later_matches(
-    candidates: DataFrame, sets: DataFrame, texts: DataFrame, bounds: _Bounds
+    suspects: DataFrame, sets: DataFrame, texts: DataFrame, bounds: _Bounds
 ) -> DataFrame:
-    """The later ``line`` of each pair of ``a`` and ``b`` whose words are similar indeed."""
-    ends = staged(candidates.distinct().withColumn("line", F.explode(F.array("a", "b"))))
-    wanted = sets.select("line", "place").join(ends.select("line").distinct(), "line")
-    lines = F.collect_list(F.struct("line", "place")).alias("wanted")
+    """Each ``line`` whose words match those of an earlier line in one of its groups."""
+    groups = F.collect_set(F.struct("group", "rest")).alias("groups")
+    memberships = suspects.groupBy("line").agg(groups)
+    described = narrowed_to(sets.drop("prefix"), suspects.select("line").distinct(), ["line"])
+    wanted = described.join(memberships, "line")
+    lines = F.collect_list(F.struct(*wanted.columns)).alias("wanted")
     per_text = staged(wanted.groupBy([F.col(f"place.{c}").alias(c) for c in DIGEST]).agg(lines))
 
     found = narrowed_to(texts, per_text, DIGEST).join(per_text, DIGEST)
-    split = found.select(F.split(_normalised(F.col("text")), "\n").alias("lines"), "wanted")
-    words = F.array_distinct(_words(F.col("lines")[F.col("place.number")])).alias("words")
-    spelled = split.select("lines", F.inline("wanted")).select("line", "place", words)
+    split = found.select(_lines(F.col("text")).alias("lines"), "wanted")
+    words = _word_hashes(F.col("lines")[F.col("place.number")])
+    spelled = split.select("lines", F.inline("wanted")).withColumn("words", words)
+    members = staged(spelled.drop("lines")).select("*", F.inline("groups"))
 
-    end = F.struct("place", "line", "words")
-    pairs = lookup_join(ends, spelled, ["line"], "inner").groupBy("a", "b")
-    ordered = pairs.agg(F.min(end).alias("earlier"), F.max(end).alias("later"))
-    overlap = F.size(F.array_intersect("earlier.words", "later.words"))
-    is_match = bounds.is_enough(overlap, F.size("earlier.words"), F.size("later.words"))
-    return staged(ordered.where(is_match).select("later.line").distinct())
+    overlap = F.size(F.array_intersect("a.words", "b.words"))
+    is_similar = bounds.is_enough(overlap, F.col("a.size"), F.col("b.size"))
+    is_worth_verifying = bounds.may_match() & (F.col("a.place") > F.col("b.place"))
+    is_match = [F.col("a.group") == F.col("b.group"), F.when(is_worth_verifying, is_similar)]
+    matched = members.alias("a").join(members.alias("b"), is_match, "left_semi")
+    return staged(matched.select("line").distinct())
 
 
 def _rewritten(rows: DataFrame) -> DataFrame:
@@ -245,7 +242,8 @@ def _rewritten(rows: DataFrame) -> DataFrame:
         F.coalesce("kept", F.array().cast("array<int>")).alias("kept"),
         F.split("row.text", "\n").alias("lines"),
     )
-    if_blank = F.transform("lines", lambda line, i: F.when(line.rlike(r"\A[ \t\r]*\z"), i))
+    spacing = F.lit(WITHIN_LINE)
+    if_blank = F.transform("lines", lambda line, i: F.when(F.btrim(line, spacing) == "", i))
     counted = split.withColumn("blank", F.array_compact(if_blank))
     numbers = F.sort_array(F.concat("kept", "blank"))
     text = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
