@@ -35,6 +35,12 @@ def test_a_repeated_passage_and_a_long_run_shrink_to_a_few_symbols():
     assert len(symbols) < 60 and len(grammar.left) < 2100
 
 
+def test_a_grammar_of_more_symbols_than_sixteen_bits_can_number():
+    ids = np.tile(np.random.default_rng(0).integers(1_000_000, size=80_000), 4)
+    grammar, symbols = compress(ids)
+    assert len(symbols) == 4 and np.array_equal(grammar.expand(symbols), ids)
+
+
 def test_odd_rows_come_back_in_order_across_blocks_and_shards(spark, tokenizer, tmp_path):
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), (2**62, "to be or not " * 30_000)]
     rows += enumerate(AWKWARD_TEXTS)

@@ -32,6 +32,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_BITS = 21
 MAX_REMEMBERED_BYTES = 23
 
+# The keys of this many pieces stay in the processor's cache.
+PIECES_PER_LOOKUP = 1 << 13
+
 LETTER, NUMBER, OTHER, WHITESPACE, UNKNOWN = range(5)
 
 # English endings that form a piece with the apostrophe before them.
@@ -132,7 +135,7 @@ class Splitter:
 
 
 class PieceEncoder:
-    """Encodes texts, given a function from the bytes of pieces to their ids.
+    """Encodes texts, given a function from the bytes of pieces to their 32-bit ids.
 
     It remembers short pieces in a table of fixed size. A row holds a piece's bytes and length as
     three integers, and its number among the stored ids. A new piece displaces the one in its row.
@@ -149,31 +152,33 @@ class PieceEncoder:
             pieces, first_pieces = self._splitter.pieces(bytes_of(texts[rows]))
             numbers = self._number(pieces)
             ids = self._ids.take(numbers)
-            yield rows, Ragged(ids.values, ids.offsets[first_pieces])
+            yield rows, Ragged(ids.values, ids.offsets[first_pieces]).view(np.int32)
 
     def _number(self, pieces: Ragged) -> np.ndarray:
         """Where the ids of each piece are stored. Pieces not remembered are encoded first."""
         if len(self._ids) > 2 * len(self._table):
             self._forget()
-        keys = _exact_keys(pieces)
-        mixed = ((keys[:, 0] * GOLDEN + keys[:, 1]) * MIX_FIRST + keys[:, 2]) * MIX_SECOND
-        rows = (mixed >> np.uint64(64 - REMEMBERED_BITS)).view(np.int64)
-        keys ^= self._table.take(rows, axis=0)
-        is_long = pieces.lengths > MAX_REMEMBERED_BYTES
-        missing = np.flatnonzero(((keys[:, 0] | keys[:, 1] | keys[:, 2]) != 0) | is_long)
-        numbers = keys[:, 3].astype(np.int64)
+        numbers = np.empty(len(pieces), np.int64)
+        is_missing = pieces.lengths > MAX_REMEMBERED_BYTES
+        for start in range(0, len(pieces), PIECES_PER_LOOKUP):
+            some = slice(start, start + PIECES_PER_LOOKUP)
+            keys = _exact_keys(pieces.slice(some))
+            keys ^= self._table.take(_row_of(keys), axis=0)
+            is_missing[some] |= (keys[:, 0] | keys[:, 1] | keys[:, 2]) != 0
+            numbers[some] = keys[:, 3]
+        missing = np.flatnonzero(is_missing)
         if len(missing):
             new = pieces.take(missing)
             coded = new.to_binary().dictionary_encode()
             numbers[missing] = len(self._ids) + coded.indices.to_numpy()
-            self._store(self._encode_pieces(bytes_of(coded.dictionary)))
+            self._store(bytes_of(self._encode_pieces(bytes_of(coded.dictionary)).to_binary()))
             entries = _exact_keys(new)
             entries[:, 3] = numbers[missing]
-            self._table[rows[missing]] = entries
+            self._table[_row_of(entries)] = entries
         return numbers
 
     def _store(self, new: Ragged) -> None:
-        """Append to the stored ids, whose arrays double when they are full."""
+        """Append to the bytes of the stored ids, whose arrays double when they are full."""
         n_pieces, n_ids = len(self._ids) + len(new), len(self._ids.values) + len(new.values)
         if n_ids >= len(self._values):
             self._values = np.resize(self._values, 2 * n_ids)
@@ -185,10 +190,15 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self._table = np.zeros((1 << REMEMBERED_BITS, 4), np.uint64)
-        self._values, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self._values, self._offsets = np.zeros(0, np.uint8), np.zeros(1, np.int64)
         self._ids = Ragged(self._values, self._offsets)
 
 
+def _row_of(keys: np.ndarray) -> np.ndarray:
+    mixed = ((keys[:, 0] * GOLDEN + keys[:, 1]) * MIX_FIRST + keys[:, 2]) * MIX_SECOND
+    return (mixed >> np.uint64(64 - REMEMBERED_BITS)).view(np.int64)
+
+
 def _exact_keys(pieces: Ragged) -> np.ndarray:
     """Per piece four integers: its first bytes and, in the 24th byte, its length; then a zero."""
     lengths = np.minimum(pieces.lengths, MAX_REMEMBERED_BYTES + 1)

@@ -12,15 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from trialveil.llm.arrays import hash_table, mix, offsets_of, ranges, run_offsets
+from trialveil.llm.arrays import mix, offsets_of, ranges, run_offsets
 from trialveil.llm.texts import Ragged
 
 # A rule costs two symbols and a length, so it pays from the fourth use on.
 MIN_PAIR_COUNT = 4
 
-# A pair is one integer, with its left symbol in the high half.
-LOW_HALF = (1 << 32) - 1
-
 USED_UP = -1
 
 
@@ -69,62 +66,82 @@ class Grammar:
 
 def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT) -> tuple[Grammar, np.ndarray]:
     """A grammar, and symbols that expand to ``ids`` and hold no pair ``min_count`` times."""
-    n_terminals = int(ids.max(initial=0)) + 1
-    length_of = np.ones(n_terminals, np.int64)
-    rules = [np.zeros(0, np.int64)]
+    # Symbols are numbered without gaps until the end, so that a pair mostly fits in 32 bits.
+    occurs = np.bincount(ids, minlength=1) > 0
+    symbols = (np.cumsum(occurs, dtype=np.int32) - 1).take(ids)
+    length_of = np.ones(occurs.sum(), np.int64)
+    rules = [np.zeros((2, 0), np.int64)]
 
     # Whatever forms across a rare pair is rare too. So only the open pairs, which were frequent,
     # are counted again, and a symbol between two closed pairs is set aside as final.
-    symbols, place = ids.astype(np.int32), np.arange(len(ids), dtype=np.int32)
-    positions, final = np.arange(len(ids) - 1), np.full(len(ids), USED_UP, np.int32)
+    place, final = np.arange(len(ids), dtype=np.int32), np.full(len(ids), USED_UP, np.int32)
+    was_open = np.ones(len(ids), bool)[1:]
     while len(symbols):
-        pairs, ranks, is_open = _rank_pairs(symbols, positions, min_count)
+        n_symbols = len(length_of)
+        pairs, ranks, is_open = _rank_pairs(symbols, n_symbols, was_open, min_count)
         replaced, rule, new = _choose(pairs, ranks, min_count)
-        symbols[replaced], symbols[1:][replaced] = len(length_of) + rule, USED_UP
-        length_of = np.concatenate([length_of, length_of[new >> 32] + length_of[new & LOW_HALF]])
-        rules.append(new)
+        symbols[replaced], symbols[1:][replaced] = n_symbols + rule, USED_UP
+        rules.append(np.array(np.divmod(new.astype(np.int64) - 1, n_symbols)))
+        length_of = np.concatenate([length_of, length_of[rules[-1]].sum(axis=0)])
 
         is_live = is_open[:-1] | is_open[1:]
         closed, live = np.flatnonzero(~is_live), np.flatnonzero(is_live & (symbols != USED_UP))
         final[place.take(closed)] = symbols.take(closed)
-        symbols, place = symbols.take(live), place.take(live)
-        positions = np.flatnonzero(is_open.take(live[1:]))
+        symbols, place, was_open = symbols.take(live), place.take(live), is_open.take(live[1:])
 
-    pairs = np.concatenate(rules)
-    grammar = Grammar(n_terminals, pairs >> 32, pairs & LOW_HALF, length_of[n_terminals:])
-    return grammar, final.take(np.flatnonzero(final != USED_UP))
+    halves = np.concatenate(rules, axis=1)
+    name = np.append(np.flatnonzero(occurs), len(occurs) + np.arange(halves.shape[1]))
+    grammar = Grammar(len(occurs), *name[halves], length_of[occurs.sum() :])
+    return grammar, name.take(final.take(np.flatnonzero(final != USED_UP)))
 
 
 def _rank_pairs(
-    symbols: np.ndarray, positions: np.ndarray, min_count: int
+    symbols: np.ndarray, n_symbols: int, was_open: np.ndarray, min_count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The frequent pairs among those at ``positions``, with the most frequent last.
+    """The frequent among the open pairs, as ``left * n_symbols + right + 1``, most frequent last.
 
     Also, for the gap before each symbol and after the last, the rank from 1 of the pair that could
     be replaced there, and whether a frequent pair spans it. Equal counts are ranked by a hash, so
     that a long repeated passage shrinks everywhere at once.
     """
-    left, right = symbols.take(positions), symbols[1:].take(positions)
-    pair, pairs = hash_table(left.astype(np.int64) << 32 | right)
+    wide = symbols.view(np.uint32) if n_symbols < 1 << 16 else symbols.astype(np.uint64)
+    keys = (wide[:-1] * n_symbols + wide[1:] + 1) * was_open
 
     # In a run of one symbol, only every other pair can be replaced.
-    twins = np.flatnonzero(left == right)
-    run_lengths = np.diff(run_offsets(positions[twins] - np.arange(len(twins))))
-    overlapping = twins[ranges(0, run_lengths) % 2 == 1]
-    counts = np.bincount(pair)
-    np.subtract.at(counts, pair[overlapping], 1)
-
-    frequent = np.flatnonzero(counts >= min_count)
-    tie_breaks = mix(pairs[frequent].view(np.uint64)).view(np.int64) & LOW_HALF
-    frequent = frequent[np.argsort(counts[frequent] << 32 | tie_breaks)]
-    rank_of_pair = np.zeros(len(pairs), np.int32)
-    rank_of_pair[frequent] = np.arange(1, len(frequent) + 1)
+    twins = np.flatnonzero((wide[:-1] == wide[1:]) & was_open)
+    overlapping = twins[ranges(0, np.diff(run_offsets(twins - np.arange(len(twins))))) % 2 == 1]
+    keys[overlapping] = 0
+
+    ordered = np.sort(keys)[len(keys) - np.count_nonzero(keys) :]
+    edges = run_offsets(ordered)
+    frequent = np.flatnonzero(np.diff(edges) >= min_count)
+    pairs, counts = ordered[edges[frequent]], edges[frequent + 1] - edges[frequent]
+    pairs = pairs[np.argsort(counts << 32 | mix(pairs.astype(np.uint64)).astype(np.uint32))]
 
     ranks = np.zeros(len(symbols) + 1, np.int32)
-    ranks[1:][positions] = rank_of_pair.take(pair)
+    ranks[1:-1] = _places_in(pairs, keys)
     is_open = ranks > 0
-    ranks[1:][positions[overlapping]] = 0
-    return pairs[frequent], ranks, is_open
+    is_open[overlapping + 1] = is_open[overlapping]
+    return pairs, ranks, is_open
+
+
+def _places_in(pairs: np.ndarray, keys: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Each key's place, from 1, among the pairs, or 0. Pairs that collide go to a further table."""
+    n_bits = len(pairs).bit_length() + 3
+    factor = mix(np.array([seed + 1], np.uint64)).astype(keys.dtype) | 1
+
+    def slots(values: np.ndarray) -> np.ndarray:
+        return values * factor >> (8 * keys.itemsize - n_bits)
+
+    numbers = np.arange(len(pairs) + 1, dtype=np.min_scalar_type(len(pairs)))
+    table = np.zeros(1 << n_bits, numbers.dtype)
+    table[slots(pairs)] = numbers[1:]
+    places = table.take(slots(keys))
+    unsure = np.flatnonzero((np.insert(pairs, 0, 0).take(places) != keys) & (places > 0))
+    if len(unsure):
+        lost = np.flatnonzero(table[slots(pairs)] != numbers[1:])
+        places[unsure] = np.append(0, lost + 1)[_places_in(pairs[lost], keys[unsure], seed + 1)]
+    return places
 
 
 def _choose(

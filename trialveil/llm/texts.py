@@ -79,7 +79,9 @@ class Ragged:
 
     def to_binary(self) -> pa.Array:
         """The bytes of each sequence, without copying them."""
-        buffers = map(pa.py_buffer, (self.offsets * self.values.itemsize, self.values.view("u1")))
+        size = self.values.itemsize
+        byte_offsets = self.offsets if size == 1 else self.offsets * size
+        buffers = map(pa.py_buffer, (byte_offsets, self.values.view(np.uint8)))
         return pa.Array.from_buffers(pa.large_binary(), len(self), [None, *buffers])
 
     def slice(self, rows: slice) -> Ragged:

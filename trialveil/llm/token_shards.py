@@ -6,8 +6,11 @@ own shards, whose names sort in the order of their documents.
 
 from __future__ import annotations
 
+import codecs
 import itertools
 from collections.abc import Iterator
+from operator import attrgetter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from trialveil.filesystem import FileSystem
+from trialveil.functions.logic import total
 from trialveil.llm.arrays import offsets_of
 from trialveil.llm.byte_level import PieceEncoder, TokenizerFile, byte_symbols
 from trialveil.llm.files import new_output_folder, open_file, published
 from trialveil.llm.shard_format import BLOCK_TOKENS, ShardReader, ShardWriter
 from trialveil.llm.staging import broadcast, staged
 from trialveil.llm.texts import Ragged, slices
-from trialveil.filesystem import FileSystem
+from trialveil.session import settings
 
 SHARD_TOKENS = 64 << 20
 MANIFEST = "manifest.parquet"
@@ -30,10 +35,6 @@ MANIFEST = "manifest.parquet"
 SHARD_COUNTS = ("n_documents", "n_tokens", "n_rules", "n_symbols")
 SHARD_COLUMNS = ", ".join(["shard string", *(f"{count} long" for count in SHARD_COUNTS)])
 
-# A byte that UTF-8 never uses. No merge involves it, so it keeps pieces apart within one call.
-SEPARATOR = 0xFF
-BYTES_PER_CALL = 512
-
 
 class LibraryEncoder:
     """Encodes texts with the ``tokenizers`` library, handing it each different piece only once.
@@ -43,33 +44,35 @@ class LibraryEncoder:
 
     def __init__(self, file: TokenizerFile):
         self._definition = file.content
-        self._tokenizer = self._pieces = None
+        self._model = self._added = self._lengths = self._pieces = None
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
         if self._pieces is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.pre_tokenizer = None
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-            added = self._tokenizer.get_added_tokens_decoder().values()
-            self._pieces = PieceEncoder([token.content.encode() for token in added], self._merge)
+            self._load()
         return self._pieces.encode(texts)
 
+    def _load(self) -> None:
+        tokenizer = Tokenizer.from_str(self._definition)
+        added = {t.content.encode(): id_ for id_, t in tokenizer.get_added_tokens_decoder().items()}
+        ids = tokenizer.get_vocab(with_added_tokens=False) | added
+        self._lengths = np.zeros(max(ids.values()) + 1, np.int64)
+        self._lengths[list(ids.values())] = list(map(len, ids))
+        self._added = {_spelled(text): [SimpleNamespace(id=id_)] for text, id_ in added.items()}
+        self._model, self._pieces = tokenizer.model, PieceEncoder(list(added), self._merge)
+
     def _merge(self, pieces: Ragged) -> Ragged:
-        symbols = byte_symbols()
-        separated = pieces.with_end(SEPARATOR)
-        code_points = np.array(list(map(ord, symbols)), "<u2")[separated.values]
-        spelled = code_points.tobytes().decode("utf-16-le")
-        ids = []
-        for call in slices(separated.lengths, BYTES_PER_CALL):
-            text = spelled[separated.offsets[call.start] : separated.offsets[call.stop]]
-            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-        ids = np.concatenate(ids)
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(symbols[SEPARATOR]))
-        if len(ends) != len(pieces):
-            raise ValueError("the tokenizer merges a byte that does not occur in UTF-8")
-        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        """The library's tokens are used up one by one, and their lengths tell where pieces end."""
+        spelled, offsets = _spelled(pieces.values), pieces.offsets.tolist()
+        added, tokenize = self._added.get, self._model.tokenize
+        words = map(spelled.__getitem__, map(slice, offsets, offsets[1:]))
+        tokens = itertools.chain.from_iterable(added(word) or tokenize(word) for word in words)
+        ids = np.fromiter(map(attrgetter("id"), tokens), np.int32)
+        return Ragged(ids, np.searchsorted(offsets_of(self._lengths.take(ids)), pieces.offsets))
+
+
+def _spelled(data: bytes | np.ndarray) -> str:
+    """Bytes in the characters of a vocabulary."""
+    return codecs.charmap_decode(data, "strict", "".join(byte_symbols()))[0]
 
 
 def write_token_shards(
@@ -119,7 +122,8 @@ def write_token_shards(
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     valid = ordered.withColumn("text", F.make_valid_utf8("text"))
-    shards = staged(valid.mapInArrow(write, SHARD_COLUMNS))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shard_tokens)}):
+        shards = staged(valid.mapInArrow(write, SHARD_COLUMNS))
 
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     manifest = shards.withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
@@ -133,7 +137,7 @@ def read_token_shards(spark: SparkSession, folder: str, *, packed: bool = False)
     The ids are an array, or ``packed`` as little-endian 32-bit integers.
     """
     root = FileSystem(spark, folder).root
-    manifest = spark.read.parquet(f"{root}/{MANIFEST}").select("shard", "start")
+    manifest = spark.read.parquet(f"{root}/{MANIFEST}")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
@@ -151,4 +155,7 @@ def read_token_shards(spark: SparkSession, folder: str, *, packed: bool = False)
                     yield pa.record_batch(columns)
 
     schema = f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}"
-    return manifest.repartitionByRange(max(manifest.count(), 1), "shard").mapInArrow(read, schema)
+    (n_tokens,) = manifest.agg(total(F.col("n_tokens"))).first()
+    n_tasks = max(n_tokens // SHARD_TOKENS, spark.sparkContext.defaultParallelism)
+    task = (F.col("start") / max(n_tokens, 1) * n_tasks).cast("int")
+    return manifest.repartitionById(n_tasks, task).mapInArrow(read, schema)
