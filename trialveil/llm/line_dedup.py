@@ -7,8 +7,8 @@ detection" (2008), and the bitmap filter of Sandes et al. (2020). The pairs that
 on their words. No filter can lose a match, and everything is DataFrame code.
 
 Groups never turn into all their pairs. Equal sets are merged by an aggregate. The tokens that a
-*crowd* of similar lines shares skip the search for pairs: their lines go straight to verification,
-which is a semi-join and so stops at each line's first match.
+*crowd* of similar lines shares skip the search for pairs: their lines are filtered and verified in
+semi-joins, which stop at each line's first match.
 """
 
 from __future__ import annotations
@@ -95,8 +95,7 @@ def remove_repeated_lines(
         entries = _prefix_entries(sets)
         ordinary = entries.join(crowded, "token", "left_anti")
         suspects = [_candidate_pairs(ordinary, bounds, wave, n_waves) for wave in range(n_waves)]
-        in_crowds = entries.join(crowded, "token", "left_semi").withColumnRenamed("token", "group")
-        suspects.append(staged(in_crowds.select("group", "line", "rest")))
+        suspects.append(_crowd_members(entries.join(crowded, "token", "left_semi"), bounds))
         matched = _later_matches(union_all(suspects), sets, texts, bounds)
 
     survivors = sets.join(broadcast_if_few(matched), "line", "left_anti").select("place.*")
@@ -210,6 +209,15 @@ def _candidate_pairs(entries: DataFrame, bounds: _Bounds, wave: int, n_waves: in
     return staged(different.select(group, F.inline(F.array(ends))))
 
 
+def _crowd_members(entries: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The lines that may match some other line with the same token, which names their ``group``."""
+    crowds = staged(entries.drop("before"))
+    passes = [F.col("a.token") == F.col("b.token"), bounds.may_match()]
+    is_other = F.col("a.line") != F.col("b.line")
+    members = crowds.alias("a").join(crowds.alias("b"), [*passes, is_other], "left_semi")
+    return staged(members.select(F.col("token").alias("group"), "line", "rest"))
+
+
 def _later_matches(
     suspects: DataFrame, sets: DataFrame, texts: DataFrame, bounds: _Bounds
 ) -> DataFrame:
