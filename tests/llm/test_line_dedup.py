@@ -1,10 +1,12 @@
 import random
 from fractions import Fraction
+from functools import partial
 
 import pytest
 
 from tests.llm.support import altered, documents, prose, vocabulary
 from tests.support import assert_rows
+from trialveil.llm import line_join
 from trialveil.llm.line_dedup import remove_repeated_lines
 from trialveil.operators import joins
 
@@ -25,8 +27,15 @@ def by_brute_force(rows, threshold):
         yield doc_id, "\n".join(kept), n_lines, n_removed
 
 
+@pytest.fixture(params=[True, False], ids=["native", "numpy"])
+def remove(request):
+    return partial(remove_repeated_lines, native=request.param)
+
+
 @pytest.mark.parametrize("threshold, max_broadcast", [("0.8", 10**6), ("0.5", 0)])
-def test_removal_equals_brute_force(spark, monkeypatch, threshold, max_broadcast):
+def test_removal_equals_brute_force(spark, monkeypatch, remove, threshold, max_broadcast):
+    monkeypatch.setattr(line_join, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(line_join, "TILE_BYTES", 20_000 if max_broadcast else 500_000)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_broadcast)
     draw, words = random.Random(0), vocabulary(400)
     lines = [prose(draw, words, n) for n in [*range(1, 30), 60, 150, 400] * 3]
@@ -41,11 +50,11 @@ def test_removal_equals_brute_force(spark, monkeypatch, threshold, max_broadcast
     texts = ["\n".join(map(" ".join, lines[start::90])) for start in range(90)]
     rows = list(zip(draw.sample(range(1000), 90), texts))
 
-    cleaned = remove_repeated_lines(documents(spark, rows), threshold=float(threshold), min_crowd=5)
+    cleaned = remove(documents(spark, rows), threshold=float(threshold), min_crowd=5)
     assert_rows(cleaned, *by_brute_force(rows, Fraction(threshold)))
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, remove):
     long_line = " ".join(f"w{i}" for i in range(50_000))
     many_lines = "\n".join(f"line{i}" for i in range(20_000))
     rows = [
@@ -56,7 +65,7 @@ def test_odd_rows(spark):
         (4, long_line),
         (5, f"{many_lines}\n{long_line} more"),
     ]
-    cleaned = remove_repeated_lines(documents(spark, rows, "n_lines", "kept", "row", "digest_low"))
+    cleaned = remove(documents(spark, rows, "n_lines", "kept", "row", "digest_low"))
     assert cleaned.columns[2:] == ["n_lines", "kept", "row", "digest_low", "n_removed"]
     assert_rows(
         cleaned.where("kept = 'kept' AND row = 'row'").drop("kept", "row", "digest_low"),
@@ -69,5 +78,5 @@ def test_odd_rows(spark):
     )
 
 
-def test_no_documents(spark):
-    assert_rows(remove_repeated_lines(documents(spark, [])))
+def test_no_documents(spark, remove):
+    assert_rows(remove(documents(spark, [])))

@@ -99,7 +99,7 @@ def store_token_ids(spark: SparkSession, source: Location, target: str | None =
 def deduplicate_lines(spark: SparkSession, source: Location) -> DataFrame:
     """Every document's text without the lines that are similar to an earlier line of the corpus."""
     documents = open_source(spark, source).read("documents")
-    return line_dedup.remove_repeated_lines(documents.select("doc_id", "text"))
+    return line_dedup.remove_repeated_lines(documents.select("doc_id", "text"), native=False)
 
 
 def score_perplexity(spark: SparkSession, source: Location) -> DataFrame:

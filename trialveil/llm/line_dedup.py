@@ -4,7 +4,7 @@ A line is the set of its words, ordered from rare to common. Two similar lines m
 within a short prefix of that order, so only prefixes are joined. The join's condition applies the
 length and positional filters of Xiao et al., "Efficient similarity joins for near duplicate
 detection" (2008), and the bitmap filter of Sandes et al. (2020). The pairs that pass are verified
-on their words. No filter can lose a match, and everything is DataFrame code.
+on their words. No filter can lose a match, and everything here is DataFrame code.
 
 Groups never turn into all their pairs. Equal sets are merged by an aggregate. The tokens that a
 *crowd* of similar lines shares skip the search for pairs: their lines are filtered and verified in
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from trialveil.errors import ConfigurationError
 from trialveil.functions.text import named
+from trialveil.llm import line_join
+from trialveil.llm.line_sets import Threshold
 from trialveil.llm.staging import DIGEST, digest, staged
 from trialveil.operators.frames import union_all
 from trialveil.operators.joins import broadcast_if_few, narrowed_to
@@ -68,7 +70,12 @@ class _Bounds:
 
 
 def remove_repeated_lines(
-    documents: DataFrame, *, threshold: float = 0.8, min_crowd: int = MIN_CROWD, n_waves: int = 2
+    documents: DataFrame,
+    *,
+    threshold: float = 0.8,
+    native: bool = True,
+    min_crowd: int = MIN_CROWD,
+    n_waves: int = 2,
 ) -> DataFrame:
     """Every row, with the lines that match an earlier line taken out of its ``text``.
 
@@ -78,6 +85,9 @@ def remove_repeated_lines(
     ``n_removed`` count the lines with words, and replace any of those names. Other columns pass
     through. The join runs in ``n_waves`` parts, which divides its need for disk space.
 
+    Unless ``native``, the join runs as in ``line_join``. That gives the same result at under half
+    the cost, but needs Python on the executors and an integer ``doc_id``.
+
     Blank lines always stay, and so null and empty texts are unchanged. Lines and texts of any
     length are compared whole. Rows without an id come last, and different texts with one id are
     ordered by a hash. Rows with the same id and text are one document and get the same result. An
@@ -88,8 +98,16 @@ def remove_repeated_lines(
     bounds = _Bounds(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     key = digest(F.col("doc_id"), F.col("text"))
     texts = documents.select("doc_id", *key, "text")
+    if native:
+        kept = _kept_lines(texts, bounds, min_crowd, n_waves)
+    else:
+        kept = line_join.kept_lines(texts, Threshold(bounds.p, bounds.q), n_waves)
+    rows = documents.select(*key, F.struct(*map(named, documents.columns)).alias("row"))
+    return _rewritten(rows.join(kept, DIGEST, "left"))
+
 
-    with settings(documents.sparkSession, JVM_CASE_MAPPING):
+def _kept_lines(texts: DataFrame, bounds: _Bounds, min_crowd: int, n_waves: int) -> DataFrame:
+    with settings(texts.sparkSession, JVM_CASE_MAPPING):
         sets = staged(_distinct_sets(texts, bounds))
         crowded = broadcast_if_few(_crowded_tokens(sets, min_crowd))
         entries = _prefix_entries(sets)
@@ -101,14 +119,18 @@ def remove_repeated_lines(
     survivors = sets.join(broadcast_if_few(matched), "line", "left_anti").select("place.*")
     kept = staged(survivors.groupBy(DIGEST).agg(F.collect_list("number").alias("kept")))
     discard(sets)
-    rows = documents.select(*key, F.struct(*map(named, documents.columns)).alias("row"))
-    return _rewritten(rows.join(kept, DIGEST, "left"))
+    return kept
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.lower(text), "\n")
 
 
+def _is_blank(line: Column) -> Column:
+    """Nearly every line is decided by its first character."""
+    return (F.ascii(line) <= ord(" ")) & (F.btrim(line, F.lit(WITHIN_LINE)) == "")
+
+
 def _word_hashes(line: Column) -> Column:
     """The 64-bit hashes of a line's different words."""
     hashes = F.transform(F.split(line, f"[{WITHIN_LINE}]"), lambda word: F.xxhash64(word))
@@ -142,7 +164,7 @@ def _distinct_sets(texts: DataFrame, bounds: _Bounds) -> DataFrame:
     )
     tokenised = (
         texts.select("doc_id", *DIGEST, F.posexplode(_lines(F.col("text"))).alias("number", "line"))
-        .where(F.col("line").rlike(f"[^{WITHIN_LINE}]"))
+        .where(~_is_blank(F.col("line")))
         .withColumn("commonness", _commonness(texts))
         .withColumn("tokens", F.sort_array(tokens))
     )
@@ -250,11 +272,11 @@ def _rewritten(rows: DataFrame) -> DataFrame:
         F.coalesce("kept", F.array().cast("array<int>")).alias("kept"),
         F.split("row.text", "\n").alias("lines"),
     )
-    spacing = F.lit(WITHIN_LINE)
-    if_blank = F.transform("lines", lambda line, i: F.when(F.btrim(line, spacing) == "", i))
+    if_blank = F.transform("lines", lambda line, number: F.when(_is_blank(line), number))
     counted = split.withColumn("blank", F.array_compact(if_blank))
     numbers = F.sort_array(F.concat("kept", "blank"))
-    text = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
+    rejoined = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
+    text = F.when(F.size("kept") == F.array_size("lines"), F.col("row.text")).otherwise(rejoined)
     n_lines = F.coalesce(F.array_size("lines") - F.array_size("blank"), F.lit(0)).cast("long")
     row = F.col("row").withField("text", text).withField("n_lines", n_lines)
     changed = row.withField("n_removed", n_lines - F.size("kept"))
