@@ -22,6 +22,7 @@ from trialveil.llm.files import list_files, new_output_folder, open_file, publis
 from trialveil.llm.staging import staged
 from trialveil.llm.texts import SLICE_BYTES, text_slices
 from trialveil.llm.warc_format import (
+    GZIP_WINDOW,
     Record,
     base32,
     chunked,
@@ -93,8 +94,7 @@ def write_archives(
         for number, page in enumerate(page for part in parts for page in part.to_pylist()):
             record = _page_record(page, root, f"{task}-{number}", date, layout)
             for segment in record.segments(layout.segment_bytes):
-                deflater = zlib.compressobj(layout.gzip_level, wbits=16 + zlib.MAX_WBITS)
-                yield deflater.compress(segment.to_bytes()) + deflater.flush()
+                yield zlib.compress(segment.to_bytes(), layout.gzip_level, GZIP_WINDOW)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = f"{TaskContext.get().partitionId():07d}"
@@ -136,16 +136,20 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     Both stay null if the response is not among the records. ``records`` is read more than once.
     """
     responses = records.where(F.col("record_type") == "response")
-    originals = responses.groupBy(F.col("record_id").alias("refers_to_id")).agg(
+    originals = responses.groupBy(F.col("record_id").alias("original_id")).agg(
         F.max(F.struct("page_id", *columns)).alias("original")
     )
-    inherited = {name: F.coalesce(F.col("original")[name], name) for name in columns}
-    resolved = lookup_join(records, originals, ["refers_to_id"]).withColumns(inherited)
-    return resolved.withColumn("refers_to", F.col("original.page_id")).drop("original")
+    inherited = {name: F.coalesce(name, F.col("original")[name]) for name in columns}
+    inherited["refers_to"] = F.when(F.col("record_type") == "revisit", F.col("original.page_id"))
+
+    # A response looks itself up, so that responses do not all meet under the key null.
+    keyed = records.withColumn("original_id", F.coalesce("refers_to_id", "record_id"))
+    resolved = lookup_join(keyed, originals, ["original_id"]).withColumns(inherited)
+    return resolved.drop("original_id", "original")
 
 
 def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """A row per page. Only responses carry a ``payload``, so copies are dropped before a shuffle."""
+    """A row per page. Only responses carry a ``payload``, so copies go before any shuffle."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
         F.sha2(payload, 256).alias("content"),
@@ -196,7 +200,7 @@ def _scan(files: DataFrame, segments: bool) -> DataFrame:
             try:
                 for record in read_records(stream):
                     if ("warc-segment-number" in record.fields) == segments:
-                        row = {column: record.fields.get(f) for f, column in COLUMN_OF_FIELD.items()}
+                        row = {c: record.fields.get(field) for field, c in COLUMN_OF_FIELD.items()}
                         yield row | {"file": path, "block": record.block}
             except ValueError:
                 if not segments:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -15,6 +14,7 @@ from typing import BinaryIO
 
 CRLF = b"\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
+GZIP_WINDOW = 16 + zlib.MAX_WBITS
 MAX_HEADER_LINE_BYTES = 1 << 24
 
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
@@ -82,15 +82,42 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of a plain or gzipped archive. Raises ``ValueError`` where it is damaged."""
     archive = io.BufferedReader(stream, 1 << 20)
     if archive.peek(2).startswith(GZIP_MAGIC):
-        archive = gzip.GzipFile(fileobj=archive)
+        archive = io.BufferedReader(_Inflated(archive), 1 << 16)
     try:
         while line := archive.readline(MAX_HEADER_LINE_BYTES):
             if line.strip():
                 yield _read_record(line, archive)
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+    except zlib.error as error:
         raise ValueError(f"damaged compression: {error}") from error
 
 
+class _Inflated(io.RawIOBase):
+    """The contents of gzip members in a row. The standard reader is slow when they are small."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream = stream
+        self._member = None
+        self._input = b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data:
+            self._input = self._input or self._stream.read(1 << 14)
+            if not self._input:
+                if self._member:
+                    raise zlib.error("the last member is cut off")
+                break
+            member = self._member or zlib.decompressobj(GZIP_WINDOW)
+            data = member.decompress(self._input, len(buffer))
+            self._member = None if member.eof else member
+            self._input = member.unused_data if member.eof else member.unconsumed_tail
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def _read_record(first_line: bytes, archive: BinaryIO) -> Record:
     if not first_line.startswith(b"WARC/"):
         raise ValueError("a record does not start with its version")
