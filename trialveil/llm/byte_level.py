@@ -156,7 +156,7 @@ class PieceEncoder:
 
     def _number(self, pieces: Ragged) -> np.ndarray:
         """Where the ids of each piece are stored. Pieces not remembered are encoded first."""
-        if len(self._ids) > 2 * len(self._table):
+        if self._ids.values.nbytes > self._table.nbytes:
             self._forget()
         numbers = np.empty(len(pieces), np.int64)
         is_missing = pieces.lengths > MAX_REMEMBERED_BYTES
