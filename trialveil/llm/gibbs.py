@@ -56,7 +56,7 @@ class Sampling:
     n_samples: int = 3
     sweeps: int = 3
     cell_tokens: int = 1_500_000
-    n_waves: int = 2
+    n_waves: int = 3
     seed: int = 0
 
 
