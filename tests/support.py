@@ -3,6 +3,7 @@
 import hashlib
 import math
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -53,6 +54,19 @@ def assert_rows(frame: DataFrame, *expected: tuple) -> None:
     assert rows_of(frame) == Counter(expected)
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the jobs that ``work`` starts write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """DuckDB's result for a query over the Parquet tables of a folder."""
     with duckdb.connect() as database:

@@ -6,11 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, sha256, table
+from tests.support import AS_IF_LARGE, assert_rows, sha256, shuffled_bytes, table
 from trialveil.errors import ConfigurationError, SchemaError
 from trialveil.operators import merge
 from trialveil.operators.merge import KeyedTable, append, current_rows, upsert
 from trialveil.plans.incremental import merge_event_sources, merge_lab_batch
+from trialveil.session import settings
 from trialveil.sources.catalog import COLUMNS_SCHEMA
 
 VERSIONED = KeyedTable("t", keys=["id"], order=["version"])
@@ -50,6 +51,34 @@ def test_a_batch_with_one_very_old_key_leaves_the_other_buckets_unread(spark, ta
     assert target.leftovers() == []
 
 
+def test_a_correction_does_not_shuffle_the_stored_values(spark, target):
+    text = F.sha2(F.col("id").cast("string"), 512).alias("text")
+    rows = spark.range(5000).select("id", F.lit(1).alias("version"), text)
+    upsert(target, VERSIONED, rows, F.lit(0))
+    correction = rows.where("id = 7").withColumn("version", F.lit(2))
+    moved = shuffled_bytes(spark, lambda: upsert(target, VERSIONED, correction, F.lit(0)))
+    assert 0 < moved < 5000 * 128 / 4
+    assert_rows(target.read("t").groupBy("version").count(), (1, 4999), (2, 1))
+
+
+def test_buckets_in_which_nothing_changes_keep_their_files(spark, target):
+    upsert_by_tens(target, VERSIONED, table(spark, COLUMNS, (1, 2, "a"), (11, 2, "b")))
+    files = set(target.read("t").inputFiles())
+    upsert_by_tens(target, VERSIONED, table(spark, COLUMNS, (1, 2, "a"), (11, 1, ""), (21, 1, "c")))
+    assert files < set(target.read("t").inputFiles())
+    assert_rows(target.read("t"), (1, 2, "a"), (11, 2, "b"), (21, 1, "c"))
+
+
+def test_hot_keys_merge_when_corrections_are_too_many_to_broadcast(spark, target, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 1)
+    upsert_by_tens(target, VERSIONED, table(spark, COLUMNS, *((n, 1, "") for n in (None, 1, 2, 3))))
+    copies = spark.range(30_000).selectExpr("1 AS id", "int(id % 3) AS version", "'new' AS text")
+    batch = copies.union(table(spark, COLUMNS, (None, 2, "new"), (2, 0, "late")))
+    with settings(spark, AS_IF_LARGE):
+        upsert_by_tens(target, VERSIONED, batch)
+    assert_rows(target.read("t"), (None, 2, "new"), (1, 2, "new"), (2, 1, ""), (3, 1, ""))
+
+
 def test_an_appended_batch_does_not_read_the_stored_rows(spark, target, tmp_path):
     append(target, VERSIONED, table(spark, COLUMNS, (1, 1, "")))
     spoil(tmp_path / "target/t/part=1")

@@ -38,6 +38,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in largest.items() if count >= threshold]
 
 
+def has_hot_key(keys: Sequence[str], hot: Sequence[int]) -> Column:
+    """Whether a row's key is among those that :func:`hot_keys` has found. Never null."""
+    return _hash_of(keys).isin(list(hot))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -61,7 +66,7 @@ def lookup_join(
     if not hot:
         return join(rows, lookup, keys, how)
 
-    is_hot = _hash_of(keys).isin(list(hot))
+    is_hot = has_hot_key(keys, hot)
     n_salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     # The partition's number parts even exact copies, and is the same when a task is repeated.
     salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)

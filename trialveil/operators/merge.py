@@ -6,17 +6,20 @@ change can be repeated without effect, so a job that dies halfway is simply run
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialveil.errors import SchemaError
+from trialveil.functions.text import named
 from trialveil.operators.frames import latest_per_key
+from trialveil.operators.joins import MAX_BROADCAST_KEYS, has_hot_key, hot_keys, null_safe_join
 from trialveil.operators.unify import SOURCE_TABLE, Sources, conform, unify
-from trialveil.session import discard, scratch_table
+from trialveil.session import discard, scratch_table, settings
 from trialveil.sources.folder import FolderStore
 
 MAX_BUCKETS = 4096
@@ -24,6 +27,15 @@ MAX_BUCKETS = 4096
 # This many parts of one size are folded into one of the next size.
 PARTS_PER_FOLD = 16
 
+# A task gets enough rows to be worth a file, and few enough to sort them in memory.
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 250_000
+
+# A task keeps a file open for each of this many buckets before it resorts to sorting its rows.
+WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+REPLACES = "_replaces"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -50,18 +62,30 @@ def upsert(
     call. Choose one that rises with time: corrections mostly concern recent rows, and a late one
     costs a single further bucket. Neither batching nor the order of batches changes the outcome.
 
-    ``prepare``, such as masking, runs on the batch's latest rows before they are stored anywhere.
-    It must leave the key and order columns as they are.
+    Of the stored rows, only the key and order columns are shuffled to meet the batch. A stored row
+    holds against one of equal order, and a bucket in which nothing changes is not rewritten.
+    ``batch`` is read more than once, so checkpoint it if it is costly or can change.
+
+    ``prepare``, such as masking, runs on the rows that take effect before they are stored anywhere.
+    It must leave the key and order columns as they are, and pass on columns that it does not know.
     """
     label = F.coalesce(F.pmod(bucket, F.lit(MAX_BUCKETS)), F.lit(0))
-    news = scratch_table(_of_same_shape(store, table, prepare(table.latest(batch))))
+    _of_same_shape(store, table, prepare(batch))
+    sizes = dict(batch.groupBy(label.cast("string")).count().collect())
+    exists = store.exists(table.name)
+    stored = store.read_parts(table.name, sizes) if exists else batch.limit(0)
+    n_tasks = _n_tasks(store.spark, sum(sizes.values()) + stored.count())
+    news = scratch_table(prepare(_taking_effect(table, batch, stored, label, n_tasks)))
     try:
-        merged = news
-        if store.exists(table.name):
-            touched = [str(number) for (number,) in news.select(label).distinct().collect()]
-            merged = table.latest(store.read_parts(table.name, touched).unionByName(news))
-        by_bucket = merged.withColumn("_bucket", label).hint("rebalance", "_bucket").drop("_bucket")
-        store.replace_parts(table.name, by_bucket, label)
+        merged = news.drop(REPLACES)
+        if exists:
+            by_bucket = news.groupBy(label.cast("string"))
+            n_replaced = dict(by_bucket.agg(F.count_if(REPLACES)).collect())
+            changed = store.read_parts(table.name, n_replaced)
+            replaced = news.where(F.col(REPLACES)).select(*map(named, table.keys))
+            merged = _without(changed, replaced, sum(n_replaced.values())).unionByName(merged)
+        with settings(store.spark, WRITE_WITHOUT_SORTING):
+            store.replace_parts(table.name, merged, label)
     finally:
         discard(news)
 
@@ -118,6 +142,42 @@ def replace_sources(
     return store.read(name)
 
 
+def _taking_effect(
+    table: KeyedTable, batch: DataFrame, stored: DataFrame, label: Column, n_tasks: int
+) -> DataFrame:
+    """The batch's latest rows that have a new key or, marked by ``REPLACES``, outrank a stored row.
+
+    Each task takes a range of keys, so it writes to few buckets, and neighbouring rows stay
+    together and compress well. A key with very many rows is first reduced where they lie.
+    """
+    hot = hot_keys(batch, table.keys)
+    if hot:
+        is_hot = has_hot_key(table.keys, hot)
+        batch = batch.where(~is_hot).unionByName(table.latest(batch.where(is_hot)))
+    versions = stored.select(*map(named, [*table.keys, *table.order]), F.lit(True).alias("_stored"))
+    rows = batch.withColumn("_stored", F.lit(False)).unionByName(versions, allowMissingColumns=True)
+    keys = ["_bucket", *table.keys]
+    ranged = rows.withColumn("_bucket", label).repartitionByRange(n_tasks, *map(named, keys))
+    was_stored = F.bool_or("_stored").alias(REPLACES)
+    latest = latest_per_key(ranged, keys, [*table.order, "_stored"], was_stored)
+    return latest.where(~F.col("_stored")).drop("_stored", "_bucket")
+
+
+def _without(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The rows that have none of the ``keys``. They are shuffled only if the keys are many."""
+    if n_keys <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    else:
+        n_tasks, columns = _n_tasks(rows.sparkSession, rows.count()), list(map(named, keys.columns))
+        rows, keys = rows.repartition(n_tasks, *columns), keys.repartition(n_tasks, *columns)
+    return null_safe_join(rows, keys, keys.columns, "left_anti")
+
+
+def _n_tasks(spark: SparkSession, n_rows: int) -> int:
+    worth_using = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
+    return max(math.ceil(n_rows / MAX_ROWS_PER_TASK), worth_using, 1)
+
+
 def _of_same_shape(store: FolderStore, table: KeyedTable, batch: DataFrame) -> DataFrame:
     stored = store.read_parts(table.name, []) if store.exists(table.name) else batch
     if dict(stored.dtypes) != dict(batch.dtypes):
