@@ -2,12 +2,15 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, sha256, table
+from tests.support import AS_IF_LARGE, assert_rows, sha256, shuffled_bytes, table
 from trialveil.errors import ConfigurationError
+from trialveil.operators import erasure, joins
 from trialveil.operators.comparison import changes
 from trialveil.plans import lifecycle
 from trialveil.plans.incremental import merge_lab_batch
+from trialveil.session import settings
 from trialveil.sources import FolderStore, Overlay
 
 HASHED_IDS = [("demographics", "usubjid", "encrypt"), *[("lab_results", "usubjid", "encrypt")] * 2]
@@ -62,6 +65,31 @@ def test_erasing_follows_the_rules_and_can_be_repeated(spark, source_with, targe
     assert lifecycle.erase_subjects(spark, source, target).where("n_before != n_after").isEmpty()
 
 
+def test_a_long_list_does_not_shuffle_the_rows_that_stay(spark, source_with, target):
+    subject, text = (F.col("id") % 100).cast("string"), F.sha2(F.col("id").cast("string"), 512)
+    rows = spark.range(10_000).select(F.sha2(subject, 256).alias("usubjid"), text.alias("text"))
+    target.write("demographics", rows.coalesce(2))
+    listed = {lifecycle.SUBJECTS_TO_ERASE: table(spark, "usubjid string", "1", "2", "never seen")}
+    source = Overlay(source_with(), listed)
+
+    def erase():
+        report = lifecycle.erase_subjects(spark, source, target)
+        assert_rows(report, ("demographics", 10_000, 9800, 2, 98))
+
+    with settings(spark, AS_IF_LARGE):
+        assert 0 < shuffled_bytes(spark, erase) < 10_000 * 128 / 4
+
+
+@pytest.mark.parametrize("n_words", [1, 16, 1 << 19])
+def test_erasing_is_exact_however_full_the_filter_is(spark, monkeypatch, n_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", n_words)
+    names = [str(number) for number in range(400)]
+    rows = table(spark, "usubjid string", *[*names, "", None] * 2)
+    with settings(spark, AS_IF_LARGE):
+        remaining = erasure.without_subjects(rows, table(spark, "usubjid string", *names[:200]))
+        assert_rows(remaining, *zip([*names[200:], "", None] * 2))
+
+
 def test_a_merged_table_can_be_merged_into_after_an_erasure(spark, source_with, target):
     def merge(*rows):
         batch = table(spark, "result_id long, revision int, lbstat string, usubjid string", *rows)

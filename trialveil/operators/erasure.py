@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from trialveil.functions.logic import total
 from trialveil.functions.masks import DEFAULT_MASKS, Masks
 from trialveil.functions.text import is_filled
-from trialveil.operators.joins import lookup_join
+from trialveil.operators.joins import lookup_join, split_by_filter
 from trialveil.operators.masking import apply_masks
 from trialveil.operators.rules import TableRules
 from trialveil.operators.subjects import identified
+from trialveil.session import is_small
+
+SUBJECT = "_subject"
 
 
 def stored_ids(subjects: DataFrame, rules: TableRules, masks: Masks = DEFAULT_MASKS) -> DataFrame:
@@ -20,10 +23,21 @@ def stored_ids(subjects: DataFrame, rules: TableRules, masks: Masks = DEFAULT_MA
 
 
 def without_subjects(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows, repeats included, whose ``usubjid`` is not exactly one of the ``ids``."""
-    keyed = rows.withColumn("_subject", F.col("usubjid").cast("string"))
-    listed = ids.select(F.col("usubjid").cast("string").alias("_subject"))
-    return lookup_join(keyed, listed, ["_subject"], "left_anti").drop("_subject")
+    """The rows, repeats included, whose ``usubjid`` is not exactly one of the ``ids``.
+
+    If the ids are too many to broadcast, only the rows that may be theirs are shuffled.
+    """
+    keyed, listed = _keyed(rows), _keyed(ids).select(SUBJECT)
+    if is_small(ids):
+        return lookup_join(keyed, listed, [SUBJECT], "left_anti").drop(SUBJECT)
+    suspects, others = split_by_filter(keyed, listed, [SUBJECT])
+    return others.union(lookup_join(suspects, listed, [SUBJECT], "left_anti")).drop(SUBJECT)
+
+
+def possibly_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows whose ``usubjid`` is one of the ``ids``, and a few others, without a shuffle."""
+    suspects, _ = split_by_filter(_keyed(rows), _keyed(ids), [SUBJECT])
+    return suspects.drop(SUBJECT)
 
 
 def census(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -35,3 +49,7 @@ def census(rows: DataFrame, ids: DataFrame) -> DataFrame:
         F.count_if(is_filled(F.col("usubjid"))).alias("n_subjects"),
         F.count("is_listed").alias("n_listed"),
     )
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SUBJECT, F.col("usubjid").cast("string"))

@@ -17,6 +17,10 @@ MAX_BROADCAST_KEYS = 1_000_000
 # At most this many keys are salted. Each of the others holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
+# A Bloom filter has at most this many words of 64 bits, and a key sets so many bits of one word.
+FILTER_WORDS = 1 << 19
+FILTER_BITS_PER_KEY = 4
+
 SAMPLE_SHARE = 0.01
 SAMPLE_SEED = 1
 MIN_SAMPLED_ROWS = 50
@@ -95,6 +99,27 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(F.broadcast(hashes), _hash_of(keys) == F.col("_wanted"), "left_semi")
 
 
+def split_by_filter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may be in ``wanted``, and all others, whose key is certainly not.
+
+    No row is shuffled: ``wanted``, of any length, is broadcast as a Bloom filter of bounded size.
+    The more keys it holds, the more rows come into the first part without cause.
+    """
+    _require_same_types(rows, wanted, keys)
+    key = _hash_of(keys)
+    word = F.pmod(F.shiftrightunsigned(key, 32), F.lit(FILTER_WORDS))
+    bits, one = F.lit(0), F.lit(1).cast("long")
+    for number in range(FILTER_BITS_PER_KEY):
+        position = F.shiftright(key, 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, position))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """A stored column of numbers, marked for broadcasting if a count shows them to be few."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys

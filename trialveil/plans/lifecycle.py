@@ -17,7 +17,7 @@ from trialveil.plans.deidentify import write_masked
 from trialveil.plans.incremental import LATEST_LAB_RESULTS
 from trialveil.plans.inputs import load_rules, rules_of_listed_tables
 from trialveil.plans.releases import RELEASE_READERS, RELEASE_RULES
-from trialveil.session import concurrently, small_table
+from trialveil.session import concurrently, discard, scratch_table, small_table
 from trialveil.sources import Location, open_folder, open_source, open_target
 from trialveil.sources.tables import LAB_RESULTS, SOURCE_SCHEMA
 
@@ -79,18 +79,21 @@ def erase_subjects(
 
     def erase(name: str) -> tuple:
         rows = release.read(name)
+        n_rows = rows.count()
         if not has_column(rows, "usubjid"):
             log.warning("table %s has no usubjid, so nothing is erased from it", name)
-            n_rows = rows.count()
             return name, n_rows, n_rows, 0, 0
         if name not in rules:
             raise ConfigurationError(f"no rules tell how the ids in table {name!r} were masked")
-        ids = erasure.stored_ids(listed, rules[name], masks)
-        before = after = erasure.census(rows, ids).first()
-        if before.n_listed:
-            remaining = release.rewrite(name, lambda stored: erasure.without_subjects(stored, ids))
-            after = erasure.census(remaining, ids.limit(0)).first()
-        return name, before.n_rows, after.n_rows, before.n_listed, after.n_subjects
+        ids = scratch_table(erasure.stored_ids(listed, rules[name], masks))
+        try:
+            n_listed = erasure.census(erasure.possibly_listed(rows, ids), ids).first().n_listed
+            if n_listed:
+                rows = release.rewrite(name, lambda stored: erasure.without_subjects(stored, ids))
+            after = erasure.census(rows, ids.limit(0)).first()
+        finally:
+            discard(ids)
+        return name, n_rows, after.n_rows, n_listed, after.n_subjects
 
     return small_table(spark, concurrently(spark, erase, release.names()), ERASED_COLUMNS)
 

@@ -43,6 +43,9 @@ OWN_MARK = f"_run-{uuid.uuid4().hex}"
 
 STREAM_MARK = "_spark_metadata"
 
+# Used unless the session names a codec. It halves hex pseudonyms, which Snappy cannot shrink.
+CODEC = "zstd"
+
 
 class FolderStore(TableStore):
     """Parquet tables below ``root``, on any file system that Spark can reach."""
@@ -204,7 +207,8 @@ class FolderStore(TableStore):
             log.warning("another run's superseded copy remains in %s", self._files.url(retired))
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(self._files.url(folder))
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", CODEC)
+        rows.write.parquet(self._files.url(folder), compression=codec)
 
     def _load(self, schema: StructType, urls: Sequence[str]) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*urls)
