@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import altered, documents, prose, vocabulary
 from tests.support import assert_rows
-from trialveil.llm import line_join
+from trialveil.llm import jobs, line_join
 from trialveil.llm.line_dedup import remove_repeated_lines
 from trialveil.operators import joins
 
@@ -80,3 +80,13 @@ def test_odd_rows(spark, remove):
 
 def test_no_documents(spark, remove):
     assert_rows(remove(documents(spark, [])))
+
+
+def test_the_job_needs_no_python_on_the_executors(spark, target, monkeypatch):
+    rows = target.write("documents", documents(spark, [(1, "a b c d"), (2, "x\nd c b a e")]))
+
+    def refuse(*_arguments, **_options):
+        pytest.fail("the job sends Python code to the executors")
+
+    monkeypatch.setattr("pyspark.sql.udf.UserDefinedFunction.__init__", refuse)
+    assert_rows(jobs.deduplicate_lines(spark, target), (1, "a b c d", 1, 0), (2, "x", 2, 1))
