@@ -1,3 +1,4 @@
+import math
 import random
 from fractions import Fraction
 from functools import partial
@@ -6,7 +7,7 @@ import pytest
 
 from tests.llm.support import altered, documents, prose, vocabulary
 from tests.support import assert_rows
-from trialveil.llm import jobs, line_join
+from trialveil.llm import jobs, line_dedup, line_join
 from trialveil.llm.line_dedup import remove_repeated_lines
 from trialveil.operators import joins
 
@@ -90,3 +91,29 @@ def test_the_job_needs_no_python_on_the_executors(spark, target, monkeypatch):
 
     monkeypatch.setattr("pyspark.sql.udf.UserDefinedFunction.__init__", refuse)
     assert_rows(jobs.deduplicate_lines(spark, target), (1, "a b c d", 1, 0), (2, "x", 2, 1))
+
+
+def test_texts_are_split_into_words_only_once(spark, target, monkeypatch):
+    rows = target.write("documents", documents(spark, [(1, "a b c d"), (2, "x\nD c b a e")]))
+    staged, plans = line_dedup.staged, []
+
+    def recorded(frame):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return staged(frame)
+
+    monkeypatch.setattr(line_dedup, "staged", recorded)
+    assert_rows(remove_repeated_lines(rows), (1, "a b c d", 1, 0), (2, "x", 2, 1))
+    assert sum("split(" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("threshold", ["0.8", "0.3"])
+def test_the_shortest_possible_match_is_found_at_every_size(spark, threshold):
+    rows = []
+    for size in range(1, 150):
+        words = [f"w{size}x{number}" for number in range(size)]
+        shortest = math.ceil(size * Fraction(threshold))
+        lines = [words, words[:shortest], words[size - shortest + 1 :]]
+        rows.append((size, "\n".join(map(" ".join, lines if size % 2 else reversed(lines)))))
+
+    cleaned = remove_repeated_lines(documents(spark, rows), threshold=float(threshold))
+    assert_rows(cleaned, *by_brute_force(rows, Fraction(threshold)))

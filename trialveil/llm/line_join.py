@@ -1,4 +1,4 @@
-"""The join of ``line_dedup`` with numpy in the tasks, which is far cheaper per word.
+"""The join of ``line_dedup`` with numpy in the tasks.
 
 The corpus is tokenised once, into stored *blocks* of lines. Shuffles then bring together equal
 sets, the prefix entries with one token, and the words of the entries that pass the filters. Each
