@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
@@ -67,6 +68,21 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def scanned_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs that ``work`` starts read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """DuckDB's result for a query over the Parquet tables of a folder."""
     with duckdb.connect() as database:

@@ -2,11 +2,12 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_rows, sha256, shuffled_bytes, table
+from tests.support import AS_IF_LARGE, assert_rows, scanned_rows, sha256, shuffled_bytes, table
 from trialveil.errors import ConfigurationError, SchemaError
 from trialveil.operators import merge
 from trialveil.operators.merge import KeyedTable, append, current_rows, upsert
@@ -61,6 +62,54 @@ def test_a_correction_does_not_shuffle_the_stored_values(spark, target):
     assert_rows(target.read("t").groupBy("version").count(), (1, 4999), (2, 1))
 
 
+def test_a_batch_is_read_once_to_count_it_and_once_to_merge_it(spark, target):
+    batch = target.write("batch", spark.range(20_000).withColumn("version", F.lit(1)))
+    with settings(spark, AS_IF_LARGE):
+        first = scanned_rows(spark, lambda: upsert(target, VERSIONED, batch, F.lit(0)))
+        again = scanned_rows(spark, lambda: upsert(target, VERSIONED, batch, F.lit(0)))
+    assert (first, again) == (2 * 20_000, 2 * (20_000 + 20_000))
+    assert target.read("t").count() == 20_000
+
+
+def test_uneven_buckets_make_even_tasks_that_write_to_few_of_them(spark, monkeypatch, capsys):
+    monkeypatch.setattr(merge, "MIN_ROWS_PER_TASK", 50_000)
+    monkeypatch.setattr(merge, "MAX_ROWS_PER_TASK", 50_000)
+    sizes, label = Counter({"0": 150_000, "3": 10, "7": 49_990}), F.floor(F.col("id") / 10**6)
+    ids = spark.range(150_000).union(spark.range(3_000_000, 3_000_010))
+    batch = ids.union(spark.range(7_000_000, 7_499_900, 10)).withColumn("version", F.lit(1))
+    latest = merge._taking_effect(VERSIONED, batch, batch.limit(0), label, sizes)
+    latest.sortWithinPartitions("part").explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+    tasks = latest.groupBy(F.spark_partition_id()).agg(F.count("*"), F.collect_set(label)).collect()
+    assert len(tasks) == 4
+    assert all(n_rows < 60_000 for _, n_rows, _ in tasks)
+    assert sum(len(buckets) for _, _, buckets in tasks) == 5
+
+
+def test_hot_keys_are_found_among_many_others(spark):
+    number = F.col("id")
+    key = F.when(number % 5 == 0, 7).when(number % 5 > 1, number)
+    batch = spark.range(100_000).select(key.alias("id"))
+    with settings(spark, AS_IF_LARGE):
+        sizes, hot = merge._sizes_and_hot_keys(VERSIONED, batch, F.lit(0))
+    assert sizes == {"0": 100_000}
+    assert_rows(batch.where(merge.has_hot_key(["id"], hot)).distinct(), (7,), (None,))
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "string", "decimal(20,0)"])
+def test_null_repeated_and_extreme_keys_meet_across_tasks(spark, target, monkeypatch, key_type):
+    monkeypatch.setattr(merge, "MAX_ROWS_PER_TASK", 8)
+    keys = [None, -(2**63), -257, -1, 0, 255, 256, 2**63 - 1]
+    bucket = F.floor(F.col("id").cast("double") % 3)
+    for versions in ([None, 1, 1], [], [2, 2, 0], [1]):
+        rows = [(key, version, str(version)) for key in keys for version in versions]
+        batch = table(spark, "id long, version int, text string", *rows)
+        upsert(target, VERSIONED, batch.withColumn("id", F.col("id").cast(key_type)), bucket)
+    stored = target.read("t").withColumn("id", F.col("id").cast("long"))
+    assert_rows(stored, *((key, 2, "2") for key in keys))
+
+
 def test_buckets_in_which_nothing_changes_keep_their_files(spark, target):
     upsert_by_tens(target, VERSIONED, table(spark, COLUMNS, (1, 2, "a"), (11, 2, "b")))
     files = set(target.read("t").inputFiles())

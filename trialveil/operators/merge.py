upsert_masked_labs: plan each merge from one count of its inputs

Symptom: Every merge read the batch four times and the stored keys three times, and the first batch was written twice.
Evidence: On 2.6 million lab rows, four merges read 70,013,746 rows in 39 scans and 51 stages; the range shuffle ran its whole input once more to sample it, and so did the search for hot keys.
Fix: Tasks are laid out from the rows per bucket, the same count shows whether there can be a hot key to sample for, a new table is written without the scratch copy, and a batch that changes nothing skips the write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1599 -> 1565 s, shuffle 2.15 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 5.18 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 8182 -> 6526 s, shuffle 12.79 -> 12.63 GB, spill 3.16 -> 3.97 GB, read 47.15 -> 30.81 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1848 -> 1415 s, shuffle 2.23 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 7.96 -> 5.20 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -7,20 +7,22 @@ change can be repeated without effect, so a job that dies halfway is simply run
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from trialveil.errors import SchemaError
 from trialveil.functions.text import named
 from trialveil.operators.frames import latest_per_key
 from trialveil.operators.joins import MAX_BROADCAST_KEYS, has_hot_key, hot_keys, null_safe_join
 from trialveil.operators.unify import SOURCE_TABLE, Sources, conform, unify
-from trialveil.session import discard, scratch_table, settings
-from trialveil.sources.folder import FolderStore
+from trialveil.session import discard, scratch_table, settings, shuffle_partitions
+from trialveil.sources.folder import PART, FolderStore
 
 MAX_BUCKETS = 4096
 
@@ -31,6 +33,10 @@ PARTS_PER_FOLD = 16
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 250_000
 
+# So many consecutive ids go to one task, as neighbouring rows compress well together. A full task
+# takes about a thousand such runs, which evens out their sizes.
+IDS_PER_RUN = 256
+
 # A task keeps a file open for each of this many buckets before it resorts to sorting its rows.
 WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
@@ -71,21 +77,28 @@ def upsert(
     """
     label = F.coalesce(F.pmod(bucket, F.lit(MAX_BUCKETS)), F.lit(0))
     _of_same_shape(store, table, prepare(batch))
-    sizes = dict(batch.groupBy(label.cast("string")).count().collect())
-    exists = store.exists(table.name)
-    stored = store.read_parts(table.name, sizes) if exists else batch.limit(0)
-    n_tasks = _n_tasks(store.spark, sum(sizes.values()) + stored.count())
-    news = scratch_table(prepare(_taking_effect(table, batch, stored, label, n_tasks)))
+    sizes, hot = _sizes_and_hot_keys(table, batch, label)
+    if hot:
+        # A key with very many rows is first reduced where they lie.
+        is_hot = has_hot_key(table.keys, hot)
+        batch = batch.where(~is_hot).unionByName(table.latest(batch.where(is_hot)))
+    if not store.exists(table.name):
+        first = prepare(_taking_effect(table, batch, batch.limit(0), label, sizes))
+        store.replace_parts(table.name, first.drop(REPLACES), F.col(PART))
+        return
+
+    stored = store.read_parts(table.name, sizes)
+    sizes.update(dict(stored.groupBy(label.cast("string")).count().collect()))
+    news = scratch_table(prepare(_taking_effect(table, batch, stored, label, sizes).drop(PART)))
     try:
-        merged = news.drop(REPLACES)
-        if exists:
-            by_bucket = news.groupBy(label.cast("string"))
-            n_replaced = dict(by_bucket.agg(F.count_if(REPLACES)).collect())
-            changed = store.read_parts(table.name, n_replaced)
-            replaced = news.where(F.col(REPLACES)).select(*map(named, table.keys))
-            merged = _without(changed, replaced, sum(n_replaced.values())).unionByName(merged)
+        n_replaced = dict(news.groupBy(label.cast("string")).agg(F.count_if(REPLACES)).collect())
+        if not n_replaced:
+            return
+        changed = store.read_parts(table.name, n_replaced)
+        replaced = news.where(F.col(REPLACES)).select(*map(named, table.keys))
+        kept = _without(changed, replaced, sum(n_replaced.values()))
         with settings(store.spark, WRITE_WITHOUT_SORTING):
-            store.replace_parts(table.name, merged, label)
+            store.replace_parts(table.name, kept.unionByName(news.drop(REPLACES)), label)
     finally:
         discard(news)
 
@@ -142,25 +155,62 @@ def replace_sources(
     return store.read(name)
 
 
+def _sizes_and_hot_keys(
+    table: KeyedTable, batch: DataFrame, label: Column
+) -> tuple[Counter[str], list[int]]:
+    """The batch's number of rows in each bucket, and its hot keys.
+
+    The same scan counts the rows by a hash of their key, in slots so narrow that a hot key alone
+    gives its slot twice the average. The batch is sampled for hot keys only if it has such slots.
+    """
+    n_slots = 4 * shuffle_partitions(batch.sparkSession)
+    slot = F.pmod(F.xxhash64(*map(named, table.keys)), F.lit(n_slots))
+    places = batch.select(label.cast("string").alias("bucket"), slot.alias("slot"))
+    counts = places.groupingSets([["bucket"], ["slot"]], "bucket", "slot").count().collect()
+    sizes = Counter({row.bucket: row["count"] for row in counts if row.slot is None})
+    limit = 2 * sizes.total() / n_slots
+    crowded = [row.slot for row in counts if row.bucket is None and row["count"] >= limit]
+    return sizes, hot_keys(batch.where(slot.isin(crowded)), table.keys)
+
+
 def _taking_effect(
-    table: KeyedTable, batch: DataFrame, stored: DataFrame, label: Column, n_tasks: int
+    table: KeyedTable, batch: DataFrame, stored: DataFrame, label: Column, sizes: Counter[str]
 ) -> DataFrame:
     """The batch's latest rows that have a new key or, marked by ``REPLACES``, outrank a stored row.
 
-    Each task takes a range of keys, so it writes to few buckets, and neighbouring rows stay
-    together and compress well. A key with very many rows is first reduced where they lie.
+    ``sizes`` counts each bucket's rows in ``batch`` and ``stored`` together. A task gives its rows
+    in the order of their bucket, which is added as ``PART``, so writing them takes no further sort.
     """
-    hot = hot_keys(batch, table.keys)
-    if hot:
-        is_hot = has_hot_key(table.keys, hot)
-        batch = batch.where(~is_hot).unionByName(table.latest(batch.where(is_hot)))
     versions = stored.select(*map(named, [*table.keys, *table.order]), F.lit(True).alias("_stored"))
     rows = batch.withColumn("_stored", F.lit(False)).unionByName(versions, allowMissingColumns=True)
-    keys = ["_bucket", *table.keys]
-    ranged = rows.withColumn("_bucket", label).repartitionByRange(n_tasks, *map(named, keys))
+    dealt = _dealt_out(rows, table.keys, label, sizes).withColumn(PART, label)
+    keys = [PART, "_task", *table.keys]
     was_stored = F.bool_or("_stored").alias(REPLACES)
-    latest = latest_per_key(ranged, keys, [*table.order, "_stored"], was_stored)
-    return latest.where(~F.col("_stored")).drop("_stored", "_bucket")
+    latest = latest_per_key(dealt, keys, [*table.order, "_stored"], was_stored)
+    return latest.where(~F.col("_stored")).drop("_stored", "_task")
+
+
+def _dealt_out(
+    rows: DataFrame, keys: Sequence[str], label: Column, sizes: Counter[str]
+) -> DataFrame:
+    """The rows shuffled by key into tasks of even size, each with its number in ``_task``.
+
+    The buckets are laid end to end and cut into equal lengths, so a task writes to few of them.
+    A hash of the key places a row within its bucket. Unlike ranges of keys, this needs no sample.
+    """
+    run = list(map(named, keys))
+    if len(run) == 1 and isinstance(rows.select(run).schema[0].dataType, IntegralType):
+        run = [run[0] - run[0] % IDS_PER_RUN]
+    lengths = [sizes[str(bucket)] for bucket in range(max(map(int, sizes), default=0) + 1)]
+    start = _item(accumulate(lengths, initial=0), label)
+    position = start + F.pmod(F.xxhash64(*run), _item(lengths, label))
+    n_tasks = _n_tasks(rows.sparkSession, sizes.total())
+    task = (position * n_tasks / sizes.total()).cast("int")
+    return rows.withColumn("_task", task).repartitionById(n_tasks, "_task")
+
+
+def _item(numbers: Iterable[int], index: Column) -> Column:
+    return F.get(F.expr(f"array({', '.join(map(str, numbers))})"), index.cast("int"))
 
 
 def _without(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
