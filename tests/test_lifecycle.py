@@ -4,7 +4,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_rows, sha256, shuffled_bytes, table
+from tests.support import AS_IF_LARGE, assert_rows, scanned_rows, sha256, shuffled_bytes, table
+from trialveil import session
 from trialveil.errors import ConfigurationError
 from trialveil.operators import erasure, joins
 from trialveil.operators.comparison import changes
@@ -90,6 +91,44 @@ def test_erasing_is_exact_however_full_the_filter_is(spark, monkeypatch, n_words
         assert_rows(remaining, *zip([*names[200:], "", None] * 2))
 
 
+def test_erasing_reads_the_list_once_and_copies_a_table_in_one_scan(spark, source_with, target):
+    rows = spark.range(10_000).select(F.sha2((F.col("id") % 100).cast("string"), 256))
+    names = ["ae_source1", "demographics"]
+    target.write_all(dict.fromkeys(names, rows.toDF("usubjid")))
+    listed = session.scratch_table(spark.range(5000).selectExpr("string(id % 2) AS usubjid"))
+    raw = source_with(("ae_source1", "usubjid", "encrypt"))
+    source = Overlay(raw, {lifecycle.SUBJECTS_TO_ERASE: listed})
+
+    def erase():
+        report = lifecycle.erase_subjects(spark, source, target)
+        assert_rows(report, *((name, 10_000, 9800, 2, 98) for name in names))
+
+    # Each table is counted, screened, copied and read back.
+    needed = 5000 + 2 * (3 * 10_000 + 9800)
+    with settings(spark, AS_IF_LARGE):
+        assert needed <= scanned_rows(spark, erase) < needed + 100
+
+
+@pytest.mark.parametrize("n_words, max_lookalikes", [(1, 1000), (16, 1000), (1 << 19, 0), (1, 0)])
+def test_lookalikes_nulls_and_repeats_outlast_an_erasure(
+    spark, source_with, target, monkeypatch, n_words, max_lookalikes
+):
+    monkeypatch.setattr(joins, "FILTER_WORDS", n_words)
+    monkeypatch.setattr(erasure, "MAX_LOOKALIKES", max_lookalikes)
+    names = [str(number) for number in range(500)]
+    erased, kept = list(map(sha256, names[100:300])), [*map(sha256, names[300:]), "", None]
+    target.write("demographics", table(spark, "usubjid string", *[*erased, *kept] * 2))
+    target.write("lab_results", table(spark, "usubjid string"))
+    listed = table(spark, "usubjid string", *[*names[:300], "", None] * 2)
+    source = Overlay(source_with(), {lifecycle.SUBJECTS_TO_ERASE: listed})
+    scratch = set(session._scratch_folders)
+    with settings(spark, AS_IF_LARGE):
+        report = lifecycle.erase_subjects(spark, source, target)
+    assert_rows(report, ("demographics", 804, 404, 200, 200), ("lab_results", 0, 0, 0, 0))
+    assert_rows(target.read("demographics"), *zip(kept * 2))
+    assert session._scratch_folders == scratch
+
+
 def test_a_merged_table_can_be_merged_into_after_an_erasure(spark, source_with, target):
     def merge(*rows):
         batch = table(spark, "result_id long, revision int, lbstat string, usubjid string", *rows)

@@ -16,20 +16,32 @@ from trialveil.session import is_small
 
 SUBJECT = "_subject"
 
+# The most lookalikes that are broadcast: as pseudonyms, about the size of a full Bloom filter.
+MAX_LOOKALIKES = 100_000
+
 
 def stored_ids(subjects: DataFrame, rules: TableRules, masks: Masks = DEFAULT_MASKS) -> DataFrame:
     """What a table's rules make of the listed ``usubjid`` values, each once and none empty."""
     return identified(apply_masks(identified(subjects.select("usubjid")), rules, masks)).distinct()
 
 
-def without_subjects(rows: DataFrame, ids: DataFrame) -> DataFrame:
+def without_subjects(
+    rows: DataFrame, ids: DataFrame, lookalikes: DataFrame | None = None
+) -> DataFrame:
     """The rows, repeats included, whose ``usubjid`` is not exactly one of the ``ids``.
 
-    If the ids are too many to broadcast, only the rows that may be theirs are shuffled.
+    Ids that are too many to broadcast go into a Bloom filter. Given all ``lookalikes`` that
+    :func:`screen` found in these rows, that filter is exact and one scan does. Without them, a
+    second scan shuffles the rows that pass it to meet the ids.
     """
     keyed, listed = _keyed(rows), _keyed(ids).select(SUBJECT)
     if is_small(ids):
         return lookup_join(keyed, listed, [SUBJECT], "left_anti").drop(SUBJECT)
+    if lookalikes is not None:
+        spared = F.broadcast(_keyed(lookalikes).select(SUBJECT, F.lit(True).alias("_spared")))
+        marked = lookup_join(keyed, spared, [SUBJECT], null_safe=True, hot=[])
+        _, others = split_by_filter(marked, listed, [SUBJECT], unwanted=F.isnotnull("_spared"))
+        return others.drop(SUBJECT, "_spared")
     suspects, others = split_by_filter(keyed, listed, [SUBJECT])
     return others.union(lookup_join(suspects, listed, [SUBJECT], "left_anti")).drop(SUBJECT)
 
@@ -40,6 +52,17 @@ def possibly_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return suspects.drop(SUBJECT)
 
 
+def screen(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each ``usubjid`` that is :func:`possibly_listed`, as text, and whether it ``is_listed``.
+
+    Those that are not, which can include null, are the lookalikes of the ``ids``.
+    """
+    as_text = F.col("usubjid").cast("string").alias("usubjid")
+    suspects = possibly_listed(rows, ids).select(as_text).distinct()
+    listed = ids.select(as_text, F.lit(True).alias("is_listed"))
+    return suspects.join(listed, "usubjid", "left").fillna({"is_listed": False})
+
+
 def census(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """One row with ``n_rows``, ``n_subjects`` and ``n_listed``: those of them among the ``ids``."""
     subjects = rows.groupBy("usubjid").count()

@@ -100,12 +100,13 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
 
 
 def split_by_filter(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], unwanted: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose key may be in ``wanted``, and all others, whose key is certainly not.
 
     No row is shuffled: ``wanted``, of any length, is broadcast as a Bloom filter of bounded size.
-    The more keys it holds, the more rows come into the first part without cause.
+    The more keys it holds, the more rows come into the first part without cause. Rows that the
+    caller knows to be ``unwanted``, by a condition that is never null, always go to the second.
     """
     _require_same_types(rows, wanted, keys)
     key = _hash_of(keys)
@@ -117,6 +118,8 @@ def split_by_filter(
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    if unwanted is not None:
+        passes &= ~unwanted
     return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
 
 

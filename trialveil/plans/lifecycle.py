@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from trialveil.plans.incremental import LATEST_LAB_RESULTS
 from trialveil.plans.inputs import load_rules, rules_of_listed_tables
 from trialveil.plans.releases import RELEASE_READERS, RELEASE_RULES
 from trialveil.session import concurrently, discard, scratch_table, small_table
-from trialveil.sources import Location, open_folder, open_source, open_target
+from trialveil.sources import Location, TableStore, open_folder, open_source, open_target
 from trialveil.sources.tables import LAB_RESULTS, SOURCE_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -76,6 +77,9 @@ def erase_subjects(
     listed, rules = raw.read(subjects), load_rules(raw)
     rules[LATEST_LAB_RESULTS.name] = rules.get(LAB_RESULTS, {})
     rules |= dict.fromkeys(RELEASE_READERS, RELEASE_RULES)
+    names = release.names()
+    id_masks = {name: tuple(rules[name].get("usubjid", ())) for name in names if name in rules}
+    ids_by_masks = {}
 
     def erase(name: str) -> tuple:
         rows = release.read(name)
@@ -85,17 +89,18 @@ def erase_subjects(
             return name, n_rows, n_rows, 0, 0
         if name not in rules:
             raise ConfigurationError(f"no rules tell how the ids in table {name!r} were masked")
-        ids = scratch_table(erasure.stored_ids(listed, rules[name], masks))
-        try:
-            n_listed = erasure.census(erasure.possibly_listed(rows, ids), ids).first().n_listed
-            if n_listed:
-                rows = release.rewrite(name, lambda stored: erasure.without_subjects(stored, ids))
-            after = erasure.census(rows, ids.limit(0)).first()
-        finally:
-            discard(ids)
+        ids = ids_by_masks[id_masks[name]]
+        rows, n_listed = _erase_from(release, name, rows, ids)
+        after = erasure.census(rows, ids.limit(0)).first()
         return name, n_rows, after.n_rows, n_listed, after.n_subjects
 
-    return small_table(spark, concurrently(spark, erase, release.names()), ERASED_COLUMNS)
+    with ExitStack() as cleanup:
+        # Tables that mask their ids alike share one masked list.
+        for chain in set(id_masks.values()):
+            masked_list = erasure.stored_ids(listed, {"usubjid": chain}, masks)
+            ids_by_masks[chain] = scratch_table(masked_list)
+            cleanup.callback(discard, ids_by_masks[chain])
+        return small_table(spark, concurrently(spark, erase, names), ERASED_COLUMNS)
 
 
 def compare_releases(
@@ -123,6 +128,22 @@ def list_leftovers(spark: SparkSession, target: Location) -> DataFrame:
     return small_table(spark, zip(open_folder(spark, target).leftovers()), "path string")
 
 
+def _erase_from(
+    release: TableStore, name: str, rows: DataFrame, ids: DataFrame
+) -> tuple[DataFrame, int]:
+    """Take the ``ids`` out of a table of ``rows``. Returns it as stored, and how many it held."""
+    suspects, is_listed = scratch_table(erasure.screen(rows, ids)), F.col("is_listed")
+    try:
+        n_listed, n_lookalikes = suspects.agg(F.count_if(is_listed), F.count_if(~is_listed)).first()
+        if n_listed:
+            found = suspects.where(is_listed)
+            spared = suspects.where(~is_listed) if n_lookalikes <= erasure.MAX_LOOKALIKES else None
+            rows = release.rewrite(name, lambda old: erasure.without_subjects(old, found, spared))
+    finally:
+        discard(suspects)
+    return rows, n_listed
+
+
 def _column_counts(rows: DataFrame) -> list[tuple[str, int, int, int]]:
     """Each column's name with its numbers of rows, nulls and empty texts, from one scan."""
     counts = []
